@@ -13,7 +13,7 @@ from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.stock import of_series
 from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ITEM, STORE, SYSTEM_STOCK, TASK
+from shelfwatch.vocabulary import BY_TASK, ITEM, STORE, SYSTEM_STOCK, TASK
 
 
 def count_orphans(link: str, subjects: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,7 +48,7 @@ def rule_coverage_audit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     first = first_version(sources.tasks, TASK).dropna(subset="rule_id")
     return (
         covering_rules(first, sources.rules, ["grace_days", "is_active"], "left")
-        .groupBy(*TASK, "rule_id")
+        .groupBy(*BY_TASK, "rule_id")
         .agg(F.count("is_active").alias("covers"), F.expr("min(grace_days) < max(grace_days) AS conflict"))
         .groupBy("country_code", "rule_id")
         .agg(

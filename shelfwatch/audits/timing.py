@@ -62,7 +62,9 @@ def mixed_clock_audit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     ``shifted_day`` counts the actions that UTC puts on another day than the store's own clock.
     """
     sources = Sources(spark, data_dir, run.countries)
-    actions = open_and_done(sources.checks).where("opened.quantity > 0 AND done.quantity > 0 AND done.changed_at >= opened.changed_at")
+    actions = open_and_done(sources.checks).where(
+        "opened.quantity > 0 AND done.quantity > 0 AND done.changed_at >= opened.changed_at"
+    )
     return (
         with_zone(actions, sources.zones)
         .withColumn("lost", F.col("done.changed_at") < wall_clock("opened.changed_at", F.col("time_zone")))

@@ -40,11 +40,15 @@ def split_by_verdict(raw_tasks: DataFrame, rules: DataFrame, zones: DataFrame, r
     )
     return (
         covering_rules(judged, rules, how="left_semi").select("original.*"),
-        covering_rules(judged, rules, how="left_anti").selectExpr("original.*", "coalesce(fault, 'no_rule') AS verdict"),
+        covering_rules(judged, rules, how="left_anti").selectExpr(
+            "original.*", "coalesce(fault, 'no_rule') AS verdict"
+        ),
     )
 
 
-def validate_task_versions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def validate_task_versions(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Write usable task versions to a clean table and the rest to quarantine; count both per store and verdict."""
     sources = Sources(spark, data_dir, run.countries)
     sources.verify(["task_versions", "merchandise_rules", "country_zones"])

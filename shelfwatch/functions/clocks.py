@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 _ORIGIN = "timestamp_ntz'0001-01-01 00:00:00'"
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_EPOCH_SECOND = (date(1970, 1, 1) - date.min).days * 86_400
 
 
 def column(value: ColumnLike) -> Column:
@@ -54,24 +56,23 @@ def second_number(time: ColumnLike) -> Column:
     return (column(time) - F.expr(_ORIGIN)).cast("long")
 
 
-def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
-    """Elapsed seconds, with fractions."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
-
-
-def cut_to_seconds(time: ColumnLike) -> Column:
-    """A time without its fraction of a second."""
-    return F.expr(_ORIGIN) + second_number(time).cast("interval second")
+def microseconds_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Elapsed microseconds."""
+    return F.call_function("div", column(end) - column(start), seconds(0.000_001))
 
 
 def wall_clock(utc: ColumnLike, zone: Column) -> Column:
-    """What a clock in ``zone`` shows at a UTC time, cut to seconds."""
-    return cut_to_seconds(F.convert_timezone(F.lit("UTC"), zone, utc))
+    """What a clock in ``zone`` shows at a UTC time, cut to seconds.
+
+    ``convert_timezone`` would parse two zone names for every row, and is several times slower.
+    """
+    instant = F.timestamp_seconds(second_number(utc) - _EPOCH_SECOND)
+    return F.expr(_EPOCH) + F.unix_seconds(F.from_utc_timestamp(instant, zone)).cast("interval second")
 
 
 def local_day(utc: ColumnLike) -> Column:
     """The day of a UTC time in the row's ``time_zone``."""
-    return day_of(F.convert_timezone(F.lit("UTC"), F.col("time_zone"), utc))
+    return day_of(wall_clock(utc, F.col("time_zone")))
 
 
 def hour_of(time: ColumnLike) -> Column:

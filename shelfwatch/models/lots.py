@@ -85,7 +85,9 @@ def train_and_score(
 def not_found_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
     """Estimate for each recent lot the chance that staff will not find it, beside what happened (``label``)."""
     sources = Sources(spark, data_dir, run.countries)
-    outcomes = keyed_by_task(shelf_findings(sources.checks)).selectExpr(*TASK, "changed_at AS known_at", "not_found AS target")
+    outcomes = keyed_by_task(shelf_findings(sources.checks)).selectExpr(
+        *TASK, "changed_at AS known_at", "not_found AS target"
+    )
     scored = train_and_score(
         lot_examples(sources, outcomes),
         LogisticRegression(family="binomial"),
@@ -97,7 +99,9 @@ def not_found_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, o
     return scored.selectExpr(*TASK, "target AS label", "score AS risk")
 
 
-def removed_quantity_estimate(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def removed_quantity_estimate(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Estimate how much of each recent lot will be left to take off the shelf, beside what was.
 
     The model learns the logarithm of the share that is left, or of the quantity itself if the lot

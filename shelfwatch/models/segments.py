@@ -46,11 +46,15 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
 
 def with_segments(items: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` by k-means on the standardised features; fewer if there are fewer distinct items."""
-    spreads = [F.expr(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))") for name in FEATURES]
+    spreads = [
+        F.expr(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))") for name in FEATURES
+    ]
     distinct, *moments = items.agg(F.count_distinct(*FEATURES), *spreads).first()
     if min(distinct, segments) < 2:
         return items.withColumn("segment", F.lit(0))
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)
+    ]
     points = items.withColumn("point", array_to_vector(F.array(*scaled)))
     return _fit(points, min(distinct, segments)).transform(points).drop("point")
 

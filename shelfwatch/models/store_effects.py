@@ -63,7 +63,9 @@ def _improve(stores: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
         .withColumn("image", (F.col("checks") + penalty) * F.col("direction") - F.col("absorbed"))
         .withColumns({"old_energy": energy, "length": _ratio(energy, _per_country("direction * image"))})
         .withColumns({"effect": F.expr("effect + length * direction"), "residual": F.expr("residual - length * image")})
-        .withColumn("direction", F.expr("residual / diagonal") + _ratio(energy, F.col("old_energy")) * F.col("direction"))
+        .withColumn(
+            "direction", F.expr("residual / diagonal") + _ratio(energy, F.col("old_energy")) * F.col("direction")
+        )
         .select(stores.columns)
     )
 
@@ -83,4 +85,6 @@ def adjusted_rates(findings: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
 def adjusted_not_found_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Compare stores by their not-found rate, with the influence of their range of articles taken out."""
-    return adjusted_rates(shelf_findings(Sources(spark, data_dir, run.countries).checks).dropna(subset="sub_article_no"))
+    return adjusted_rates(
+        shelf_findings(Sources(spark, data_dir, run.countries).checks).dropna(subset="sub_article_no")
+    )

@@ -11,7 +11,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.operators.days import expand_days
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import CHECK, STORE
+from shelfwatch.vocabulary import BY_CHECK, STORE
 
 HORIZON_DAYS = 14
 
@@ -25,7 +25,7 @@ WEEKDAY_SHRINKAGE = 40
 def daily_checks(checks: DataFrame, last_day: date) -> DataFrame:
     """Each store's ``actual_checks`` per UTC day, from its first check through ``last_day``, with zeros."""
     counts = (
-        checks.groupBy(*CHECK)
+        checks.groupBy(*BY_CHECK)
         .agg(day_of(F.min("changed_at")).alias("busy_day"))
         .where(F.col("busy_day") <= last_day)
         .groupBy(*STORE, "busy_day")
@@ -53,7 +53,9 @@ def forecast(days: DataFrame, first_day: date) -> DataFrame:
     return days.withColumn("predicted_checks", level * factor).where(F.col("work_date") >= first_day).dropna()
 
 
-def store_workload_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, first_day: date | None = None) -> DataFrame:
+def store_workload_forecast(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, first_day: date | None = None
+) -> DataFrame:
     """Forecast each store's shelf checks for the two weeks from ``first_day``, beside the actual counts.
 
     By default these are the run's last two weeks, which shows how good the forecast is. Pass the

@@ -63,7 +63,9 @@ def with_longest_grace(rows: DataFrame, rules: DataFrame, keys: Sequence[str]) -
 
 def on_open_days(rows: DataFrame, closures: DataFrame, day: str) -> DataFrame:
     """Drop rows whose day lies in a closure of their store. Null or reversed ends close nothing."""
-    closed = closures.selectExpr("country_code AS _country", "store_no AS _store", "start_date AS _from", "end_date AS _to")
+    closed = closures.selectExpr(
+        "country_code AS _country", "store_no AS _store", "start_date AS _from", "end_date AS _to"
+    )
     shut = F.expr(f"country_code = _country AND store_no = _store AND {day} >= _from AND {day} <= _to")
     return rows.join(broadcast_if_small(closed), shut, "left_anti")
 

@@ -69,7 +69,10 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     """
     reach = stored(
         successors.selectExpr(
-            "node", "coalesce(successor, node) AS last", "bigint(successor IS NOT NULL) AS hops", "successor IS NULL AS ended"
+            "node",
+            "coalesce(successor, node) AS last",
+            "bigint(successor IS NOT NULL) AS hops",
+            "successor IS NULL AS ended",
         )
     )
     while not reach.where("NOT ended").isEmpty():

@@ -22,9 +22,13 @@ from shelfwatch.functions.clocks import ColumnLike, column
 from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import hot_key_test, shuffle_width
 from shelfwatch.sources.scratch import stored
+from shelfwatch.vocabulary import selective_first
 
 _ROW, _GROUP, _SLICE, _POSITION = "_row", "_group", "_slice", "_position"
 
+# Several salts per partition even out the collisions of hash partitioning.
+_SALTS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Running(ABC):
@@ -152,27 +156,35 @@ class Groups:
 
     Example::
 
-        Groups.of(events, ITEM).scan(["booked_at"], until=Next("booked_at")).rows()
+        Groups.of(events, ITEM).ordered(["booked_at"]).scan(until=Next("booked_at")).rows()
     """
 
     keys: list[str]
     ordinary: DataFrame
     hot: DataFrame | None
+    window: WindowSpec | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Group the rows. Unless they are small, this runs a job to look for hot keys."""
-        rows = reusable(rows)
+        return cls.of_reusable(reusable(rows), keys)
+
+    @classmethod
+    def of_reusable(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Group rows that are known to be cheap to read more than once."""
+        keys = selective_first(keys)
         is_hot = hot_key_test(rows, keys)
         if is_hot is None:
-            return cls(list(keys), rows.repartition(*keys), None)
+            return cls(keys, rows.repartition(*keys), None)
         # The numbers tell copies apart. They are stored, so that a retried task sees the same ones.
         hot = stored(rows.where(is_hot).withColumn(_ROW, F.monotonically_increasing_id()))
-        return cls(list(keys), rows.where(~is_hot).repartition(*keys), hot)
+        return cls(keys, rows.where(~is_hot).repartition(*keys), hot)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that were added."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_ROW))
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop(_ROW, _GROUP, _SLICE, _POSITION))
 
     def with_columns(self, **columns: Column) -> Groups:
         """Add or replace columns that depend on one row only."""
@@ -182,17 +194,22 @@ class Groups:
         """Keep some rows."""
         return self._each(lambda rows: rows.where(condition))
 
-    def scan(self, order: Sequence[ColumnLike], within: Sequence[str] = (), **results: Running) -> Groups:
-        """Pass over each group in ``order``, adding the ``results`` as new columns.
+    def ordered(self, order: Sequence[ColumnLike], within: Sequence[str] = ()) -> Groups:
+        """Put each group in order, for the scans that follow. They all see tied rows in the same order.
 
         Args:
-            within: Further columns that divide the groups for this pass.
+            within: Further columns that divide the groups for these scans.
         """
         keys = [*self.keys, *within]
-        window = Window.partitionBy(*keys).orderBy(*order)
-        ordinary = self.ordinary.withColumns({name: result.over(window) for name, result in results.items()})
-        hot = None if self.hot is None else _scan_in_slices(self.hot, keys, order, results)
-        return replace(self, ordinary=ordinary, hot=hot)
+        hot = None if self.hot is None else _sliced(self.hot, keys, order)
+        return replace(self, hot=hot, window=Window.partitionBy(*keys).orderBy(*order))
+
+    def scan(self, **results: Running) -> Groups:
+        """Pass over each :meth:`ordered` group, adding the ``results`` as new columns."""
+        if self.window is None:
+            raise ValueError("groups must be ordered before they are scanned")
+        ordinary = self.ordinary.withColumns({name: result.over(self.window) for name, result in results.items()})
+        return replace(self, ordinary=ordinary, hot=None if self.hot is None else _scan_slices(self.hot, results))
 
     def share(self, within: Sequence[str] = (), **results: Extreme) -> Groups:
         """Give each row the ``results`` of its whole group, as new columns.
@@ -210,35 +227,42 @@ class Groups:
         return replace(self, ordinary=change(self.ordinary), hot=None if self.hot is None else change(self.hot))
 
 
-def _scan_in_slices(
-    rows: DataFrame, keys: list[str], order: Sequence[ColumnLike], results: dict[str, Running]
-) -> DataFrame:
+def _sliced(rows: DataFrame, keys: list[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Cut the rows into even ranges. The cuts come from a sample, so they are fixed by storing them."""
     total_order = [*keys, *order, _ROW]
-    sliced = stored(
-        rows.repartitionByRange(shuffle_width(rows.sparkSession), *total_order)
-        .sortWithinPartitions(*total_order)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    ).withColumn(_GROUP, F.struct(*keys))
+    ranges = rows.drop(_GROUP).repartitionByRange(shuffle_width(rows.sparkSession), *total_order)
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return stored(ranges.sortWithinPartitions(*total_order).withColumns(places)).withColumn(_GROUP, F.struct(*keys))
+
 
+def _scan_slices(sliced: DataFrame, results: dict[str, Running]) -> DataFrame:
+    sliced = reusable(sliced)
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(
         *(result.summary(F.col(_POSITION)).alias(name) for name, result in results.items())
     )
-    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+    slices = Window.partitionBy(_GROUP)
     carried = {name: f"_carried_{name}" for name in results}
-    carries = summaries.select(
-        _GROUP, _SLICE, *(result.carry(F.col(name), slices).alias(carried[name]) for name, result in results.items())
+    # Only a slice's first and last group can go on in another, so at most two rows per slice are broadcast.
+    carries = (
+        summaries.withColumns(
+            {carried[name]: r.carry(F.col(name), slices.orderBy(_SLICE)) for name, r in results.items()}
+        )
+        .withColumn("_slices", F.count("*").over(slices))
+        .where("_slices > 1")
+        .select(_GROUP, _SLICE, *carried.values())
     )
-    own_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(_POSITION)
+    own_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
     return (
-        sliced.join(carries, [_GROUP, _SLICE])
+        sliced.repartitionById(shuffle_width(sliced.sparkSession), F.col(_SLICE))
+        .join(F.broadcast(carries), [_GROUP, _SLICE], "left")
         .withColumns({name: result.merged(own_slice, F.col(carried[name])) for name, result in results.items()})
-        .drop(_GROUP, _SLICE, _POSITION, *carried.values())
+        .drop(*carried.values())
     )
 
 
 def _share_with_salt(rows: DataFrame, keys: list[str], results: dict[str, Extreme]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(_ROW), F.lit(shuffle_width(rows.sparkSession)))
-    salted = reusable(rows).withColumns({_GROUP: F.struct(*keys), _SLICE: salt})
-    partial = salted.groupBy(_GROUP, _SLICE).agg(*(r.of(r.value).alias(name) for name, r in results.items()))
-    whole = partial.withColumns({name: r.of(name).over(Window.partitionBy(_GROUP)) for name, r in results.items()})
-    return salted.join(whole, [_GROUP, _SLICE]).drop(_GROUP, _SLICE)
+    salt = F.pmod(F.xxhash64(_ROW), F.lit(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)))
+    salted = reusable(rows).withColumns({"_key": F.struct(*keys), "_salt": salt})
+    partial = salted.groupBy("_key", "_salt").agg(*(r.of(r.value).alias(name) for name, r in results.items()))
+    whole = partial.withColumns({name: r.of(name).over(Window.partitionBy("_key")) for name, r in results.items()})
+    return salted.join(whole, ["_key", "_salt"]).drop("_key", "_salt")

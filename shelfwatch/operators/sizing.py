@@ -12,7 +12,8 @@ from shelfwatch.sources.scratch import stored
 SMALL_BYTES_SETTING = "spark.shelfwatch.smallInputBytes"
 DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
 
-_SHUFFLING_STEP = re.compile(r"^[\s:+-]*(Aggregate|Deduplicate|Join|Repartition|Window)", re.MULTILINE)
+_SHUFFLING_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Deduplicate|Join|Repartition|Window)", re.MULTILINE)
+_BROADCAST = "ResolvedHint (strategy=broadcast)"
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -36,6 +37,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that are cheap to read more than once: a large result of shuffles is stored first."""
-    if is_small(rows) or not _SHUFFLING_STEP.search(rows._jdf.queryExecution().analyzed().toString()):
+    if is_small(rows):
         return rows
-    return stored(rows)
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return stored(rows) if len(_SHUFFLING_STEP.findall(plan)) > plan.count(_BROADCAST) else rows

@@ -67,4 +67,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def within_scope(rows: DataFrame, scope: DataFrame, inside: bool = True) -> DataFrame:
     """Keep the rows that agree, or do not, with one of the distinct ``scope`` rows. Null equals null."""
     key = F.struct(*scope.columns).alias("_scope")
-    return lookup(rows.select("*", key), scope.select(key), ["_scope"], "left_semi" if inside else "left_anti").drop("_scope")
+    how = "left_semi" if inside else "left_anti"
+    return lookup(rows.select("*", key), scope.select(key), ["_scope"], how).drop("_scope")

@@ -18,7 +18,7 @@ def _interleave(probes: DataFrame, events: DataFrame, keys: Sequence[str], times
     """Group the rows of both sides together. A probe travels as one struct, so events stay narrow."""
     payload = F.struct(*(name for name in probes.columns if name not in keys))
     packed = reusable(probes).select(*keys, *(time.alias(name) for name, time in times.items()), payload.alias(_PROBE))
-    return Groups.of(reusable(events).unionByName(packed, allowMissingColumns=True), keys)
+    return Groups.of_reusable(reusable(events).unionByName(packed, allowMissingColumns=True), keys)
 
 
 def _unpacked(probes: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -60,7 +60,7 @@ def asof_join(
         time = F.coalesce(event_time, probe_time)
         order = [time.desc_nulls_first() if forward else time, is_event if strict else ~is_event, *ties]
         matches = {f"_{prefix}{name}": Latest(F.when(is_event, column(value))) for name, value in values.items()}
-        groups = groups.scan(order, **matches)
+        groups = groups.ordered(order).scan(**matches)
     added = [f"_{prefix}{name} AS {prefix}{name}" for prefix in times for name in values]
     return groups.rows().where(~is_event).selectExpr(*_unpacked(probes, keys), *added)
 
@@ -87,7 +87,8 @@ def asof_balance(
     """
     history = (
         Groups.of(log.dropna(subset=[*keys, event_time]), [*keys, entity])
-        .scan([event_time, *ties], _before=Previous(F.struct(value)))
+        .ordered([event_time, *ties])
+        .scan(_before=Previous(F.struct(value)))
         .rows()
     )
     changes = history.selectExpr(
@@ -101,7 +102,8 @@ def asof_balance(
     is_probe = F.col(_PROBE).isNotNull()
     return (
         _interleave(probes, changes, keys, {event_time: column(at)})
-        .scan([event_time, is_probe], **{f"_{name}": Total(name) for name in names})
+        .ordered([event_time, is_probe])
+        .scan(**{f"_{name}": Total(name) for name in names})
         .rows()
         .where(is_probe)
         .selectExpr(*_unpacked(probes, keys), *(f"coalesce(_{name}, 0) AS {name}" for name in names))

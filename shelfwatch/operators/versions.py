@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike
+from shelfwatch.vocabulary import selective_first
 
 # Versions are ordered by change time, then ingestion time. Versions tied in both are copies.
 VERSION_ORDER = ("changed_at", "ingested_at")
@@ -25,7 +26,7 @@ def first_version(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLi
     Spark applies a filter on the row number before the shuffle as well as after it. Each task
     therefore sends at most one row per key, however many versions or copies the key has.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*selective_first(keys)).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

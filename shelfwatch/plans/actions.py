@@ -10,7 +10,7 @@ from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.operators.versions import first_version, last_version
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ACTIONED, CHECK, UNKNOWN_ACTION
+from shelfwatch.vocabulary import ACTIONED, BY_CHECK, CHECK, UNKNOWN_ACTION
 
 # Result statuses in the order of progress, which decides between results of one instant.
 RESULT_PROGRESS = ("OPEN", "PROCESSING", "ERROR", "DONE")
@@ -62,15 +62,18 @@ def split_actions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     """Split each actioned cart into its finished actions, such as donation or markdown, with quantities."""
     sources = Sources(spark, data_dir, run.countries)
     carts = first_version(sources.checks.where("status = 'DONE'"), CHECK).where("quantity > 0")
-    return split_by_action(carts, sources.results, run).select(*CHECK, day_of("changed_at").alias("action_date"), "tool", "quantity")
+    return split_by_action(carts, sources.results, run).select(
+        *CHECK, day_of("changed_at").alias("action_date"), "tool", "quantity"
+    )
 
 
 def action_totals(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Total the finished action quantity per check, both as logged and with resent results counted once."""
     done = Sources(spark, data_dir, run.countries).results.where(arrived(run.first_day)).where("status = 'DONE'")
-    distinct = done.groupBy(*CHECK, "action_name", "changed_at", "quantity").agg(F.sum("quantity").alias("logged"))
-    return distinct.groupBy(*CHECK).agg(
+    distinct = done.groupBy(*BY_CHECK, "action_name", "changed_at", "quantity").agg(F.sum("quantity").alias("logged"))
+    totals = distinct.groupBy(*BY_CHECK).agg(
         F.sum("logged").cast("decimal(28,2)").alias("logged_quantity"),
         F.sum("quantity").cast("decimal(28,2)").alias("distinct_quantity"),
         F.count_distinct("action_name").alias("action_count"),
     )
+    return totals.select(*CHECK, "logged_quantity", "distinct_quantity", "action_count")

@@ -15,7 +15,7 @@ from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER, first_version, last_version
 from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import CHECK, SHELF_DATE, TASK
+from shelfwatch.vocabulary import BY_CHECK, BY_TASK, CHECK, SHELF_DATE, TASK
 
 _LOCAL_ORDER = ["check_local", "ingested_at", "changed_at"]
 
@@ -30,8 +30,11 @@ def open_and_done(checks: DataFrame, *columns: str) -> DataFrame:
     status = F.col("status")
     return (
         checks.where(status.isin("OPEN", "DONE"))
-        .groupBy(*CHECK)
-        .agg(F.min(F.when(status == "OPEN", version)).alias("opened"), F.min(F.when(status == "DONE", version)).alias("done"))
+        .groupBy(*BY_CHECK)
+        .agg(
+            F.min(F.when(status == "OPEN", version)).alias("opened"),
+            F.min(F.when(status == "DONE", version)).alias("done"),
+        )
     )
 
 
@@ -48,7 +51,7 @@ def cart_lifetimes(checks: DataFrame) -> DataFrame:
         .share(cart=Least("opening"))
         .rows()
         .where("changed_at >= cart.changed_at")
-        .groupBy(*CHECK, F.col("cart.changed_at").alias("opened_at"), "cart.quantity", "cart.best_before")
+        .groupBy(*BY_CHECK, F.col("cart.changed_at").alias("opened_at"), "cart.quantity", "cart.best_before")
         .agg(F.expr("min(if(opening IS NULL, changed_at, NULL)) AS closed_at"))
     )
 
@@ -77,9 +80,9 @@ def check_steps(checks: DataFrame) -> DataFrame:
     per_status = (
         first_version(checks, [*CHECK, "status"], _LOCAL_ORDER)
         .withColumns({"kind": kind, "check_day": day_of("check_local")})
-        .repartition(*CHECK)
+        .repartition(*BY_CHECK)
     )
-    in_order = Window.partitionBy(*CHECK).orderBy(*_LOCAL_ORDER)
+    in_order = Window.partitionBy(*BY_CHECK).orderBy(*_LOCAL_ORDER)
     return last_version(per_status, [*CHECK, "check_day", "kind"], _LOCAL_ORDER).withColumns(
         {
             "step_no": F.row_number().over(in_order),
@@ -94,7 +97,8 @@ def with_next_status(checks: DataFrame) -> DataFrame:
     """The distinct versions of each check, with the ``next_status`` in local order."""
     return (
         Groups.of(checks, CHECK)
-        .scan(_LOCAL_ORDER, following=Next(F.struct(*VERSION_ORDER, "status")))
+        .ordered(_LOCAL_ORDER)
+        .scan(following=Next(F.struct(*VERSION_ORDER, "status")))
         .rows()
         .where("NOT (following.changed_at <=> changed_at AND following.ingested_at <=> ingested_at)")
         .withColumn("next_status", F.col("following.status"))
@@ -123,7 +127,9 @@ def with_recovery(tasks: DataFrame, checks: DataFrame, wanted: Column, *cart_col
         values={"cart": version},
         ties=[F.desc_nulls_last("status"), "ingested_at", "changed_at", "check_id"],
     )
-    into_cart = F.expr("struct(cart.status, cart.check_id, cart.check_local, cart.quantity, cart.created_by AS checked_by)")
+    into_cart = F.expr(
+        "struct(cart.status, cart.check_id, cart.check_local, cart.quantity, cart.created_by AS checked_by)"
+    )
     not_found = F.expr(
         "struct('DONE' AS status, string(NULL) AS check_id, first_local AS check_local,"
         " CAST(0 AS decimal(18,3)) AS quantity, changed_by AS checked_by)"
@@ -154,14 +160,14 @@ def recovered_checks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """Match deleted tasks without a check of their own to an open cart of the same article and date."""
     sources = Sources(spark, data_dir, run.countries)
     unexplained = (
-        sources.tasks.groupBy(*TASK)
+        sources.tasks.groupBy(*BY_TASK)
         .agg(
             F.min(F.struct(*VERSION_ORDER, "sub_article_no", "best_before", "changed_by")).alias("first"),
             F.max(F.struct(*VERSION_ORDER, "is_deleted")).alias("last"),
         )
         .where("last.is_deleted")
         .select(*TASK, "first.*")
-        .join(keyed_by_task(sources.checks).select(*TASK).distinct(), TASK, "left_anti")
+        .join(keyed_by_task(sources.checks).select(*BY_TASK).distinct(), TASK, "left_anti")
     )
     tasks = with_local_time(unexplained, sources.zones, "first_local")
     matched = with_recovery(tasks, local_checks(sources.checks, sources.zones, run), F.lit(True))

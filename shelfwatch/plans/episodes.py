@@ -47,9 +47,10 @@ def number_episodes(events: Groups, order: list[str], within: list[str]) -> Grou
     """
     more_follow = holds(F.expr("following.is_add AND following.missing_date = missing_date"))
     return (
-        events.scan(order, within, following=Next(F.struct("is_add", "missing_date")), previous_date=Previous("missing_date"))
+        events.ordered(order, within)
+        .scan(following=Next(F.struct("is_add", "missing_date")), previous_date=Previous("missing_date"))
         .with_columns(closes=F.col("is_add") & ~more_follow)
-        .scan([*order, "closes"], within, closings=Total(F.col("closes").cast("int")))
+        .scan(closings=Total(F.col("closes").cast("int")))
         .with_columns(episode_no=F.expr("closings - int(closes)"))
     )
 
@@ -66,7 +67,9 @@ def staffed_episodes(undated: DataFrame, answers: DataFrame) -> Groups:
     start and source even if the item changed listing. An add that follows an event of another day
     ``starts_afresh``: its ``start_date`` is the day on which its report was created.
     """
-    events = undated.unionByName(answers, allowMissingColumns=True).withColumn("is_add", F.col("best_before").isNotNull())
+    events = undated.unionByName(answers, allowMissingColumns=True).withColumn(
+        "is_add", F.col("best_before").isNotNull()
+    )
     starts_afresh = holds(F.expr("is_add AND missing_date != previous_date"))
     return (
         number_episodes(Groups.of(events, ITEM), _EVENT_ORDER, ["sub_article_no"])
@@ -91,5 +94,13 @@ def missing_episodes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """Group missing reports and added dates into episodes, without the days that only feeds resolved."""
     episodes = staffed_episodes(*reports_and_answers(Sources(spark, data_dir, run.countries), run)).rows()
     return episodes.select(
-        *REPORT_MOMENT, "tool", "best_before", "date_source", "quantity", "episode_no", "started_at", "start_date", "added_that_day"
+        *REPORT_MOMENT,
+        "tool",
+        "best_before",
+        "date_source",
+        "quantity",
+        "episode_no",
+        "started_at",
+        "start_date",
+        "added_that_day",
     )

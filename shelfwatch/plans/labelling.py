@@ -44,4 +44,6 @@ def with_labels(rows: DataFrame, sources: Sources, one_each: bool = False) -> Da
 def labelled_reports(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Add the dashboard's article, department and store labels and packed keys to the reported item days."""
     sources = Sources(spark, data_dir, run.countries)
-    return with_labels(sources.reports.select(*ITEM, "sub_article_no", "missing_date", "department_no").distinct(), sources)
+    return with_labels(
+        sources.reports.select(*ITEM, "sub_article_no", "missing_date", "department_no").distinct(), sources
+    )

@@ -12,7 +12,7 @@ from shelfwatch.functions.workflow import counted
 from shelfwatch.plans.checks import check_steps, local_checks, with_next_status, with_recovery
 from shelfwatch.plans.tasks import opening_versions, task_history, untraceable, with_deadlines
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ARTICLE_PARTS, HIERARCHY, STORE, TASK
+from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, HIERARCHY, STORE, TASK
 
 
 def preferred_rule() -> list:
@@ -70,15 +70,13 @@ def settle_unchecked(paired: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def build_ledger(sources: Sources, run: Run) -> DataFrame:
-    """One row per task, covering rule and qualifying check step; unchecked tasks have no step.
+def ledger_of(opening: DataFrame, sources: Sources, run: Run) -> DataFrame:
+    """The ledger rows of tasks, which are given by their opening versions.
 
     A check has one step per status, so a step's time is also the task's first cart time
     (``cart_at``) or first not-found time (``not_found_at``).
     """
-    history = task_history(sources.tasks, sources.zones, run)
-    opening = opening_versions(history, run, without_old=untraceable(history, sources.checks, sources.reports, run))
-    rule_place = F.row_number().over(Window.partitionBy(*TASK).orderBy(*preferred_rule()))
+    rule_place = F.row_number().over(Window.partitionBy(*BY_TASK).orderBy(*preferred_rule()))
     tasks = with_deadlines(opening, sources.rules).withColumn("rule_place", rule_place)
 
     checks = local_checks(sources.checks, sources.zones, run)
@@ -134,3 +132,10 @@ def build_ledger(sources: Sources, run: Run) -> DataFrame:
             "if(is_not_found, step.check_local, NULL) AS not_found_at",
         )
     )
+
+
+def build_ledger(sources: Sources, run: Run) -> DataFrame:
+    """One row per task, covering rule and qualifying check step; unchecked tasks have no step."""
+    history = task_history(sources.tasks, sources.zones, run)
+    dropped = untraceable(history, sources.checks, sources.reports, run)
+    return ledger_of(opening_versions(history, run, without_old=dropped), sources, run)

@@ -31,7 +31,9 @@ def clean_reports(reports: DataFrame, rules: DataFrame, zones: DataFrame, run: R
         & created_within(None, run.last_day)
         & none_of("changed_by", ZERO_STOCK_USER, RULE_REFRESH_USER)
     )
-    distinct = covering_rules(in_served_countries(usable, zones), rules, how="left_semi").select(*REPORT_COLUMNS).distinct()
+    distinct = (
+        covering_rules(in_served_countries(usable, zones), rules, how="left_semi").select(*REPORT_COLUMNS).distinct()
+    )
     # Copies are gone, so this window holds the few different reports of a listing at one instant.
     verdict = F.max("has_bbd").over(Window.partitionBy(*LISTING, "missing_date", "changed_at"))
     return (
@@ -62,7 +64,9 @@ def with_cart_quantity(reports: DataFrame, checks: DataFrame, run: Run) -> DataF
         ties=[F.desc_nulls_last("status"), "ingested_at"],
     )
     known = F.expr("if(entities = 0 OR valued_entities > 0, balance, NULL)")
-    return balances.select(*reports.columns, total(known).alias("cart_quantity"), F.col("entities").alias("checks_seen"))
+    return balances.select(
+        *reports.columns, total(known).alias("cart_quantity"), F.col("entities").alias("checks_seen")
+    )
 
 
 def with_added_lots(answers: DataFrame, tasks: DataFrame, run: Run) -> DataFrame:
@@ -70,7 +74,9 @@ def with_added_lots(answers: DataFrame, tasks: DataFrame, run: Run) -> DataFrame
 
     Adds the version's ``task_id``, ``best_before``, ``date_source``, ``quantity`` and ``lot_no``.
     """
-    by_expiry_job = F.expr(f"'{EXPIRY_USER}' IN (created_by, changed_by) AND created_by IS NOT NULL AND changed_by IS NOT NULL")
+    by_expiry_job = F.expr(
+        f"'{EXPIRY_USER}' IN (created_by, changed_by) AND created_by IS NOT NULL AND changed_by IS NOT NULL"
+    )
     lots = tasks.where(
         ~F.col("is_deleted")
         & arrived(run.first_day)
@@ -88,7 +94,12 @@ def with_added_lots(answers: DataFrame, tasks: DataFrame, run: Run) -> DataFrame
         "lot_no",
     )
     return near_join(
-        answers, lots, [*LISTING, "missing_date"], left_time="changed_at", right_time="entered_at", within_seconds=ANSWER_SECONDS
+        answers,
+        lots,
+        [*LISTING, "missing_date"],
+        left_time="changed_at",
+        right_time="entered_at",
+        within_seconds=ANSWER_SECONDS,
     ).drop("entered_at")
 
 
@@ -109,4 +120,6 @@ def added_dates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
     """Link each YES report to the dated lots that were entered with it, by listing and near-equal time."""
     sources = Sources(spark, data_dir, run.countries)
     answers = sources.reports.where("has_bbd = 'YES'").select(*REPORT_MOMENT).distinct()
-    return with_added_lots(answers, sources.tasks, run).select(*REPORT_MOMENT, "task_id", "best_before", "date_source", "quantity")
+    return with_added_lots(answers, sources.tasks, run).select(
+        *REPORT_MOMENT, "task_id", "best_before", "date_source", "quantity"
+    )

@@ -17,6 +17,7 @@ from shelfwatch.plans.steps import rated_steps, with_repaired_stock, with_states
 from shelfwatch.plans.stock import with_known_stock
 from shelfwatch.plans.tasks import with_current_rule
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import (
     ACTIONED,
     ADDED,
@@ -76,10 +77,11 @@ def with_previous_state(steps: DataFrame, missing: DataFrame) -> DataFrame:
     added = missing.where(is_step(Step.ADDED)).selectExpr(
         *SHELF_DATE, "start_date", "missing_date AS work_date", "tool_order", "'added' AS current_state"
     )
-    both = steps.unionByName(added, allowMissingColumns=True).withColumn("sort_key", sort_key())
+    both = steps.unionByName(stored(added), allowMissingColumns=True).withColumn("sort_key", sort_key())
     return (
         Groups.of(both, [*SHELF_DATE, "start_date"])
-        .scan(["sort_key", "task_id", "tool", "branch", "status"], previous_state=Previous("current_state"))
+        .ordered(["sort_key", "task_id", "tool", "branch", "status"])
+        .scan(previous_state=Previous("current_state"))
         .rows()
         .dropna(subset="task_id")
     )
@@ -103,7 +105,10 @@ def is_real_work() -> Column:
     """
     in_date = F.expr("days_to_expiry >= 0 OR previous_state = 'to_be_actioned'")
     return (
-        F.when(is_step(Step.TO_BE_CHECKED), in_date & ((F.col("current_state") != "to_be_checked") | in_stock("syst_stock")))
+        F.when(
+            is_step(Step.TO_BE_CHECKED),
+            in_date & ((F.col("current_state") != "to_be_checked") | in_stock("syst_stock")),
+        )
         .when(is_step(Step.REMOVED), F.expr("NOT is_pending OR syst_stock > 0"))
         .otherwise(True)
     )
@@ -118,11 +123,13 @@ def within_current_grace(steps: DataFrame, tasks: DataFrame, rules: DataFrame, r
 def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFrame) -> DataFrame:
     """The fact rows of the checked workflow: one per task, tool and day.
 
-    Carts that expired without an action are left out. Stock is looked up last, for the few steps
-    that are left by then, as most day rows belong to lots that nobody ever closed.
+    Carts that expired without an action are left out. Most day rows belong to lots that nobody
+    ever closed. Those go first, once they are too far past their date to matter to any other row,
+    and stock is looked up last, for the steps that are left by then.
     """
+    abandoned = F.col("is_open_ended") & (F.datediff("work_date", "best_before") > CART_OVERRUN_DAYS)
     steps = (
-        rated_steps(days, sources.results, run)
+        rated_steps(days.where(~holds(abandoned)), sources.results, run)
         .where(F.col("tool") != EXPIRED)
         .transform(with_states)
         .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
@@ -193,7 +200,9 @@ def unify(checked: DataFrame, missing: DataFrame) -> DataFrame:
     return checked.unionByName(missing, allowMissingColumns=True).withColumns(
         {
             "sort_key": sort_key(),
-            "open_state": F.when(is_step(Step.MISSING, Step.TO_BE_CHECKED), F.get(F.lit(list(OPEN_STATES)), "last_order")),
+            "open_state": F.when(
+                is_step(Step.MISSING, Step.TO_BE_CHECKED), F.get(F.lit(list(OPEN_STATES)), "last_order")
+            ),
             "checked_state": F.when(is_step(Step.NOT_FOUND), NOT_FOUND).when(is_step(Step.REMOVED), cart_state),
         }
     )

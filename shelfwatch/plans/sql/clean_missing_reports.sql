@@ -8,6 +8,7 @@ WITH usable AS (
       AND (changed_by IN ('BBDStockZero', 'BBD_RULE_REFRESH')) IS NOT TRUE
 )
 SELECT * FROM usable
-SEMI JOIN (SELECT country_code, store_no, sub_article_no, missing_date, changed_at, max(has_bbd) AS has_bbd FROM usable GROUP BY ALL)
+SEMI JOIN (SELECT country_code, store_no, sub_article_no, missing_date, changed_at, max(has_bbd) AS has_bbd FROM usable
+           GROUP BY ALL)
   USING (country_code, store_no, sub_article_no, missing_date, changed_at, has_bbd)
 WHERE has_bbd = 'YES' OR has_bbd = 'NO' AND created_by <> 'BBDStockZero'

@@ -4,7 +4,8 @@ WITH nearest AS (
            country_code, store_no, t.task_id, t.changed_at, t.ingested_at, t.local_at, t.changed_by, c AS cart,
            c.local_at >= t.local_at - INTERVAL 1 SECOND AS together
     FROM $typed_tasks t JOIN $typed_checks c USING (country_code, store_no, sub_article_no, best_before)
-    WHERE c.partition_time >= $first_day AND c.created_at::DATE <= $last_day AND c.local_at <= t.local_at + INTERVAL 1 SECOND
+    WHERE c.partition_time >= $first_day AND c.created_at::DATE <= $last_day
+        AND c.local_at <= t.local_at + INTERVAL 1 SECOND
     ORDER BY c.local_at DESC, c.status NULLS FIRST, c.ingested_at DESC, c.changed_at DESC, c.check_id DESC
 )
 SELECT country_code, store_no, task_id, changed_at, ingested_at,

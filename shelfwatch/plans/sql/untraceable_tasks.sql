@@ -1,11 +1,13 @@
 WITH versions AS (
     SELECT v.*,
            EXISTS (FROM $typed_reports r
-                   WHERE r.country_code = v.country_code AND r.store_no = v.store_no AND r.sub_article_no = v.sub_article_no
+                   WHERE r.country_code = v.country_code AND r.store_no = v.store_no
+                       AND r.sub_article_no = v.sub_article_no
                      AND r.has_bbd = 'NO' AND r.partition_time >= $first_day
                      AND epoch_ms(r.changed_at) - epoch_ms(v.local_at) BETWEEN -999 AND 1999) AS echoed,
            EXISTS (FROM $typed_checks c
-                   WHERE c.country_code = v.country_code AND c.store_no = v.store_no AND c.sub_article_no = v.sub_article_no
+                   WHERE c.country_code = v.country_code AND c.store_no = v.store_no
+                       AND c.sub_article_no = v.sub_article_no
                      AND c.best_before = v.best_before AND c.partition_time >= $first_day) AS date_checked,
            EXISTS (FROM $typed_checks c
                    WHERE c.country_code = v.country_code AND c.store_no = v.store_no AND c.task_id = v.task_id

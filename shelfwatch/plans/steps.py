@@ -20,6 +20,7 @@ from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import (
     ACTIONED,
     ARTICLE_PARTS,
+    BY_TASK,
     CARTED,
     EXPIRED,
     HIERARCHY,
@@ -31,7 +32,9 @@ from shelfwatch.vocabulary import (
     ZERO_STOCK_USER,
 )
 
-_LOT_COLUMNS = [*TASK, *ARTICLE_PARTS, "sub_article_no", "lot_no", "best_before", "date_source", "grace_days", *HIERARCHY]
+_LOT_COLUMNS = [
+    *TASK, *ARTICLE_PARTS, "sub_article_no", "lot_no", "best_before", "date_source", "grace_days", *HIERARCHY
+]
 _DAY_COLUMNS = ["work_date", "branch", "status", "quantity", "check_id", "check_local", "checked_by", "actor"]
 
 
@@ -113,7 +116,7 @@ def with_reaction(steps: DataFrame) -> DataFrame:
     Waiting and removal start on the task's first day, and an action on its first day in a cart.
     A lot that was not found has no start, so it reads as not yet actioned.
     """
-    whole_task = Window.partitionBy(*TASK)
+    whole_task = Window.partitionBy(*BY_TASK)
     first_day = F.min("work_date").over(whole_task)
     first_cart_day = F.min(F.when(is_step(Step.REMOVED), F.col("work_date"))).over(whole_task)
     start_date = F.when(is_step(Step.TO_BE_CHECKED, Step.REMOVED), first_day).when(
@@ -133,12 +136,12 @@ def with_states(steps: DataFrame) -> DataFrame:
     is the alphabetically last state among the task's like steps: those of the same tool and, for
     waiting days, the same ending of the day.
     """
-    in_order = Window.partitionBy(*TASK, "start_date").orderBy("work_date", "tool_order", "tool", "branch", "status")
-    like_steps = Window.partitionBy(*TASK, "tool", F.when(is_step(Step.TO_BE_CHECKED), F.col("last_order")))
+    in_order = Window.partitionBy(*BY_TASK, "start_date").orderBy("work_date", "tool_order", "tool", "branch", "status")
+    like_steps = Window.partitionBy(*BY_TASK, "tool", F.when(is_step(Step.TO_BE_CHECKED), F.col("last_order")))
     return (
         steps.withColumn("is_pending", holds(F.lag("tool").over(in_order) == F.col("tool")))
         .withColumn("reaction_time", F.expr("if(is_pending, NULL, reaction_time)"))
-        .withColumn("last_order", F.max("tool_order").over(Window.partitionBy(*TASK, "work_date")))
+        .withColumn("last_order", F.max("tool_order").over(Window.partitionBy(*BY_TASK, "work_date")))
         .withColumn("current_state", day_state("checked_by"))
         .withColumn("latest_state", F.max("current_state").over(like_steps))
     )
@@ -149,7 +152,7 @@ def with_repaired_stock(steps: DataFrame) -> DataFrame:
 
     Available stock is left as it was.
     """
-    same_state = Window.partitionBy(*TASK, "work_date", "current_state")
+    same_state = Window.partitionBy(*BY_TASK, "work_date", "current_state")
     at_check = F.max(F.struct("tool_order", "tool", "branch", "status", "syst_stock")).over(same_state)["syst_stock"]
     repair = is_step(Step.TO_BE_CHECKED) & needs_repair("syst_stock", "stock_at_check")
     return (

@@ -15,7 +15,7 @@ from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import BOOKING_ORDER, last_version
 from shelfwatch.plans.tasks import due_tasks, keyed_by_task, task_items
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ITEM, MARKDOWN_STOCK, STORE, SYSTEM_STOCK, TASK
+from shelfwatch.vocabulary import BY_TASK, ITEM, MARKDOWN_STOCK, STORE, SYSTEM_STOCK, TASK
 
 BOTH_SERIES = (SYSTEM_STOCK, MARKDOWN_STOCK)
 
@@ -120,12 +120,17 @@ def stock_at_day_end(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     days = sources.reports.select(*ITEM, "missing_date").distinct()
     matched = with_stock(days, settled_stock(sources.stock, run), end_of_day("missing_date"))
     return with_stock_figures(matched, recent_on="missing_date").select(
-        *ITEM, "missing_date", "syst_stock", "mado_stock", "available_stock", holds(in_stock("available_stock")).alias("in_stock")
+        *ITEM,
+        "missing_date",
+        "syst_stock",
+        "mado_stock",
+        "available_stock",
+        holds(in_stock("available_stock")).alias("in_stock"),
     )
 
 
 def _first_check_times(checks: DataFrame) -> DataFrame:
-    return keyed_by_task(checks).groupBy(*TASK).agg(F.min("changed_at").alias("checked_at"))
+    return keyed_by_task(checks).groupBy(*BY_TASK).agg(F.min("changed_at").alias("checked_at"))
 
 
 def stock_at_task(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -148,7 +153,11 @@ def repaired_morning_stock(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     Goods that were booked in during the day would otherwise hide the work done on them.
     """
     sources = Sources(spark, data_dir, run.countries)
-    checks = task_items(sources.tasks).join(_first_check_times(sources.checks), TASK).withColumn("work_date", day_of("checked_at"))
+    checks = (
+        task_items(sources.tasks)
+        .join(_first_check_times(sources.checks), TASK)
+        .withColumn("work_date", day_of("checked_at"))
+    )
     times = {"morning_": midnight("work_date"), "check_": "checked_at"}
     morning, at_check = F.col("morning_syst.level"), F.col("check_syst.level")
     repaired = needs_repair(morning, at_check)

@@ -16,7 +16,7 @@ from shelfwatch.plans.checks import check_steps
 from shelfwatch.plans.ledger import build_ledger
 from shelfwatch.plans.tasks import early_deletions
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import CHECK, SYSTEM_HANDLERS, TASK
+from shelfwatch.vocabulary import BY_TASK, CHECK, SYSTEM_HANDLERS, TASK
 
 
 class Branch(IntEnum):
@@ -47,7 +47,7 @@ def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
         .where("kind = 'actioned' AND previous_status = 'OPEN'")
         .selectExpr(*CHECK, "sales_line", "struct(changed_at, check_user) AS action")
     )
-    emptied_at = F.expr("max(if(status = 'DONE', check_local, NULL))").over(Window.partitionBy(*TASK))
+    emptied_at = F.expr("max(if(status = 'DONE', check_local, NULL))").over(Window.partitionBy(*BY_TASK))
     return (
         lookup(ledger, actions, [*CHECK, "sales_line"])
         .withColumn("action", F.expr("if(action.changed_at >= cart_at, action, NULL)"))
@@ -90,9 +90,10 @@ def _day_values() -> dict[str, Column]:
     pending = morning | (waiting & ~F.expr("work_date <=> date(check_local)"))
     # A check that a system user closed ends the waiting, but the lot still reads as unchecked.
     unchecked = pending | (waiting & F.expr("NOT (is_removed OR is_not_found)"))
+    as_listed = pending | _is_branch(Branch.BEFORE_DUE)
     return {
         "status": F.when(pending, "PENDING").when(actioned, "DONE").otherwise(F.col("status")),
-        "quantity": F.when(pending | _is_branch(Branch.BEFORE_DUE), F.col("task_quantity")).otherwise(F.col("check_quantity")),
+        "quantity": F.when(as_listed, F.col("task_quantity")).otherwise(F.col("check_quantity")),
         "is_checked": ~unchecked & F.col("is_checked"),
         "is_removed": ~unchecked & F.col("is_removed"),
         "is_not_found": not_found | (~unchecked & F.col("is_not_found")),
@@ -103,6 +104,7 @@ def _day_values() -> dict[str, Column]:
         .otherwise(F.col("actor")),
         "check_user": F.when(actioned, F.col("action_user")).otherwise(F.col("check_user")),
         "closed_at": F.when(actioned, F.col("closed_at")),
+        "is_open_ended": F.expr("status IS NULL OR (is_removed AND closed_at IS NULL)"),
         "is_past_date": holds(F.expr("best_before < work_date")),
         "should_be_checked": holds(F.expr("grace_start <= work_date")),
     }
@@ -112,10 +114,14 @@ def daily_rows(lots: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
     """Expand ledger rows with their actions into one row per :class:`Branch` and ``work_date``.
 
     All branches come out of one pass without a shuffle. ``work_date`` is null for a lot that is
-    neither due nor checked yet, and for a not-found step that a system user made.
+    neither due nor checked yet, and for a not-found step that a system user made. A lot that nobody
+    checked, or a cart that nobody closed, ``is_open_ended``: it gets another row every day.
     """
     spans = F.array(
-        *(F.struct(F.lit(branch.value).alias("branch"), days.alias("days")) for branch, days in _days_by_branch(run).items())
+        *(
+            F.struct(F.lit(branch.value).alias("branch"), days.alias("days"))
+            for branch, days in _days_by_branch(run).items()
+        )
     )
     days = lots.select("*", F.inline(spans)).withColumn("work_date", F.explode("days"))
     follows_calendar = _is_branch(Branch.WAITING, Branch.MORNING_OF_CHECK, Branch.IN_CART)
@@ -137,6 +143,8 @@ def build_task_days(sources: Sources, run: Run, ledger: DataFrame) -> DataFrame:
 def task_actions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List the ledger's carted lots, each with the action that dealt with it and its closing time."""
     sources = Sources(spark, data_dir, run.countries)
-    ledger = build_ledger(sources, run).select(*TASK, "sales_line", "status", "check_id", "check_local", "is_removed", "cart_at")
+    ledger = build_ledger(sources, run).select(
+        *TASK, "sales_line", "status", "check_id", "check_local", "is_removed", "cart_at"
+    )
     carts = attach_actions(ledger.dropna(subset="status"), sources.checks, run).where("is_removed")
     return carts.select(*TASK, "check_id", "cart_at", "action_at", "action_user", "closed_at").distinct()

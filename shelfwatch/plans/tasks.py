@@ -16,6 +16,7 @@ from shelfwatch.operators.versions import STATE_ORDER, first_version
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import (
     ARTICLE_PARTS,
+    BY_TASK,
     HIERARCHY,
     LISTING,
     MARKDOWN_SOURCE,
@@ -82,7 +83,7 @@ def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run:
     checked_dates = checks.select(*SHELF_DATE).distinct().withColumn("date_checked", F.lit(True))
     evidence = (
         lookup(versions, checked_dates, SHELF_DATE)
-        .groupBy(*TASK)
+        .groupBy(*BY_TASK)
         .agg(
             F.max(F.struct(*STATE_ORDER)).alias("final"),
             F.expr("bool_or(echoed) AS echoed"),
@@ -90,7 +91,7 @@ def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run:
         )
         .withColumn("vanished", holds(F.expr("final.is_deleted AND unexplained")))
     )
-    checked_tasks = keyed_by_task(checks).select(*TASK).distinct().withColumn("checked", F.lit(True))
+    checked_tasks = keyed_by_task(checks).select(*BY_TASK).distinct().withColumn("checked", F.lit(True))
 
     # One row per store that uses the id.
     namesakes = Window.partitionBy("country_code", "task_id")
@@ -122,14 +123,16 @@ def opening_versions(history: DataFrame, run: Run, without_old: DataFrame | None
     )
     # After this aggregation a task is down to a row per story and sales line, whatever its size.
     stories = (
-        history.withColumn("version", F.when(eligible, F.struct("local_at", "ingested_at", "changed_at", *_DESCRIPTION)))
-        .groupBy(*TASK, "is_old", "sales_line")
+        history.withColumn(
+            "version", F.when(eligible, F.struct("local_at", "ingested_at", "changed_at", *_DESCRIPTION))
+        )
+        .groupBy(*BY_TASK, "is_old", "sales_line")
         .agg(
             F.min("version").alias("opening"),
             F.max("version.local_at").alias("last_local"),
             F.max(F.struct(*STATE_ORDER, "changed_by")).alias("final"),
         )
-        .repartition(*TASK)
+        .repartition(*BY_TASK)
     )
     if without_old is not None:
         ignored = without_old.selectExpr(*TASK, "true AS ignored")
@@ -137,8 +140,8 @@ def opening_versions(history: DataFrame, run: Run, without_old: DataFrame | None
 
     stamped = stories.withColumns(
         {
-            "final": F.max("final").over(Window.partitionBy(*TASK, "is_old")),
-            "last_local": F.max("last_local").over(Window.partitionBy(*TASK, "sales_line")),
+            "final": F.max("final").over(Window.partitionBy(*BY_TASK, "is_old")),
+            "last_local": F.max("last_local").over(Window.partitionBy(*BY_TASK, "sales_line")),
         }
     )
     return first_version(stamped.dropna(subset="opening"), TASK, ["opening"]).selectExpr(
@@ -162,7 +165,7 @@ def with_deadlines(tasks: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         covering_rules(tasks, rules, ["grace_days", *HIERARCHY])
         .withColumn("grace_start", grace_start())
-        .withColumn("earliest_grace_start", F.min("grace_start").over(Window.partitionBy(*TASK)))
+        .withColumn("earliest_grace_start", F.min("grace_start").over(Window.partitionBy(*BY_TASK)))
         .withColumn("due_date", later_of("earliest_grace_start", day_of("first_local")))
     )
 
@@ -182,8 +185,9 @@ def early_deletions(tasks: DataFrame, rules: DataFrame, run: Run) -> DataFrame:
     return (
         covering_rules(deletions, rules, ["grace_days"])
         .where(grace_start() > day_of("changed_at"))
-        .groupBy(*TASK)
+        .groupBy(*BY_TASK)
         .agg(F.min(day_of("changed_at")).alias("deleted_on"))
+        .select(*TASK, "deleted_on")
     )
 
 
@@ -194,7 +198,11 @@ def with_current_rule(days: DataFrame, tasks: DataFrame, rules: DataFrame, run:
     that rule, whatever their store, period or active flag. It is null before the first known rule.
     """
     longest = rules.groupBy("country_code", "rule_id").agg(F.max("grace_days").alias("grace_days"))
-    moves = tasks.where(arrived(run.first_day)).groupBy(*TASK, "rule_id").agg(F.min(day_of("changed_at")).alias("rule_since"))
+    moves = (
+        tasks.where(arrived(run.first_day))
+        .groupBy(*BY_TASK, "rule_id")
+        .agg(F.min(day_of("changed_at")).alias("rule_since"))
+    )
     return asof_join(
         days,
         lookup(moves, longest, ["country_code", "rule_id"], "inner"),
@@ -210,7 +218,15 @@ def initial_tasks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     """Compact the task log to each task's first usable version, stamped with how the task ended."""
     sources = Sources(spark, data_dir, run.countries)
     return opening_versions(task_history(sources.tasks, sources.zones, run), run).select(
-        *TASK, "sales_line", "rule_id", "best_before", "quantity", "is_old", "first_local", "last_deleted", "zero_stock_at"
+        *TASK,
+        "sales_line",
+        "rule_id",
+        "best_before",
+        "quantity",
+        "is_old",
+        "first_local",
+        "last_deleted",
+        "zero_stock_at",
     )
 
 

@@ -9,7 +9,15 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, month_of
 from shelfwatch.functions.labels import canonical_user, check_creator_class, task_creator_class, user_type
 from shelfwatch.functions.predicates import by_staff, is_actioned, is_carted, is_not_found
-from shelfwatch.functions.workflow import PLACE_IN_DAY, STATE_AFTER_STEP, Step, day_state, is_step, marked_pending, sort_key
+from shelfwatch.functions.workflow import (
+    PLACE_IN_DAY,
+    STATE_AFTER_STEP,
+    Step,
+    day_state,
+    is_step,
+    marked_pending,
+    sort_key,
+)
 from shelfwatch.operators.groups import Greatest, Groups, Previous, Total
 from shelfwatch.operators.versions import first_version
 from shelfwatch.sources.catalog import Sources
@@ -17,7 +25,11 @@ from shelfwatch.vocabulary import CHECK, LISTING, SHELF_DATE, STORE, TASK
 
 
 def _check_step(in_cart: Column) -> Column:
-    return F.when(is_not_found(), Step.NOT_FOUND.value).when(in_cart, Step.REMOVED.value).when(is_actioned(), Step.ACTIONED.value)
+    return (
+        F.when(is_not_found(), Step.NOT_FOUND.value)
+        .when(in_cart, Step.REMOVED.value)
+        .when(is_actioned(), Step.ACTIONED.value)
+    )
 
 
 def end_of_day_states(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -34,17 +46,31 @@ def end_of_day_states(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
         f"CASE has_bbd WHEN 'NO' THEN {Step.MISSING} WHEN 'YES' THEN {Step.ADDED} END AS tool_order",
     )
     subject_day = [*STORE, "workflow", "subject", "work_date"]
-    checks = sources.checks.withColumns({"workflow": F.lit("checked"), "subject": F.col("check_id"), "work_date": day_of("changed_at")})
-    fell_due = first_version(checks, CHECK).select(*subject_day, F.lit(Step.TO_BE_CHECKED.value).alias("tool_order"), "created_by")
+    checks = sources.checks.withColumns(
+        {"workflow": F.lit("checked"), "subject": F.col("check_id"), "work_date": day_of("changed_at")}
+    )
+    fell_due = first_version(checks, CHECK).select(
+        *subject_day, F.lit(Step.TO_BE_CHECKED.value).alias("tool_order"), "created_by"
+    )
     worked = checks.where(by_staff()).select(*subject_day, _check_step(is_carted()).alias("tool_order"))
     return (
         fell_due.unionByName(reported.unionByName(worked), allowMissingColumns=True)
         .dropna(subset="tool_order")
         .groupBy(*subject_day)
-        .agg(F.expr("bit_or(1 << tool_order) AS steps"), F.max("tool_order").alias("last_order"), F.max("created_by").alias("creator"))
+        .agg(
+            F.expr("bit_or(1 << tool_order) AS steps"),
+            F.max("tool_order").alias("last_order"),
+            F.max("created_by").alias("creator"),
+        )
         .withColumn("tool_order", F.explode(F.lit([step.value for step in Step])))
         .where("bit_get(steps, tool_order) = 1")
-        .select(*subject_day, "tool_order", "last_order", day_state("creator").alias("current_state"), sort_key().alias("sort_key"))
+        .select(
+            *subject_day,
+            "tool_order",
+            "last_order",
+            day_state("creator").alias("current_state"),
+            sort_key().alias("sort_key"),
+        )
     )
 
 
@@ -56,22 +82,30 @@ def pending_state_runs(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     sources = Sources(spark, data_dir, run.countries)
     work_date = day_of("changed_at").alias("work_date")
     listed = sources.tasks.where("NOT is_deleted").select(
-        *SHELF_DATE, work_date, F.col("task_id").alias("subject_id"), F.lit(Step.TO_BE_CHECKED.value).alias("tool_order")
+        *SHELF_DATE,
+        work_date,
+        F.col("task_id").alias("subject_id"),
+        F.lit(Step.TO_BE_CHECKED.value).alias("tool_order"),
     )
     checked = sources.checks.select(*SHELF_DATE, work_date, "check_id", _check_step(F.col("status") == "OPEN"))
     states = listed.union(checked).dropna().distinct().withColumns(
-        {"state": F.get(F.lit(list(STATE_AFTER_STEP)), "tool_order"), "place": F.get(F.lit(list(PLACE_IN_DAY)), "tool_order")}
+        {
+            "state": F.get(F.lit(list(STATE_AFTER_STEP)), "tool_order"),
+            "place": F.get(F.lit(list(PLACE_IN_DAY)), "tool_order"),
+        }
     )
     repeated = F.expr("state <=> previous_state")
     state_new = marked_pending("state", repeated & is_step(Step.TO_BE_CHECKED, Step.REMOVED))
-    order = ["work_date", "place", "state", "subject_id"]
     return (
         Groups.of(states, SHELF_DATE)
-        .scan(order, previous_state=Previous("state"))
-        .scan(order, changes=Total((~repeated).cast("int")))
+        .ordered(["work_date", "place", "state", "subject_id"])
+        .scan(previous_state=Previous("state"))
+        .scan(changes=Total((~repeated).cast("int")))
         .share(["work_date", "place"], run_no=Greatest("changes"))
         .rows()
-        .select(*SHELF_DATE, "work_date", "state", "subject_id", "previous_state", "run_no", state_new.alias("state_new"))
+        .select(
+            *SHELF_DATE, "work_date", "state", "subject_id", "previous_state", "run_no", state_new.alias("state_new")
+        )
     )
 
 
@@ -80,7 +114,12 @@ def actor_activity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     sources = Sources(spark, data_dir, run.countries)
 
     def events(rows: DataFrame, log_name: str, actor: Column) -> DataFrame:
-        return rows.select(*STORE, F.lit(log_name).alias("log_name"), month_of("changed_at").alias("activity_month"), actor.alias("actor"))
+        return rows.select(
+            *STORE,
+            F.lit(log_name).alias("log_name"),
+            month_of("changed_at").alias("activity_month"),
+            actor.alias("actor"),
+        )
 
     reports = sources.reports.select(*LISTING, "changed_at", "changed_by").distinct()
     store_month = [*STORE, "log_name", "activity_month"]

@@ -27,17 +27,12 @@ def reportable_cart_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     sources = Sources(spark, data_dir, run.countries)
     opened_on, done_on = day_of("opened.changed_at"), day_of("done.changed_at")
     last_open_day = F.when(done_on.isNotNull(), F.greatest(opened_on, F.date_sub(done_on, 1)))
+    until = F.least(last_open_day, F.date_add("opened.best_before", CART_OVERRUN_DAYS), F.lit(run.last_day))
     carts = (
         keyed_by_task(open_and_done(sources.checks, "best_before"))
         .where("opened.quantity > 0 AND opened.best_before IS NOT NULL")
         .join(task_items(sources.tasks), TASK)
-        .select(
-            *ITEM,
-            "task_id",
-            "opened.changed_at",
-            "opened.best_before",
-            F.least(last_open_day, F.date_add("opened.best_before", CART_OVERRUN_DAYS), F.lit(run.last_day)).alias("until"),
-        )
+        .select(*ITEM, "task_id", "opened.changed_at", "opened.best_before", until.alias("until"))
     )
     return (
         with_stock(carts, sources.stock, "changed_at", series=[SYSTEM_STOCK])

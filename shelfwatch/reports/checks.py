@@ -16,7 +16,18 @@ from shelfwatch.plans.checks import open_and_done, shelf_findings
 from shelfwatch.plans.steps import closing_outcome
 from shelfwatch.plans.tasks import due_tasks, keyed_by_task, with_current_rule
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ACTIONED, AUTOMATIC_SOURCES, CARTED, CHECK, NOT_FOUND, REMOVED, STORE, SYSTEM_HANDLERS, TASK
+from shelfwatch.vocabulary import (
+    ACTIONED,
+    AUTOMATIC_SOURCES,
+    BY_TASK,
+    CARTED,
+    CHECK,
+    NOT_FOUND,
+    REMOVED,
+    STORE,
+    SYSTEM_HANDLERS,
+    TASK,
+)
 
 ROLLING_DAYS = 28
 LONGEST_PAUSE_SECONDS = 30 * 60
@@ -54,7 +65,9 @@ def reaction_times(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     carts = keyed_by_task(open_and_done(sources.checks, "created_by")).where("opened.quantity > 0")
     opened_on, done_on = local_day("opened.changed_at"), local_day("done.changed_at")
     removal = F.struct(
-        F.lit(REMOVED).alias("tool"), F.greatest(F.datediff(opened_on, "due_date"), F.lit(0)).alias("days"), "opened.created_by"
+        F.lit(REMOVED).alias("tool"),
+        F.greatest(F.datediff(opened_on, "due_date"), F.lit(0)).alias("days"),
+        "opened.created_by",
     )
     action = F.struct(F.lit(ACTIONED).alias("tool"), F.datediff(done_on, opened_on).alias("days"), "done.created_by")
     was_actioned = F.expr("done.quantity > 0 AND done.changed_at >= opened.changed_at")
@@ -99,7 +112,7 @@ def daily_check_backlog(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         keyed_by_task(sources.checks)
         .select(*TASK, "changed_at")
         .union(sources.tasks.where("is_deleted").select(*TASK, "changed_at"))
-        .groupBy(*TASK)
+        .groupBy(*BY_TASK)
         .agg(F.min("changed_at").alias("ended_at"))
     )
     waits = (
@@ -129,10 +142,10 @@ def store_check_compliance(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     Lots that fell due while the store was shut, or were deleted before, do not count.
     """
     sources = Sources(spark, data_dir, run.countries)
-    deletions = sources.tasks.where("is_deleted").groupBy(*TASK).agg(F.min("changed_at").alias("deleted_at"))
+    deletions = sources.tasks.where("is_deleted").groupBy(*BY_TASK).agg(F.min("changed_at").alias("deleted_at"))
     staff_days = (
         with_zone(keyed_by_task(sources.checks).where("status IN ('OPEN', 'DONE')").where(by_staff()), sources.zones)
-        .select(*TASK, local_day("changed_at").alias("due_date"), F.lit(True).alias("checked"))
+        .select(*BY_TASK, local_day("changed_at").alias("due_date"), F.lit(True).alias("checked"))
         .distinct()
     )
     return (
@@ -145,19 +158,24 @@ def store_check_compliance(spark: SparkSession, data_dir: str, run: Run = DEFAUL
         .groupBy(*STORE, month_of("due_date").alias("due_month"))
         .agg(F.count("*").alias("due_tasks"), F.count("checked").alias("on_time"))
         .withColumn("on_time_rate", F.expr("on_time / due_tasks"))
-        .withColumn("country_rank", F.rank().over(Window.partitionBy("country_code", "due_month").orderBy(F.desc("on_time_rate"))))
+        .withColumn(
+            "country_rank",
+            F.rank().over(Window.partitionBy("country_code", "due_month").orderBy(F.desc("on_time_rate"))),
+        )
     )
 
 
 def workflow_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Follow each month's new lots through check, cart, closing and finished action, by date source."""
     sources = Sources(spark, data_dir, run.countries)
-    progress = keyed_by_task(sources.checks).groupBy(*TASK).agg(
+    progress = keyed_by_task(sources.checks).groupBy(*BY_TASK).agg(
         F.bool_or(holds(is_carted())).alias("was_carted"), F.bool_or(is_actioned()).alias("was_closed")
     )
-    finished = keyed_by_task(sources.results).where("status = 'DONE'").select(*TASK).distinct()
+    finished = keyed_by_task(sources.results).where("status = 'DONE'").select(*BY_TASK).distinct()
     source = F.col("date_source")
-    source_class = F.when(source.isNull(), "unknown").when(source.isin(*AUTOMATIC_SOURCES), "automatic").otherwise("manual")
+    source_class = (
+        F.when(source.isNull(), "unknown").when(source.isin(*AUTOMATIC_SOURCES), "automatic").otherwise("manual")
+    )
     return (
         first_version(sources.tasks, TASK)
         .join(progress, TASK, "left")
@@ -199,7 +217,9 @@ def staff_check_rounds(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     Checks are first summed per half hour, inside which no pause can be long enough. A person's
     window then holds at most 48 rows per day, even for a login that a whole store shares.
     """
-    checks = first_version(Sources(spark, data_dir, run.countries).checks, CHECK).where(~F.col("created_by").contains("BBD"))
+    checks = first_version(Sources(spark, data_dir, run.countries).checks, CHECK).where(
+        ~F.col("created_by").contains("BBD")
+    )
     person = [*STORE, "created_by"]
     half_hours = checks.groupBy(*person, F.floor(second_number("changed_at") / LONGEST_PAUSE_SECONDS)).agg(
         F.min("changed_at").alias("started_at"),

@@ -16,7 +16,7 @@ from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import stored
-from shelfwatch.vocabulary import ARTICLE_PARTS, ITEM, SHELF_DATE, STORE, TASK
+from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, ITEM, SHELF_DATE, STORE, TASK
 
 REPLACEMENT_HOURS = 168
 
@@ -34,8 +34,12 @@ def lot_recall_groups(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     links = by_lot.unionByName(by_date, allowMissingColumns=True)
     roots = connected_components(links.select("node", F.struct(*links.columns[1:]).alias("link")))
 
-    members = reusable(tasks.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    sizes = members.groupBy("root").agg(F.count("*").alias("group_tasks"), F.count_distinct("node.store_no").alias("group_stores"))
+    members = reusable(
+        tasks.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
+    sizes = members.groupBy("root").agg(
+        F.count("*").alias("group_tasks"), F.count_distinct("node.store_no").alias("group_stores")
+    )
     return lookup(members, sizes, ["root"], "inner").selectExpr(
         "node.*", "root.store_no AS group_store_no", "root.task_id AS group_task_id", "group_tasks", "group_stores"
     )
@@ -48,8 +52,11 @@ def lot_replacement_chains(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """
     tasks = Sources(spark, data_dir, run.countries).tasks
     lives = reusable(
-        tasks.groupBy(*TASK)
-        .agg(F.min(F.struct(*VERSION_ORDER, *ARTICLE_PARTS)).alias("first"), F.expr("min(if(is_deleted, changed_at, NULL)) AS ended_at"))
+        tasks.groupBy(*BY_TASK)
+        .agg(
+            F.min(F.struct(*VERSION_ORDER, *ARTICLE_PARTS)).alias("first"),
+            F.expr("min(if(is_deleted, changed_at, NULL)) AS ended_at"),
+        )
         .selectExpr(*TASK, *(f"first.{name}" for name in ARTICLE_PARTS), "first.changed_at AS started_at", "ended_at")
     )
     followed = asof_join(
@@ -66,7 +73,9 @@ def lot_replacement_chains(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     in_time = F.col("following.started_at") <= F.col("ended_at") + seconds(REPLACEMENT_HOURS * 3600)
     lots = stored(
         followed.select(
-            F.struct(*TASK).alias("node"), F.when(in_time, F.struct(*STORE, "following.task_id")).alias("successor"), "ended_at"
+            F.struct(*TASK).alias("node"),
+            F.when(in_time, F.struct(*STORE, "following.task_id")).alias("successor"),
+            "ended_at",
         )
     )
     chains = lots.drop("ended_at").join(follow_chains(lots), "node")

@@ -17,6 +17,7 @@ from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import (
     AUTOMATIC_SOURCES,
+    BY_TASK,
     ITEM,
     LISTING,
     MARKDOWN_SOURCE,
@@ -51,7 +52,9 @@ def direct_add_rate(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
             F.expr("count_if(reported AND dated) AS answered"),
             F.expr("count_if(NOT dated) AS unanswered"),
         )
-        .selectExpr("*", "direct_adds / cases AS direct_rate", "try_divide(answered, answered + unanswered) AS answer_rate")
+        .selectExpr(
+            "*", "direct_adds / cases AS direct_rate", "try_divide(answered, answered + unanswered) AS answer_rate"
+        )
     )
 
 
@@ -62,14 +65,20 @@ def missing_streaks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     reduced to days first, so a listing's window holds one row per day.
     """
     sources = Sources(spark, data_dir, run.countries)
-    closures = merge_spans(sources.closures.selectExpr(*STORE, "start_date AS first_day", "end_date AS last_day"), STORE)
-    shut_next_day = F.expr("country_code = shut_in AND store_no = shut_store AND missing_date + 1 >= first_day AND missing_date < last_day")
+    closures = merge_spans(
+        sources.closures.selectExpr(*STORE, "start_date AS first_day", "end_date AS last_day"), STORE
+    )
+    shut_next_day = F.expr(
+        "country_code = shut_in AND store_no = shut_store AND missing_date + 1 >= first_day AND missing_date < last_day"
+    )
     by_day = Window.partitionBy(*LISTING).orderBy("missing_date")
     dated_next_day = F.lead(F.expr("if(dated, missing_date - 1, NULL)")).over(by_day) == F.col("missing_date")
     after_break = F.datediff("missing_date", F.lag(F.coalesce("last_day", "missing_date")).over(by_day)) > 1
     return (
         _verdicts(sources.reports, [*LISTING, "missing_date"])
-        .join(broadcast_if_small(closures.toDF("shut_in", "shut_store", "first_day", "last_day")), shut_next_day, "left")
+        .join(
+            broadcast_if_small(closures.toDF("shut_in", "shut_store", "first_day", "last_day")), shut_next_day, "left"
+        )
         .withColumn("answered", F.col("dated") | holds(dated_next_day))
         .where("reported")
         .withColumn("after_break", after_break)
@@ -94,18 +103,25 @@ def reconcile_missing(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """
     sources = Sources(spark, data_dir, run.countries)
     in_window = arrived(run.first_day)
-    days = sources.reports.where(in_window).where("has_bbd = 'NO'").groupBy(*_ITEM_DAY).agg(F.max("changed_at").alias("reported_at"))
+    days = (
+        sources.reports.where(in_window)
+        .where("has_bbd = 'NO'")
+        .groupBy(*_ITEM_DAY)
+        .agg(F.max("changed_at").alias("reported_at"))
+    )
     stocked = with_stock(days, sources.stock.where(in_window), "reported_at", series=[SYSTEM_STOCK]).select(
         *_ITEM_DAY, if_recent("syst", "reported_at")["level"].alias("syst_stock")
     )
 
-    findings = last_version(keyed_by_task(sources.checks).where(in_window), TASK).select(*TASK, is_not_found().alias("not_found"))
+    findings = last_version(keyed_by_task(sources.checks).where(in_window), TASK).select(
+        *TASK, is_not_found().alias("not_found")
+    )
     actions = keyed_by_task(sources.results).where(in_window).where("status = 'DONE'")
     tasks = (
         last_version(sources.tasks.where(in_window), TASK)
         .select(*TASK, "sub_article_no", day_of("changed_at").alias("missing_date"), "date_source", "is_deleted")
         .join(findings, TASK, "left")
-        .join(actions.groupBy(*TASK).agg(total(F.sum("quantity")).alias("action_total")), TASK, "left")
+        .join(actions.groupBy(*BY_TASK).agg(total(F.sum("quantity")).alias("action_total")), TASK, "left")
     )
 
     source, not_found = F.col("date_source"), holds("not_found")
@@ -125,7 +141,9 @@ def reconcile_missing(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 def undated_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List the items now in stock with no valid best-before date, and when each was last reported."""
     sources = Sources(spark, data_dir, run.countries)
-    live = last_version(sources.tasks, TASK, STATE_ORDER).where(~F.col("is_deleted") & (F.col("best_before") >= run.run_date))
+    live = last_version(sources.tasks, TASK, STATE_ORDER).where(
+        ~F.col("is_deleted") & (F.col("best_before") >= run.run_date)
+    )
     reported = sources.reports.where("has_bbd = 'NO'").groupBy(*ITEM).agg(F.max("missing_date").alias("last_reported"))
     return (
         current_stock(sources.stock)

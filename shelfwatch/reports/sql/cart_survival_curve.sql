@@ -3,7 +3,8 @@ WITH carts AS (
            (coalesce(min(d.changed_at)::DATE, $last_day) - o.changed_at::DATE)::INT AS age
     FROM $first_open o
     LEFT JOIN (FROM $typed_checks WHERE status = 'DONE' AND changed_at::DATE <= $last_day) d
-      ON d.country_code = o.country_code AND d.store_no = o.store_no AND d.check_id = o.check_id AND d.changed_at >= o.changed_at
+      ON d.country_code = o.country_code AND d.store_no = o.store_no AND d.check_id = o.check_id
+          AND d.changed_at >= o.changed_at
     WHERE o.changed_at::DATE <= $last_day
     GROUP BY o.country_code, o.store_no, o.check_id, o.changed_at
 ), ages AS (

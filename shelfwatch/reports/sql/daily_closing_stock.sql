@@ -1,5 +1,6 @@
 WITH item_days AS (
-    SELECT i.* EXCLUDE (first_booking), calendar_date AS stock_date, calendar_date + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS booked_at
+    SELECT i.* EXCLUDE (first_booking), calendar_date AS stock_date,
+           calendar_date + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS booked_at
     FROM (SELECT country_code, store_no, article_no, bundle_no, variant_no, min(booked_at)::DATE AS first_booking
           FROM $system_levels GROUP BY ALL) i
     JOIN calendar_days ON calendar_date BETWEEN first_booking AND $last_day

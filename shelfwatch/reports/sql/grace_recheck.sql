@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT country_code, store_no, task_id, changed_at::DATE AS work_date, last(best_before ORDER BY changed_at, ingested_at) AS best_before
+    SELECT country_code, store_no, task_id, changed_at::DATE AS work_date,
+           last(best_before ORDER BY changed_at, ingested_at) AS best_before
     FROM $typed_checks WHERE partition_time >= $first_day GROUP BY ALL
 ), judged AS (
     SELECT DISTINCT ON (country_code, store_no, task_id, work_date)

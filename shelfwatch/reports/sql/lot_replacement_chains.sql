@@ -8,10 +8,12 @@ WITH RECURSIVE lots AS (
                FILTER (b.started_at > a.ended_at AND b.started_at <= a.ended_at + INTERVAL 168 HOUR) AS next_task_id
     FROM lots a JOIN lots b USING (country_code, store_no, article_no, bundle_no, variant_no) GROUP BY ALL
 ), walk AS (
-    SELECT country_code, store_no, task_id, next_task_id, task_id AS last_task_id, 0::BIGINT AS hops, ended_at AS chain_ended_at
+    SELECT country_code, store_no, task_id, next_task_id, task_id AS last_task_id, 0::BIGINT AS hops,
+           ended_at AS chain_ended_at
     FROM linked WHERE next_task_id IS NULL
     UNION ALL
     SELECT l.country_code, l.store_no, l.task_id, l.next_task_id, w.last_task_id, w.hops + 1, w.chain_ended_at
-    FROM linked l JOIN walk w ON w.country_code = l.country_code AND w.store_no = l.store_no AND w.task_id = l.next_task_id
+    FROM linked l JOIN walk w ON w.country_code = l.country_code AND w.store_no = l.store_no
+        AND w.task_id = l.next_task_id
 )
 FROM walk

@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT country_code, store_no, sub_article_no, best_before, changed_at::DATE AS work_date, 'to_be_checked' AS state, task_id AS subject_id
+    SELECT country_code, store_no, sub_article_no, best_before, changed_at::DATE AS work_date,
+           'to_be_checked' AS state, task_id AS subject_id
     FROM $typed_tasks WHERE NOT is_deleted
     UNION
     SELECT country_code, store_no, sub_article_no, best_before, changed_at::DATE,

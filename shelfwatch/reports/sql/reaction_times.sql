@@ -7,7 +7,8 @@ WITH carts AS (
            opened.local_at::DATE - least(due_date, opened.local_at::DATE) AS days
     FROM carts
     UNION ALL
-    SELECT country_code, store_no, task_id, 'bbd_actioned', grace_days, d.created_by, d.local_at::DATE - opened.local_at::DATE
+    SELECT country_code, store_no, task_id, 'bbd_actioned', grace_days, d.created_by,
+           d.local_at::DATE - opened.local_at::DATE
     FROM carts JOIN $first_done d USING (country_code, store_no, task_id)
     WHERE d.quantity > 0 AND d.changed_at >= opened.changed_at
 )

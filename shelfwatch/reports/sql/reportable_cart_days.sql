@@ -1,7 +1,9 @@
 WITH days AS (
-    SELECT country_code, store_no, o.check_id, article_no, bundle_no, variant_no, o.best_before, o.changed_at AS booked_at,
+    SELECT country_code, store_no, o.check_id, article_no, bundle_no, variant_no, o.best_before,
+           o.changed_at AS booked_at,
            d.changed_at::DATE AS done_on,
-           unnest(generate_series(o.changed_at::DATE, least(o.best_before + 2, $last_day), INTERVAL 1 DAY))::DATE AS work_date
+           unnest(generate_series(o.changed_at::DATE, least(o.best_before + 2, $last_day), INTERVAL 1 DAY))::DATE
+               AS work_date
     FROM $first_open o
     JOIN $first_tasks USING (country_code, store_no, task_id)
     LEFT JOIN $first_done d USING (country_code, store_no, task_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
-from shelfwatch.functions.clocks import day_of, midnight, month_of, seconds_between
+from shelfwatch.functions.clocks import day_of, microseconds_between, midnight, month_of
 from shelfwatch.functions.predicates import holds, in_stock, on_days
 from shelfwatch.functions.workflow import total
 from shelfwatch.operators.days import daily_totals
@@ -22,15 +22,15 @@ from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import ITEM, STORE, SYSTEM_STOCK, TASK
 
 
-def _newest_first() -> list:
-    return [F.desc(name) for name in BOOKING_ORDER]
-
-
-def _system_levels(stock: DataFrame) -> Groups:
-    """Each item's system levels, without those that were corrected at the same booking time."""
+def _levels_newest_first(stock: DataFrame) -> Groups:
+    """Each item's system levels, ordered backwards, without those corrected at the same booking time."""
     events = of_series(stock, SYSTEM_STOCK).select(*ITEM, *BOOKING_ORDER, "total_quantity")
-    with_successor = Groups.of(events, ITEM).scan(_newest_first(), next_booking=Previous("booked_at"))
-    return with_successor.where(F.expr("NOT next_booking <=> booked_at"))
+    return (
+        Groups.of(events, ITEM)
+        .ordered([F.desc(name) for name in BOOKING_ORDER])
+        .scan(next_booking=Previous("booked_at"))
+        .where(F.expr("NOT next_booking <=> booked_at"))
+    )
 
 
 def daily_closing_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -52,19 +52,27 @@ def daily_closing_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         F.expr("coalesce(total_quantity, 0) AS total_stock"),
     )
     totals = daily_totals(spans, STORE, ["items_known", "items_in_stock", "total_stock"], "stock_date")
-    return on_calendar_days(totals, sources.calendar, "stock_date").withColumn("total_stock", total("total_stock")).drop("open_since")
+    return (
+        on_calendar_days(totals, sources.calendar, "stock_date")
+        .withColumn("total_stock", total("total_stock"))
+        .drop("open_since")
+    )
 
 
 def stockout_spells(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Find the periods in which an item's system stock was empty. Unknown levels neither start nor end one."""
-    levels = _system_levels(Sources(spark, data_dir, run.countries).stock)
+    levels = _levels_newest_first(Sources(spark, data_dir, run.countries).stock)
     restocked_at = Latest(F.when(in_stock("total_quantity"), F.col("booked_at")))
     return (
-        levels.scan(_newest_first(), out_until=restocked_at)
+        levels.scan(out_until=restocked_at)
         .rows()
         .where(~in_stock("total_quantity"))
         .groupBy(*ITEM, "out_until")
-        .agg(F.min("booked_at").alias("out_from"), F.count("*").alias("events"), F.min("total_quantity").alias("lowest_level"))
+        .agg(
+            F.min("booked_at").alias("out_from"),
+            F.count("*").alias("events"),
+            F.min("total_quantity").alias("lowest_level"),
+        )
         .select(*ITEM, "out_from", "out_until", "events", "lowest_level")
     )
 
@@ -76,23 +84,29 @@ def time_weighted_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     an unknown level does not count at all.
     """
     series = [*ITEM, "data_group"]
-    events = of_series(Sources(spark, data_dir, run.countries).stock, *BOTH_SERIES).select(*series, *BOOKING_ORDER, "total_quantity")
+    events = of_series(Sources(spark, data_dir, run.countries).stock, *BOTH_SERIES).select(
+        *series, *BOOKING_ORDER, "total_quantity"
+    )
     month_start, month_end = midnight("stock_month"), midnight(F.add_months("stock_month", 1))
-    held = seconds_between(F.greatest("booked_at", month_start), F.least("until", month_end))
+    held = microseconds_between(F.greatest("booked_at", month_start), F.least("until", month_end))
     return (
         Groups.of(events, series)
-        .scan(BOOKING_ORDER, until=Next("booked_at"))
+        .ordered(BOOKING_ORDER)
+        .scan(until=Next("booked_at"))
         .rows()
         .withColumn("until", F.least("until", midnight(run.run_date)))
         .where("booked_at < until AND total_quantity IS NOT NULL")
-        .withColumn("months_later", F.expr("explode(sequence(0, (year(until) - year(booked_at)) * 12 + month(until) - month(booked_at)))"))
+        .withColumn(
+            "months_later",
+            F.expr("explode(sequence(0, (year(until) - year(booked_at)) * 12 + month(until) - month(booked_at)))"),
+        )
         .withColumn("stock_month", F.add_months(month_of("booked_at"), F.col("months_later")))
         .withColumn("held", held)
         .where("held > 0")
         .groupBy(*series, "stock_month")
         .agg(
-            F.expr("double(sum(held)) / 3600 AS known_hours"),
-            F.expr("sum(double(greatest(total_quantity, 0)) * double(held)) / double(sum(held)) AS mean_level"),
+            F.expr("sum(held) / 3600e6 AS known_hours"),
+            F.expr("sum(greatest(double(total_quantity), 0) * held) / sum(held) AS mean_level"),
         )
     )
 
@@ -103,9 +117,13 @@ def phantom_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     ``emptied_at`` is when that stock was next booked down to nothing, if it was.
     """
     sources = Sources(spark, data_dir, run.countries)
-    absent = keyed_by_task(shelf_findings(sources.checks)).where("not_found = 1").selectExpr(*TASK, "changed_at AS checked_at")
+    absent = (
+        keyed_by_task(shelf_findings(sources.checks))
+        .where("not_found = 1")
+        .selectExpr(*TASK, "changed_at AS checked_at")
+    )
     next_empty = Latest(F.when(~in_stock("total_quantity"), F.col("booked_at")))
-    levels = _system_levels(sources.stock).scan(_newest_first(), emptied_at=next_empty).rows()
+    levels = _levels_newest_first(sources.stock).scan(emptied_at=next_empty).rows()
     matched = asof_join(
         absent.join(task_items(sources.tasks), TASK),
         levels.selectExpr(*ITEM, "booked_at", "struct(total_quantity AS syst_stock, emptied_at) AS level"),
@@ -114,7 +132,9 @@ def phantom_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
         event_time="booked_at",
         values={"level": "level"},
     )
-    return matched.where(in_stock("level.syst_stock")).selectExpr(*STORE, "task_id AS check_id", "checked_at", "level.*")
+    return matched.where(in_stock("level.syst_stock")).selectExpr(
+        *STORE, "task_id AS check_id", "checked_at", "level.*"
+    )
 
 
 def expiry_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -128,7 +148,7 @@ def expiry_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
         .where("NOT is_deleted AND best_before IS NOT NULL AND quantity > 0")
         .select(*ITEM, "task_id", "best_before", "quantity")
     )
-    queued = Groups.of(lots, ITEM).scan([F.desc("best_before"), "task_id"], claimed=Total("quantity")).rows()
+    queued = Groups.of(lots, ITEM).ordered([F.desc("best_before"), "task_id"]).scan(claimed=Total("quantity")).rows()
     stock = last_version(of_series(sources.stock, SYSTEM_STOCK), ITEM, BOOKING_ORDER).select(*ITEM, "total_quantity")
     left_over = F.expr("coalesce(total_quantity, 0) - (claimed - quantity)")
     return lookup(queued, stock, ITEM).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
-from shelfwatch.functions.clocks import month_of, seconds_between
+from shelfwatch.functions.clocks import microseconds_between, month_of
 from shelfwatch.operators.sizing import broadcast_if_small
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import output_path, stored
@@ -34,13 +34,17 @@ def estimates_by_grain(sketches: DataFrame) -> DataFrame:
     country, store, month = F.col("country_code"), F.col("store_no"), F.col("booking_month")
     grain = F.get(F.lit(["store_month", "store", "country_month", "country"]), F.grouping_id().cast("int"))
     return (
-        sketches.groupingSets([[country, store, month], [country, store], [country, month], [country]], country, store, month)
+        sketches.groupingSets(
+            [[country, store, month], [country, store], [country, month], [country]], country, store, month
+        )
         .agg(grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_items"))
         .select("grain", *STORE, "booking_month", "approx_items")
     )
 
 
-def approx_active_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def approx_active_items(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of booked items per store and month, and estimate all coarser counts from those."""
     table = Table(spark, output_path(spark, out_dir, "active_item_sketches"))
     table.replace(item_sketches(Sources(spark, data_dir, run.countries).stock))
@@ -53,7 +57,7 @@ def approx_processing_delay(spark: SparkSession, data_dir: str, run: Run = DEFAU
     One workflow reads stock by booking time and the other by processing time, so this is how far
     their views can be apart.
     """
-    delay = seconds_between("booked_at", "processed_at").cast("double")
+    delay = microseconds_between("booked_at", "processed_at") / 1e6
     delays = F.percentile_approx(delay, [percent / 100 for percent in PERCENTS], RANK_ACCURACY)
     return (
         Sources(spark, data_dir, run.countries)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +21,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_defaults_lock = Lock()
+_default_holders: Counter[tuple[int, str]] = Counter()
+
 
 def build_session(name: str = "shelfwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizes come from ``spark-submit``."""
@@ -25,12 +32,35 @@ def build_session(name: str = "shelfwatch", settings: Mapping[str, str] | None =
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests."""
-    local = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
     return build_session(settings={**local, **(settings or {})})
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has one of its own."""
+    holder = (id(spark), key)
+    with _defaults_lock:
+        applies = _default_holders[holder] > 0 or spark.conf.get(key, None) is None
+        if applies:
+            _default_holders[holder] += 1
+            spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if applies:
+            with _defaults_lock:
+                _default_holders[holder] -= 1
+                if not _default_holders[holder]:
+                    spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.session import side_by_side
+from shelfwatch.sources.files import few_listing_tasks
 from shelfwatch.sources.schemas import LOGS, PARSED_AS, SCHEMAS, SchemaError, schema_problems
 
 
@@ -76,7 +77,8 @@ class Sources:
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered, read with its declared schema."""
-        rows = self.in_countries(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        with few_listing_tasks(self.spark):
+            rows = self.in_countries(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
         if self.arrived_through is not None and name in LOGS:
             rows = rows.where(arrived(last=self.arrived_through))
         return rows
@@ -107,6 +109,11 @@ class Sources:
 
     def _problems(self, name: str) -> list[str]:
         try:
-            return schema_problems(name, self.spark.read.parquet(self.path(name)).schema)
+            with few_listing_tasks(self.spark):
+                table = self.spark.read.parquet(self.path(name))
         except AnalysisException as error:
             return [f"{name} cannot be read from {self.path(name)} ({error.getCondition()})"]
+        problems = schema_problems(name, table.schema)
+        # A column that is kept in folder names has no stored type; it is parsed as declared.
+        some_row = table.select(F.input_file_name()).first() if problems else None
+        return [problem for column, problem in problems.items() if not (some_row and f"/{column}=" in some_row[0])]

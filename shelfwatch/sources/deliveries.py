@@ -13,7 +13,7 @@ from shelfwatch.config import Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.sources.catalog import typed
-from shelfwatch.sources.files import Folder, list_with_few_tasks
+from shelfwatch.sources.files import Folder, few_listing_tasks
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.scratch import scratch_scope, stored
 from shelfwatch.sources.tables import Table, empty_frame
@@ -37,15 +37,20 @@ def read_task_files(spark: SparkSession, folder: str, countries: Collection[str]
             wanted.append(f"{root.path}/{path}")
     if not wanted:
         return typed(empty_frame(spark, schema))
-    list_with_few_tasks(spark)
-    records = spark.read.schema(schema).options(basePath=root.path, mode="FAILFAST", encoding="UTF-8").json(wanted)
+    with few_listing_tasks(spark):
+        records = spark.read.schema(schema).options(basePath=root.path, mode="FAILFAST", encoding="UTF-8").json(wanted)
     return typed(records.select(schema.names).where(arrived(run.first_day)))
 
 
-def load_task_files(spark: SparkSession, folder: str, countries: Collection[str], run: Run, table_path: str) -> DataFrame:
+def load_task_files(
+    spark: SparkSession, folder: str, countries: Collection[str], run: Run, table_path: str
+) -> DataFrame:
     """Publish :func:`read_task_files` as one table, partitioned by country, and return its rows."""
     table = Table(spark, table_path, ["country_code"], regroup=False)
-    table.replace(read_task_files(spark, folder, countries, run).withColumn("arrival_date", day_of("partition_time")), run.partitions)
+    table.replace(
+        read_task_files(spark, folder, countries, run).withColumn("arrival_date", day_of("partition_time")),
+        run.partitions,
+    )
     return table.read()
 
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shelfwatch.session import default_setting
+
 # Parquet pages carry checksums of their own, so a local disk needs no .crc file beside each file.
 _NO_LOCAL_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -19,10 +23,14 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").mode("errorifexists").options(**_NO_LOCAL_CHECKSUM_FILES)
 
 
-def list_with_few_tasks(spark: SparkSession) -> None:
-    """List partition folders with one task per core, not one per folder, unless configured otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, partition folders are listed by one task per core, not one per folder."""
+    return default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a few rows for thousands of partition folders are not left to a single task."""
+    return default_setting(spark, _SMALLEST_TASK, "16k")
 
 
 class Folder:

@@ -97,14 +97,14 @@ PARSED_AS = {
 }
 
 
-def schema_problems(table: str, found: T.StructType) -> list[str]:
-    """How ``found`` falls short of the table's declared schema. Extra columns do no harm."""
+def schema_problems(table: str, found: T.StructType) -> dict[str, str]:
+    """By column, how ``found`` falls short of the table's declared schema. Extra columns do no harm."""
     types = {field.name: field.dataType for field in found}
-    problems = []
+    problems = {}
     for field in SCHEMAS[table]:
         if field.name not in types:
-            problems.append(f"{table} has no column {field.name}")
+            problems[field.name] = f"{table} has no column {field.name}"
         elif types[field.name] != field.dataType:
             actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"{table}.{field.name} is {actual}, not {declared}")
+            problems[field.name] = f"{table}.{field.name} is {actual}, not {declared}"
     return problems

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.files import OwnFolder, parquet_writer
 
+# Copies compress to almost nothing, so bytes alone would let one task read any number of them back.
+_ROWS_PER_FILE = 1_000_000
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,7 +49,7 @@ def stored(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", "scratch-")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    parquet_writer(rows).save(folder.path)
+    parquet_writer(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).save(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -21,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.operators.sizing import is_small
-from shelfwatch.sources.files import Folder, OwnFolder, list_with_few_tasks, parquet_writer
+from shelfwatch.sources.files import Folder, OwnFolder, all_cores_writing, few_listing_tasks, parquet_writer
 
 Partitions = Iterable[Sequence[object]]
 """Partitions, each named by the values of its leading partition columns, such as ``[("RO",)]``."""
@@ -81,6 +81,7 @@ class Table:
         self.sort_by = list(sort_by)
         self.regroup = regroup and bool(partition_by)
         self._written: list[tuple[OwnFolder, set[str]]] = []
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def current(self) -> Commit:
         """The latest commit; its number is 0 if nothing was published yet."""
@@ -103,8 +104,12 @@ class Table:
         ]
         if not paths:
             return empty_frame(self.spark, schema)
-        list_with_few_tasks(self.spark)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(schema.names)
+        # Published folders never change, so the same paths need not be listed twice.
+        if self._last_read is None or self._last_read[0] != paths:
+            reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+            with few_listing_tasks(self.spark):
+                self._last_read = paths, reader.parquet(*paths)
+        return self._last_read[1].select(schema.names)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **properties: object) -> None:
         """Publish ``rows`` in place of the given partitions, or of the whole table.
@@ -114,7 +119,7 @@ class Table:
         """
         before = self.current()
         version = OwnFolder(self.spark, self.folder.path, "version=v")
-        parquet_writer(self._laid_out(rows)).partitionBy(*self.partition_by).save(version.path)
+        self._write(rows, version.path)
         written = version.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
         self._written.append((version, set(written)))
 
@@ -129,15 +134,14 @@ class Table:
         """Publish ``rows`` beside those that are there."""
         self.replace(rows, partitions=[], **properties)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets a few files of a good size."""
-        if self.regroup and is_small(rows):
-            # Opening files is then all the work, so every core takes a share of the partitions.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        elif self.regroup:
-            # Unlike a plain repartition, this splits an oversized partition over several tasks.
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.regroup:
+            # Each partition gets a few files of a good size; an oversized one is split over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        with all_cores_writing(self.spark) if self.regroup else nullcontext():
+            parquet_writer(rows).partitionBy(*self.partition_by).save(path)
 
     def fragmented(self, most_appends: int) -> list[tuple[str, ...]]:
         """The partitions that are spread over more writes than this."""

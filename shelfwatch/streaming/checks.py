@@ -19,7 +19,7 @@ from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import stored
 from shelfwatch.streaming.jobs import LiveJob
 from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable, event_days
-from shelfwatch.vocabulary import CHECK, LISTING, STORE
+from shelfwatch.vocabulary import BY_CHECK, CHECK, LISTING, STORE
 
 
 class DailyCheckCounts(LiveJob):
@@ -71,7 +71,7 @@ class CartBalances(LiveJob):
         precedence = F.expr("CASE WHEN status > 'OPEN' THEN 0 WHEN status = 'OPEN' THEN 1 ELSE 2 END")
         open_listing = F.expr("if(status = 'OPEN', sub_article_no, NULL) AS sub_article_no")
         version = F.struct("changed_at", precedence, "ingested_at", open_listing, "quantity", "best_before")
-        latest = checks.groupBy(*CHECK).agg(F.max(version).alias("state"))
+        latest = checks.groupBy(*BY_CHECK).agg(F.max(version).alias("state"))
         return latest.select(*CHECK, "state.sub_article_no", "state.quantity", "state.best_before")
 
     def apply(self, batch, batch_id):
@@ -109,7 +109,9 @@ class OverdueCartAlerts(LiveJob):
         self.alerts = LiveTable(self.spark, f"{self.folder}/alerts", CHECK)
 
     def plan(self, checks):
-        return checks.select(*self.steps.keys, "status", "quantity", "best_before", day_of("changed_at").alias(EVENT_DAY))
+        return checks.select(
+            *self.steps.keys, "status", "quantity", "best_before", day_of("changed_at").alias(EVENT_DAY)
+        )
 
     def apply(self, batch, batch_id):
         latest_by_day = dict(batch.groupBy(EVENT_DAY).agg(F.max("changed_at")).collect())
@@ -120,10 +122,14 @@ class OverdueCartAlerts(LiveJob):
         self.steps.add(steps, latest_by_day.keys(), batch_id)
         history = within_scope(self.steps.read(), steps.select(*CHECK).distinct())
         deadline = F.when(F.col("quantity") > 0, midnight(F.date_add("best_before", 1)))
-        changed = stored(cart_lifetimes(history).select(*CHECK, "opened_at", "quantity", deadline.alias("deadline"), "closed_at"))
+        changed = stored(
+            cart_lifetimes(history).select(*CHECK, "opened_at", "quantity", deadline.alias("deadline"), "closed_at")
+        )
         self.open_carts.upsert(changed, batch_id, removed=F.expr("deadline IS NULL OR closed_at IS NOT NULL"))
 
-        just_lapsed = self.open_carts.read().where(f"deadline > timestamp_ntz'{before}' AND deadline <= timestamp_ntz'{clock}'")
+        just_lapsed = self.open_carts.read().where(
+            f"deadline > timestamp_ntz'{before}' AND deadline <= timestamp_ntz'{clock}'"
+        )
         overdue = holds(F.expr(f"coalesce(closed_at, timestamp_ntz'{clock}') >= deadline"))
         judged = changed.unionByName(just_lapsed.join(changed, CHECK, "left_anti"))
         self.alerts.upsert(judged, batch_id, removed=~overdue, clock=clock.isoformat())
@@ -132,16 +138,22 @@ class OverdueCartAlerts(LiveJob):
         return self.alerts.read()
 
 
-def stream_daily_check_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_daily_check_counts(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the check log into each store's daily counts of carts, not-found checks and actions."""
     return DailyCheckCounts(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_cart_balances(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_cart_balances(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the check log into the quantity that lies in carts, per listing."""
     return CartBalances(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_overdue_cart_alerts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_overdue_cart_alerts(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the check log into alerts for carts that were not closed by the end of their best-before day."""
     return OverdueCartAlerts(Sources(spark, data_dir, run.countries), run, out_dir).replay()

@@ -30,7 +30,12 @@ def _answers(events: DataFrame) -> DataFrame:
 def _pairs(answer_events: DataFrame, lot_events: DataFrame) -> DataFrame:
     lots = lot_events.where("task_id IS NOT NULL").drop(EVENT_DAY)
     pairs = near_join(
-        _answers(answer_events), lots, LISTING, left_time="answered_at", right_time="happened_at", within_seconds=ANSWER_SECONDS
+        _answers(answer_events),
+        lots,
+        LISTING,
+        left_time="answered_at",
+        right_time="happened_at",
+        within_seconds=ANSWER_SECONDS,
     )
     return pairs.select(*_PAIR, EVENT_DAY)
 
@@ -51,7 +56,11 @@ class AddedDates(LiveJob):
 
     def plan(self, reports, tasks):
         answers = reports.where("has_bbd = 'YES'").selectExpr(*LISTING, "changed_at AS happened_at")
-        lots = tasks.where("NOT is_deleted").selectExpr(*LISTING, "created_at AS happened_at", "task_id", "best_before").dropna()
+        lots = (
+            tasks.where("NOT is_deleted")
+            .selectExpr(*LISTING, "created_at AS happened_at", "task_id", "best_before")
+            .dropna()
+        )
         return lots.unionByName(answers, allowMissingColumns=True).withColumn(EVENT_DAY, day_of("happened_at"))
 
     def apply(self, batch, batch_id):
@@ -100,11 +109,15 @@ class MissingEpisodes(LiveJob):
         return self.episodes.read()
 
 
-def stream_added_dates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_added_dates(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream reports and tasks into pairs of YES report and entered lot; an unpaired report has no task."""
     return AddedDates(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_missing_episodes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_missing_episodes(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the missing-date log into episodes, each from its first report to the date that closes it."""
     return MissingEpisodes(Sources(spark, data_dir, run.countries), run, out_dir).replay()

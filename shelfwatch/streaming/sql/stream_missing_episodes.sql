@@ -3,9 +3,11 @@ WITH events AS (
     FROM $typed_reports WHERE has_bbd IN ('NO', 'YES') GROUP BY ALL
 ), flagged AS (
     SELECT *, is_add AND lead(if(is_add, missing_date, NULL)) OVER listing IS DISTINCT FROM missing_date AS closes
-    FROM events WINDOW listing AS (PARTITION BY country_code, store_no, sub_article_no ORDER BY changed_at, missing_date)
+    FROM events WINDOW listing AS (PARTITION BY country_code, store_no, sub_article_no
+                                   ORDER BY changed_at, missing_date)
 ), numbered AS (
-    SELECT *, count(*) FILTER (closes) OVER (PARTITION BY country_code, store_no, sub_article_no ORDER BY changed_at, missing_date)
+    SELECT *, count(*) FILTER (closes)
+               OVER (PARTITION BY country_code, store_no, sub_article_no ORDER BY changed_at, missing_date)
                   - closes::INT AS episode_no
     FROM flagged
 )

@@ -80,7 +80,9 @@ class HourlyBookings(LiveJob):
     def apply(self, batch, batch_id):
         is_late = F.col("processed_at") > F.col("booked_at") + seconds(LATE_AFTER_HOURS * 3600)
         emptied = (F.col("data_group") == SYSTEM_STOCK) & ~in_stock("total_quantity")
-        counted = batch.where(~is_late).select(*STOCK_EVENT, EVENT_DAY, hour_of("booked_at").alias("hour_start"), emptied.alias("emptied"))
+        counted = batch.where(~is_late).select(
+            *STOCK_EVENT, EVENT_DAY, hour_of("booked_at").alias("hour_start"), emptied.alias("emptied")
+        )
         days = event_days(batch)
         side_by_side(
             self.spark,
@@ -90,7 +92,11 @@ class HourlyBookings(LiveJob):
         recounted = (
             within_scope(self.on_time.read(days), counted.select(*self.counts.keys).distinct())
             .groupBy(*self.counts.keys)
-            .agg(F.count("*").alias("events"), F.count_distinct(*ARTICLE_PARTS).alias("items"), F.count_if("emptied").alias("emptied"))
+            .agg(
+                F.count("*").alias("events"),
+                F.count_distinct(*ARTICLE_PARTS).alias("items"),
+                F.count_if("emptied").alias("emptied"),
+            )
         )
         self.counts.upsert(recounted, batch_id)
 
@@ -98,16 +104,22 @@ class HourlyBookings(LiveJob):
         return self.counts.read()
 
 
-def stream_stock_landing(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_stock_landing(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the stock log into a table of distinct events, and count those per store, series and day."""
     return StockLanding(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_available_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_available_stock(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the stock log into every item's current system, marked-down and available stock."""
     return AvailableStock(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_hourly_bookings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_bookings(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the stock log into each store's hourly counts of events, items and emptied shelves."""
     return HourlyBookings(Sources(spark, data_dir, run.countries), run, out_dir).replay()

@@ -14,7 +14,7 @@ from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.streaming.jobs import LiveJob
 from shelfwatch.streaming.sinks import LiveTable
-from shelfwatch.vocabulary import EXPIRY_USER, MARKDOWN_SOURCE, TASK, ZERO_STOCK_USER
+from shelfwatch.vocabulary import BY_TASK, EXPIRY_USER, MARKDOWN_SOURCE, TASK, ZERO_STOCK_USER
 
 
 class TaskStates(LiveJob):
@@ -42,9 +42,14 @@ class TaskStates(LiveJob):
         )
         return (
             listed.unionByName(checked, allowMissingColumns=True)
-            .groupBy(*TASK)
+            .groupBy(*BY_TASK)
             .agg(F.max("lot").alias("lot"), F.max("step").alias("step"))
-            .select(*TASK, state.alias("current_state"), F.coalesce("step.changed_at", "lot.changed_at").alias("state_at"), "lot.best_before")
+            .select(
+                *TASK,
+                state.alias("current_state"),
+                F.coalesce("step.changed_at", "lot.changed_at").alias("state_at"),
+                "lot.best_before",
+            )
         )
 
     def apply(self, batch, batch_id):
@@ -70,7 +75,7 @@ class DueWorklist(LiveJob):
 
     def plan(self, tasks):
         version = F.struct(*STATE_ORDER, "rule_id", "created_at", "best_before", "date_source")
-        return tasks.groupBy(*TASK).agg(F.max(version).alias("state")).select(*TASK, "state.*")
+        return tasks.groupBy(*BY_TASK).agg(F.max(version).alias("state")).select(*TASK, "state.*")
 
     def apply(self, batch, batch_id):
         needs_check = ~F.col("is_deleted") & none_of("date_source", MARKDOWN_SOURCE)
@@ -84,11 +89,15 @@ class DueWorklist(LiveJob):
         return due.withColumn("past_date", F.col("best_before") < self.run.run_date)
 
 
-def stream_task_states(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_task_states(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the task and check logs together into the live workflow state of every lot."""
     return TaskStates(Sources(spark, data_dir, run.countries), run, out_dir).replay()
 
 
-def stream_due_worklist(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def stream_due_worklist(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Stream the task log into each store's list of lots to check on the run date."""
     return DueWorklist(Sources(spark, data_dir, run.countries), run, out_dir).replay()

@@ -7,7 +7,7 @@ therefore change nothing, and a merge that dies leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def upsert_latest(table: Table, batch: DataFrame, keys: Sequence[str], order: Se
 
     The partition columns must follow from the keys.
     """
-    touched = [tuple(row) for row in batch.select(*table.partition_by).distinct().collect()] if table.partition_by else None
+    touched = batch.select(*table.partition_by).distinct().collect() if table.partition_by else None
     stored = table.read(touched, or_empty=batch.schema)
     table.replace(last_version(stored.unionByName(batch), keys, order), touched)
     table.discard_superseded()
@@ -49,22 +49,32 @@ def live_tasks(table: Table) -> DataFrame:
 
 def merge_closing_levels(table: Table, events: DataFrame) -> None:
     """Merge stock events into a table of daily closing levels, partitioned by ``booking_month``."""
-    days = of_series(events, *BOTH_SERIES).withColumns({"booking_date": day_of("booked_at"), "booking_month": month_of("booked_at")})
-    upsert_latest(table, days.select(*_STOCK_DAY, "total_quantity", *BOOKING_ORDER, "booking_month"), _STOCK_DAY, BOOKING_ORDER)
+    days = of_series(events, *BOTH_SERIES).withColumns(
+        {"booking_date": day_of("booked_at"), "booking_month": month_of("booked_at")}
+    )
+    upsert_latest(
+        table, days.select(*_STOCK_DAY, "total_quantity", *BOOKING_ORDER, "booking_month"), _STOCK_DAY, BOOKING_ORDER
+    )
 
 
-def current_tasks_merge(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def current_tasks_merge(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Build the list of live lots by merging each month's arrivals in turn, and the first month once more."""
     tasks = Sources(spark, data_dir, run.countries).tasks
     month = month_of("partition_time")
-    batches = [tasks.where(arrived(*days)) for days in sorted(tasks.select(month, F.last_day(month)).distinct().collect())]
+    batches = [
+        tasks.where(arrived(*days)) for days in sorted(tasks.select(month, F.last_day(month)).distinct().collect())
+    ]
     table = Table(spark, output_path(spark, out_dir, "current_tasks"))
     for batch in [*batches, batches[0]] if batches else [tasks]:
         merge_task_versions(table, batch)
     return live_tasks(table)
 
 
-def late_stock_restatement(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def late_stock_restatement(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Keep daily closing levels by upsert, restating past days when late events or corrections arrive.
 
     The history is loaded first, then the last five days' arrivals in two batches, and the first
@@ -72,7 +82,7 @@ def late_stock_restatement(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """
     stock = Sources(spark, data_dir, run.countries).stock
 
-    def ago(days: int):
+    def ago(days: int) -> date:
         return run.run_date - timedelta(days=days)
 
     history, recent, latest = arrived(last=ago(6)), arrived(ago(5), ago(3)), arrived(ago(2))

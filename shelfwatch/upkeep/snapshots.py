@@ -31,9 +31,10 @@ def validity_periods(tasks: DataFrame) -> DataFrame:
     )
     return (
         Groups.of(versions, TASK)
-        .scan(["valid_from"], state_before=Previous("state"))
+        .ordered(["valid_from"])
+        .scan(state_before=Previous("state"))
         .where(F.expr("NOT state <=> state_before"))
-        .scan(["valid_from"], period_no=Total(F.lit(1)), valid_to=Next("valid_from"))
+        .scan(period_no=Total(F.lit(1)), valid_to=Next("valid_from"))
         .rows()
         .selectExpr(*TASK, "int(period_no) AS period_no", "valid_from", "valid_to", "state.*")
     )
@@ -47,7 +48,10 @@ def daily_listing_counts(reports: DataFrame, zones: DataFrame, run: Run) -> Data
         .select(*LISTING, "missing_date", "has_bbd")
         .distinct()
         .groupBy(*STORE, "missing_date")
-        .agg(F.expr("count_if(has_bbd = 'NO') AS missing_listings"), F.expr("count_if(has_bbd = 'YES') AS added_listings"))
+        .agg(
+            F.expr("count_if(has_bbd = 'NO') AS missing_listings"),
+            F.expr("count_if(has_bbd = 'YES') AS added_listings"),
+        )
         .withColumn("run_date", F.lit(run.run_date))
     )
 
@@ -59,7 +63,9 @@ def stock_levels(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out
     return table.read()
 
 
-def task_validity_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+def task_validity_history(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
+) -> DataFrame:
     """Publish the task log as validity periods, so that the list can be read as it stood at any time."""
     table = Table(spark, output_path(spark, out_dir, "task_validity_history"), ["country_code"])
     table.replace(validity_periods(Sources(spark, data_dir, run.countries).tasks), run.partitions)

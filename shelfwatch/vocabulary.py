@@ -4,6 +4,7 @@ All text is compared exactly: the store systems spell the same user differently
 columns, so case is never folded.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 # Keys. Numbers and ids recur across countries, so each key starts with the country.
@@ -16,6 +17,19 @@ LISTING = [*STORE, "sub_article_no"]
 SHELF_DATE = [*LISTING, "best_before"]
 HIERARCHY = ["department_no", "main_group_no", "group_no", "subgroup_no"]
 
+
+def selective_first(keys: Sequence[str]) -> list[str]:
+    """The keys in the order to shuffle and sort by.
+
+    Spark sorts on a prefix of the first column and compares whole rows only on a tie. An id or an
+    article in front settles most comparisons that way, where the country would settle none.
+    """
+    return sorted(keys, key=lambda key: (not key.endswith(("task_id", "check_id")), not key.endswith("article_no")))
+
+
+BY_TASK = selective_first(TASK)
+BY_CHECK = selective_first(CHECK)
+
 # System users, as spelled in created_by and changed_by.
 EXPIRY_USER = "BBDExpired"
 ZERO_STOCK_USER = "BBDStockZero"
