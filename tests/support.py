@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,10 +43,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     got, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))
     surplus, lacking = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
     if surplus or lacking:
-        raise AssertionError(f"{len(surplus)} unexpected rows: {surplus[:3]}\n{len(lacking)} absent rows: {lacking[:3]}")
+        raise AssertionError(
+            f"{len(surplus)} unexpected rows: {surplus[:3]}\n{len(lacking)} absent rows: {lacking[:3]}"
+        )
     if not any("float" in row for row in wanted):
         return
-    for left, right in zip(*(sorted(rows, key=lambda row: (repr(exact(row)), repr(row))) for rows in (actual, expected))):
+    aligned = (sorted(rows, key=lambda row: (repr(exact(row)), repr(row))) for rows in (actual, expected))
+    for left, right in zip(*aligned):
         for one, other in zip(left, right):
             if isinstance(one, float) and not math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12):
                 raise AssertionError(f"{left} differs from {right}")
@@ -55,3 +60,15 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> list[t
     expected = sql_rows(folder, f"""SELECT {", ".join(f'"{name}"' for name in result.columns)} FROM ({statement})""")
     assert_same_rows(rows_of(result), expected)
     return expected
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def files_under(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
