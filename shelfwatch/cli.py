@@ -62,6 +62,14 @@ def _update(sources: Sources, run: Run, options: argparse.Namespace) -> None:
         print(f"{table}: {partitions} partitions restated")
 
 
+def _unused(sources: Sources, run: Run, options: argparse.Namespace) -> None:
+    """List the folders that the stage tables no longer use, for a retention job."""
+    warehouse = Warehouse(sources.spark, options.output)
+    for stage in STAGES:
+        for folder in warehouse.table(stage).unused_versions():
+            print(folder)
+
+
 def _query(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     """Run one query, and publish its result as the table results/NAME."""
     query = queries()[options.name]
@@ -109,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--resume", action="store_true", help="keep the stages that this run has already finished")
     nightly.add_argument("--stages", nargs="+", choices=[stage.name for stage in STAGES], help="default: all")
     command("update", _update)
+    command("unused", _unused)
     command("query", _query).add_argument("name", choices=sorted(queries()), metavar="NAME")
     live = command("live", _live)
     live.add_argument("name", choices=sorted(live_jobs()))

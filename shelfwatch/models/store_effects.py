@@ -15,7 +15,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.operators.skew import lookup
 from shelfwatch.plans.checks import shelf_findings
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.sources.scratch import stored
+from shelfwatch.sources.scratch import iterate, stored
 from shelfwatch.vocabulary import LISTING, STORE
 
 PENALTY = 10.0
@@ -75,12 +75,13 @@ def adjusted_rates(findings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     counts = findings.groupBy(*LISTING).agg(F.count("*").alias("checks"), F.sum("not_found").alias("not_found"))
     cells = stored(counts.withColumn("weight", F.col("checks") / (_per_article("checks") + penalty)))
     mean = cells.selectExpr("coalesce(sum(not_found) / sum(checks), 0D)").first()[0]
-    stores = stored(_starting_point(cells, mean, penalty))
-    for _ in range(_MOST_PASSES):
-        if stores.where(F.abs(F.col("residual") / F.col("diagonal")) > _TOLERANCE).isEmpty():
-            return stores.select(*STORE, "checks", "raw_rate", (F.col("effect") + mean).alias("adjusted_rate"))
-        stores = stored(_improve(stores, cells, penalty))
-    raise ArithmeticError(f"the store effects did not settle in {_MOST_PASSES} passes")
+    stores = iterate(
+        _starting_point(cells, mean, penalty),
+        lambda stores: _improve(stores, cells, penalty),
+        lambda stores: stores.where(F.expr("abs(residual / diagonal)") > _TOLERANCE),
+        _MOST_PASSES,
+    )
+    return stores.select(*STORE, "checks", "raw_rate", (F.col("effect") + mean).alias("adjusted_rate"))
 
 
 def adjusted_not_found_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Following links of any length, in a number of passes that grows with its logarithm.
-
-Each pass is stored, so plans stay short and a lost executor costs at most one pass.
-"""
+"""Following links of any length, in a number of passes that grows with its logarithm."""
 
 from __future__ import annotations
 
@@ -10,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import Groups, Least
 from shelfwatch.operators.skew import lookup
-from shelfwatch.sources.scratch import stored
+from shelfwatch.sources.scratch import iterate
+
+# Doubling this often covers more nodes than any table holds.
+_DOUBLINGS = 64
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -32,9 +32,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return downwards.selectExpr("if(node = least, hub, node) AS node", "least AS root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _outside_stars(edges: DataFrame) -> DataFrame:
+    """The nodes that hang on a lesser one and have other edges too."""
     neighbourhoods = _both_ways(edges).groupBy("hub").agg(F.expr("bool_or(node < hub) AND count(*) > 1 AS unsettled"))
-    return neighbourhoods.where("unsettled").isEmpty()
+    return neighbourhoods.where("unsettled")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -51,10 +52,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         ``node`` and ``root``, the least node of its component, for each node that is not a root.
     """
     members = _with_least(memberships.selectExpr("link AS hub", "node").distinct())
-    edges = stored(members.where("node != least").selectExpr("node", "least AS root").distinct())
-    while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
-    return edges
+    edges = members.where("node != least").selectExpr("node", "least AS root").distinct()
+    return iterate(edges, lambda edges: _small_star(_large_star(edges)), _outside_stars, _DOUBLINGS**2)
+
+
+def _double(reach: DataFrame) -> DataFrame:
+    onward = reach.selectExpr("node AS last", "struct(last, hops, ended) AS onward")
+    advanced = lookup(reach.where("NOT ended"), onward, ["last"], "inner")
+    return reach.where("ended").union(advanced.selectExpr("node", "onward.last", "hops + onward.hops", "onward.ended"))
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:
@@ -67,18 +72,10 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     Returns:
         ``node``, the ``last`` node of its chain, and the number of ``hops`` to it.
     """
-    reach = stored(
-        successors.selectExpr(
-            "node",
-            "coalesce(successor, node) AS last",
-            "bigint(successor IS NOT NULL) AS hops",
-            "successor IS NULL AS ended",
-        )
+    reach = successors.selectExpr(
+        "node",
+        "coalesce(successor, node) AS last",
+        "bigint(successor IS NOT NULL) AS hops",
+        "successor IS NULL AS ended",
     )
-    while not reach.where("NOT ended").isEmpty():
-        onward = reach.selectExpr("node AS last", "struct(last, hops, ended) AS onward")
-        advanced = lookup(reach.where("NOT ended"), onward, ["last"], "inner")
-        reach = stored(
-            reach.where("ended").union(advanced.selectExpr("node", "onward.last", "hops + onward.hops", "onward.ended"))
-        )
-    return reach.drop("ended")
+    return iterate(reach, _double, lambda reach: reach.where("NOT ended"), _DOUBLINGS).drop("ended")

@@ -52,7 +52,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
+    keys, ours, theirs = list(keys), dict(rows.dtypes), dict(table.dtypes)
+    if any(ours[key] != theirs[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     rows = reusable(rows)

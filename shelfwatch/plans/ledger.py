@@ -12,7 +12,7 @@ from shelfwatch.functions.workflow import counted
 from shelfwatch.plans.checks import check_steps, local_checks, with_next_status, with_recovery
 from shelfwatch.plans.tasks import opening_versions, task_history, untraceable, with_deadlines
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, HIERARCHY, STORE, TASK
+from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, CHECK, HIERARCHY, TASK
 
 
 def preferred_rule() -> list:
@@ -27,9 +27,7 @@ def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:
     a null ``own``; a task whose steps all fail is gone, and does not count as unchecked.
     """
     own_steps = steps.select(
-        *STORE,
-        F.col("check_id").alias("task_id"),
-        "sales_line",
+        *(F.col(name).alias(f"own_{name}") for name in [*CHECK, "sales_line"]),
         F.expr("struct(status, check_id, check_local, quantity, created_by AS checked_by) AS own"),
         F.col("changed_at").alias("check_utc"),
         "check_user",
@@ -40,10 +38,16 @@ def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:
         (is_carted() & by_staff() & F.col("created_by").isNotNull()).alias("is_removed"),
         (is_not_found() & by_staff()).alias("is_not_found"),
     )
+    # Both sides are already partitioned by task. As a range, the sales line stays out of the join
+    # key, and neither side is shuffled again.
+    is_own = F.expr(
+        "task_id = own_check_id AND country_code = own_country_code AND store_no = own_store_no"
+        " AND sales_line >= own_sales_line AND sales_line <= own_sales_line"
+    )
     return (
-        tasks.join(own_steps, [*TASK, "sales_line"], "left")
+        tasks.join(own_steps, is_own, "left")
         .where("own IS NULL OR (kind = 'checked' AND check_day >= grace_start)")
-        .drop("kind", "check_day")
+        .drop("kind", "check_day", *(name for name in own_steps.columns if name.startswith("own_")))
     )
 
 

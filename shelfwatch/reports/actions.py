@@ -22,17 +22,18 @@ def action_quantity_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """Roll each kind of finished action up the merchandise hierarchy.
 
     ``depth`` is 3 for a main group, 2 for a department, 1 for a country and 0 for everything. It
-    tells a column that is rolled up from one that is unknown, as both are null.
+    tells a column that is rolled up from one that is unknown, as both are null. An unknown
+    quantity counts as 0.
     """
     sources = Sources(spark, data_dir, run.countries)
     levels = ["department_no", "main_group_no"]
     covered = covering_rules(first_version(sources.tasks, TASK), sources.rules, levels)
     hierarchy = first_version(covered, TASK, [F.asc_nulls_last(name) for name in levels]).select(*TASK, *levels)
     per_store = (
-        keyed_by_task(finished_actions(sources.results))
+        keyed_by_task(finished_actions(sources.results.withColumn("quantity", F.expr("coalesce(quantity, 0)"))))
         .join(hierarchy, TASK, "left")
         .groupBy("action_name", *STORE, *levels)
-        .agg(F.count("*").alias("actions"), F.expr("coalesce(sum(quantity), 0) AS quantity"))
+        .agg(F.count("*").alias("actions"), F.sum("quantity").alias("quantity"))
         .withColumn("store", F.struct(*STORE))
     )
     return (

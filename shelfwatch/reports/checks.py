@@ -145,8 +145,9 @@ def store_check_compliance(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     deletions = sources.tasks.where("is_deleted").groupBy(*BY_TASK).agg(F.min("changed_at").alias("deleted_at"))
     staff_days = (
         with_zone(keyed_by_task(sources.checks).where("status IN ('OPEN', 'DONE')").where(by_staff()), sources.zones)
-        .select(*BY_TASK, local_day("changed_at").alias("due_date"), F.lit(True).alias("checked"))
+        .select(*BY_TASK, local_day("changed_at").alias("due_date"))
         .distinct()
+        .withColumn("checked", F.lit(True))
     )
     return (
         due_tasks(sources)

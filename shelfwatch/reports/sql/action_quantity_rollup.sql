@@ -9,5 +9,5 @@ WITH placed AS (
 SELECT action_name, depth, if(depth >= 1, l.country_code, NULL) AS country_code,
        if(depth >= 2, l.department_no, NULL) AS department_no, if(depth = 3, l.main_group_no, NULL) AS main_group_no,
        count(*) AS actions, count(DISTINCT (l.country_code, store_no)) AS stores,
-       sum(coalesce(amount, 0))::DECIMAL(28, 3) AS quantity
+       sum(amount_or_zero)::DECIMAL(28, 3) AS quantity
 FROM levels l GROUP BY 1, 2, 3, 4, 5

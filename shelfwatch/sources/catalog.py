@@ -10,12 +10,15 @@ from functools import cached_property, partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.session import side_by_side
 from shelfwatch.sources.files import few_listing_tasks
 from shelfwatch.sources.schemas import LOGS, PARSED_AS, SCHEMAS, SchemaError, schema_problems
 
+_CATALOG = "catalog:"
+
 
 def typed(rows: DataFrame) -> DataFrame:
     """Parse the dates and times that a log holds as text. Works on streams too."""
@@ -36,6 +39,7 @@ class Sources:
     go through one plan, with the country as a part of every key.
 
     Args:
+        folder: The folder of the tables, or ``catalog:<database>`` for tables in Spark's catalog.
         countries: Read only these countries.
         arrived_through: Read the logs as they stood at the end of this day.
     """
@@ -65,9 +69,13 @@ class Sources:
         self.countries = None if countries is None else list(countries)
         self.arrived_through = arrived_through
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+    def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if self.folder.startswith(_CATALOG):
+            table = self.spark.table(f"{self.folder.removeprefix(_CATALOG)}.{name}")
+        else:
+            with few_listing_tasks(self.spark):
+                table = self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", schema)
+        return table if schema is None else table.selectExpr(*schema.names)
 
     def in_countries(self, rows: DataFrame) -> DataFrame:
         """Keep the chosen countries, if the rows belong to countries at all."""
@@ -77,8 +85,7 @@ class Sources:
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered, read with its declared schema."""
-        with few_listing_tasks(self.spark):
-            rows = self.in_countries(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        rows = self.in_countries(self._open(name, SCHEMAS[name]))
         if self.arrived_through is not None and name in LOGS:
             rows = rows.where(arrived(last=self.arrived_through))
         return rows
@@ -109,10 +116,9 @@ class Sources:
 
     def _problems(self, name: str) -> list[str]:
         try:
-            with few_listing_tasks(self.spark):
-                table = self.spark.read.parquet(self.path(name))
+            table = self._open(name)
         except AnalysisException as error:
-            return [f"{name} cannot be read from {self.path(name)} ({error.getCondition()})"]
+            return [f"{name} cannot be read from {self.folder} ({error.getCondition()})"]
         problems = schema_problems(name, table.schema)
         # A column that is kept in folder names has no stored type; it is parsed as declared.
         some_row = table.select(F.input_file_name()).first() if problems else None

@@ -56,6 +56,10 @@ class Folder:
         lines = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(line.removeprefix(f"{self.path}/") for line in lines.split("\n"))
 
+    def has(self, name: str) -> bool:
+        """A file or folder of that name exists."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))
@@ -72,7 +76,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._child(name)) or not self._fs.rename(draft, self._child(name)):
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
 

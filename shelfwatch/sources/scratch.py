@@ -7,7 +7,7 @@ read column by column, and has a known size, which later joins are planned by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,24 +43,50 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return fresh_folder(spark, name) if out_dir is None else f"{out_dir}/{name}"
 
 
+def _adopt(folder: OwnFolder) -> None:
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+
+
 def stored(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, once, and return them as a plain table of their own or the given session."""
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", "scratch-")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    _adopt(folder)
     parquet_writer(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).save(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove, on leaving the block, the tables that :func:`stored` wrote inside it."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Callable[[DataFrame], DataFrame], passes: int
+) -> DataFrame:
+    """Apply ``step`` until no row is ``unfinished``, and fail if that takes more than ``passes``.
+
+    Each pass is stored, so plans stay short and a lost executor costs at most one pass. The pass
+    before is then removed.
+    """
+    state, folder = stored(start), None
+    while not unfinished(state).isEmpty():
+        if (passes := passes - 1) < 0:
+            raise ArithmeticError("an iteration did not come to an end")
+        with scratch_scope() as made:
+            state = stored(step(state))
+            superseded, folder = folder, made.pop()
+        if superseded is not None:
+            superseded.remove()
+    if folder is not None:
+        _adopt(folder)
+    return state

@@ -13,7 +13,7 @@ files. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.sources.files import Folder, OwnFolder, all_cores_writing, few_listing_tasks, parquet_writer
 
-Partitions = Iterable[Sequence[object]]
+Partitions = Collection[Sequence[object]]
 """Partitions, each named by the values of its leading partition columns, such as ``[("RO",)]``."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,6 +45,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
 def _values(path: str) -> tuple[str, ...]:
     return tuple(unquote(piece.partition("=")[2]) for piece in path.split("/"))
 
@@ -80,13 +84,16 @@ class Table:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.regroup = regroup and bool(partition_by)
+        self._commit = Commit()
         self._written: list[tuple[OwnFolder, set[str]]] = []
         self._last_read: tuple[list[str], DataFrame] | None = None
 
     def current(self) -> Commit:
         """The latest commit; its number is 0 if nothing was published yet."""
-        names = self.folder.glob("_commits/*.json")
-        return Commit(**json.loads(self.folder.read_text(names[-1]))) if names else Commit()
+        if not self._commit.number or self.folder.has(_commit_file(self._commit.number + 1)):
+            if names := self.folder.glob("_commits/*.json"):
+                self._commit = Commit(**json.loads(self.folder.read_text(names[-1])))
+        return self._commit
 
     def read(self, partitions: Partitions | None = None, or_empty: StructType | None = None) -> DataFrame:
         """The published rows; other partitions than the given ones are not even listed.
@@ -117,22 +124,28 @@ class Table:
         A replaced partition for which there are no rows disappears. ``properties`` are recorded
         in the same commit, on top of those of earlier commits.
         """
+        self._publish(rows, partitions, properties, appending=False)
+
+    def append(self, rows: DataFrame, **properties: object) -> None:
+        """Publish ``rows`` beside those that are there."""
+        self._publish(rows, [], properties, appending=True)
+
+    def _publish(self, rows: DataFrame, partitions: Partitions | None, properties: dict, appending: bool) -> None:
         before = self.current()
         version = OwnFolder(self.spark, self.folder.path, "version=v")
         self._write(rows, version.path)
         written = version.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
         self._written.append((version, set(written)))
+        if not appending and (stray := set(written) - _select(written, partitions)):
+            raise ValueError(f"rows of {min(stray)} lie outside the partitions that they are to replace")
 
         replaced = _select(before.folders, partitions)
         folders = {path: versions for path, versions in before.folders.items() if path not in replaced}
         for path in written:
             folders[path] = [*folders.get(path, []), version.name]
         commit = Commit(before.number + 1, rows.schema.jsonValue(), folders, before.properties | properties)
-        self.folder.create_text(f"_commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
-
-    def append(self, rows: DataFrame, **properties: object) -> None:
-        """Publish ``rows`` beside those that are there."""
-        self.replace(rows, partitions=[], **properties)
+        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._commit = commit
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if self.regroup:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from datetime import timedelta
 from itertools import pairwise
 
@@ -13,11 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.config import Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import arrived
+from shelfwatch.session import default_setting
 from shelfwatch.sources.catalog import Sources, typed
 from shelfwatch.sources.files import parquet_writer
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.scratch import output_path, scratch_scope, stored
 
+# A row of state per task outgrows the executors' memory, so it is kept in RocksDB unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveJob(ABC):
     """A stream and the tables that it keeps, all in one folder with its saved progress.
@@ -67,14 +77,18 @@ class LiveJob(ABC):
             if files_per_batch is not None:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             streams.append(typed(self.sources.in_countries(reader.parquet(f"{inbox}/{name}"))))
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_progress")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
-            .start()
         )
+        settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        with ExitStack() as defaults:
+            for key, value in settings.items():
+                defaults.enter_context(default_setting(self.spark, key, value))
+            return writer.start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the stateful part exactly once, and tells joins its true size.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from shelfwatch.audits.losses import item_key_collisions
 from shelfwatch.plans.checks import recovered_checks
 from shelfwatch.plans.missing_reports import cart_quantity_at_report
 from shelfwatch.plans.stock import stock_at_report
@@ -77,3 +78,9 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_tour(spark, tmp_path):
         logs.check(at, at, "OPEN", 1)
     tours = staff_check_rounds(spark, logs.write(tmp_path)).orderBy("started_at")
     assert [tour.checks for tour in tours.collect()] == [2, 1]
+
+
+def test_packed_keys_collide_across_stores(spark, tmp_path):
+    logs = Logs().task("a", NOON, store_no=1, article_no=23).report(NOON, "NO", store_no=12, article_no=3)
+    logs.task("b", NOON).task("c", NOON, sub_article_no=None)
+    assert rows_of(item_key_collisions(spark, logs.write(tmp_path))) == [("RO", 4, 2, 1, 2)]

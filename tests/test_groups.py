@@ -82,6 +82,11 @@ def test_lookup_equals_a_plain_join(skewed, large_inputs, how):
     assert_same_rows(rows_of(lookup(skewed, table, ["key"], how)), rows_of(skewed.join(table, ["key"], how)))
 
 
+def test_lookup_refuses_keys_of_different_types(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, skewed.selectExpr("int(time) AS time"), ["time"])
+
+
 def test_a_scope_matches_nulls(spark, skewed, either_size):
     scope = spark.sql("SELECT string(NULL) AS key")
     assert within_scope(skewed, scope).count() == ROWS / 3

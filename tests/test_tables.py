@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from shelfwatch.sources.scratch import scratch_scope, shared_root, stored
+from shelfwatch.sources.scratch import iterate, scratch_scope, shared_root, stored
 from shelfwatch.sources.tables import Table
 from shelfwatch.upkeep.merges import upsert_latest
 from tests.support import assert_same_rows, files_under, rows_of
@@ -66,6 +66,19 @@ def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, fram
     assert files_under(unused.removeprefix("file:")) == earlier
 
 
+def test_rows_outside_the_replaced_partitions_are_refused(table, frame):
+    with pytest.raises(ValueError, match="outside"):
+        table.replace(frame(FIRST), [("RO",)])
+    assert_same_rows(rows_of(table.read()), FIRST)
+
+
+def test_a_reader_sees_later_commits(spark, table, frame):
+    reader = Table(spark, table.folder.path)
+    assert reader.read().count() == 4
+    table.append(frame(FIRST))
+    assert reader.read().count() == 8
+
+
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
@@ -86,3 +99,19 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert inside.is_relative_to(shared_root(spark).removeprefix("file:")) and inside.exists()
     assert not inside.exists()
     assert outside.count() == 3
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = []
+
+    def halve(numbers):
+        passes.append(Path(numbers.inputFiles()[0].removeprefix("file:")))
+        return numbers.selectExpr("id div 2 AS id")
+
+    def positive(numbers):
+        return numbers.where("id > 0")
+
+    assert rows_of(iterate(spark.range(7, 8), halve, positive, passes=3)) == [(0,)]
+    assert not any(path.exists() for path in passes[1:])
+    with pytest.raises(ArithmeticError):
+        iterate(spark.range(8, 9), halve, positive, passes=3)
