@@ -66,7 +66,7 @@ def _unused(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     """List the folders that the stage tables no longer use, for a retention job."""
     warehouse = Warehouse(sources.spark, options.output)
     for stage in STAGES:
-        for folder in warehouse.table(stage).unused_versions():
+        for folder in warehouse.table(stage).unused_folders():
             print(folder)
 
 

@@ -1,14 +1,18 @@
-"""The operations fact under the column names that the dashboard is built on."""
+"""The published tables under the column names that the dashboard and its drill-downs are built on."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from shelfwatch.vocabulary import ADDED, MISSING
+
 _NO_TIME = "timestamp_ntz'1970-01-01 00:00:00'"
 
-# The dashboard's columns, each with its value in the fact. It expects a stand-in where a row has no
-# task id or time, and it still lists the columns of a store closure, which are always empty.
-DASHBOARD_COLUMNS = {
+# Each mapping gives the dashboard's column names with their values, as SQL over a published table.
+# The dashboard expects a stand-in where a row has no task id or time.
+_STEP_COLUMNS = {
     "PK": "step_key",
     "PK2": "work_key",
     "PK3": "item_key",
@@ -33,16 +37,6 @@ DASHBOARD_COLUMNS = {
     "Bbd_source": "date_source",
     "Grace_period": "grace_days",
     "Tool": "tool",
-    "Tool_new": "tool_new",
-    "Tool_categ": "workflow",
-    "Tool_order": "tool_order",
-    "Last_tool_numbered": "last_order",
-    "Date_Tool_numbered": "sort_key",
-    "current_state": "current_state",
-    "current_state_aux": "current_state",
-    "latest_current_state": "latest_state",
-    "state_of_to_be_added_and_to_be_checked": "open_state",
-    "state_of_checked": "checked_state",
     "Creation_date": "start_date",
     "Creation_timestamp": "started_at",
     "Change_date": f"if(workflow = 'missing', changed_at, {_NO_TIME})",
@@ -61,10 +55,24 @@ DASHBOARD_COLUMNS = {
     "Syst_stock": "syst_stock",
     "Mado_stock": "mado_stock",
     "Available_stock": "available_stock",
+    "Data_source": "'ingest_inventory, ingest_movie'",
+}
+
+# The last seven describe a store closure. They are always empty, since closed days are left out.
+DASHBOARD_COLUMNS = _STEP_COLUMNS | {
+    "Tool_new": "tool_new",
+    "Tool_categ": "workflow",
+    "Tool_order": "tool_order",
+    "Last_tool_numbered": "last_order",
+    "Date_Tool_numbered": "sort_key",
+    "current_state": "current_state",
+    "current_state_aux": "current_state",
+    "latest_current_state": "latest_state",
+    "state_of_to_be_added_and_to_be_checked": "open_state",
+    "state_of_checked": "checked_state",
     "Syst_stock_end_of_day": "day_end_syst_stock",
     "Mado_stock_end_of_day": "day_end_mado_stock",
     "Available_stock_end_of_day": "day_end_net_stock",
-    "Data_source": "'ingest_inventory, ingest_movie'",
     "countryCode": "string(NULL)",
     "storeNumber": "bigint(NULL)",
     "salesLine": "string(NULL)",
@@ -74,7 +82,95 @@ DASHBOARD_COLUMNS = {
     "endDate": "date(NULL)",
 }
 
+MISSING_DAYS_COLUMNS = _STEP_COLUMNS | {
+    "id": "'NO_ID'",
+    "Date": "missing_date",
+    "Change_date": "changed_at",
+    "Timestamp_task_completion": _NO_TIME,
+    "Creation_user": "changed_by",
+    "Day_usage_counter_REMOVED": "int(NULL)",
+    "Day_usage_counter_ACTIONED": "int(NULL)",
+    "Days_to_execution_counter": "days_to_add",
+    "Tool_general": "tool",
+    "toolOrder": "tool_order",
+    "articleNumber": "article_no",
+    "bundleNumber": "bundle_no",
+    "variantNumber": "variant_no",
+    "hasBbdNew": "if(best_before IS NULL, 'NO', 'YES')",
+    "isAddedOnMissingDate": f"if(added_that_day, '{ADDED}', '{MISSING}')",
+    "systStockLatestOnTheDay": "day_end_syst_stock",
+    "systStockDateLatestOnTheDay": "day_end_syst_at",
+    "madoStockLatestOnTheDay": "day_end_mado_stock",
+    "madoStockDateLatestOnTheDay": "day_end_mado_at",
+    "availableStockLatestOnTheDay": "day_end_available_stock",
+}
+
+_LOT_COLUMNS = {
+    "countryCode": "country_code",
+    "salesLine": "sales_line",
+    "storeNumber": "store_no",
+    "id": "task_id",
+    "articleNumber": "article_no",
+    "bundleNumber": "bundle_no",
+    "variantNumber": "variant_no",
+    "subsystemArticleNumber": "sub_article_no",
+    "lotNumber": "lot_no",
+    "bestBeforeDate": "best_before",
+    "bbdSource": "date_source",
+    "quantity_to_be_checked": "task_quantity",
+    "creationDateBL": "task_created_at",
+    "creationUserBL": "task_creator",
+    "changeDateBL": "first_local",
+    "changeUserBL": "task_changed_by",
+    "logicallyDeleted": "is_deleted",
+    "lastLogicallyDeleted": "last_deleted",
+    "lastChangeDate": "last_local",
+    "lastChangeDateWhenBBDStockZeroANDdeleted": "zero_stock_at",
+    "bbdRuleId": "rule_id",
+    "gracePeriod": "grace_days",
+    "dateEnteringGracePeriod": "grace_start",
+    "dateWhenFirstlyNeededToBeRemoved": "due_date",
+    "departmentNumber": "department_no",
+    "mainMerchandiseGroup": "main_group_no",
+    "merchandiseGroup": "group_no",
+    "merchandiseSubgroup": "subgroup_no",
+    "bbdCheckId": "check_id",
+    "quantity_checked": "check_quantity",
+    "changeDateBC": "check_local",
+    "changeDateBCUTC": "check_utc",
+    "creationUserBC": "checked_by",
+    "creationUser2": "actor",
+    "checkUser": "check_user",
+    "previousStatus": "previous_status",
+    "nextStatus": "next_status",
+    "isChecked": "is_checked",
+    "isNotFound": "is_not_found",
+    "isRemoved": "is_removed",
+    "bc_different": "in_other_cart",
+    "bc_not_null_and_different": "in_other_cart",
+    "dateFirstOccurenceBbdChecked": "checked_on",
+    "dateWhenAddedToCart": "date(cart_at)",
+    "timestampWhenAddedToCart": "cart_at",
+    "dateWhenNotFound": "date(not_found_at)",
+    "timestampWhenNotFound": "not_found_at",
+}
+
+LEDGER_COLUMNS = _LOT_COLUMNS | {"statusBbdChecked": "status", "quantity": "check_quantity"}
+
+TASK_DAYS_COLUMNS = _LOT_COLUMNS | {
+    "cv": "string(branch)",
+    "Date": "work_date",
+    "status": "status",
+    "quantity": "quantity",
+    "timestampWhenActioned": "closed_at",
+    "isBbdDue": "is_past_date",
+    "shouldBeChecked": "should_be_checked",
+}
+
+
+def dashboard_view(table: DataFrame, columns: Mapping[str, str] = DASHBOARD_COLUMNS) -> DataFrame:
+    """Present a table, by default the operations fact, in the dashboard's columns.
 
-def dashboard_view(fact: DataFrame) -> DataFrame:
-    """Present the operations fact in the :data:`DASHBOARD_COLUMNS`. Filters still reach its partitions."""
-    return fact.selectExpr(*(f"{value} AS `{name}`" for name, value in DASHBOARD_COLUMNS.items()))
+    This is a plain projection, so filters on it still reach the table's partitions.
+    """
+    return table.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))

@@ -121,6 +121,7 @@ def ledger_of(opening: DataFrame, sources: Sources, run: Run) -> DataFrame:
             "step.status",
             "step.check_id",
             "step.check_local",
+            "date(step.check_local) AS checked_on",
             "check_utc",
             "step.quantity AS check_quantity",
             "step.checked_by",

@@ -13,6 +13,7 @@ files. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
@@ -163,7 +164,7 @@ class Table:
     def discard_superseded(self) -> None:
         """Remove the files that this object wrote itself and that later commits replaced.
 
-        Files of earlier runs are never touched; see :meth:`unused_versions`.
+        Files of earlier runs are never touched; see :meth:`unused_folders`.
         """
         folders = self.current().folders
         remaining = []
@@ -177,7 +178,17 @@ class Table:
             remaining.append((version, live))
         self._written = remaining
 
-    def unused_versions(self) -> list[str]:
-        """Folders that the table no longer uses, or never did, for a retention job to expire."""
-        used = {version for versions in self.current().folders.values() for version in versions}
-        return [f"{self.folder.path}/{name}" for name in self.folder.glob("version=*") if name not in used]
+    def unused_folders(self) -> list[str]:
+        """Folders that the table no longer uses, or never did, for a retention job to expire.
+
+        They include the folder of a write that is still under way.
+        """
+        live = defaultdict(set)
+        for path, versions in self.current().folders.items():
+            for version in versions:
+                live[version].add(f"{version}/{path}".rstrip("/"))
+        unused = []
+        for version in self.folder.glob("version=*"):
+            depth = max((path.count("/") for path in live[version]), default=0)
+            unused += [path for path in self.folder.glob(version + "/*=*" * depth) if path not in live[version]]
+        return [f"{self.folder.path}/{path}" for path in unused]

@@ -56,14 +56,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert_same_rows(rows_of(table.read()), FIRST)
 
 
-def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, frame, tmp_path):
+@pytest.mark.parametrize(("partitions", "superseded"), [(None, ""), ([("RO",)], "country=RO")])
+def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, frame, tmp_path, partitions, superseded):
     earlier = files_under(tmp_path)
     next_run = Table(spark, table.folder.path, table.partition_by)
-    next_run.replace(frame(FIRST[:1]))
+    next_run.replace(frame(FIRST[:1]), partitions)
     next_run.discard_superseded()
     assert earlier.items() < files_under(tmp_path).items()
-    (unused,) = next_run.unused_versions()
-    assert files_under(unused.removeprefix("file:")) == earlier
+    listed = {path for folder in next_run.unused_folders() for path in files_under(folder.removeprefix("file:"))}
+    assert listed == {path for path in earlier if superseded in path}
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table, frame):
