@@ -1,7 +1,7 @@
 """Joins to the dimension tables: time zones, merchandise rules, closures and the calendar.
 
-A dimension is broadcast if its files are small. Otherwise the join is shuffled, and adaptive
-execution splits the partitions of busy keys.
+Zones have one row per country, and are always broadcast. Any other dimension is broadcast if its
+files are small; otherwise the join is shuffled, and adaptive execution splits busy keys.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from shelfwatch.operators.versions import last_version
 
 def in_served_countries(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep the rows of countries that have a time zone."""
-    return rows.join(broadcast_if_small(zones), "country_code", "left_semi")
+    return rows.join(F.broadcast(zones), "country_code", "left_semi")
 
 
 def with_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the country's ``time_zone``. Rows of countries without one are left out."""
-    return rows.join(broadcast_if_small(zones), "country_code")
+    return rows.join(F.broadcast(zones), "country_code")
 
 
 def with_local_time(rows: DataFrame, zones: DataFrame, name: str = "local_at") -> DataFrame:

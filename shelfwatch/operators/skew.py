@@ -46,7 +46,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has at most one row per key.
 
-    Rows of hot keys are not shuffled: the table's rows for them, one per hot key, are broadcast.
+    A small table is broadcast, unless the session has turned broadcasts by size off. Otherwise the
+    rows of hot keys are not shuffled: the table's rows for them, one per hot key, are broadcast.
     Adaptive execution would not split such a join when one side is an aggregate on the same keys.
 
     Args:
@@ -55,7 +56,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys, ours, theirs = list(keys), dict(rows.dtypes), dict(table.dtypes)
     if any(ours[key] != theirs[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
-    if is_small(table):
+    if is_small(table) and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return rows.join(F.broadcast(table), keys, how)
     rows = reusable(rows)
     is_hot = hot_key_test(rows, keys)

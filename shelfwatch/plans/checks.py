@@ -10,7 +10,7 @@ from shelfwatch.functions.clocks import day_of, seconds
 from shelfwatch.functions.labels import check_creator_class
 from shelfwatch.functions.predicates import arrived, by_staff, is_actioned, is_carted, is_not_found, on_days
 from shelfwatch.operators.dimensions import with_local_time
-from shelfwatch.operators.groups import Groups, Least, Next
+from shelfwatch.operators.groups import Groups, Next
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER, first_version, last_version
 from shelfwatch.plans.tasks import keyed_by_task
@@ -38,24 +38,6 @@ def open_and_done(checks: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def cart_lifetimes(checks: DataFrame) -> DataFrame:
-    """One row per check with an ``OPEN`` version.
-
-    ``opened_at``, ``quantity`` and ``best_before`` are those of the first one. ``closed_at`` is the
-    earliest ``DONE`` version that is not before it, if there is one.
-    """
-    opening = F.when(F.col("status") == "OPEN", F.struct(*VERSION_ORDER, "quantity", "best_before"))
-    steps = checks.where("status IN ('OPEN', 'DONE')").select(*CHECK, "changed_at", opening.alias("opening"))
-    return (
-        Groups.of(steps, CHECK)
-        .share(cart=Least("opening"))
-        .rows()
-        .where("changed_at >= cart.changed_at")
-        .groupBy(*BY_CHECK, F.col("cart.changed_at").alias("opened_at"), "cart.quantity", "cart.best_before")
-        .agg(F.expr("min(if(opening IS NULL, changed_at, NULL)) AS closed_at"))
-    )
-
-
 def shelf_findings(checks: DataFrame) -> DataFrame:
     """The first versions of checks in which staff found the lot or did not, with ``not_found`` as 1 or 0."""
     finding = F.when(is_not_found(), 1).when(is_carted(), 0)

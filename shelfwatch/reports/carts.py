@@ -11,11 +11,13 @@ from shelfwatch.functions.predicates import on_days
 from shelfwatch.functions.workflow import CART_OVERRUN_DAYS, total
 from shelfwatch.operators.days import daily_totals, expand_days
 from shelfwatch.operators.dimensions import on_calendar_days, on_open_days, with_zone
-from shelfwatch.plans.checks import cart_lifetimes, open_and_done
+from shelfwatch.operators.groups import Groups, Least
+from shelfwatch.operators.versions import VERSION_ORDER
+from shelfwatch.plans.checks import open_and_done
 from shelfwatch.plans.stock import with_stock
 from shelfwatch.plans.tasks import keyed_by_task, task_items
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ITEM, STORE, SYSTEM_STOCK, TASK
+from shelfwatch.vocabulary import BY_CHECK, CHECK, ITEM, STORE, SYSTEM_STOCK, TASK
 
 
 def reportable_cart_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -70,6 +72,24 @@ def daily_cart_backlog(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     )
 
 
+def cart_lifetimes(checks: DataFrame) -> DataFrame:
+    """One row per check with an ``OPEN`` version.
+
+    ``opened_at``, ``quantity`` and ``best_before`` are those of the first one. ``closed_at`` is the
+    earliest ``DONE`` version that is not before it, if there is one.
+    """
+    opening = F.when(F.col("status") == "OPEN", F.struct(*VERSION_ORDER, "quantity", "best_before"))
+    steps = checks.where("status IN ('OPEN', 'DONE')").select(*CHECK, "changed_at", opening.alias("opening"))
+    return (
+        Groups.of(steps, CHECK)
+        .share(cart=Least("opening"))
+        .rows()
+        .where("changed_at >= cart.changed_at")
+        .groupBy(*BY_CHECK, F.col("cart.changed_at").alias("opened_at"), "cart.quantity", "cart.best_before")
+        .agg(F.expr("min(if(opening IS NULL, changed_at, NULL)) AS closed_at"))
+    )
+
+
 def cart_survival_curve(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Estimate per country the share of carts still open after each number of days (Kaplan-Meier).
 

@@ -48,18 +48,24 @@ def _adopt(folder: OwnFolder) -> None:
         made.append(folder)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which the enclosing :func:`scratch_scope` removes."""
+    folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", "scratch-")
+    _adopt(folder)
+    return folder.path
+
+
 def stored(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, once, and return them as a plain table of their own or the given session."""
     spark = spark or rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", "scratch-")
-    _adopt(folder)
-    parquet_writer(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).save(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = scratch_folder(spark)
+    parquet_writer(rows).option("maxRecordsPerFile", _ROWS_PER_FILE).save(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[list[OwnFolder]]:
-    """Remove, on leaving the block, the tables that :func:`stored` wrote inside it."""
+    """Remove, on leaving the block, the scratch tables that were written inside it."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:

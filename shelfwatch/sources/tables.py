@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,50 @@ from shelfwatch.sources.files import Folder, OwnFolder, all_cores_writing, few_l
 Partitions = Collection[Sequence[object]]
 """Partitions, each named by the values of its leading partition columns, such as ``[("RO",)]``."""
 
+Folders = dict[str, list[str]]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass
+class Version:
+    """The result of one write: its folder, and the paths of the partitions in it."""
+
+    folder: OwnFolder
+    paths: set[str]
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``folders`` maps each partition's path to the versions that hold it."""
+    """One state of a table.
+
+    Attributes:
+        folders: For each partition's path, the versions that hold its rows.
+        merges: For each version that :meth:`Table.compact` wrote, how often its rows were merged.
+    """
 
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
+    merges: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
+    def folders_of(self, partitions: Partitions | None) -> Folders:
+        """The folders of some partitions, or of all."""
+        return {path: self.folders[path] for path in _select(self.folders, partitions)}
+
+    def with_version(self, version: Version, replaced: Folders, properties: dict, merges: int = 0) -> Commit:
+        """The next state, in which a new version stands in place of the ``replaced`` folders."""
+        folders = {}
+        for path in sorted(self.folders.keys() | version.paths):
+            kept = [old for old in self.folders.get(path, ()) if old not in replaced.get(path, ())]
+            if versions := kept + [version.folder.name] * (path in version.paths):
+                folders[path] = versions
+        live, counts = set().union(*folders.values()), self.merges | {version.folder.name: merges}
+        merged = {name: times for name, times in counts.items() if times and name in live}
+        return Commit(self.number + 1, version.schema.jsonValue(), folders, merged, self.properties | properties)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -86,7 +119,7 @@ class Table:
         self.sort_by = list(sort_by)
         self.regroup = regroup and bool(partition_by)
         self._commit = Commit()
-        self._written: list[tuple[OwnFolder, set[str]]] = []
+        self._written: list[Version] = []
         self._last_read: tuple[list[str], DataFrame] | None = None
 
     def current(self) -> Commit:
@@ -96,6 +129,10 @@ class Table:
                 self._commit = Commit(**json.loads(self.folder.read_text(names[-1])))
         return self._commit
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The published partitions, as the sorted texts of their values."""
+        return sorted(_values(path) for path in self.current().folders)
+
     def read(self, partitions: Partitions | None = None, or_empty: StructType | None = None) -> DataFrame:
         """The published rows; other partitions than the given ones are not even listed.
 
@@ -105,11 +142,10 @@ class Table:
         if commit.schema is None and or_empty is None:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
         schema = or_empty if commit.schema is None else StructType.fromJson(commit.schema)
-        paths = [
-            f"{self.folder.path}/{version}/{path}"
-            for path in sorted(_select(commit.folders, partitions))
-            for version in commit.folders[path]
-        ]
+        return self._read(commit.folders_of(partitions), schema)
+
+    def _read(self, folders: Folders, schema: StructType) -> DataFrame:
+        paths = [f"{self.folder.path}/{version}/{path}" for path in sorted(folders) for version in folders[path]]
         if not paths:
             return empty_frame(self.spark, schema)
         # Published folders never change, so the same paths need not be listed twice.
@@ -125,41 +161,53 @@ class Table:
         A replaced partition for which there are no rows disappears. ``properties`` are recorded
         in the same commit, on top of those of earlier commits.
         """
-        self._publish(rows, partitions, properties, appending=False)
+        before = self.current()
+        version = self._write(rows)
+        if stray := version.paths - _select(version.paths, partitions):
+            raise ValueError(f"rows of {min(stray)} lie outside the partitions that they are to replace")
+        self._save(before.with_version(version, before.folders_of(partitions), properties))
 
     def append(self, rows: DataFrame, **properties: object) -> None:
         """Publish ``rows`` beside those that are there."""
-        self._publish(rows, [], properties, appending=True)
+        self._save(self.current().with_version(self._write(rows), {}, properties))
 
-    def _publish(self, rows: DataFrame, partitions: Partitions | None, properties: dict, appending: bool) -> None:
-        before = self.current()
-        version = OwnFolder(self.spark, self.folder.path, "version=v")
-        self._write(rows, version.path)
-        written = version.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
-        self._written.append((version, set(written)))
-        if not appending and (stray := set(written) - _select(written, partitions)):
-            raise ValueError(f"rows of {min(stray)} lie outside the partitions that they are to replace")
+    def compact(self, at_least: int, fold: Callable[[DataFrame, bool], DataFrame] = lambda rows, whole: rows) -> None:
+        """Merge a partition's appends once it has ``at_least`` that many, and likewise the merged folders.
 
-        replaced = _select(before.folders, partitions)
-        folders = {path: versions for path, versions in before.folders.items() if path not in replaced}
-        for path in written:
-            folders[path] = [*folders.get(path, []), version.name]
-        commit = Commit(before.number + 1, rows.schema.jsonValue(), folders, before.properties | properties)
-        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
-        self._commit = commit
+        Only folders of one generation are merged, so a row is rewritten a few times in its life,
+        and not every time that the partition has grown a little.
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+        Args:
+            fold: May reduce the rows that are merged. It is told whether they are the whole table.
+        """
+        for merges in count():
+            before = self.current()
+            alike = {
+                path: [version for version in versions if before.merges.get(version, 0) == merges]
+                for path, versions in before.folders.items()
+            }
+            crowded = {path: versions for path, versions in alike.items() if len(versions) >= at_least}
+            if not crowded:
+                return
+            rows = fold(self._read(crowded, StructType.fromJson(before.schema)), crowded == before.folders)
+            self._save(before.with_version(self._write(rows), crowded, {}, merges + 1))
+
+    def _write(self, rows: DataFrame) -> Version:
         if self.regroup:
             # Each partition gets a few files of a good size; an oversized one is split over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        folder = OwnFolder(self.spark, self.folder.path, "version=v")
         with all_cores_writing(self.spark) if self.regroup else nullcontext():
-            parquet_writer(rows).partitionBy(*self.partition_by).save(path)
+            parquet_writer(rows).partitionBy(*self.partition_by).save(folder.path)
+        paths = folder.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
+        self._written.append(Version(folder, set(paths), rows.schema))
+        return self._written[-1]
 
-    def fragmented(self, most_appends: int) -> list[tuple[str, ...]]:
-        """The partitions that are spread over more writes than this."""
-        return [_values(path) for path, versions in self.current().folders.items() if len(versions) > most_appends]
+    def _save(self, commit: Commit) -> None:
+        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._commit = commit
 
     def discard_superseded(self) -> None:
         """Remove the files that this object wrote itself and that later commits replaced.
@@ -167,16 +215,12 @@ class Table:
         Files of earlier runs are never touched; see :meth:`unused_folders`.
         """
         folders = self.current().folders
-        remaining = []
-        for version, paths in self._written:
-            live = {path for path in paths if version.name in folders.get(path, ())}
-            if not live:
-                version.remove()
-                continue
-            for path in paths - live:
-                version.remove(path)
-            remaining.append((version, live))
-        self._written = remaining
+        for version in self._written:
+            live = {path for path in version.paths if version.folder.name in folders.get(path, ())}
+            for path in version.paths - live if live else [""]:
+                version.folder.remove(path)
+            version.paths = live
+        self._written = [version for version in self._written if version.paths]
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, or never did, for a retention job to expire.

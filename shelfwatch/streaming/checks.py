@@ -11,10 +11,11 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, local_day, midnight
 from shelfwatch.functions.predicates import holds, is_actioned, is_carted, is_not_found
 from shelfwatch.functions.workflow import total
+from shelfwatch.operators.days import expand_days
 from shelfwatch.operators.dimensions import with_zone
 from shelfwatch.operators.skew import within_scope
+from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER
-from shelfwatch.plans.checks import cart_lifetimes
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import stored
 from shelfwatch.streaming.jobs import LiveJob
@@ -98,33 +99,55 @@ class OverdueCartAlerts(LiveJob):
 
     The clock is the latest change time seen in the whole stream, so a cart is reported without any
     further event of its own. An alert is withdrawn if a late row shows that the cart closed in time.
+
+    A check's state has its first opening and its first and last ``DONE``. Only if the opening lies
+    between those two is the closing looked up, on the days in question, among all ``DONE`` times.
     """
 
     name = "overdue_cart_alerts"
     logs = ("check_versions",)
+    output_mode = "update"
 
     def open_tables(self):
-        self.steps = Journal(self.spark, f"{self.folder}/steps", [*CHECK, *VERSION_ORDER])
+        self.closings = Journal(self.spark, f"{self.folder}/closings", [*CHECK, "closing"])
         self.open_carts = LiveTable(self.spark, f"{self.folder}/open_carts", CHECK)
         self.alerts = LiveTable(self.spark, f"{self.folder}/alerts", CHECK)
 
     def plan(self, checks):
-        return checks.select(
-            *self.steps.keys, "status", "quantity", "best_before", day_of("changed_at").alias(EVENT_DAY)
+        # The check's own row has a null closing. Each DONE time also gets a row, on its way to the journal.
+        versions = checks.withColumn("done_at", F.expr("if(status = 'DONE', changed_at, NULL)"))
+        opening = F.when(F.col("status") == "OPEN", F.struct(*VERSION_ORDER, "quantity", "best_before"))
+        return (
+            versions.withColumn("closing", F.expr("explode(array_distinct(array(NULL, done_at)))"))
+            .groupBy(*BY_CHECK, "closing")
+            .agg(
+                F.min(opening).alias("cart"),
+                F.min("done_at").alias("first_done"),
+                F.max("done_at").alias("last_done"),
+                F.max("changed_at").alias("last_change"),
+            )
         )
 
+    def _carts(self, states: DataFrame) -> DataFrame:
+        deadline = F.when(F.col("cart.quantity") > 0, midnight(F.date_add("cart.best_before", 1)))
+        carts = states.withColumns({"opened_at": F.col("cart.changed_at"), "deadline": deadline})
+        unclear = carts.where("first_done < opened_at AND opened_at <= last_done")
+        days = event_days(expand_days(unclear, day_of("opened_at"), day_of("last_done"), EVENT_DAY))
+        closings = carts.selectExpr(*CHECK, "first_done AS closing").union(
+            within_scope(self.closings.read(days), unclear.select(*CHECK)).select(self.closings.keys)
+        )
+        closed = asof_join(
+            carts, closings, CHECK, at="opened_at", event_time="closing", values={"closed_at": "closing"}, forward=True
+        )
+        return closed.select(*CHECK, "opened_at", "cart.quantity", "deadline", "closed_at")
+
     def apply(self, batch, batch_id):
-        latest_by_day = dict(batch.groupBy(EVENT_DAY).agg(F.max("changed_at")).collect())
         before = datetime.fromisoformat(self.alerts.table.current().properties.get("clock", "1900-01-01"))
-        clock = max([before, *latest_by_day.values()])
-
-        steps = batch.where("status IN ('OPEN', 'DONE')")
-        self.steps.add(steps, latest_by_day.keys(), batch_id)
-        history = within_scope(self.steps.read(), steps.select(*CHECK).distinct())
-        deadline = F.when(F.col("quantity") > 0, midnight(F.date_add("best_before", 1)))
-        changed = stored(
-            cart_lifetimes(history).select(*CHECK, "opened_at", "quantity", deadline.alias("deadline"), "closed_at")
-        )
+        clock = max(before, batch.agg(F.max("last_change")).first()[0] or before)
+
+        closings = batch.dropna(subset="closing").select(*self.closings.keys, day_of("closing").alias(EVENT_DAY))
+        self.closings.add(closings, event_days(closings), batch_id)
+        changed = stored(self._carts(batch.where("closing IS NULL AND cart IS NOT NULL")))
         self.open_carts.upsert(changed, batch_id, removed=F.expr("deadline IS NULL OR closed_at IS NOT NULL"))
 
         just_lapsed = self.open_carts.read().where(

@@ -33,7 +33,7 @@ class LiveJob(ABC):
     """A stream and the tables that it keeps, all in one folder with its saved progress.
 
     Rows may arrive months late and still count, so no job sets a watermark. Spark's state store
-    holds at most one small row per item, task or check; anything with a history is kept in tables.
+    holds small rows of a fixed size per item, task or check, and never a list; histories are kept in tables.
 
     Args:
         sources: Gives the dimension tables, and the countries to keep.

@@ -2,7 +2,7 @@
 
 A batch's id is committed together with its rows. When Spark replays a batch after a failure, a
 table that already has it skips it, so every batch takes effect exactly once. A batch only appends
-its own changes; a partition is rewritten once many batches have piled up in it.
+its own changes; the appends are merged now and then, so that files do not pile up.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.versions import last_version
 from shelfwatch.sources.tables import Table, empty_frame
 
-APPENDS_BEFORE_COMPACTION = 32
+APPENDS_BEFORE_COMPACTION = 16
 
 EVENT_DAY = "event_day"
 _WEEK, _BATCH, _REMOVED = "event_week", "batch_id", "is_removed"
@@ -38,10 +38,9 @@ class _Sink:
         # Files that the last compaction replaced go now, which gave their readers a batch's time.
         self.table.discard_superseded()
         self.table.append(rows, batch_id=batch_id, **properties)
-        if crowded := self.table.fragmented(APPENDS_BEFORE_COMPACTION):
-            self.table.replace(self._compacted(self.table.read(crowded)), crowded)
+        self.table.compact(APPENDS_BEFORE_COMPACTION, self._folded)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
+    def _folded(self, rows: DataFrame, whole: bool) -> DataFrame:
         return rows
 
 
@@ -121,7 +120,9 @@ class LiveTable(_Sink):
         changes = self.table.read()
         if scope is not None:
             changes = within_scope(changes, scope)
-        return self._compacted(changes).drop(_BATCH, _REMOVED)
+        return self._folded(changes, whole=True).drop(_BATCH, _REMOVED)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return last_version(rows, self.keys, [_BATCH]).where(f"NOT {_REMOVED}")
+    def _folded(self, rows: DataFrame, whole: bool) -> DataFrame:
+        # A removal must stay as long as an older folder may still hold its key.
+        latest = last_version(rows, self.keys, [_BATCH])
+        return latest.where(f"NOT {_REMOVED}") if whole else latest

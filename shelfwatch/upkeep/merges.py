@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, month_of
@@ -18,7 +17,7 @@ from shelfwatch.functions.predicates import arrived, holds
 from shelfwatch.operators.versions import BOOKING_ORDER, STATE_ORDER, last_version
 from shelfwatch.plans.stock import BOTH_SERIES, of_series
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.sources.scratch import output_path
+from shelfwatch.sources.scratch import output_path, scratch_folder, scratch_scope
 from shelfwatch.sources.tables import Table
 from shelfwatch.vocabulary import ITEM, TASK
 
@@ -62,13 +61,15 @@ def current_tasks_merge(
 ) -> DataFrame:
     """Build the list of live lots by merging each month's arrivals in turn, and the first month once more."""
     tasks = Sources(spark, data_dir, run.countries).tasks
-    month = month_of("partition_time")
-    batches = [
-        tasks.where(arrived(*days)) for days in sorted(tasks.select(month, F.last_day(month)).distinct().collect())
-    ]
     table = Table(spark, output_path(spark, out_dir, "current_tasks"))
-    for batch in [*batches, batches[0]] if batches else [tasks]:
-        merge_task_versions(table, batch)
+    with scratch_scope():
+        # One pass sorts the log into its batches, so that each merge reads its own month only.
+        arrivals = Table(spark, scratch_folder(spark), ["arrival_month"], regroup=False)
+        arrivals.replace(tasks.select(*_TASK_STATE, *STATE_ORDER, month_of("partition_time").alias("arrival_month")))
+        months = arrivals.partitions()
+        for month in months:
+            merge_task_versions(table, arrivals.read([month]))
+        merge_task_versions(table, arrivals.read(months[:1]))
     return live_tasks(table)
 
 

@@ -76,10 +76,14 @@ def test_compaction_keeps_the_current_rows_and_drops_the_old_files(spark, tmp_pa
     live = sinks.LiveTable(spark, tmp_path / "live", ["id"])
     journal = sinks.Journal(spark, tmp_path / "journal", ["id"])
     day = date(2025, 3, 1)
-    for batch_id in [0, 1, 2, 2, 3]:
+    expected = {}
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
+        # Each batch removes the oldest of its three ids, which earlier batches wrote.
         rows = spark.range(batch_id, batch_id + 3, numPartitions=1)
-        live.upsert(rows.withColumn("seen", F.lit(batch_id)), batch_id, removed=F.expr("id = 2 AND seen = 2"))
+        live.upsert(rows.withColumn("seen", F.lit(batch_id)), batch_id, removed=F.expr("id = seen AND id != 1"))
         journal.add(rows.withColumn(sinks.EVENT_DAY, F.lit(day)), [day], batch_id)
-    assert dict(rows_of(live.read())) == {0: 0, 1: 1, 3: 3, 4: 3, 5: 3}
-    assert sorted(rows_of(journal.read([day]))) == [(number, day) for number in range(6)]
-    assert len(list(tmp_path.glob("*/version=*"))) == 4
+        expected |= dict.fromkeys(range(batch_id, batch_id + 3), batch_id)
+        assert dict(rows_of(live.read())) == {key: seen for key, seen in expected.items() if key != seen or key == 1}
+    assert sorted(rows_of(journal.read([day]))) == [(number, day) for number in range(9)]
+    # Seven batches are left in folders of four, two and one.
+    assert [len(list(tmp_path.glob(f"{name}/version=*"))) for name in ("live", "journal")] == [3, 3]
