@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.operators.dimensions import covering_rules
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.stock import of_series
 from shelfwatch.plans.tasks import keyed_by_task
@@ -39,7 +39,7 @@ def source_link_audit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
         count_orphans("report_to_stock", sources.reports, stocked, ITEM),
         count_orphans("task_to_article", sources.tasks, sources.articles, ["country_code", "article_no"]),
     ]
-    return reduce(lambda left, right: left.unionByName(right), audits)
+    return stacked(*audits)
 
 
 def rule_coverage_audit(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.labels import item_key
 from shelfwatch.operators.dimensions import covering_rules
+from shelfwatch.operators.sets import stacked
 from shelfwatch.plans.ledger import ledger_of
 from shelfwatch.plans.tasks import early_deletions, opening_versions, task_history, untraceable
 from shelfwatch.sources.catalog import Sources
@@ -27,15 +28,14 @@ def task_fates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Da
     dropped = stored(untraceable(history, sources.checks, sources.reports, run))
     opening = stored(opening_versions(history, run, without_old=dropped))
     entry = "CASE WHEN status IS NULL THEN 'unchecked' WHEN check_utc IS NULL THEN 'recovered' ELSE 'checked' END"
-    marks = history.select(*TASK)
-    for stage in (
+    marks = stacked(
+        history.select(*TASK),
         dropped,
         opening.selectExpr(*TASK, "'no_rule' AS if_opened"),
         covering_rules(opening, sources.rules, how="left_semi").selectExpr(*TASK, "'no_qualifying_check' AS if_ruled"),
         ledger_of(opening, sources, run).selectExpr(*TASK, f"{entry} AS entry"),
         early_deletions(sources.tasks, sources.rules, run),
-    ):
-        marks = marks.unionByName(stage, allowMissingColumns=True)
+    )
     furthest = F.coalesce("entry", "if_ruled", "if_opened", "reason", F.lit("not_eligible"))
     fate = F.when(F.expr("entry IS NOT NULL AND deleted_on IS NOT NULL"), "deleted_early").otherwise(furthest)
     return (

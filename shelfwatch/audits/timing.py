@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, local_day, month_of, wall_clock
 from shelfwatch.functions.workflow import total
 from shelfwatch.operators.dimensions import with_zone
+from shelfwatch.operators.sets import stacked
 from shelfwatch.plans.checks import open_and_done
 from shelfwatch.sources.catalog import Sources, typed
 from shelfwatch.sources.schemas import LOGS
@@ -43,7 +43,7 @@ def ingestion_lag_profile(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     month = Window.partitionBy(*_LOG_MONTH)
     reaches_p99 = F.sum("all_rows").over(month.orderBy("lag_days")) * 100 >= F.sum("all_rows").over(month) * 99
     return (
-        reduce(lambda left, right: left.unionByName(right), histograms)
+        stacked(*histograms)
         .withColumn("reaches_p99", reaches_p99)
         .groupBy(*_LOG_MONTH)
         .agg(

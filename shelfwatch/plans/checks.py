@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
@@ -88,7 +88,7 @@ def with_next_status(checks: DataFrame) -> DataFrame:
     )
 
 
-def with_recovery(tasks: DataFrame, checks: DataFrame, wanted: Column, *cart_columns: str) -> DataFrame:
+def recover(tasks: DataFrame, checks: DataFrame) -> DataFrame:
     """Explain deleted tasks that have no check of their own by another check's open cart.
 
     When a lot is put into a cart that already holds the same article and date, the store system
@@ -96,15 +96,15 @@ def with_recovery(tasks: DataFrame, checks: DataFrame, wanted: Column, *cart_col
     date is looked up, until one second after ``first_local``. If it is open, a simultaneous
     version means that the lot went into the cart, and an earlier one that it was not found.
 
-    Adds ``cart``, that version with the ``cart_columns``, and ``recovered``, the check step that
-    follows from it. ``recovered`` is null unless the task is ``wanted`` and the cart is open.
+    Returns:
+        The tasks whose cart is open, with ``cart``, that version, and the check ``step`` that follows from it.
     """
-    version = F.struct("check_id", "status", "check_local", "quantity", "created_by", *cart_columns)
+    version = F.struct("check_id", *VERSION_ORDER, "status", "check_local", "quantity", "created_by")
     matched = asof_join(
         tasks,
         checks,
         SHELF_DATE,
-        at=F.when(wanted, F.col("first_local") + seconds(1)),
+        at=F.col("first_local") + seconds(1),
         event_time="check_local",
         values={"cart": version},
         ties=[F.desc_nulls_last("status"), "ingested_at", "changed_at", "check_id"],
@@ -118,7 +118,7 @@ def with_recovery(tasks: DataFrame, checks: DataFrame, wanted: Column, *cart_col
     )
     simultaneous = F.col("cart.check_local") >= F.col("first_local") - seconds(1)
     step = F.when(simultaneous, into_cart).otherwise(not_found)
-    return matched.withColumn("recovered", F.when(F.col("cart.status") == "OPEN", step))
+    return matched.where("cart.status = 'OPEN'").withColumn("step", step)
 
 
 def check_sequence(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -152,5 +152,4 @@ def recovered_checks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
         .join(keyed_by_task(sources.checks).select(*BY_TASK).distinct(), TASK, "left_anti")
     )
     tasks = with_local_time(unexplained, sources.zones, "first_local")
-    matched = with_recovery(tasks, local_checks(sources.checks, sources.zones, run), F.lit(True))
-    return matched.dropna(subset="recovered").select(*TASK, "recovered.*")
+    return recover(tasks, local_checks(sources.checks, sources.zones, run)).select(*TASK, "step.*")

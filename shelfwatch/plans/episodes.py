@@ -9,6 +9,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import holds, none_of
 from shelfwatch.operators.groups import Greatest, Groups, Least, Next, Previous, Total
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.missing_reports import REPORT_COLUMNS, REPORT_MOMENT, clean_reports, with_added_lots
@@ -67,9 +68,7 @@ def staffed_episodes(undated: DataFrame, answers: DataFrame) -> Groups:
     start and source even if the item changed listing. An add that follows an event of another day
     ``starts_afresh``: its ``start_date`` is the day on which its report was created.
     """
-    events = undated.unionByName(answers, allowMissingColumns=True).withColumn(
-        "is_add", F.col("best_before").isNotNull()
-    )
+    events = stacked(undated, answers).withColumn("is_add", F.col("best_before").isNotNull())
     starts_afresh = holds(F.expr("is_add AND missing_date != previous_date"))
     return (
         number_episodes(Groups.of(events, ITEM), _EVENT_ORDER, ["sub_article_no"])

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import Run
 from shelfwatch.functions.labels import check_creator_class, task_creator_class
-from shelfwatch.functions.predicates import by_staff, holds, is_carted, is_not_found
+from shelfwatch.functions.predicates import by_staff, is_carted, is_not_found
 from shelfwatch.functions.workflow import counted
-from shelfwatch.plans.checks import check_steps, local_checks, with_next_status, with_recovery
+from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.skew import lookup, within_scope
+from shelfwatch.operators.versions import VERSION_ORDER, first_version
+from shelfwatch.plans.checks import check_steps, local_checks, recover, with_next_status
 from shelfwatch.plans.tasks import opening_versions, task_history, untraceable, with_deadlines
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, CHECK, HIERARCHY, TASK
+from shelfwatch.sources.scratch import stored
+from shelfwatch.vocabulary import ARTICLE_PARTS, CHECK, HIERARCHY, STORE, TASK
 
 
 def preferred_rule() -> list:
@@ -24,13 +28,14 @@ def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:
     """Pair each task and rule with the steps of the task's own check, in the same sales line.
 
     Only shelf checks within the rule's grace period are kept. A task without any step stays, with
-    a null ``own``; a task whose steps all fail is gone, and does not count as unchecked.
+    a null ``step``; a task whose steps all fail is gone, and does not count as unchecked.
     """
     own_steps = steps.select(
         *(F.col(name).alias(f"own_{name}") for name in [*CHECK, "sales_line"]),
-        F.expr("struct(status, check_id, check_local, quantity, created_by AS checked_by) AS own"),
+        F.expr("struct(status, check_id, check_local, quantity, created_by AS checked_by) AS step"),
         F.col("changed_at").alias("check_utc"),
         "check_user",
+        check_creator_class("created_by").alias("actor"),
         "kind",
         "check_day",
         "previous_status",
@@ -46,53 +51,53 @@ def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:
     )
     return (
         tasks.join(own_steps, is_own, "left")
-        .where("own IS NULL OR (kind = 'checked' AND check_day >= grace_start)")
+        .where("step IS NULL OR (kind = 'checked' AND check_day >= grace_start)")
         .drop("kind", "check_day", *(name for name in own_steps.columns if name.startswith("own_")))
     )
 
 
-def settle_unchecked(paired: DataFrame, checks: DataFrame) -> DataFrame:
-    """Decide on tasks without a check, and give every remaining row its ``step``.
-
-    A task that is still on the list stays unchecked. A deleted one stays, under its preferred
-    rule alone, only if another check's cart explains it.
-    """
-    wanted = F.expr("own IS NULL AND last_deleted AND rule_place = 1")
+def recovered_rows(deleted: DataFrame, checks: DataFrame) -> DataFrame:
+    """The rows of those deleted, unchecked tasks that another check's cart explains, under one rule each."""
+    found = stored(recover(first_version(deleted, TASK, preferred_rule()), checks))
+    carts = within_scope(checks, found.select(*STORE, "cart.check_id").distinct())
+    version = ["check_id", *VERSION_ORDER]
+    sequels = with_next_status(carts).select(
+        *STORE, F.struct(*version).alias("version"), F.col("next_status").alias("sequel")
+    )
+    in_cart = F.col("step.status") == "OPEN"
     return (
-        with_recovery(paired, with_next_status(checks), wanted, "next_status")
+        found.withColumn("version", F.struct(*(f"cart.{name}" for name in version)))
+        .transform(lookup, sequels, [*STORE, "version"])
         .withColumns(
             {
-                "step": F.coalesce("own", "recovered"),
-                "step_creator": F.coalesce("own.checked_by", "cart.created_by"),
-                "in_other_cart": holds(F.expr("recovered.status = 'OPEN'")),
-                "is_removed": holds(F.expr("is_removed OR recovered.status = 'OPEN'")),
-                "is_not_found": holds(F.expr("is_not_found OR recovered.status = 'DONE'")),
-                "next_status": F.expr("if(recovered.status = 'OPEN', cart.next_status, next_status)"),
+                "actor": check_creator_class("cart.created_by"),
+                "next_status": F.when(in_cart, F.col("sequel")),
+                "is_removed": in_cart,
+                "is_not_found": ~in_cart,
             }
         )
-        .where("step IS NOT NULL OR NOT last_deleted")
+        .select(*deleted.columns, in_cart.alias("in_other_cart"))
     )
 
 
 def ledger_of(opening: DataFrame, sources: Sources, run: Run) -> DataFrame:
     """The ledger rows of tasks, which are given by their opening versions.
 
-    A check has one step per status, so a step's time is also the task's first cart time
-    (``cart_at``) or first not-found time (``not_found_at``).
+    A task without a check stays if it is still on the list, or if it can be recovered. A check has
+    one step per status, so a step's time is also the task's first cart time (``cart_at``) or first
+    not-found time (``not_found_at``).
     """
-    rule_place = F.row_number().over(Window.partitionBy(*BY_TASK).orderBy(*preferred_rule()))
-    tasks = with_deadlines(opening, sources.rules).withColumn("rule_place", rule_place)
-
     checks = local_checks(sources.checks, sources.zones, run)
-    is_checked = F.col("step").isNotNull()
+    paired = stored(match_checks(with_deadlines(opening, sources.rules), check_steps(checks)))
+    settled = paired.where("step IS NOT NULL OR NOT last_deleted")
     return (
-        settle_unchecked(match_checks(tasks, check_steps(checks)), checks)
+        stacked(settled, recovered_rows(paired.where("step IS NULL AND last_deleted"), checks))
+        .fillna(False, ["is_removed", "is_not_found", "in_other_cart"])
         .withColumns(
             {
                 "task_quantity": counted("quantity"),
                 "task_creator": task_creator_class("created_by"),
-                "actor": F.when(is_checked, check_creator_class("step_creator")),
-                "is_checked": is_checked,
+                "is_checked": F.col("step").isNotNull(),
             }
         )
         .selectExpr(

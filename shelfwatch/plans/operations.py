@@ -11,9 +11,10 @@ from shelfwatch.functions.predicates import holds, in_stock
 from shelfwatch.functions.workflow import CART_OVERRUN_DAYS, Step, day_state, is_step, marked_pending, sort_key
 from shelfwatch.operators.dimensions import on_open_days
 from shelfwatch.operators.groups import Groups, Previous
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.labelling import LABELS, with_labels
-from shelfwatch.plans.steps import rated_steps, with_repaired_stock, with_states
+from shelfwatch.plans.steps import TASK_DAY, rated_steps, with_repaired_stock, with_states
 from shelfwatch.plans.stock import with_known_stock
 from shelfwatch.plans.tasks import with_current_rule
 from shelfwatch.sources.catalog import Sources
@@ -77,7 +78,7 @@ def with_previous_state(steps: DataFrame, missing: DataFrame) -> DataFrame:
     added = missing.where(is_step(Step.ADDED)).selectExpr(
         *SHELF_DATE, "start_date", "missing_date AS work_date", "tool_order", "'added' AS current_state"
     )
-    both = steps.unionByName(stored(added), allowMissingColumns=True).withColumn("sort_key", sort_key())
+    both = stacked(steps, stored(added)).withColumn("sort_key", sort_key())
     return (
         Groups.of(both, [*SHELF_DATE, "start_date"])
         .ordered(["sort_key", "task_id", "tool", "branch", "status"])
@@ -114,10 +115,9 @@ def is_real_work() -> Column:
     )
 
 
-def within_current_grace(steps: DataFrame, tasks: DataFrame, rules: DataFrame, run: Run) -> DataFrame:
-    """Keep the days within the grace period of the task's rule at the time, which becomes ``grace_days``."""
-    judged = with_current_rule(steps, tasks, rules, run).withColumn("grace_days", F.col("rule.grace_days"))
-    return judged.where("days_to_expiry <= grace_days")
+def within_current_grace(steps: DataFrame) -> DataFrame:
+    """Keep the days within the grace period of the task's ``rule`` at the time, which becomes ``grace_days``."""
+    return steps.withColumn("grace_days", F.col("rule.grace_days")).where("days_to_expiry <= grace_days").drop("rule")
 
 
 def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFrame) -> DataFrame:
@@ -134,13 +134,14 @@ def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFram
         .transform(with_states)
         .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
         .where(is_timely())
+        .transform(with_current_rule, sources.tasks, sources.rules, run)
         .transform(with_previous_state, missing)
+        .transform(within_current_grace)
         .transform(on_open_days, sources.closures, "work_date")
         .transform(with_known_stock, sources.stock, "probe_at", run)
-        .transform(within_current_grace, sources.tasks, sources.rules, run)
         .transform(with_repaired_stock)
         .where(is_real_work())
-        .transform(first_version, [*TASK, "tool", "work_date"], ["branch", "status"])
+        .transform(first_version, [*TASK_DAY, "tool"], ["branch", "status"])
         .transform(with_labels, sources, one_each=True)
     )
     waiting, actioned = is_step(Step.TO_BE_CHECKED), is_step(Step.ACTIONED)
@@ -197,7 +198,7 @@ def unify(checked: DataFrame, missing: DataFrame) -> DataFrame:
     """Put the rows of both workflows into one table, and add the columns that follow from their steps."""
     ended_actioned = is_step(Step.ACTIONED, order="last_order")
     cart_state = F.when(ended_actioned, "bbd_removed_and_actioned").otherwise("bbd_removed_and_not_actioned")
-    return checked.unionByName(missing, allowMissingColumns=True).withColumns(
+    return stacked(checked, missing).withColumns(
         {
             "sort_key": sort_key(),
             "open_state": F.when(

@@ -32,6 +32,9 @@ from shelfwatch.vocabulary import (
     ZERO_STOCK_USER,
 )
 
+# A task has one item. Naming it lets the windows that follow a stock lookup do without a shuffle.
+TASK_DAY = [*BY_TASK, *ARTICLE_PARTS, "work_date"]
+
 _LOT_COLUMNS = [
     *TASK, *ARTICLE_PARTS, "sub_article_no", "lot_no", "best_before", "date_source", "grace_days", *HIERARCHY
 ]
@@ -152,7 +155,7 @@ def with_repaired_stock(steps: DataFrame) -> DataFrame:
 
     Available stock is left as it was.
     """
-    same_state = Window.partitionBy(*BY_TASK, "work_date", "current_state")
+    same_state = Window.partitionBy(*TASK_DAY, "current_state")
     at_check = F.max(F.struct("tool_order", "tool", "branch", "status", "syst_stock")).over(same_state)["syst_stock"]
     repair = is_step(Step.TO_BE_CHECKED) & needs_repair("syst_stock", "stock_at_check")
     return (

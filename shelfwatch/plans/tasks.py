@@ -10,8 +10,9 @@ from shelfwatch.functions.clocks import day_of, later_of, local_day, seconds
 from shelfwatch.functions.predicates import arrived, created_within, holds, is_legacy, none_of
 from shelfwatch.functions.workflow import grace_start
 from shelfwatch.operators.dimensions import covering_rules, with_local_time, with_longest_grace, with_zone
+from shelfwatch.operators.groups import Greatest, Groups, Latest
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.skew import lookup
-from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import STATE_ORDER, first_version
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import (
@@ -26,6 +27,10 @@ from shelfwatch.vocabulary import (
     ZERO_STOCK_USER,
 )
 
+# A report echoes a task version if it is less than this much before or after it.
+ECHO_SECONDS_BEFORE = 1
+ECHO_SECONDS_AFTER = 2
+
 _DESCRIPTION = [
     *ARTICLE_PARTS,
     "sub_article_no",
@@ -57,37 +62,51 @@ def task_history(tasks: DataFrame, zones: DataFrame, run: Run) -> DataFrame:
     return with_local_time(in_window, zones).withColumn("is_old", F.col("best_before") <= run.last_old_date)
 
 
-def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run: Run) -> DataFrame:
-    """The old tasks that no shelf check accounts for, each with a ``reason``.
+def _with_traces(versions: DataFrame, checks: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``echoed``, and ``date_checked`` (some check has the version's listing and date), in one shuffle.
 
-    A version is *echoed* if its listing was reported as undated within about a second after it,
-    as happens when an article's last date is deleted. The report's UTC time is held against the
+    A version is echoed if its listing was reported as undated within about a second after it, as
+    happens when an article's last date is deleted. The report's UTC time is held against the
     version's local time, which the published figures depend on.
+    """
+    probes = versions.select(
+        *TASK,
+        "sub_article_no",
+        "best_before",
+        *STATE_ORDER,
+        (F.col("local_at") + seconds(ECHO_SECONDS_AFTER)).alias("at"),
+    )
+    undated = reports.where("has_bbd = 'NO'").selectExpr(*LISTING, "changed_at AS at", "changed_at AS reported_at")
+    checked = checks.select(*SHELF_DATE).dropna().withColumn("is_check", F.lit(True))
+    return (
+        Groups.of(stacked(probes, undated, checked), LISTING)
+        .ordered(["at", "reported_at"])
+        .scan(last_report=Latest("reported_at"))
+        .where(F.col("reported_at").isNull())
+        .share(["best_before"], date_checked=Greatest(holds("is_check")))
+        .rows()
+        .dropna(subset="task_id")
+        .withColumn(
+            "echoed", holds(F.col("last_report") > F.col("at") - seconds(ECHO_SECONDS_AFTER + ECHO_SECONDS_BEFORE))
+        )
+    )
+
+
+def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run: Run) -> DataFrame:
+    """The old tasks that no shelf check accounts for, each with a ``reason``.
 
     * ``untraceable``: the task ended deleted, and has a version that neither an echo nor any
       check of the same listing and date explains.
     * ``missing_only``: among the country's other tasks of that id there is an echo but no check.
     """
-    checks = checks.where(arrived(run.first_day))
-    undated = reports.where(arrived(run.first_day)).where("has_bbd = 'NO'")
-    versions = asof_join(
-        history.where("is_old").select(*TASK, "sub_article_no", "best_before", "local_at", *STATE_ORDER),
-        undated.selectExpr(*LISTING, "changed_at AS reported_at"),
-        LISTING,
-        at=F.col("local_at") + seconds(2),
-        event_time="reported_at",
-        values={"reported_at": "reported_at"},
-        strict=True,
-    ).withColumn("echoed", holds(F.col("reported_at") > F.col("local_at") - seconds(1)))
-
-    checked_dates = checks.select(*SHELF_DATE).distinct().withColumn("date_checked", F.lit(True))
+    checks, reports = (log.where(arrived(run.first_day)) for log in (checks, reports))
     evidence = (
-        lookup(versions, checked_dates, SHELF_DATE)
+        _with_traces(history.where("is_old"), checks, reports)
         .groupBy(*BY_TASK)
         .agg(
             F.max(F.struct(*STATE_ORDER)).alias("final"),
             F.expr("bool_or(echoed) AS echoed"),
-            F.expr("bool_or(NOT echoed AND date_checked IS NULL) AS unexplained"),
+            F.expr("bool_or(NOT echoed AND NOT date_checked) AS unexplained"),
         )
         .withColumn("vanished", holds(F.expr("final.is_deleted AND unexplained")))
     )
@@ -203,15 +222,16 @@ def with_current_rule(days: DataFrame, tasks: DataFrame, rules: DataFrame, run:
         .groupBy(*BY_TASK, "rule_id")
         .agg(F.min(day_of("changed_at")).alias("rule_since"))
     )
-    return asof_join(
-        days,
-        lookup(moves, longest, ["country_code", "rule_id"], "inner"),
-        TASK,
-        at="work_date",
-        event_time="rule_since",
-        values={"rule": F.struct("rule_id", "rule_since", "grace_days")},
-        ties=["grace_days", F.desc("rule_id")],
+    # From here on a task has one row per known rule. Of several moves on one day, only the last gets any days.
+    in_order = Window.partitionBy(*BY_TASK).orderBy("rule_since", "grace_days", F.desc("rule_id"))
+    periods = lookup(moves, longest, ["country_code", "rule_id"], "inner").select(
+        *(F.col(key).alias(f"_{key}") for key in TASK),
+        F.lead("rule_since").over(in_order).alias("_until"),
+        F.struct("rule_id", "rule_since", "grace_days").alias("rule"),
     )
+    same_task = " AND ".join(f"{key} = _{key}" for key in BY_TASK)
+    applies = F.expr(f"{same_task} AND work_date >= rule.rule_since AND (work_date < _until OR _until IS NULL)")
+    return days.join(periods, applies, "left").select(*days.columns, "rule")
 
 
 def initial_tasks(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

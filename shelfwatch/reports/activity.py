@@ -19,6 +19,7 @@ from shelfwatch.functions.workflow import (
     sort_key,
 )
 from shelfwatch.operators.groups import Greatest, Groups, Previous, Total
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.versions import first_version
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import CHECK, LISTING, SHELF_DATE, STORE, TASK
@@ -54,7 +55,7 @@ def end_of_day_states(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     )
     worked = checks.where(by_staff()).select(*subject_day, _check_step(is_carted()).alias("tool_order"))
     return (
-        fell_due.unionByName(reported.unionByName(worked), allowMissingColumns=True)
+        stacked(fell_due, reported, worked)
         .dropna(subset="tool_order")
         .groupBy(*subject_day)
         .agg(

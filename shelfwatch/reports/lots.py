@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import seconds
 from shelfwatch.operators.graph import connected_components, follow_chains
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.temporal import asof_join
@@ -31,7 +32,7 @@ def lot_recall_groups(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     lot = F.translate(F.trim("lot_no"), ascii_lowercase, ascii_uppercase)
     by_lot = tasks.select("node", "country_code", "article_no", lot.alias("lot")).where("lot != ''")
     by_date = tasks.select("node", *SHELF_DATE).dropna()
-    links = by_lot.unionByName(by_date, allowMissingColumns=True)
+    links = stacked(by_lot, by_date)
     roots = connected_components(links.select("node", F.struct(*links.columns[1:]).alias("link")))
 
     members = reusable(

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shelfwatch.config import Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import arrived
+from shelfwatch.operators.sets import stacked
 from shelfwatch.sources.catalog import typed
 from shelfwatch.sources.files import Folder, few_listing_tasks
 from shelfwatch.sources.schemas import SCHEMAS
@@ -111,7 +112,7 @@ class StockFileLoader:
         nothing = self._split(parse_stock_lines(empty_frame(self.spark, StructType.fromDDL(self._LINES))))
         loaded, rejected = (table.read(or_empty=rows.schema) for table, rows in nothing.items())
         return (
-            loaded.unionByName(rejected, allowMissingColumns=True)
+            stacked(loaded, rejected)
             .groupBy("country_code", day_of("partition_time").alias("arrival_date"))
             .agg(
                 F.expr("count_if(raw_line IS NULL) AS loaded_rows"),

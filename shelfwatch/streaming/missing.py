@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.operators.groups import Groups
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.temporal import near_join
 from shelfwatch.plans.episodes import number_episodes
@@ -61,7 +62,7 @@ class AddedDates(LiveJob):
             .selectExpr(*LISTING, "created_at AS happened_at", "task_id", "best_before")
             .dropna()
         )
-        return lots.unionByName(answers, allowMissingColumns=True).withColumn(EVENT_DAY, day_of("happened_at"))
+        return stacked(lots, answers).withColumn(EVENT_DAY, day_of("happened_at"))
 
     def apply(self, batch, batch_id):
         days = event_days(batch)

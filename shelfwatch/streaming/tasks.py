@@ -9,6 +9,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.predicates import holds, none_of
 from shelfwatch.functions.workflow import grace_start
 from shelfwatch.operators.dimensions import with_longest_grace
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.versions import STATE_ORDER
 from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
@@ -41,7 +42,7 @@ class TaskStates(LiveJob):
             .otherwise("checked_not_found")
         )
         return (
-            listed.unionByName(checked, allowMissingColumns=True)
+            stacked(listed, checked)
             .groupBy(*BY_TASK)
             .agg(F.max("lot").alias("lot"), F.max("step").alias("step"))
             .select(

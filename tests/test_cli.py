@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.cli import main, queries
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.tables import Table
+from tests.logs import Logs
 from tests.support import assert_same_rows, rows_of
 from tests.tangled_logs import RUN
 
@@ -40,3 +42,21 @@ def test_a_query_publishes_its_result_and_its_tables(spark, shelfwatch, tangled,
     clean, quarantine = (Table(spark, tmp_path / "validated_task_versions" / part) for part in ("clean", "quarantine"))
     kept = clean.read().unionByName(quarantine.read().drop("verdict"))
     assert_same_rows(rows_of(kept), rows_of(Sources(spark, tangled).raw("task_versions")))
+
+
+def test_a_live_job_takes_what_is_in_the_inbox_for_its_countries(spark, shelfwatch, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "stock_events").mkdir(parents=True)
+    logs = Logs().stock("2024-11-01", 5).stock("2024-11-01", 6, country_code="PT")
+    pq.write_table(logs.table("stock_events"), inbox / "stock_events/0.parquet")
+    shelfwatch("live", "available_stock", "--inbox", str(inbox), "--countries", "PT")
+    assert [row.syst_stock for row in Table(spark, tmp_path / "available_stock/levels").read().collect()] == [6]
+
+
+def test_delivered_stock_files_are_loaded(spark, shelfwatch, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "country_code=RO").mkdir(parents=True)
+    # A made-up line that is no stock event.
+    (inbox / "country_code=RO/0.csv").write_text("nonsense\n")
+    assert "rejected_rows" in shelfwatch("load", "stock", "--inbox", str(inbox))
+    assert rows_of(Table(spark, tmp_path / "quarantine").read()) == [("RO", None, "nonsense")]
