@@ -23,8 +23,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true on the rows of hot keys, or ``None`` if no key is hot.
 
-    A key is hot if it has at least ``spark.shelfwatch.hotKeyRows`` rows and would fill more than
-    half of an average shuffle partition. So there are fewer than two per partition, and only
+    A key is hot if it has at least ``spark.shelfwatch.hotKeyRows`` rows and would fill
+    half of an average shuffle partition. So there are at most two per partition, and only
     their hashes are fetched. Sizes are estimated from a sample; that decides which of two exact
     plans a key gets, never what the result is.
     """
@@ -36,10 +36,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
 
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key"))
-    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most_keys + 1))
-    threshold = max(least_rows * fraction, sizes.pop(None, 0) / most_keys)
-    hot = [key for key, size in sizes.items() if size >= threshold]
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
+    fair_share = sizes.agg(F.sum("count") / most_keys).scalar()
+    threshold = F.greatest(fair_share, F.lit(least_rows * fraction))
+    hot = [row.key for row in sizes.where(F.col("count") >= threshold).collect()]
     return key_hash.isin(hot) if hot else None
 
 

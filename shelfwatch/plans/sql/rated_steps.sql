@@ -11,7 +11,7 @@ WITH shown AS (
                 WHEN day_status <> 'PENDING' THEN checked_by
                 WHEN branch = 2 THEN if(regexp_matches(task_created_by, 'BBD|MMS'), task_created_by, 'User') END
                     AS actor
-    FROM $branch_days WHERE work_date >= $first_day AND due_date IS NOT NULL
+    FROM $branch_days WHERE work_date >= $first_day AND due_date IS NOT NULL AND (branch < 6 OR check_quantity > 0)
 ), classified AS (
     SELECT *, check_local::DATE > best_before AND check_user IS NULL AS unattended,
            coalesce(check_local, timezone('UTC', timezone('Europe/Bucharest', work_date + INTERVAL 1 MICROSECOND)))

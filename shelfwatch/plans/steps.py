@@ -16,6 +16,7 @@ from shelfwatch.functions.workflow import Step, day_state, is_step, needs_repair
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.actions import split_by_action
 from shelfwatch.plans.ledger import preferred_rule
+from shelfwatch.plans.task_days import Branch
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import (
     ACTIONED,
@@ -51,8 +52,9 @@ def closing_outcome(closing_day: Column) -> Column:
 def classify_days(days: DataFrame, run: Run) -> DataFrame:
     """Give the window's day rows their workflow step ``tool`` and the ``probe_at`` of their stock.
 
-    On the day when a lot was deleted for lack of stock, a row only counts if it is known to come
-    from someone other than the zero-stock user. ``tool`` is null for a row that is no step.
+    A lot without a due date has no steps, and closing a cart that held nothing is no step. On the
+    day when a lot was deleted for lack of stock, a row only counts if it is known to come from
+    someone other than the zero-stock user. ``tool`` is null for any other row that is no step.
     """
     checked, removed, not_found = F.col("is_checked"), F.col("is_removed"), F.col("is_not_found")
     outcome = (
@@ -66,7 +68,7 @@ def classify_days(days: DataFrame, run: Run) -> DataFrame:
     morning = opening_instant(later_of("due_date", "work_date"), run.business_zone)
     return (
         days.where(F.col("work_date") >= run.first_day)
-        .where("due_date IS NOT NULL")
+        .where(f"due_date IS NOT NULL AND (branch != {Branch.ACTIONED} OR quantity > 0)")
         .where(f"NOT work_date <=> date(zero_stock_at) OR checked_by != '{ZERO_STOCK_USER}'")
         .withColumn("outcome", outcome)
         .select(

@@ -46,8 +46,8 @@ def approx_active_items(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, out_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of booked items per store and month, and estimate all coarser counts from those."""
-    table = Table(spark, output_path(spark, out_dir, "active_item_sketches"))
-    table.replace(item_sketches(Sources(spark, data_dir, run.countries).stock))
+    table = Table(spark, output_path(spark, out_dir, "active_item_sketches"), ["country_code"])
+    table.replace(item_sketches(Sources(spark, data_dir, run.countries).stock), run.partitions)
     return estimates_by_grain(table.read())
 
 

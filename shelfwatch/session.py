@@ -38,7 +38,6 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(settings={**local, **(settings or {})})

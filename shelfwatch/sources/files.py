@@ -30,7 +30,7 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
 
 def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
     """Within this block, a few rows for thousands of partition folders are not left to a single task."""
-    return default_setting(spark, _SMALLEST_TASK, "16k")
+    return default_setting(spark, _SMALLEST_TASK, "1k")
 
 
 class Folder:

@@ -43,6 +43,13 @@ def test_replacing_a_country_drops_its_stale_days_and_keeps_other_files(table, f
     assert len(files_under(tmp_path)) == 2
 
 
+def test_many_small_partitions_are_written_by_several_tasks_with_a_file_each(spark, tmp_path):
+    Table(spark, tmp_path, ["day"]).replace(spark.range(2000).selectExpr("id % 40 AS day", "id"))
+    files = [Path(path) for path in files_under(tmp_path)]
+    assert len(files) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
 def test_a_table_can_become_empty(table, frame):
     table.replace(frame([]))
     assert table.read().dtypes == frame([]).dtypes
