@@ -54,8 +54,12 @@ def validate_task_versions(
     sources.verify(["task_versions", "merchandise_rules", "country_zones"])
     valid, rejected = split_by_verdict(sources.raw("task_versions"), sources.rules, sources.zones, run)
     folder = output_path(spark, out_dir, "validated_task_versions")
-    clean, quarantine = Table(spark, f"{folder}/clean"), Table(spark, f"{folder}/quarantine")
-    side_by_side(spark, lambda: clean.replace(valid), lambda: quarantine.replace(rejected))
+    clean, quarantine = (
+        Table(spark, f"{folder}/{name}", ["country_code"], regroup=False) for name in ("clean", "quarantine")
+    )
+    side_by_side(
+        spark, lambda: clean.replace(valid, run.partitions), lambda: quarantine.replace(rejected, run.partitions)
+    )
     return (
         clean.read()
         .selectExpr(*TASK, "'valid' AS verdict")

@@ -1,17 +1,20 @@
-"""Comparing Spark results with each other and with the plain SQL."""
+"""Comparing Spark results with the plain SQL, looking at plans and files, and injecting failures."""
 
 from __future__ import annotations
 
 import math
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from shelfwatch.sources.files import Folder
 from shelfwatch.sources.schemas import SCHEMAS
 
 
@@ -72,3 +75,18 @@ def physical_plan(result: DataFrame) -> str:
 def files_under(folder: Path | str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def failing_commit(table: str, number: int) -> Iterator[None]:
+    """Expect the block to die at a commit of a table, when the rows are already written."""
+    create_text = Folder.create_text
+
+    def dying(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(table) and int(Path(name).stem) == number:
+            raise ConnectionError("lost the file system")
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "create_text", dying)
+        yield

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from shelfwatch.audits.losses import item_key_collisions
+from shelfwatch.config import DEFAULT_RUN
 from shelfwatch.plans.checks import recovered_checks
 from shelfwatch.plans.missing_reports import cart_quantity_at_report
-from shelfwatch.plans.stock import stock_at_report
+from shelfwatch.plans.stock import stock_at_report, stock_at_task
 from shelfwatch.plans.tasks import task_deadlines, untraceable_tasks
 from shelfwatch.reports.checks import staff_check_rounds
 from tests.logs import Logs
@@ -84,3 +86,10 @@ def test_packed_keys_collide_across_stores(spark, tmp_path):
     logs = Logs().task("a", NOON, store_no=1, article_no=23).report(NOON, "NO", store_no=12, article_no=3)
     logs.task("b", NOON).task("c", NOON, sub_article_no=None)
     assert rows_of(item_key_collisions(spark, logs.write(tmp_path))) == [("RO", 4, 2, 1, 2)]
+
+
+def test_with_all_zones_on_utc_stock_is_read_on_one_clock(spark, tmp_path):
+    logs = Logs({"RO": "UTC"}).task("a", "2025-02-20").check("a", NOON, "OPEN", 4)
+    folder = logs.stock("2025-02-20", 1).stock(NOON - timedelta(minutes=30), 2).write(tmp_path)
+    one_clock = replace(DEFAULT_RUN, business_zone="UTC", stock_zone="UTC")
+    assert [stock_at_task(spark, folder, run).first().syst_stock for run in (DEFAULT_RUN, one_clock)] == [1, 2]
