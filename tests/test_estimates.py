@@ -116,6 +116,13 @@ def test_lots_are_scored_even_with_nothing_to_learn_from(spark, tmp_path):
     assert removed_quantity_estimate(spark, folder).first().predicted_quantity == pytest.approx(4)
 
 
+def test_a_single_example_is_enough_to_learn_from(spark, tmp_path):
+    logs = Logs().task("old", "2024-11-01").check("old", "2024-11-02", "OPEN", 2).task("new", "2025-01-01", quantity=10)
+    folder = logs.write(tmp_path)
+    assert not_found_risk(spark, folder).first().risk == 0
+    assert removed_quantity_estimate(spark, folder).first().predicted_quantity == pytest.approx(5)
+
+
 def test_the_forecast_beats_repeating_last_week(spark):
     folder, first_day = data_dir("sf0.1"), date(2025, 3, 1)
     counts = Counter(
