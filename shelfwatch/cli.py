@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-import shelfwatch
 from shelfwatch.config import Run, business_today
 from shelfwatch.plans.incremental import update
 from shelfwatch.plans.nightly import publication_report, rebuild
@@ -25,11 +24,14 @@ from shelfwatch.streaming.jobs import LiveJob
 
 SHOWN_ROWS = 50
 
+_JOB_PACKAGES = ("audits", "models", "plans", "reports", "streaming", "upkeep")
+
 
 def _public_members() -> Iterator[tuple[str, object]]:
-    for found in pkgutil.walk_packages(shelfwatch.__path__, "shelfwatch."):
-        members = vars(importlib.import_module(found.name))
-        yield from ((name, member) for name, member in members.items() if not name.startswith("_"))
+    for package in (importlib.import_module(f"shelfwatch.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(found.name))
+            yield from ((name, member) for name, member in members.items() if not name.startswith("_"))
 
 
 def queries() -> dict[str, Callable]:
