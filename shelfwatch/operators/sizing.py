@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.scratch import stored
 
+SMALL_ROWS_SETTING = "spark.shelfwatch.smallInputRows"
 SMALL_BYTES_SETTING = "spark.shelfwatch.smallInputBytes"
-DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
+DEFAULT_SMALL_ROWS = 1_000_000
+DEFAULT_SMALL_BYTES = 32 * 1024 * 1024
 
-_SHUFFLING_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Deduplicate|Join|Repartition|Window)", re.MULTILINE)
-_BROADCAST = "ResolvedHint (strategy=broadcast)"
+_REMEMBERED_COUNTS = 10_000
+_row_counts: dict[tuple[int, int], int] = {}
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the distinct inputs behind ``rows``, without running a job.
+def _inputs(rows: DataFrame) -> dict[tuple[int, int], object]:
+    """The distinct tables behind ``rows``, by identity and bytes. One of unknown size counts as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(number) for number in range(leaves.size()))
+    return {(table.semanticHash(), int(str(table.computeStats().sizeInBytes()))): table for table in tables}
 
-    An input whose size Spark does not know counts as huge.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size())})
+
+def _row_count(rows: DataFrame, identity: tuple[int, int], table) -> int:
+    """Counted once per table, which for Parquet reads only the footers."""
+    if (count := _row_counts.get(identity)) is None:
+        spark = rows.sparkSession
+        count = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, table).count()
+        if len(_row_counts) >= _REMEMBERED_COUNTS:
+            _row_counts.clear()
+        _row_counts[identity] = count
+    return count
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Everything that ``rows`` is computed from would fit into one task."""
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    """Everything that ``rows`` is computed from would fit into one task, by its bytes and by its rows.
+
+    Bytes alone would not tell: millions of copies of a row compress to almost nothing.
+    """
+    setting, inputs = rows.sparkSession.conf.get, _inputs(rows)
+    if rows.isStreaming or sum(size for _, size in inputs) > int(setting(SMALL_BYTES_SETTING, f"{DEFAULT_SMALL_BYTES}")):
+        return False
+    most_rows = int(setting(SMALL_ROWS_SETTING, f"{DEFAULT_SMALL_ROWS}"))
+    return sum(_row_count(rows, identity, table) for identity, table in inputs.items()) <= most_rows
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Broadcast a join side whose inputs are small; leave a larger one to a shuffle join."""
+    """Broadcast a small join side; leave a larger one to a shuffle join. It must not have more rows than its inputs."""
     return F.broadcast(side) if is_small(side) else side
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read more than once: a large result of shuffles is stored first."""
-    if is_small(rows):
-        return rows
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    return stored(rows) if len(_SHUFFLING_STEP.findall(plan)) > plan.count(_BROADCAST) else rows
+    """Costly rows that are about to be read more than once. Unless they are small, they are stored first."""
+    return rows if is_small(rows) else stored(rows)

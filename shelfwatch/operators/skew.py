@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.sizing import is_small, reusable
+from shelfwatch.operators.sizing import is_small
 
 HOT_ROWS_SETTING = "spark.shelfwatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -49,6 +49,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     A small table is broadcast, unless the session has turned broadcasts by size off. Otherwise the
     rows of hot keys are not shuffled: the table's rows for them, one per hot key, are broadcast.
     Adaptive execution would not split such a join when one side is an aggregate on the same keys.
+    Large sides are read more than once, so pass costly ones through ``reusable`` first.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -58,11 +59,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     if is_small(table) and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return rows.join(F.broadcast(table), keys, how)
-    rows = reusable(rows)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
-    table = reusable(table)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
 
