@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.frames import WORD, let, read_table, with_fields
+from shelfwatch.llm.frames import let, read_table, with_fields
 
 FAULTS = ("navigation", "boilerplate", "punctuation")
 
@@ -20,6 +20,8 @@ FAULTS = ("navigation", "boilerplate", "punctuation")
 _SEPARATORS = "|»›•>"
 _NOISE = "#*$%&<!^~{}"
 _SENTENCE_MARKS = ".!?:…。！？।؟"
+_SPACES = " \t\n\v\f\r"
+_NOT_BLANK = f"[^{_SPACES}]"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
 
@@ -61,26 +63,28 @@ class QualityRules:
     max_repeat_percent: int = 20
 
 
-def _only(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, f"[^{characters}]+", "")
+def _unified(text: Column, characters: str) -> Column:
+    """The text with the first of the characters in place of the others. This is far cheaper than a pattern."""
+    first, *others = map(F.lit, characters)
+    return reduce(lambda changed, other: F.replace(changed, other, first), others, text)
 
 
 def line_fault(line: Column, rules: QualityRules) -> Column:
     """The first of :data:`FAULTS` that a line has, or null. A blank line has none."""
-    length = F.length(line)
+    separators = F.size(F.split(_unified(line, _SEPARATORS), rf"\{_SEPARATORS[0]}")) - 1
+    noise = F.regexp_count(line, F.lit(f"[{_NOISE}]"))
     is_notice = let(F.lower(line), lambda lowered: reduce(or_, map(lowered.contains, rules.boilerplate), F.lit(False)))
-    is_fragment = (length < rules.fragment_chars) & ~line.rlike(f"[{_SENTENCE_MARKS}]") & line.rlike(WORD)
+    lacks_marks = ~line.rlike(f"[{_SENTENCE_MARKS}]") & line.rlike(_NOT_BLANK)
 
-    def fault(marks: Column) -> Column:
-        separators = F.length(_only(marks, _SEPARATORS))
-        is_noisy = F.length(marks) - separators > F.greatest(F.lit(2), rules.max_noise_share * length)
+    def fault(length: Column) -> Column:
         return (
-            F.when((separators >= 2) & (separators >= length / rules.menu_entry_chars), "navigation")
+            F.when(separators >= F.greatest(F.lit(2), length / rules.menu_entry_chars), "navigation")
             .when((length <= rules.notice_chars) & is_notice, "boilerplate")
-            .when(is_noisy | is_fragment, "punctuation")
+            .when(noise > F.greatest(F.lit(2), rules.max_noise_share * length), "punctuation")
+            .when((length < rules.fragment_chars) & lacks_marks, "punctuation")
         )
 
-    return let(_only(line, _SEPARATORS + _NOISE), fault)
+    return let(F.length(line), fault)
 
 
 def _surplus(values: Column) -> Column:
@@ -93,23 +97,25 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, place - 1)["hash"], F.get(ordered, place + 1)["hash"])
+            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
+            return (window["words"] == before) | (window["words"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
     return let(let(F.sort_array(placed), starts_of_repeats), covered)
 
 
 def repeated_words(words: Column) -> Column:
-    """The number of words in five-word windows that occur twice or more, compared by 64-bit hash."""
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _WINDOW_WORDS)))
-    in_repeats = let(hashes, lambda windows: F.when(_surplus(windows) > 0, _words_in_repeats(windows)))
+    """The number of words in five-word windows that occur twice or more."""
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    # Inside a lambda, slice() would copy the whole array for every window.
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + at] for at in range(_WINDOW_WORDS))))
+    in_repeats = let(windows, lambda windows: F.when(_surplus(windows) > 0, _words_in_repeats(windows)))
     return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, in_repeats), F.lit(0))
 
 
@@ -117,19 +123,19 @@ def _counts(text: Column) -> Column:
     def of_words(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
-            let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus).alias("n_dup_lines"),
+            let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_BLANK)), _surplus).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    return let(F.array_remove(F.split(_unified(text, _SPACES), " "), ""), of_words)
 
 
 def _cleaning(text: Column, rules: QualityRules) -> Column:
     def of_lines(lines: Column) -> Column:
-        passed = F.filter(lines, lambda line: line["fault"].isNull())
-        return F.struct(F.array_join(passed["text"], "\n").alias("text"), F.array_compact(lines["fault"]).alias("faults"))
+        passed = F.filter(lines, lambda line: line["fault"].isNull())["text"]
+        return F.struct(F.array_join(passed, "\n").alias("text"), F.array_compact(lines["fault"]).alias("faults"))
 
     def judged(line: Column) -> Column:
         return F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))
