@@ -63,6 +63,36 @@ def map_slices(
     return rows.mapInArrow(partition, struct)
 
 
+def _whole_groups(batches: Slices, key: str) -> Slices:
+    """Move the cuts between slices that are sorted by ``key`` to where the key changes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_start = np.searchsorted(keys, keys[-1])
+        if last_start or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch, list[slice]], Columns], schema: str
+) -> DataFrame:
+    """Shuffle by a numeric key, and hand ``compute`` many whole groups at a time, with the rows of each.
+
+    For millions of small groups this is far cheaper than a call per group. Callers bound a group's size.
+    """
+
+    def partition(batches: Slices) -> Iterator[Columns]:
+        for batch in _whole_groups(batches, key):
+            starts = np.unique(batch[key].to_numpy(), return_index=True)[1].tolist()
+            yield compute(batch, list(map(slice, starts, [*starts[1:], batch.num_rows])))
+
+    return map_slices(rows.repartition(key).sortWithinPartitions(key), partition, schema)
+
+
 def with_results(
     rows: DataFrame, inputs: Iterable[Column | str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+from shelfwatch.session import default_setting
+from shelfwatch.sources.scratch import stored
+
 INPUT = "input_row"
 
 
@@ -24,6 +27,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, shuffle files leave the executors' disks as soon as their query has ended."""
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Store the rows in the shared checkpoint folder, and free the disk of the shuffles that led to them."""
+    with freeing_shuffles(rows.sparkSession):
+        return stored(rows)
+
+
 def fold(folds: int) -> Column:
     """The stable fold of a document, from the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
