@@ -76,6 +76,15 @@ def scratch_scope() -> Iterator[list[OwnFolder]]:
             folder.remove()
 
 
+def stored_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it wrote on the way."""
+    with scratch_scope() as made:
+        result = stored(compute())
+        folder = made.pop()
+    _adopt(folder)
+    return result
+
+
 def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Callable[[DataFrame], DataFrame], passes: int
 ) -> DataFrame:
