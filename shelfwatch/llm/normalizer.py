@@ -128,6 +128,16 @@ def _malformed_bytes(texts: Ragged) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _by_character(source: Ragged) -> Aligned:
+    """Every byte originates where its character begins. A malformed byte is one of its own, and becomes 0xFF."""
+    values, origins = source.values.copy(), np.arange(len(source.values), dtype=np.int32)
+    values[_malformed_bytes(source)] = 0xFF
+    continuing = np.flatnonzero(values & 0xC0 == 0x80)
+    for _ in range(3):
+        origins[continuing] = origins[continuing - 1]
+    return Aligned(Ragged(values, source.bounds), origins, source.bounds[1:])
+
+
 @dataclass(frozen=True)
 class Normalizer:
     """A model's character map, which is absent for the identity, and its treatment of spaces."""
@@ -139,8 +149,7 @@ class Normalizer:
 
     def __call__(self, source: Ragged) -> Aligned:
         """Normalise the texts. Origins are positions in ``source.values``."""
-        result = Aligned(source, np.arange(len(source.values), dtype=np.int32), source.bounds[1:])
-        result = result.rewritten(Rewrites.with_constant(_malformed_bytes(source), b"\xff"))
+        result = _by_character(source)
         if self.characters is not None:
             result = result.rewritten(self.characters.rewrites(result.texts))
         # Only now do malformed bytes become replacement characters, since the map must not apply to those.

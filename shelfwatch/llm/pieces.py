@@ -54,7 +54,7 @@ class PieceCodec:
         self.library = SentencePieceProcessor(model_proto=serialized)
         spec.CopyFrom(NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False))
         self._segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
-        self._widths = np.array([1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces])
+        self._widths = np.array([1 if one.type == one.BYTE else len(one.piece.encode()) for one in model.pieces])
         spans_words = any("▁" in piece.piece.lstrip("▁") for piece in model.pieces)
         by_word = training.model_type == TrainerSpec.BPE and training.byte_fallback and not spans_words
         self._cache = WordCache(self._ids) if by_word else None
@@ -68,7 +68,7 @@ class PieceCodec:
             ids = self._cache.encoded(_marked_words(normalized))
             return ids, self._widths.take(ids.values)
         strings = [text.tobytes() for text in normalized]
-        ids, spelled = self._ids(strings), self._segmenter.encode([s.decode() for s in strings], str, num_threads=1)
+        ids, spelled = self._ids(strings), (self._segmenter.encode(text.decode(), out_type=str) for text in strings)
         spelled_widths = np.array([len(piece.encode()) for pieces in spelled for piece in pieces], np.int64)
         return ids, np.where(ids.values == self.library.unk_id(), spelled_widths, self._widths[ids.values])
 
