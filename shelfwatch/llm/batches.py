@@ -54,13 +54,14 @@ def map_slices(
     rows: DataFrame, compute: Callable[[Slices], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Turn the slices of each partition into any number of rows, which ``compute`` yields column by column."""
-    struct, arrow = _output_schema(rows, schema)
+    (struct, arrow), names = _output_schema(rows, schema), rows.columns
 
     def partition(batches: Slices) -> Slices:
-        for columns in compute(slices(batches)):
+        for columns in compute(slices(batch.rename_columns(names) for batch in batches)):
             yield pa.RecordBatch.from_pydict(columns, arrow)
 
-    return rows.mapInArrow(partition, struct)
+    # Columns travel by number, as mapInArrow cannot resolve names with dots.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(partition, struct)
 
 
 def _whole_groups(batches: Slices, key: str) -> Slices:
