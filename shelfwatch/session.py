@@ -36,13 +36,21 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Without its native library, Hadoop starts a process for every local file and folder that it creates.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(settings={**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Everything runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the session has one of its own."""
@@ -62,6 +70,20 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
                     spark.conf.unset(key)
 
 
+@contextmanager
+def overridden_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting a value for the length of a block, whatever the session has."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.session import is_local
 from shelfwatch.sources.files import OwnFolder, parquet_writer
 
 # Copies compress to almost nothing, so bytes alone would let one task read any number of them back.
@@ -27,15 +28,15 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder."""
-    return OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", f"{label}-").path
+    """A new path for output in the shared folder, apart from the scratch tables, which may be expired."""
+    return OwnFolder(spark, f"{shared_root(spark)}/shelfwatch-output", f"{label}-").path
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -50,7 +51,7 @@ def _adopt(folder: OwnFolder) -> None:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder, which the enclosing :func:`scratch_scope` removes."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch", "scratch-")
+    folder = OwnFolder(spark, f"{shared_root(spark)}/shelfwatch-scratch", "table-")
     _adopt(folder)
     return folder.path
 
