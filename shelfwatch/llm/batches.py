@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.llm.frames import with_fields
+from shelfwatch.session import is_local
 
 # Arrays that are derived from a slice of this size stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -28,7 +29,7 @@ def _share_checkout(spark: SparkSession) -> None:
     """Let the workers of a local session import this package from where it lies. A cluster has it installed."""
     context, checkout = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.split("[")[0] == "local" and checkout not in known:
+    if is_local(spark) and checkout not in known:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, checkout]))
 
 

@@ -49,10 +49,9 @@ class Aligned:
         bounds = self.texts.bounds + growth[np.searchsorted(rewrites.starts, self.texts.bounds)]
         return Aligned(Ragged(values, bounds), np.repeat(self.origins, copies), self.end_origins)
 
-    def prefixed(self, chosen: np.ndarray) -> Aligned:
-        """Put a space, which covers no source byte, before the chosen texts."""
+    def prefixed(self, chosen: np.ndarray, origins: np.ndarray) -> Aligned:
+        """Put a space before the chosen texts."""
         starts = self.texts.bounds[:-1]
-        origins = np.where(self.texts.lengths > 0, np.append(self.origins, 0)[starts], self.end_origins)
         values = np.insert(self.texts.values, starts[chosen], ord(SPACE))
         texts = Ragged.of_lengths(values, self.texts.lengths + chosen)
         return Aligned(texts, np.insert(self.origins, starts[chosen], origins[chosen]), self.end_origins)
@@ -150,14 +149,21 @@ class Normalizer:
     def __call__(self, source: Ragged) -> Aligned:
         """Normalise the texts. Origins are positions in ``source.values``."""
         result = _by_character(source)
+        is_blank = source.values == ord(SPACE)
         if self.characters is not None:
-            result = result.rewritten(self.characters.rewrites(result.texts))
+            starts, lengths, replacements = rewrites = self.characters.rewrites(result.texts)
+            gives_space = (replacements.lengths == 1) & (replacements.sums(replacements.values) == ord(SPACE))
+            is_blank[ranges(starts, lengths)] = np.repeat(gives_space, lengths)
+            result = result.rewritten(rewrites)
         # Only now do malformed bytes become replacement characters, since the map must not apply to those.
         result = result.rewritten(Rewrites.with_constant(np.flatnonzero(result.texts.values == 0xFF), "�".encode()))
+        beginnings = source.bounds[:-1]
         if self.remove_extra_whitespaces:
+            filled = np.append(np.flatnonzero(~is_blank), len(is_blank))
+            beginnings = np.minimum(filled[np.searchsorted(filled, beginnings)], source.bounds[1:])
             result = result.squeezed()
         if self.add_dummy_prefix:
-            result = result.prefixed(source.lengths > 0)
+            result = result.prefixed(source.lengths > 0, beginnings)
         if self.escape_whitespaces:
             result = result.rewritten(Rewrites.with_constant(np.flatnonzero(result.texts.values == ord(SPACE)), MARKER))
         if self.remove_extra_whitespaces:
