@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import wall_clock
+from shelfwatch.functions.predicates import holds
 from shelfwatch.operators.sizing import broadcast_if_small
 from shelfwatch.operators.versions import last_version
+from shelfwatch.vocabulary import STORE
 
 
 def in_served_countries(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -49,11 +51,14 @@ def covering_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str] = (
         "active_to AS _to",
         *columns,
     )
-    covers = F.expr(
-        "country_code = _country AND rule_id = _rule AND (_store IS NULL OR store_no = _store)"
-        " AND created_at >= _from AND created_at <= _to"
-    )
-    return rows.join(broadcast_if_small(active), covers, how).drop("_country", "_rule", "_store", "_from", "_to")
+    in_force = "country_code = _country AND rule_id = _rule AND created_at >= _from AND created_at <= _to"
+    for_store = "_store IS NULL OR store_no = _store"
+    if how == "inner":
+        # With the store in the join key, a record never meets the rows of the rule's other stores.
+        rows = rows.withColumn("_asked", F.expr("explode(array_distinct(array(store_no, NULL)))"))
+        for_store = "_asked <=> _store"
+    covered = rows.join(broadcast_if_small(active), F.expr(f"{in_force} AND ({for_store})"), how)
+    return covered.drop("_asked", "_country", "_rule", "_store", "_from", "_to")
 
 
 def with_longest_grace(rows: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,6 +75,13 @@ def on_open_days(rows: DataFrame, closures: DataFrame, day: str) -> DataFrame:
     return rows.join(broadcast_if_small(closed), shut, "left_anti")
 
 
+def with_closure_flag(rows: DataFrame, closures: DataFrame, day: str) -> DataFrame:
+    """Add ``is_closed``, which is true on the rows that :func:`on_open_days` drops."""
+    spans = closures.groupBy(*STORE).agg(F.expr("collect_set(struct(start_date, end_date)) AS _spans"))
+    shut = holds(F.expr(f"exists(_spans, span -> {day} >= span.start_date AND {day} <= span.end_date)"))
+    return rows.join(broadcast_if_small(spans), STORE, "left").withColumn("is_closed", shut).drop("_spans")
+
+
 def with_calendar_flag(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
     """Add ``in_calendar``: the day is one of the calendar's, which lists each day once."""
     listed = rows.join(broadcast_if_small(calendar), F.expr(f"{day} = calendar_date"), "left")

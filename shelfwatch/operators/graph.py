@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import Groups, Least
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.scratch import iterate
 
@@ -51,9 +52,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``root``, the least node of its component, for each node that is not a root.
     """
-    members = _with_least(memberships.selectExpr("link AS hub", "node").distinct())
+    members = _with_least(reusable(memberships.selectExpr("link AS hub", "node").distinct()))
     edges = members.where("node != least").selectExpr("node", "least AS root").distinct()
-    return iterate(edges, lambda edges: _small_star(_large_star(edges)), _outside_stars, _DOUBLINGS**2)
+    return iterate(edges, lambda edges: _small_star(reusable(_large_star(edges))), _outside_stars, _DOUBLINGS**2)
 
 
 def _double(reach: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike, column
-from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import hot_key_test, shuffle_width
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import selective_first
@@ -163,15 +162,14 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None
     window: WindowSpec | None = None
+    hot_is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Group the rows. Unless they are small, this runs a job to look for hot keys."""
-        return cls.of_reusable(reusable(rows), keys)
+        """Group the rows. Unless they are small, this runs a job to look for hot keys.
 
-    @classmethod
-    def of_reusable(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Group rows that are known to be cheap to read more than once."""
+        They are then read more than once, so pass costly ones through ``reusable`` first.
+        """
         keys = selective_first(keys)
         is_hot = hot_key_test(rows, keys)
         if is_hot is None:
@@ -202,14 +200,14 @@ class Groups:
         """
         keys = [*self.keys, *within]
         hot = None if self.hot is None else _sliced(self.hot, keys, order)
-        return replace(self, hot=hot, window=Window.partitionBy(*keys).orderBy(*order))
+        return replace(self, hot=hot, hot_is_stored=True, window=Window.partitionBy(*keys).orderBy(*order))
 
     def scan(self, **results: Running) -> Groups:
         """Pass over each :meth:`ordered` group, adding the ``results`` as new columns."""
         if self.window is None:
             raise ValueError("groups must be ordered before they are scanned")
         ordinary = self.ordinary.withColumns({name: result.over(self.window) for name, result in results.items()})
-        return replace(self, ordinary=ordinary, hot=None if self.hot is None else _scan_slices(self.hot, results))
+        return self._after_two_passes(ordinary, lambda hot: _scan_slices(hot, results))
 
     def share(self, within: Sequence[str] = (), **results: Extreme) -> Groups:
         """Give each row the ``results`` of its whole group, as new columns.
@@ -220,8 +218,12 @@ class Groups:
         keys = [*self.keys, *within]
         window = Window.partitionBy(*keys)
         ordinary = self.ordinary.withColumns({name: r.of(r.value).over(window) for name, r in results.items()})
-        hot = None if self.hot is None else _share_with_salt(self.hot, keys, results)
-        return replace(self, ordinary=ordinary, hot=hot)
+        return self._after_two_passes(ordinary, lambda hot: _share_with_salt(hot, keys, results))
+
+    def _after_two_passes(self, ordinary: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Apply a step that reads the hot rows twice. If another such step has made them, they are stored first."""
+        hot = None if self.hot is None else step(self.hot if self.hot_is_stored else stored(self.hot))
+        return replace(self, ordinary=ordinary, hot=hot, hot_is_stored=False)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Groups:
         return replace(self, ordinary=change(self.ordinary), hot=None if self.hot is None else change(self.hot))
@@ -236,7 +238,6 @@ def _sliced(rows: DataFrame, keys: list[str], order: Sequence[ColumnLike]) -> Da
 
 
 def _scan_slices(sliced: DataFrame, results: dict[str, Running]) -> DataFrame:
-    sliced = reusable(sliced)
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(
         *(result.summary(F.col(_POSITION)).alias(name) for name, result in results.items())
     )
@@ -262,7 +263,7 @@ def _scan_slices(sliced: DataFrame, results: dict[str, Running]) -> DataFrame:
 
 def _share_with_salt(rows: DataFrame, keys: list[str], results: dict[str, Extreme]) -> DataFrame:
     salt = F.pmod(F.xxhash64(_ROW), F.lit(_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)))
-    salted = reusable(rows).withColumns({"_key": F.struct(*keys), "_salt": salt})
+    salted = rows.withColumns({"_key": F.struct(*keys), "_salt": salt})
     partial = salted.groupBy("_key", "_salt").agg(*(r.of(r.value).alias(name) for name, r in results.items()))
     whole = partial.withColumns({name: r.of(name).over(Window.partitionBy("_key")) for name, r in results.items()})
     return salted.join(whole, ["_key", "_salt"]).drop("_key", "_salt")

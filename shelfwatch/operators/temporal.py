@@ -18,7 +18,7 @@ def _interleave(probes: DataFrame, events: DataFrame, keys: Sequence[str], times
     """Group the rows of both sides together. A probe travels as one struct, so events stay narrow."""
     payload = F.struct(*(name for name in probes.columns if name not in keys))
     packed = reusable(probes).select(*keys, *(time.alias(name) for name, time in times.items()), payload.alias(_PROBE))
-    return Groups.of_reusable(reusable(events).unionByName(packed, allowMissingColumns=True), keys)
+    return Groups.of(events.unionByName(packed, allowMissingColumns=True), keys)
 
 
 def _unpacked(probes: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -40,7 +40,8 @@ def asof_join(
     """Give each probe row the values of the latest event of its key, at or before its time.
 
     Both sides are shuffled once and read in one ordered pass, so the work is linear in their
-    sizes. Every probe row is kept. Null keys and null times match nothing.
+    sizes. Every probe row is kept. Null keys and null times match nothing. Large ``events`` are
+    read more than once, as suits a log; pass costly ones through ``reusable`` first.
 
     Args:
         at: The probe's time; or several times by prefix, each of which gives a set of prefixed
@@ -101,7 +102,7 @@ def asof_balance(
     names = ["balance", "entities", "valued_entities"]
     is_probe = F.col(_PROBE).isNotNull()
     return (
-        _interleave(probes, changes, keys, {event_time: column(at)})
+        _interleave(probes, reusable(changes), keys, {event_time: column(at)})
         .ordered([event_time, is_probe])
         .scan(**{f"_{name}": Total(name) for name in names})
         .rows()

@@ -71,7 +71,7 @@ def staffed_episodes(undated: DataFrame, answers: DataFrame) -> Groups:
     events = stacked(undated, answers).withColumn("is_add", F.col("best_before").isNotNull())
     starts_afresh = holds(F.expr("is_add AND missing_date != previous_date"))
     return (
-        number_episodes(Groups.of(events, ITEM), _EVENT_ORDER, ["sub_article_no"])
+        number_episodes(Groups.of(reusable(events), ITEM), _EVENT_ORDER, ["sub_article_no"])
         .share(
             ["episode_no"],
             start=Least(F.struct("changed_at", "missing_date")),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.labels import article_id, department_name, item_key, store_name
 from shelfwatch.operators.sizing import broadcast_if_small
-from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import ITEM, STORE
 
@@ -33,7 +32,7 @@ def with_labels(rows: DataFrame, sources: Sources, one_each: bool = False) -> Da
     else:
         stores = stores.distinct()
     return (
-        lookup(rows, sources.articles, ["country_code", "article_no"])
+        rows.join(broadcast_if_small(sources.articles), ["country_code", "article_no"], "left")
         .join(broadcast_if_small(departments), _DEPARTMENT, "left")
         .join(broadcast_if_small(stores), STORE, "left")
         .withColumns({"article_id": article_id(), "item_key": item_key()})

@@ -218,13 +218,13 @@ def with_current_rule(days: DataFrame, tasks: DataFrame, rules: DataFrame, run:
     """
     longest = rules.groupBy("country_code", "rule_id").agg(F.max("grace_days").alias("grace_days"))
     moves = (
-        tasks.where(arrived(run.first_day))
-        .groupBy(*BY_TASK, "rule_id")
+        lookup(tasks.where(arrived(run.first_day)), longest, ["country_code", "rule_id"], "inner")
+        .groupBy(*BY_TASK, "rule_id", "grace_days")
         .agg(F.min(day_of("changed_at")).alias("rule_since"))
     )
     # From here on a task has one row per known rule. Of several moves on one day, only the last gets any days.
     in_order = Window.partitionBy(*BY_TASK).orderBy("rule_since", "grace_days", F.desc("rule_id"))
-    periods = lookup(moves, longest, ["country_code", "rule_id"], "inner").select(
+    periods = moves.select(
         *(F.col(key).alias(f"_{key}") for key in TASK),
         F.lead("rule_since").over(in_order).alias("_until"),
         F.struct("rule_id", "rule_since", "grace_days").alias("rule"),

@@ -20,6 +20,7 @@ from shelfwatch.functions.workflow import (
 )
 from shelfwatch.operators.groups import Greatest, Groups, Previous, Total
 from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import first_version
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import CHECK, LISTING, SHELF_DATE, STORE, TASK
@@ -98,7 +99,7 @@ def pending_state_runs(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     repeated = F.expr("state <=> previous_state")
     state_new = marked_pending("state", repeated & is_step(Step.TO_BE_CHECKED, Step.REMOVED))
     return (
-        Groups.of(states, SHELF_DATE)
+        Groups.of(reusable(states), SHELF_DATE)
         .ordered(["work_date", "place", "state", "subject_id"])
         .scan(previous_state=Previous("state"))
         .scan(changes=Total((~repeated).cast("int")))

@@ -79,7 +79,7 @@ def lot_replacement_chains(spark: SparkSession, data_dir: str, run: Run = DEFAUL
             "ended_at",
         )
     )
-    chains = lots.drop("ended_at").join(follow_chains(lots), "node")
+    chains = reusable(lots.drop("ended_at").join(follow_chains(lots), "node"))
     return lookup(chains, lots.selectExpr("node AS last", "ended_at AS chain_ended_at"), ["last"], "inner").selectExpr(
         "node.*", "successor.task_id AS next_task_id", "last.task_id AS last_task_id", "hops", "chain_ended_at"
     )

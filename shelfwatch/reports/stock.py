@@ -12,6 +12,7 @@ from shelfwatch.functions.workflow import total
 from shelfwatch.operators.days import daily_totals
 from shelfwatch.operators.dimensions import on_calendar_days
 from shelfwatch.operators.groups import Groups, Latest, Next, Previous, Total
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import BOOKING_ORDER, STATE_ORDER, last_version
@@ -126,7 +127,7 @@ def phantom_stock(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     levels = _levels_newest_first(sources.stock).scan(emptied_at=next_empty).rows()
     matched = asof_join(
         absent.join(task_items(sources.tasks), TASK),
-        levels.selectExpr(*ITEM, "booked_at", "struct(total_quantity AS syst_stock, emptied_at) AS level"),
+        reusable(levels.selectExpr(*ITEM, "booked_at", "struct(total_quantity AS syst_stock, emptied_at) AS level")),
         ITEM,
         at="checked_at",
         event_time="booked_at",
@@ -143,7 +144,7 @@ def expiry_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     The oldest goods sell first, so what is left goes to the latest dates first.
     """
     sources = Sources(spark, data_dir, run.countries)
-    lots = (
+    lots = reusable(
         last_version(sources.tasks, TASK, STATE_ORDER)
         .where("NOT is_deleted AND best_before IS NOT NULL AND quantity > 0")
         .select(*ITEM, "task_id", "best_before", "quantity")
@@ -151,7 +152,7 @@ def expiry_exposure(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     queued = Groups.of(lots, ITEM).ordered([F.desc("best_before"), "task_id"]).scan(claimed=Total("quantity")).rows()
     stock = last_version(of_series(sources.stock, SYSTEM_STOCK), ITEM, BOOKING_ORDER).select(*ITEM, "total_quantity")
     left_over = F.expr("coalesce(total_quantity, 0) - (claimed - quantity)")
-    return lookup(queued, stock, ITEM).select(
+    return lookup(reusable(queued), reusable(stock), ITEM).select(
         *TASK,
         "article_no",
         "best_before",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import microseconds_between, month_of
-from shelfwatch.operators.sizing import broadcast_if_small
+from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import output_path, stored
 from shelfwatch.sources.tables import Table
@@ -74,11 +74,10 @@ def approx_heavy_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     Counts are exact. Each task sends one count per item, so a flood costs no more than a trickle.
     """
     stock = Sources(spark, data_dir, run.countries).stock
-    countries = stored(stock.groupBy("country_code").agg(F.count("*").alias("country_rows")))
+    items = stored(stock.groupBy(*ITEM).agg(F.count("*").alias("approx_rows")))
+    countries = items.groupBy("country_code").agg(F.sum("approx_rows").alias("country_rows"))
     return (
-        stock.groupBy(*ITEM)
-        .agg(F.count("*").alias("approx_rows"))
-        .join(broadcast_if_small(countries), "country_code")
+        lookup(items, stored(countries), ["country_code"], "inner")
         .where(F.col("approx_rows") * 100 >= F.col("country_rows") * least_percent)
         .select(*ITEM, "country_rows", "approx_rows")
     )

@@ -11,6 +11,7 @@ from shelfwatch.config import DEFAULT_RUN, Run, months_before
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.operators.dimensions import in_served_countries
 from shelfwatch.operators.groups import Groups, Next, Previous, Total
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import STATE_ORDER, last_version
 from shelfwatch.plans.stock import booked_levels, settled_stock
 from shelfwatch.sources.catalog import Sources
@@ -30,7 +31,7 @@ def validity_periods(tasks: DataFrame) -> DataFrame:
         *TASK, F.col("changed_at").alias("valid_from"), F.struct(*_TRACKED).alias("state")
     )
     return (
-        Groups.of(versions, TASK)
+        Groups.of(reusable(versions), TASK)
         .ordered(["valid_from"])
         .scan(state_before=Previous("state"))
         .where(F.expr("NOT state <=> state_before"))

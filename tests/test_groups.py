@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import Greatest, Groups, Latest, Least, Next, Previous, Total
-from shelfwatch.operators.sizing import broadcast_if_small, is_small, reusable
+from shelfwatch.operators.sizing import SMALL_ROWS_SETTING, broadcast_if_small, is_small, reusable
 from shelfwatch.operators.skew import hot_key_test, lookup, within_scope
 from shelfwatch.operators.versions import first_version
 from shelfwatch.session import default_setting
@@ -99,10 +101,21 @@ def test_only_small_inputs_are_broadcast(spark, skewed, either_size):
     assert ("BroadcastHashJoin" in plan) == is_small(skewed)
 
 
-def test_only_large_results_of_shuffles_are_stored(skewed, large_inputs):
-    narrow, shuffled = skewed.where("time > 5"), skewed.distinct()
-    assert reusable(narrow) is narrow
-    assert "Exchange" not in physical_plan(reusable(shuffled))
+def test_only_large_rows_are_stored_for_reuse(skewed, either_size):
+    assert ("Exchange" in physical_plan(reusable(skewed.distinct()))) == is_small(skewed)
+
+
+def test_millions_of_copies_in_a_tiny_file_are_split_under_the_default_settings(spark):
+    copies = stored(spark.range(2_000_000).selectExpr("1 AS key", "0 AS time"))
+    assert sum(Path(path.removeprefix("file:")).stat().st_size for path in copies.inputFiles()) < 100_000
+    assert not is_small(copies)
+    slices = Groups.of(copies, ["key"]).ordered(["time"]).hot.groupBy("_slice").count()
+    assert max(row["count"] for row in slices.collect()) < 700_000
+
+
+def test_inputs_of_equal_size_all_count(spark, skewed):
+    with default_setting(spark, SMALL_ROWS_SETTING, ROWS):
+        assert is_small(skewed.union(skewed)) and not is_small(skewed.union(stored(skewed)))
 
 
 def test_versions_are_reduced_before_the_shuffle(skewed):
