@@ -21,7 +21,7 @@ from shelfwatch.vocabulary import ARTICLE_PARTS, CHECK, HIERARCHY, STORE, TASK
 
 def preferred_rule() -> list:
     """The order in which covering rules are chosen where only one can stay: longest grace first."""
-    return [F.desc_nulls_last("grace_days"), *HIERARCHY]
+    return [F.desc_nulls_last("grace_days"), *map(F.asc_nulls_last, HIERARCHY)]
 
 
 def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import Run
@@ -12,12 +12,13 @@ from shelfwatch.functions.predicates import in_stock
 from shelfwatch.functions.workflow import NOT_YET_ACTIONED, Step
 from shelfwatch.operators.dimensions import covering_rules
 from shelfwatch.operators.groups import Greatest, Groups, Least
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.plans.episodes import reports_and_answers, staffed_episodes
 from shelfwatch.plans.labelling import with_labels
 from shelfwatch.plans.missing_reports import REPORT_MOMENT, with_cart_quantity
 from shelfwatch.plans.stock import settled_stock, with_stock, with_stock_figures
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import ARTICLE_PARTS, HIERARCHY, LISTING, STORE
+from shelfwatch.vocabulary import ARTICLE_PARTS, HIERARCHY, ITEM, LISTING, STORE
 
 # Stands in the step key of an episode for which no date was added.
 NO_DATE = "NO_BBD"
@@ -46,16 +47,20 @@ def with_stock_on_shelf(events: DataFrame, stock: DataFrame, run: Run) -> DataFr
     """Add stock at the event and at its day's end (``day_end_*``), and drop reports that are moot.
 
     A day without an add counts only if goods were on the shelf, that is, in stock and not in
-    carts. A missing report also needs goods left at the day's end. Unknown stock fails both.
+    carts. A missing report also needs goods left at the day's end. Unknown stock fails both. If
+    an item is reported for several days at one instant, those that see the latest bookings stay.
     """
     times = {"": "changed_at", "day_end_": end_of_day("missing_date")}
-    return (
+    on_shelf = (
         with_stock(events, settled_stock(stock, run), times)
         .transform(with_stock_figures, recent_on="changed_at")
         .transform(with_stock_figures, "day_end_", recent_on="missing_date")
         .where("added_that_day OR syst_stock > cart_quantity")
-        .where(F.col("is_add") | in_stock("day_end_available_stock"))
     )
+    # The events of one item at one instant are few, however busy the item.
+    by_freshness = Window.partitionBy(*ITEM, "changed_at").orderBy(F.desc("day_end_syst_at"), F.desc("day_end_mado_at"))
+    freshest = on_shelf.withColumn("place", F.rank().over(by_freshness)).where("place = 1").drop("place")
+    return freshest.where(F.col("is_add") | in_stock("day_end_available_stock"))
 
 
 def with_outcomes(events: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def with_outcomes(events: DataFrame) -> DataFrame:
     start_label = F.when(F.col("starts_afresh"), text_time("created_at")).otherwise(F.col("start_date").cast("string"))
     tool_order = F.when(F.col("is_add"), Step.ADDED.value).otherwise(Step.MISSING.value)
     return (
-        Groups.of(events.withColumns({"start_label": start_label, "tool_order": tool_order}), LISTING)
+        Groups.of(reusable(events).withColumns({"start_label": start_label, "tool_order": tool_order}), LISTING)
         .share(
             [*ARTICLE_PARTS, "missing_date", "started_at"],
             added_directly=Least(F.col("is_add").cast("int")),

@@ -12,6 +12,7 @@ from shelfwatch.functions.workflow import CART_OVERRUN_DAYS, Step, day_state, is
 from shelfwatch.operators.dimensions import on_open_days
 from shelfwatch.operators.groups import Groups, Previous
 from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.labelling import LABELS, with_labels
 from shelfwatch.plans.steps import TASK_DAY, rated_steps, with_repaired_stock, with_states
@@ -78,7 +79,7 @@ def with_previous_state(steps: DataFrame, missing: DataFrame) -> DataFrame:
     added = missing.where(is_step(Step.ADDED)).selectExpr(
         *SHELF_DATE, "start_date", "missing_date AS work_date", "tool_order", "'added' AS current_state"
     )
-    both = stacked(steps, stored(added)).withColumn("sort_key", sort_key())
+    both = stacked(reusable(steps), stored(added)).withColumn("sort_key", sort_key())
     return (
         Groups.of(both, [*SHELF_DATE, "start_date"])
         .ordered(["sort_key", "task_id", "tool", "branch", "status"])
@@ -98,20 +99,18 @@ def is_timely() -> Column:
     )
 
 
-def is_real_work() -> Column:
-    """Whether a store could be asked to do a timely step. Unknown stock is no stock.
+def is_past_date() -> Column:
+    """The step is not timely, or it is waiting past the date other than behind a lot that is in a cart."""
+    in_date = holds(F.expr("days_to_expiry >= 0 OR previous_state = 'to_be_actioned'"))
+    return ~is_timely() | (is_step(Step.TO_BE_CHECKED) & ~in_date)
 
-    Waiting past the date only counts behind a lot that is in a cart. A day that ends still
-    waiting needs stock, and so does every day in a cart but the first.
-    """
-    in_date = F.expr("days_to_expiry >= 0 OR previous_state = 'to_be_actioned'")
+
+def lacks_stock() -> Column:
+    """A day that ends still waiting needs stock, and so does every day in a cart but the first. Unknown is none."""
     return (
-        F.when(
-            is_step(Step.TO_BE_CHECKED),
-            in_date & ((F.col("current_state") != "to_be_checked") | in_stock("syst_stock")),
-        )
-        .when(is_step(Step.REMOVED), F.expr("NOT is_pending OR syst_stock > 0"))
-        .otherwise(True)
+        F.when(F.col("current_state") == "to_be_checked", ~holds(in_stock("syst_stock")))
+        .when(is_step(Step.REMOVED), F.col("is_pending") & ~holds(F.col("syst_stock") > 0))
+        .otherwise(False)
     )
 
 
@@ -124,12 +123,11 @@ def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFram
     """The fact rows of the checked workflow: one per task, tool and day.
 
     Carts that expired without an action are left out. Most day rows belong to lots that nobody
-    ever closed. Those go first, once they are too far past their date to matter to any other row,
+    ever closed. The scan skips those that are too far past their date to matter to any other row,
     and stock is looked up last, for the steps that are left by then.
     """
-    abandoned = F.col("is_open_ended") & (F.datediff("work_date", "best_before") > CART_OVERRUN_DAYS)
     steps = (
-        rated_steps(days.where(~holds(abandoned)), sources.results, run)
+        rated_steps(days.where("NOT is_abandoned"), sources.results, run)
         .where(F.col("tool") != EXPIRED)
         .transform(with_states)
         .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
@@ -140,7 +138,7 @@ def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFram
         .transform(on_open_days, sources.closures, "work_date")
         .transform(with_known_stock, sources.stock, "probe_at", run)
         .transform(with_repaired_stock)
-        .where(is_real_work())
+        .where(~is_past_date() & ~lacks_stock())
         .transform(first_version, [*TASK_DAY, "tool"], ["branch", "status"])
         .transform(with_labels, sources, one_each=True)
     )

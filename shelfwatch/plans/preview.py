@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
+from shelfwatch.functions.predicates import holds
+from shelfwatch.operators.dimensions import with_closure_flag
 from shelfwatch.plans.dashboard import dashboard_view
 from shelfwatch.plans.ledger import build_ledger
 from shelfwatch.plans.missing_days import build_missing_days
-from shelfwatch.plans.operations import build_operations
-from shelfwatch.plans.steps import rated_steps
+from shelfwatch.plans.operations import build_operations, is_past_date, lacks_stock, with_previous_state
+from shelfwatch.plans.steps import DAY_STATUS, rated_steps, resolve_days, with_actions_split, with_reaction, with_states
+from shelfwatch.plans.stock import with_known_stock
 from shelfwatch.plans.task_days import build_task_days
+from shelfwatch.plans.tasks import with_current_rule
 from shelfwatch.session import side_by_side
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.sources.scratch import stored
-from shelfwatch.vocabulary import TASK
+from shelfwatch.sources.scratch import stored, stored_result
+from shelfwatch.vocabulary import ACTIONED, ARTICLE_PARTS, EXPIRED, TASK
 
 
 def unpublished_days(sources: Sources, run: Run) -> DataFrame:
@@ -22,17 +27,75 @@ def unpublished_days(sources: Sources, run: Run) -> DataFrame:
     return build_task_days(sources, run, stored(build_ledger(sources, run)))
 
 
-def unpublished_fact(sources: Sources, run: Run) -> DataFrame:
-    """The operations fact, straight from the sources."""
-    days, missing = side_by_side(
+def _unpublished_inputs(sources: Sources, run: Run) -> list[DataFrame]:
+    return side_by_side(
         sources.spark, lambda: unpublished_days(sources, run), lambda: stored(build_missing_days(sources, run))
     )
-    return build_operations(sources, run, days, missing)
+
+
+def unpublished_fact(sources: Sources, run: Run) -> DataFrame:
+    """The operations fact, straight from the sources."""
+    return build_operations(sources, run, *_unpublished_inputs(sources, run))
 
 
 def dashboard_preview(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What the dashboard would show after a run, in its own 63 columns, without replacing any table."""
-    return dashboard_view(unpublished_fact(Sources(spark, data_dir, run.countries), run))
+    return dashboard_view(stored_result(lambda: unpublished_fact(Sources(spark, data_dir, run.countries), run)))
+
+
+def resolved_task_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The one row per task, day and status on which the operations fact rests, with its step and stock."""
+    sources = Sources(spark, data_dir, run.countries)
+    resolved = resolve_days(unpublished_days(sources, run), run)
+    return with_known_stock(resolved, sources.stock, "probe_at", run).selectExpr(
+        *DAY_STATUS,
+        "branch",
+        "tool",
+        *ARTICLE_PARTS,
+        "sub_article_no",
+        "check_id",
+        "checked_by AS creator",
+        "check_local AS step_at",
+        "best_before",
+        "quantity",
+        "syst_stock",
+        "mado_stock",
+        "available_stock",
+        "grace_days",
+        "department_no",
+    )
+
+
+def hidden_steps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Every daily step that the operations fact leaves out, with the first reason that applies.
+
+    A cart may have ``expired`` without an action, or have only ``unfinished`` actions. Any other step
+    is hidden if its store was ``closed``, it is ``past_date``, the item had ``no_stock``, or the day
+    lies ``outside_grace`` of the rule that the task had by then.
+    """
+    sources = Sources(spark, data_dir, run.countries)
+    days, missing = _unpublished_inputs(sources, run)
+    resolved = stored(resolve_days(days, run))
+    steps = with_actions_split(resolved, sources.results, run)
+    is_expired, is_action = F.col("tool") == EXPIRED, F.col("tool").startswith(ACTIONED)
+    reason = (
+        F.when(F.col("is_closed"), "closed")
+        .when(is_past_date(), "past_date")
+        .when(lacks_stock(), "no_stock")
+        .when(~holds(F.expr("days_to_expiry <= rule.grace_days")), "outside_grace")
+    )
+    judged = (
+        with_states(with_reaction(steps).where(~is_expired))
+        .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
+        .transform(with_current_rule, sources.tasks, sources.rules, run)
+        .transform(with_previous_state, missing.where(F.col("missing_date") >= run.first_day))
+        .transform(with_closure_flag, sources.closures, "work_date")
+        .transform(with_known_stock, sources.stock, "probe_at", run)
+        .select(*DAY_STATUS, F.when(is_action, ACTIONED).otherwise(F.col("tool")).alias("tool"), reason.alias("reason"))
+    )
+    undone = resolved.where(is_expired | is_action).join(steps.where(is_action), DAY_STATUS, "left_anti")
+    undone_reason = F.when(is_expired, "expired").otherwise("unfinished")
+    return judged.dropna(subset="reason").union(undone.select(*DAY_STATUS, "tool", undone_reason))
 
 
 def task_steps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

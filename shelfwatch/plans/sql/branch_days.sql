@@ -25,4 +25,5 @@ SELECT carts.*, 5, day, 'OPEN', check_quantity
 FROM carts JOIN days ON day BETWEEN staff_day AND coalesce(closed_at::DATE - 1, $last_day)
 UNION ALL
 SELECT *, 6, closed_at::DATE, 'DONE', check_quantity
-FROM carts WHERE action_at IS NOT NULL AND (action_user IN ('BBDEXPIRED', 'BBDZEROSTOCK')) IS NOT TRUE
+FROM carts
+WHERE action_at IS NOT NULL AND check_quantity > 0 AND (action_user IN ('BBDEXPIRED', 'BBDZEROSTOCK')) IS NOT TRUE

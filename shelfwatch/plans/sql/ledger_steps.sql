@@ -7,8 +7,8 @@ WITH opening AS (
 ), lots AS (
     SELECT DISTINCT ON (country_code, store_no, task_id) *, best_before - grace_days::INT AS grace_start
     FROM opening JOIN $rule_cover USING (country_code, store_no, rule_id, created_at)
-    ORDER BY grace_days DESC NULLS LAST, department_no NULLS FIRST, main_group_no NULLS FIRST,
-             group_no NULLS FIRST, subgroup_no NULLS FIRST
+    ORDER BY grace_days DESC NULLS LAST, department_no NULLS LAST, main_group_no NULLS LAST,
+             group_no NULLS LAST, subgroup_no NULLS LAST
 ), own AS (
     FROM $check_steps WHERE clock = 'local'
 ), unpaired AS (

@@ -1,44 +1,11 @@
 -- Every step of the checked workflow with its reaction time, before any reporting filter.
-WITH shown AS (
-    SELECT * REPLACE (day_status AS status,
-                      CASE WHEN branch = 6 THEN action_at WHEN day_status <> 'PENDING' THEN check_local END
-                          AS check_local,
-                      if(day_status = 'PENDING', NULL, checked_by) AS checked_by,
-                      if(branch = 6, action_user, check_user) AS check_user),
-           day_status = 'PENDING' OR branch = 2 AND staff_day IS NULL AS is_waiting,
-           day_status = 'DONE' AND quantity > 0 AS has_goods,
-           CASE WHEN branch IN (1, 5, 6) THEN if(contains(cart_creator, 'BBD'), cart_creator, 'User')
-                WHEN day_status <> 'PENDING' THEN checked_by
-                WHEN branch = 2 THEN if(regexp_matches(task_created_by, 'BBD|MMS'), task_created_by, 'User') END
-                    AS actor
-    FROM $branch_days WHERE work_date >= $first_day AND due_date IS NOT NULL AND (branch < 6 OR check_quantity > 0)
-), classified AS (
-    SELECT *, check_local::DATE > best_before AND check_user IS NULL AS unattended,
-           coalesce(check_local, timezone('UTC', timezone('Europe/Bucharest', work_date + INTERVAL 1 MICROSECOND)))
-               AS probe_at,
-           CASE WHEN is_waiting THEN 'waiting'
-                WHEN is_removed AND NOT has_goods THEN 'removed'
-                WHEN is_not_found AND NOT has_goods AND actor IS DISTINCT FROM 'BBDStockZero' THEN 'absent'
-                WHEN has_goods AND unattended OR check_user = 'placeholder_for_future_to_be_filled'
-                     THEN if(is_removed OR is_not_found, 'expired', NULL)
-                WHEN has_goods AND NOT unattended THEN 'actioned'
-                WHEN is_not_found THEN 'absent'
-                WHEN is_removed THEN 'removed' END AS step
-    FROM shown WHERE work_date IS DISTINCT FROM zero_stock_at::DATE OR checked_by <> 'BBDStockZero'
-), picked AS (
-    SELECT DISTINCT ON (country_code, store_no, task_id, work_date, status) * FROM classified
-    ORDER BY probe_at DESC, branch, check_id NULLS FIRST
-), split AS (
+WITH split AS (
     SELECT p.* REPLACE (coalesce(r.quantity, p.quantity) AS quantity),
-           CASE step WHEN 'waiting' THEN 2 WHEN 'absent' THEN 3 WHEN 'removed' THEN 4 ELSE 5 END AS tool_order,
-           CASE step WHEN 'waiting' THEN 'bbd_to_be_checked' WHEN 'absent' THEN 'bbd_checked_not_found'
-               WHEN 'removed' THEN 'bbd_checked_removed_from_shelf' WHEN 'expired' THEN 'bbd_expired_without_action'
-                     ELSE 'bbd_actioned_' || coalesce(action_name, '<unknown>') END AS tool
-    FROM picked p
+           plain_tool || if(step = 'actioned', '_' || coalesce(action_name, '<unknown>'), '') AS tool
+    FROM $resolved_steps p
     LEFT JOIN $latest_results r ON r.country_code = p.country_code
         AND r.check_id = if(step = 'actioned', p.check_id, NULL)
-    WHERE step IS NOT NULL AND (action_name IS NULL OR r.status = 'DONE')
-      AND (step <> 'waiting' OR p.status <> 'DONE' OR checked_by <> 'BBDStockZero')
+    WHERE action_name IS NULL OR r.status = 'DONE'
     QUALIFY row_number() OVER (PARTITION BY p.country_code, p.store_no, task_id, work_date, p.status, tool
                                ORDER BY r.store_no = p.store_no DESC, r.store_no) = 1
 ), started AS (
@@ -53,4 +20,4 @@ SELECT *, if(step = 'waiting', NULL, work_date - start_date)::INT AS days_to_exe
                                                         'Expired') || '-no action'
             ELSE if(percent_used <= 33, 'Fast', if(percent_used <= 66, 'Medium', 'Slow')) || ' actioned' END
                 AS reaction_time
-FROM started WHERE work_date <= $last_day
+FROM started

@@ -10,19 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import Run
-from shelfwatch.functions.clocks import day_of, later_of, opening_instant
-from shelfwatch.functions.predicates import holds, is_actioned, none_of
+from shelfwatch.functions.clocks import day_of, opening_instant
+from shelfwatch.functions.predicates import holds, is_actioned
 from shelfwatch.functions.workflow import Step, day_state, is_step, needs_repair, reaction_class
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.actions import split_by_action
 from shelfwatch.plans.ledger import preferred_rule
-from shelfwatch.plans.task_days import Branch
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import (
     ACTIONED,
     ARTICLE_PARTS,
     BY_TASK,
-    CARTED,
     EXPIRED,
     HIERARCHY,
     NOT_FOUND,
@@ -35,6 +33,7 @@ from shelfwatch.vocabulary import (
 
 # A task has one item. Naming it lets the windows that follow a stock lookup do without a shuffle.
 TASK_DAY = [*BY_TASK, *ARTICLE_PARTS, "work_date"]
+DAY_STATUS = [*TASK, "work_date", "status"]
 
 _LOT_COLUMNS = [
     *TASK, *ARTICLE_PARTS, "sub_article_no", "lot_no", "best_before", "date_source", "grace_days", *HIERARCHY
@@ -49,49 +48,27 @@ def closing_outcome(closing_day: Column) -> Column:
     return F.when(expired, EXPIRED).when(is_actioned() & ~unattended, ACTIONED)
 
 
-def classify_days(days: DataFrame, run: Run) -> DataFrame:
-    """Give the window's day rows their workflow step ``tool`` and the ``probe_at`` of their stock.
+def resolve_days(days: DataFrame, run: Run) -> DataFrame:
+    """One row per task, day of the window and status, with its step ``tool`` and the ``probe_at`` of its stock.
 
-    A lot without a due date has no steps, and closing a cart that held nothing is no step. On the
-    day when a lot was deleted for lack of stock, a row only counts if it is known to come from
-    someone other than the zero-stock user. ``tool`` is null for any other row that is no step.
+    Where branches overlap the highest wins, and then the preferred rule. On the day when a lot was
+    deleted for lack of stock, a row only counts if it is known to come from someone other than the
+    zero-stock user. A wait that this user ended is no work either.
     """
-    checked, removed, not_found = F.col("is_checked"), F.col("is_removed"), F.col("is_not_found")
-    outcome = (
-        F.when(~checked, TO_BE_CHECKED)
-        .when(removed & ~is_actioned(), CARTED)
-        .when(not_found & ~is_actioned() & none_of("actor", ZERO_STOCK_USER), NOT_FOUND)
-        .otherwise(closing_outcome(day_of("check_local")))
+    ended_for_stock = holds(F.expr(f"status = 'DONE' AND checked_by = '{ZERO_STOCK_USER}'"))
+    tool = (
+        F.when(~F.col("is_checked"), F.when(~ended_for_stock, TO_BE_CHECKED))
+        .when(is_actioned(), closing_outcome(day_of("check_local")))
+        .when(F.col("is_not_found"), NOT_FOUND)
+        .when(F.col("is_removed"), REMOVED)
     )
-    flagged_as = F.when(~checked, TO_BE_CHECKED).when(not_found, NOT_FOUND).when(removed, REMOVED)
-    closed = (F.col("outcome") == ACTIONED) | ((F.col("outcome") == EXPIRED) & (removed | not_found))
-    morning = opening_instant(later_of("due_date", "work_date"), run.business_zone)
-    return (
-        days.where(F.col("work_date") >= run.first_day)
-        .where(f"due_date IS NOT NULL AND (branch != {Branch.ACTIONED} OR quantity > 0)")
+    probe_at = F.coalesce("check_local", opening_instant("work_date", run.business_zone))
+    candidates = (
+        days.where(F.col("work_date").between(run.first_day, run.last_day))
         .where(f"NOT work_date <=> date(zero_stock_at) OR checked_by != '{ZERO_STOCK_USER}'")
-        .withColumn("outcome", outcome)
-        .select(
-            *_LOT_COLUMNS,
-            *_DAY_COLUMNS,
-            F.when(closed, F.col("outcome")).otherwise(flagged_as).alias("tool"),
-            F.coalesce("check_local", morning).alias("probe_at"),
-        )
-    )
-
-
-def one_step_per_status(days: DataFrame) -> DataFrame:
-    """Keep one row per task, day and status.
-
-    Where branches or rules overlap, the row that sees the freshest stock wins, then the lowest
-    branch, then the preferred rule. A wait that the zero-stock user ended is no work, and is dropped.
-    """
-    preference = [F.desc("probe_at"), "branch", *preferred_rule(), "check_id", "tool"]
-    return (
-        first_version(days, [*TASK, "work_date", "status"], preference)
-        .dropna(subset="tool")
-        .where(f"tool != '{TO_BE_CHECKED}' OR status != 'DONE' OR checked_by != '{ZERO_STOCK_USER}'")
+        .select(*_LOT_COLUMNS, *_DAY_COLUMNS, tool.alias("tool"), probe_at.alias("probe_at"))
     )
+    return first_version(candidates, DAY_STATUS, [F.desc("branch"), *preferred_rule(), "check_id"]).dropna(subset="tool")
 
 
 def with_actions_split(steps: DataFrame, results: DataFrame, run: Run) -> DataFrame:
@@ -169,10 +146,4 @@ def with_repaired_stock(steps: DataFrame) -> DataFrame:
 
 def rated_steps(days: DataFrame, results: DataFrame, run: Run) -> DataFrame:
     """All steps of the checked workflow through the last reported day, expired carts included."""
-    return (
-        classify_days(days, run)
-        .transform(one_step_per_status)
-        .transform(with_actions_split, results, run)
-        .transform(with_reaction)
-        .where(F.col("work_date") <= run.last_day)
-    )
+    return resolve_days(days, run).transform(with_actions_split, results, run).transform(with_reaction)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, days_from
 from shelfwatch.functions.predicates import arrived, holds, none_of
-from shelfwatch.operators.dimensions import with_calendar_flag
+from shelfwatch.functions.workflow import CART_OVERRUN_DAYS
+from shelfwatch.operators.dimensions import on_calendar_days, with_calendar_flag
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import lookup
 from shelfwatch.plans.checks import check_steps
 from shelfwatch.plans.ledger import build_ledger
@@ -49,7 +51,7 @@ def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
     )
     emptied_at = F.expr("max(if(status = 'DONE', check_local, NULL))").over(Window.partitionBy(*BY_TASK))
     return (
-        lookup(ledger, actions, [*CHECK, "sales_line"])
+        lookup(ledger, reusable(actions), [*CHECK, "sales_line"])
         .withColumn("action", F.expr("if(action.changed_at >= cart_at, action, NULL)"))
         .withColumn("ended_at", F.greatest("action.changed_at", emptied_at))
         .selectExpr(
@@ -72,7 +74,7 @@ def _days_by_branch(run: Run) -> dict[Branch, Column]:
     waited = ~holds(is_done & (F.col("previous_status") == "OPEN"))
     waits_until = F.least(F.coalesce(event_day, day_of("zero_stock_at")), last_day)
     cart_is_reported = F.col("is_removed") & (due <= last_day) & (staff_day <= last_day)
-    handled_by_staff = F.col("action_at").isNotNull() & none_of("action_user", *SYSTEM_HANDLERS)
+    handled_by_staff = F.expr("action_at IS NOT NULL AND check_quantity > 0") & none_of("action_user", *SYSTEM_HANDLERS)
     return {
         Branch.BEFORE_DUE: F.when(due > F.coalesce(staff_day, last_day), F.array(event_day)),
         Branch.WAITING: F.when(waited, days_from(due, waits_until)),
@@ -105,8 +107,14 @@ def _day_values() -> dict[str, Column]:
         "check_user": F.when(actioned, F.col("action_user")).otherwise(F.col("check_user")),
         "closed_at": F.when(actioned, F.col("closed_at")),
         "is_open_ended": F.expr("status IS NULL OR (is_removed AND closed_at IS NULL)"),
+    }
+
+
+def _day_flags() -> dict[str, Column]:
+    return {
         "is_past_date": holds(F.expr("best_before < work_date")),
         "should_be_checked": holds(F.expr("grace_start <= work_date")),
+        "is_abandoned": holds(F.expr(f"is_open_ended AND datediff(work_date, best_before) > {CART_OVERRUN_DAYS}")),
     }
 
 
@@ -115,7 +123,8 @@ def daily_rows(lots: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
 
     All branches come out of one pass without a shuffle. ``work_date`` is null for a lot that is
     neither due nor checked yet, and for a not-found step that a system user made. A lot that nobody
-    checked, or a cart that nobody closed, ``is_open_ended``: it gets another row every day.
+    checked, or a cart that nobody closed, ``is_open_ended``: it gets another row every day. Once
+    it is too far past its date to be reported, it ``is_abandoned``.
     """
     spans = F.array(
         *(
@@ -129,10 +138,19 @@ def daily_rows(lots: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
         with_calendar_flag(days, calendar, "work_date")
         .where(F.col("in_calendar") | ~follows_calendar)
         .withColumns(_day_values())
+        .withColumns(_day_flags())
         .drop("days", "in_calendar", "action_at", "action_user")
     )
 
 
+def carried_on(day_rows: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
+    """The further rows, through the run's last day, of lots that wait or lie in a cart and to which nothing happens."""
+    still_open = _is_branch(Branch.IN_CART) | (_is_branch(Branch.WAITING) & (F.col("status") == "PENDING"))
+    further_days = F.explode(days_from(F.date_add("work_date", 1), F.lit(run.last_day)))
+    further = day_rows.where(still_open).withColumn("work_date", further_days)
+    return on_calendar_days(further, calendar, "work_date").withColumns(_day_flags())
+
+
 def build_task_days(sources: Sources, run: Run, ledger: DataFrame) -> DataFrame:
     """The daily rows of all ledger tasks that were not deleted before their grace period."""
     lots = attach_actions(ledger, sources.checks, run).distinct()
@@ -146,5 +164,5 @@ def task_actions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     ledger = build_ledger(sources, run).select(
         *TASK, "sales_line", "status", "check_id", "check_local", "is_removed", "cart_at"
     )
-    carts = attach_actions(ledger.dropna(subset="status"), sources.checks, run).where("is_removed")
+    carts = attach_actions(reusable(ledger.dropna(subset="status")), sources.checks, run).where("is_removed")
     return carts.select(*TASK, "check_id", "cart_at", "action_at", "action_user", "closed_at").distinct()

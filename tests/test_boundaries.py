@@ -8,10 +8,14 @@ from datetime import datetime, timedelta
 from shelfwatch.audits.losses import item_key_collisions
 from shelfwatch.config import DEFAULT_RUN
 from shelfwatch.plans.checks import recovered_checks
+from shelfwatch.plans.missing_days import build_missing_days
 from shelfwatch.plans.missing_reports import cart_quantity_at_report
+from shelfwatch.plans.nightly import task_ledger
 from shelfwatch.plans.stock import stock_at_report, stock_at_task
 from shelfwatch.plans.tasks import task_deadlines, untraceable_tasks
 from shelfwatch.reports.checks import staff_check_rounds
+from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.tables import Table
 from tests.logs import Logs
 from tests.support import rows_of
 
@@ -28,6 +32,33 @@ def test_a_rule_covers_both_ends_of_its_period_and_a_store_row_adds_to_it(spark,
     assert sorted(rows_of(deadlines)) == [("both", 5, 8), ("both", 7, 8), ("first", 5, 10), ("last", 5, 10)]
 
 
+def test_a_check_is_stored_once_per_rule_whose_own_grace_period_has_begun(spark, tmp_path):
+    logs = Logs().rule(5).rule(10).task("unchecked", NOON)
+    for name, day in {"between": "2025-03-07", "after both": "2025-03-10"}.items():
+        logs.task(name, NOON).check(name, f"{day} 09:00", "OPEN", 4)
+    task_ledger(spark, logs.write(tmp_path / "in"), out_dir=tmp_path)
+    ledger = Table(spark, tmp_path / "task_ledger").read().select("task_id", "grace_days")
+    expected = [("after both", 5), ("after both", 10), ("between", 10), ("unchecked", 5), ("unchecked", 10)]
+    assert sorted(rows_of(ledger)) == expected
+
+
+def test_a_repeated_lot_repeats_its_add_and_the_day_with_the_latest_booking_wins_an_instant(spark, tmp_path):
+    logs = Logs().rule(5).stock("2025-02-01", 9).report(NOON - timedelta(days=2), "NO").report(NOON, "YES")
+    logs.task("lot", NOON).task("lot", NOON)
+    other = {"article_no": 7, "sub_article_no": 7}
+    for day in ("2025-02-27", "2025-02-28"):
+        logs.stock(f"{day} 06:00", 9, **other).report(NOON, "NO", missing_date=day, **other)
+        other["sub_article_no"] += 1
+    events = build_missing_days(Sources(spark, logs.write(tmp_path)), DEFAULT_RUN)
+    # The copy follows its twin of the same day, so only the first add starts afresh.
+    assert sorted(rows_of(events.selectExpr("article_no", "tool", "day(missing_date)", "day(start_date)"))) == [
+        (7, "bbd_missing", 28, 27),
+        (100, "bbd_added", 28, 26),
+        (100, "bbd_added", 28, 28),
+        (100, "bbd_missing", 26, 26),
+    ]
+
+
 def test_stock_is_trusted_for_six_calendar_months_and_a_null_level_stands(spark, tmp_path):
     bookings = {
         1: [("2024-08-28 00:00", 5)],

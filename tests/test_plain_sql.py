@@ -13,9 +13,21 @@ QUERIES = queries()
 
 # These publish thousands of day partitions on a year of data, so they only run on the short logs.
 DAY_PARTITIONED = {"task_days", "missing_days", "rolling_window_republish"}
-TESTED_ELSEWHERE = {"nightly_rebuild", "operations_daily"} | {name for name in QUERIES if name.startswith("stream_")}
+WHOLE_RUNS = {"nightly_rebuild", "operations_daily", "dashboard_publish", "usage_scorecard"}
+TESTED_ELSEWHERE = WHOLE_RUNS | {name for name in QUERIES if name.startswith("stream_")}
 STATED = sorted(QUERIES.keys() & statement_files().keys() - TESTED_ELSEWHERE)
 
+AS_OF = [
+    "stock_at_report",
+    "stock_at_day_end",
+    "stock_at_task",
+    "repaired_morning_stock",
+    "cart_quantity_at_report",
+    "phantom_stock",
+    "lot_replacement_chains",
+]
+WINDOWED = ["missing_episodes", "stockout_spells", "time_weighted_stock", "expiry_exposure", "untraceable_tasks"]
+
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
 
 
@@ -37,6 +49,6 @@ def one_article(tmp_path_factory):
     return tangled_logs(seed=2, articles=1).write(tmp_path_factory.mktemp("one_article"))
 
 
-@pytest.mark.parametrize("name", ["missing_episodes", "stockout_spells", "expiry_exposure", "untraceable_tasks"])
+@pytest.mark.parametrize("name", AS_OF + WINDOWED)
 def test_with_hot_items(spark, one_article, large_inputs, name):
     assert assert_matches_sql(QUERIES[name](spark, one_article, RUN), one_article, plain_sql(name, RUN))
