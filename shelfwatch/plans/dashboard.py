@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.vocabulary import ADDED, MISSING
 
+DEFAULT_DATA_SOURCE = "store systems"
+
 _NO_TIME = "timestamp_ntz'1970-01-01 00:00:00'"
 
 # Each mapping gives the dashboard's column names with their values, as SQL over a published table.
@@ -55,7 +58,7 @@ _STEP_COLUMNS = {
     "Syst_stock": "syst_stock",
     "Mado_stock": "mado_stock",
     "Available_stock": "available_stock",
-    "Data_source": "'ingest_inventory, ingest_movie'",
+    "Data_source": "data_source",
 }
 
 # The last seven describe a store closure. They are always empty, since closed days are left out.
@@ -168,9 +171,16 @@ TASK_DAYS_COLUMNS = _LOT_COLUMNS | {
 }
 
 
-def dashboard_view(table: DataFrame, columns: Mapping[str, str] = DASHBOARD_COLUMNS) -> DataFrame:
+def layout(columns: Mapping[str, str]) -> list[str]:
+    """SQL expressions for the dashboard's columns, over a table that has been given a ``data_source``."""
+    return [f"{value} AS `{name}`" for name, value in columns.items()]
+
+
+def dashboard_view(
+    table: DataFrame, columns: Mapping[str, str] = DASHBOARD_COLUMNS, data_source: str = DEFAULT_DATA_SOURCE
+) -> DataFrame:
     """Present a table, by default the operations fact, in the dashboard's columns.
 
     This is a plain projection, so filters on it still reach the table's partitions.
     """
-    return table.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+    return table.withColumn("data_source", F.lit(data_source)).selectExpr(*layout(columns))

@@ -4,10 +4,11 @@ Overwriting a folder in place leaves half a table behind when a job dies. Here e
 to a new folder, and then one small commit file says which folders make up the table::
 
     <table>/_commits/0000000002.json
-    <table>/version=v<id>/country_code=RO/work_date=2025-03-14/part-...parquet
+    <table>/_versions/version=v<id>/country_code=RO/work_date=2025-03-14/part-...parquet
 
 Readers see the old table or the new one. Partitions that a write does not replace keep their
-files. A table has one writer at a time.
+files. A table has one writer at a time. Readers without this library go through a catalog view;
+reading the folder as plain Parquet fails, since it could mix old rows with new ones.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ Partitions = Collection[Sequence[object]]
 Folders = dict[str, list[str]]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSIONS = "_versions"
+_NOTICE = "READ-THIS-TABLE-THROUGH-ITS-CATALOG-VIEW.txt"
 
 
 @dataclass
@@ -50,6 +53,7 @@ class Commit:
     Attributes:
         folders: For each partition's path, the versions that hold its rows.
         merges: For each version that :meth:`Table.compact` wrote, how often its rows were merged.
+        superseded: For each version that is still in use, the paths in it that are not.
     """
 
     number: int = 0
@@ -57,6 +61,7 @@ class Commit:
     folders: Folders = field(default_factory=dict)
     merges: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    superseded: dict[str, list[str]] = field(default_factory=dict)
 
     def folders_of(self, partitions: Partitions | None) -> Folders:
         """The folders of some partitions, or of all."""
@@ -71,7 +76,12 @@ class Commit:
                 folders[path] = versions
         live, counts = set().union(*folders.values()), self.merges | {version.folder.name: merges}
         merged = {name: times for name, times in counts.items() if times and name in live}
-        return Commit(self.number + 1, version.schema.jsonValue(), folders, merged, self.properties | properties)
+        superseded = {name: list(self.superseded.get(name, ())) for name in sorted(live)}
+        for path, versions in replaced.items():
+            for name in live.intersection(versions):
+                superseded[name].append(path)
+        schema = version.schema.jsonValue()
+        return Commit(self.number + 1, schema, folders, merged, self.properties | properties, superseded)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -96,6 +106,21 @@ def _select(paths: Iterable[str], partitions: Partitions | None) -> set[str]:
     return {path for path in paths if any(_values(path)[:length] in wanted for length in lengths)}
 
 
+def sql_literal(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _outside(paths: Sequence[str]) -> str:
+    """A SQL condition on the partition columns that holds in all partitions but these."""
+    if not paths:
+        return "true"
+    names = (piece.partition("=")[0] for piece in paths[0].split("/"))
+    own = ", ".join(f"coalesce(string(`{name}`), '{_NULL_PARTITION}')" for name in names)
+    listed = ", ".join(f"array({', '.join(map(sql_literal, _values(path)))})" for path in sorted(paths))
+    return f"array({own}) NOT IN ({listed})"
+
+
 class Table:
     """A published table.
 
@@ -115,6 +140,7 @@ class Table:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._versions = Folder(spark, f"{self.folder.path}/{_VERSIONS}")
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.regroup = regroup and bool(partition_by)
@@ -145,16 +171,30 @@ class Table:
         return self._read(commit.folders_of(partitions), schema)
 
     def _read(self, folders: Folders, schema: StructType) -> DataFrame:
-        paths = [f"{self.folder.path}/{version}/{path}" for path in sorted(folders) for version in folders[path]]
+        paths = [f"{self._versions.path}/{version}/{path}" for path in sorted(folders) for version in folders[path]]
         if not paths:
             return empty_frame(self.spark, schema)
         # Published folders never change, so the same paths need not be listed twice.
         if self._last_read is None or self._last_read[0] != paths:
-            reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+            reader = self.spark.read.schema(schema).option("basePath", self._versions.path)
             with few_listing_tasks(self.spark):
                 self._last_read = paths, reader.parquet(*paths)
         return self._last_read[1].select(schema.names)
 
+    def as_sql(self) -> str:
+        """A Spark SQL query for the rows that are published now, which needs nothing but their files."""
+        commit = self.current()
+        if commit.schema is None:
+            raise FileNotFoundError(f"nothing is published at {self.folder.path}")
+        types = {f"`{column.name}`": column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        parts = [
+            f"parquet.`{self._versions.path}/{version}` WHERE {_outside(paths)}"
+            for version, paths in commit.superseded.items()
+        ]
+        nothing = f"(SELECT {', '.join(f'NULL AS {name}' for name in types)}) WHERE false"
+        return "\nUNION ALL ".join(f"SELECT {columns} FROM {part}" for part in parts or [nothing])
+
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **properties: object) -> None:
         """Publish ``rows`` in place of the given partitions, or of the whole table.
 
@@ -198,7 +238,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        folder = OwnFolder(self.spark, self.folder.path, "version=v")
+        folder = OwnFolder(self.spark, self._versions.path, "version=v")
         with all_cores_writing(self.spark) if self.regroup else nullcontext():
             parquet_writer(rows).partitionBy(*self.partition_by).save(folder.path)
         paths = folder.glob("/".join(f"{name}=*" for name in self.partition_by)) if self.partition_by else [""]
@@ -206,6 +246,8 @@ class Table:
         return self._written[-1]
 
     def _save(self, commit: Commit) -> None:
+        if commit.number == 1 and not self.folder.has(_NOTICE):
+            self.folder.create_text(_NOTICE, f"The last file in _commits says which folders of {_VERSIONS} count.\n")
         self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
         self._commit = commit
 
@@ -232,7 +274,7 @@ class Table:
             for version in versions:
                 live[version].add(f"{version}/{path}".rstrip("/"))
         unused = []
-        for version in self.folder.glob("version=*"):
+        for version in self._versions.glob("version=*"):
             depth = max((path.count("/") for path in live[version]), default=0)
-            unused += [path for path in self.folder.glob(version + "/*=*" * depth) if path not in live[version]]
-        return [f"{self.folder.path}/{path}" for path in unused]
+            unused += [path for path in self._versions.glob(version + "/*=*" * depth) if path not in live[version]]
+        return [f"{self._versions.path}/{path}" for path in unused]

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, month_of
 from shelfwatch.functions.predicates import arrived, holds
+from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.versions import BOOKING_ORDER, STATE_ORDER, last_version
 from shelfwatch.plans.stock import BOTH_SERIES, of_series
 from shelfwatch.sources.catalog import Sources
@@ -23,6 +25,7 @@ from shelfwatch.vocabulary import ITEM, TASK
 
 _TASK_STATE = [*TASK, "sub_article_no", "rule_id", "best_before", "quantity"]
 _STOCK_DAY = [*ITEM, "data_group", "booking_date"]
+_APPENDS_BEFORE_FOLDING = 12
 
 
 def upsert_latest(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -37,13 +40,22 @@ def upsert_latest(table: Table, batch: DataFrame, keys: Sequence[str], order: Se
 
 
 def merge_task_versions(table: Table, versions: DataFrame) -> None:
-    """Merge task versions into a table of task states. Deleted tasks stay, so that no late edit revives them."""
-    upsert_latest(table, versions.select(*_TASK_STATE, *STATE_ORDER), TASK, STATE_ORDER)
+    """Merge task versions into a table of task states. Deleted tasks stay, so that no late edit revives them.
+
+    A batch's tasks are spread over the whole table, so no partitioning would spare much of it.
+    Only the states that are later than the stored ones are appended, and appends are folded now and then.
+    """
+    batch = versions.select(*_TASK_STATE, *STATE_ORDER)
+    known = within_scope(table.read(or_empty=batch.schema), batch.select(*TASK).distinct())
+    both = batch.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
+    table.append(last_version(both, TASK, [*STATE_ORDER, "is_known"]).where("NOT is_known").drop("is_known"))
+    table.compact(_APPENDS_BEFORE_FOLDING, lambda states, whole: last_version(states, TASK, STATE_ORDER))
+    table.discard_superseded()
 
 
 def live_tasks(table: Table) -> DataFrame:
     """The lots that a table of task states has on the list."""
-    return table.read().where(~holds("is_deleted")).select(*_TASK_STATE, "changed_at")
+    return last_version(table.read(), TASK, STATE_ORDER).where(~holds("is_deleted")).select(*_TASK_STATE, "changed_at")
 
 
 def merge_closing_levels(table: Table, events: DataFrame) -> None:

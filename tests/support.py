@@ -14,12 +14,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfwatch.session import overridden_setting
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.schemas import SCHEMAS
 
 
 def data_dir(scale: str) -> str:
     """The folder of the shared test tables at a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -72,6 +75,16 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """Compute a result, and say how many rows its file scans gave."""
+    with overridden_setting(result.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        planned = result.select("*")
+        planned.collect()
+    leaves = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -83,7 +96,7 @@ def failing_commit(table: str, number: int) -> Iterator[None]:
     create_text = Folder.create_text
 
     def dying(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(table) and int(Path(name).stem) == number:
+        if folder.path.endswith(table) and Path(name).stem.lstrip("0") == str(number):
             raise ConnectionError("lost the file system")
         create_text(folder, name, text)
 

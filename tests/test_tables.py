@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from shelfwatch.sources.scratch import iterate, scratch_scope, shared_root, stored
+from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.scratch import fresh_folder, iterate, scratch_scope, shared_root, stored
 from shelfwatch.sources.tables import Table
-from shelfwatch.upkeep.merges import upsert_latest
+from shelfwatch.upkeep.merges import live_tasks, merge_task_versions, upsert_latest
 from tests.support import assert_same_rows, files_under, rows_of
 
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
@@ -87,6 +89,26 @@ def test_a_reader_sees_later_commits(spark, table, frame):
     assert reader.read().count() == 8
 
 
+def test_plain_sql_sees_the_published_rows_and_a_plain_reader_of_the_folder_fails(spark, table, frame):
+    for rows, partitions in [([("RO", None, 9)], [("RO", None), ("a/b =%",)]), (FIRST[:1], [("RO", MONDAY)]), ([], None)]:
+        Table(spark, table.folder.path, table.partition_by).replace(frame(rows), partitions)
+        assert spark.sql(table.as_sql()).dtypes == table.read().dtypes
+        assert_same_rows(rows_of(spark.sql(table.as_sql())), rows_of(table.read()))
+    with pytest.raises(Exception, match="THROUGH-ITS-CATALOG-VIEW"):
+        spark.read.parquet(table.folder.path).collect()
+
+
+def test_a_merge_of_task_versions_appends_only_the_later_states(spark, tangled, tmp_path):
+    tasks, states = Sources(spark, tangled).tasks, Table(spark, tmp_path)
+    merge_task_versions(states, tasks)
+    files, stored_rows, live = files_under(tmp_path), states.read().count(), live_tasks(states).count()
+    deletion = {"is_deleted": F.lit(True), "changed_at": F.expr("changed_at + INTERVAL 1 DAY")}
+    merge_task_versions(states, stored(states.read().where("NOT is_deleted").limit(1).withColumns(deletion)))
+    merge_task_versions(states, tasks)
+    assert (states.read().count(), live_tasks(states).count()) == (stored_rows + 1, live - 1)
+    assert files.items() < files_under(tmp_path).items()
+
+
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
@@ -107,6 +129,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert inside.is_relative_to(shared_root(spark).removeprefix("file:")) and inside.exists()
     assert not inside.exists()
     assert outside.count() == 3
+    assert not Path(fresh_folder(spark, "output").removeprefix("file:")).is_relative_to(inside.parents[1])
 
 
 def test_an_iteration_keeps_only_its_latest_pass(spark):
