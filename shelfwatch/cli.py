@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from shelfwatch.config import Run, business_today
 from shelfwatch.plans.incremental import update
+from shelfwatch.plans.named_tables import DEFAULT_DATA_SOURCE, DEFAULT_DATABASE, register_dashboard
 from shelfwatch.plans.nightly import publication_report, rebuild
 from shelfwatch.plans.warehouse import STAGES, Warehouse
 from shelfwatch.session import build_session
@@ -55,13 +56,20 @@ def _nightly(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     stages = [stage for stage in STAGES if options.stages is None or stage.name in options.stages]
     print("built:", ", ".join(rebuild(sources, warehouse, run, stages, options.resume)) or "nothing")
     if options.stages is None:
+        _register(sources, run, options)
         publication_report(sources, warehouse, run).orderBy("country_code").show(len(sources.served_countries))
 
 
 def _update(sources: Sources, run: Run, options: argparse.Namespace) -> None:
-    """Bring the published fact forward to the run date, rewriting only the days that differ."""
+    """Bring the four published tables forward to the run date, rewriting only what differs."""
     for table, partitions in update(sources, Warehouse(sources.spark, options.output), run).items():
         print(f"{table}: {partitions} partitions restated")
+    _register(sources, run, options)
+
+
+def _register(sources: Sources, run: Run, options: argparse.Namespace) -> None:
+    """Point the dashboard's table names in Spark's catalog at what is published."""
+    register_dashboard(sources.spark, Warehouse(sources.spark, options.output), options.database, options.data_source)
 
 
 def _unused(sources: Sources, run: Run, options: argparse.Namespace) -> None:
@@ -85,7 +93,7 @@ def _live(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     """Keep live tables from the log files that arrive in an inbox."""
     trigger = {"processingTime": options.every} if options.every else {}
     job = live_jobs()[options.name](sources, run, options.output)
-    job.start(options.inbox, options.files_per_batch, **trigger).awaitTermination()
+    job.start(options.inbox, options.files_per_batch, options.state_partitions, **trigger).awaitTermination()
 
 
 def _load(sources: Sources, run: Run, options: argparse.Namespace) -> None:
@@ -118,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly)
     nightly.add_argument("--resume", action="store_true", help="keep the stages that this run has already finished")
     nightly.add_argument("--stages", nargs="+", choices=[stage.name for stage in STAGES], help="default: all")
-    command("update", _update)
+    for publishing in (nightly, command("update", _update), command("register", _register)):
+        publishing.add_argument("--database", default=DEFAULT_DATABASE, help="holds the dashboard's table names")
+        publishing.add_argument("--data-source", default=DEFAULT_DATA_SOURCE, help="the label that the dashboard shows")
     command("unused", _unused)
     command("query", _query).add_argument("name", choices=sorted(queries()), metavar="NAME")
     live = command("live", _live)
@@ -126,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--inbox", required=True, help="holds a folder of Parquet files per log")
     live.add_argument("--every", help="such as '1 minute'; by default, take what is there and stop")
     live.add_argument("--files-per-batch", type=int)
+    live.add_argument("--state-partitions", type=int, help="fixed by the first start; default: the shuffle partitions")
     load = command("load", _load)
     load.add_argument("kind", choices=["tasks", "stock"])
     load.add_argument("--inbox", required=True, help="holds a folder per country")

@@ -13,13 +13,12 @@ from shelfwatch.functions.predicates import holds, is_actioned, is_carted, is_no
 from shelfwatch.functions.workflow import total
 from shelfwatch.operators.days import expand_days
 from shelfwatch.operators.dimensions import with_zone
-from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.scratch import stored
 from shelfwatch.streaming.jobs import LiveJob
-from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable, event_days
+from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable
 from shelfwatch.vocabulary import BY_CHECK, CHECK, LISTING, STORE
 
 
@@ -38,10 +37,9 @@ class DailyCheckCounts(LiveJob):
         return counted.select(*self.events.keys, local_day("changed_at").alias(EVENT_DAY))
 
     def apply(self, batch, batch_id):
-        days = event_days(batch)
-        self.events.add(batch, days, batch_id)
+        self.events.add(batch, batch_id)
         recounted = (
-            within_scope(self.events.read(days), batch.select(*STORE, EVENT_DAY).distinct())
+            self.events.read(batch.select(*STORE, EVENT_DAY).distinct())
             .groupBy(*STORE, F.col(EVENT_DAY).alias("work_date"))
             .agg(
                 F.count_if(is_carted()).alias("carted"),
@@ -64,7 +62,8 @@ class CartBalances(LiveJob):
     output_mode = "update"
 
     def open_tables(self):
-        self.carts = LiveTable(self.spark, f"{self.folder}/carts", CHECK)
+        # With the listing in the key, a closed cart's removal is found by listing as well as by check.
+        self.carts = LiveTable(self.spark, f"{self.folder}/carts", [*CHECK, "sub_article_no"])
         self.balances = LiveTable(self.spark, f"{self.folder}/balances", LISTING)
 
     def plan(self, checks):
@@ -77,18 +76,17 @@ class CartBalances(LiveJob):
 
     def apply(self, batch, batch_id):
         # The balances are committed first, because they need the listings that carts had before.
-        before, changed = self.carts.read(or_empty=batch.schema), batch.select(*CHECK)
-        opened = batch.dropna(subset="sub_article_no")
+        changed, opened = batch.select(*CHECK), batch.dropna(subset="sub_article_no")
         left = self.carts.read(changed, or_empty=batch.schema)
         touched = stored(left.unionByName(opened).select(*LISTING).distinct())
-        now = before.join(changed, CHECK, "left_anti").unionByName(opened)
-        balances = within_scope(now, touched).groupBy(*LISTING).agg(
+        others = self.carts.read(touched, or_empty=batch.schema).join(changed, CHECK, "left_anti")
+        balances = others.unionByName(opened).groupBy(*LISTING).agg(
             F.count("*").alias("open_carts"),
             total(F.expr("coalesce(sum(quantity), 0)")).alias("cart_quantity"),
             F.min("best_before").alias("earliest_best_before"),
         )
         self.balances.restate(touched, balances, batch_id)
-        self.carts.upsert(batch, batch_id, removed=F.col("sub_article_no").isNull())
+        self.carts.restate(changed, opened, batch_id)
 
     def result(self):
         return self.balances.read()
@@ -102,6 +100,7 @@ class OverdueCartAlerts(LiveJob):
 
     A check's state has its first opening and its first and last ``DONE``. Only if the opening lies
     between those two is the closing looked up, on the days in question, among all ``DONE`` times.
+    Deadlines are filed by day, so a batch only looks at the carts that fall due on the days that it passes.
     """
 
     name = "overdue_cart_alerts"
@@ -110,7 +109,8 @@ class OverdueCartAlerts(LiveJob):
 
     def open_tables(self):
         self.closings = Journal(self.spark, f"{self.folder}/closings", [*CHECK, "closing"])
-        self.open_carts = LiveTable(self.spark, f"{self.folder}/open_carts", CHECK)
+        self.deadlines = Journal(self.spark, f"{self.folder}/deadlines", CHECK)
+        self.open_carts = LiveTable(self.spark, f"{self.folder}/open_carts", CHECK, near=CHECK)
         self.alerts = LiveTable(self.spark, f"{self.folder}/alerts", CHECK)
 
     def plan(self, checks):
@@ -132,10 +132,8 @@ class OverdueCartAlerts(LiveJob):
         deadline = F.when(F.col("cart.quantity") > 0, midnight(F.date_add("cart.best_before", 1)))
         carts = states.withColumns({"opened_at": F.col("cart.changed_at"), "deadline": deadline})
         unclear = carts.where("first_done < opened_at AND opened_at <= last_done")
-        days = event_days(expand_days(unclear, day_of("opened_at"), day_of("last_done"), EVENT_DAY))
-        closings = carts.selectExpr(*CHECK, "first_done AS closing").union(
-            within_scope(self.closings.read(days), unclear.select(*CHECK)).select(self.closings.keys)
-        )
+        days = expand_days(unclear, day_of("opened_at"), day_of("last_done"), EVENT_DAY).select(*CHECK, EVENT_DAY)
+        closings = carts.selectExpr(*CHECK, "first_done AS closing").union(self.closings.read(days).drop(EVENT_DAY))
         closed = asof_join(
             carts, closings, CHECK, at="opened_at", event_time="closing", values={"closed_at": "closing"}, forward=True
         )
@@ -146,11 +144,14 @@ class OverdueCartAlerts(LiveJob):
         clock = max(before, batch.agg(F.max("last_change")).first()[0] or before)
 
         closings = batch.dropna(subset="closing").select(*self.closings.keys, day_of("closing").alias(EVENT_DAY))
-        self.closings.add(closings, event_days(closings), batch_id)
+        self.closings.add(closings, batch_id)
         changed = stored(self._carts(batch.where("closing IS NULL AND cart IS NOT NULL")))
-        self.open_carts.upsert(changed, batch_id, removed=F.expr("deadline IS NULL OR closed_at IS NOT NULL"))
+        is_open = F.expr("deadline IS NOT NULL AND closed_at IS NULL")
+        self.open_carts.upsert(changed, batch_id, removed=~is_open)
+        self.deadlines.add(changed.where(is_open).select(*CHECK, day_of("deadline").alias(EVENT_DAY)), batch_id)
 
-        just_lapsed = self.open_carts.read().where(
+        due = stored(self.deadlines.between(before.date(), clock.date()).select(*CHECK).distinct())
+        just_lapsed = self.open_carts.read(due).where(
             f"deadline > timestamp_ntz'{before}' AND deadline <= timestamp_ntz'{clock}'"
         )
         overdue = holds(F.expr(f"coalesce(closed_at, timestamp_ntz'{clock}') >= deadline"))

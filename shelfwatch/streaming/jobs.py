@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.config import Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.functions.predicates import arrived
-from shelfwatch.session import default_setting
+from shelfwatch.operators.skew import shuffle_width
+from shelfwatch.session import default_setting, is_local, overridden_setting
 from shelfwatch.sources.catalog import Sources, typed
 from shelfwatch.sources.files import parquet_writer
 from shelfwatch.sources.schemas import SCHEMAS
@@ -66,10 +67,16 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def start(self, inbox: str, files_per_batch: int | None = None, **trigger: object) -> StreamingQuery:
+    def start(
+        self, inbox: str, files_per_batch: int | None = None, state_partitions: int | None = None, **trigger: object
+    ) -> StreamingQuery:
         """Follow the Parquet files in ``<inbox>/<log name>``, from where the last start stopped.
 
         Without a ``trigger``, the query takes what is there and ends.
+
+        Args:
+            state_partitions: The parts of the state store, by default the session's shuffle partitions.
+                The first start fixes them for good, so choose them for the largest cluster to come.
         """
         streams = []
         for name in self.logs:
@@ -84,10 +91,11 @@ class LiveJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with ExitStack() as defaults:
-            for key, value in settings.items():
-                defaults.enter_context(default_setting(self.spark, key, value))
+        with ExitStack() as settings:
+            for key, value in _STATE_ON_DISK.items():
+                settings.enter_context(default_setting(self.spark, key, value))
+            if state_partitions is not None:
+                settings.enter_context(overridden_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions))
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,17 +103,19 @@ class LiveJob(ABC):
         with scratch_scope():
             self.apply(stored(batch, self.spark), batch_id)
 
-    def replay(self, deliveries: int = 3) -> DataFrame:
+    def replay(self, deliveries: int = 3, state_partitions: int | None = None) -> DataFrame:
         """Fill the tables from the stored logs, and return the result.
 
         The logs are delivered in arrival order. The stream stops after each delivery, and resumes
-        from its saved progress for the next.
+        from its saved progress for the next. On a single machine, the state has a part per core by default.
         """
+        if state_partitions is None and is_local(self.spark):
+            state_partitions = min(shuffle_width(self.spark), self.spark.sparkContext.defaultParallelism)
         inbox = f"{self.folder}/_inbox"
         for arrivals in _arrival_periods(self.sources.raw(self.logs[0]), deliveries):
             for name in self.logs:
                 parquet_writer(self.sources.raw(name).where(arrivals)).mode("append").save(f"{inbox}/{name}")
-            self.start(inbox).awaitTermination()
+            self.start(inbox, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,14 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of
 from shelfwatch.operators.groups import Groups
 from shelfwatch.operators.sets import stacked
-from shelfwatch.operators.skew import within_scope
+from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.temporal import near_join
 from shelfwatch.plans.episodes import number_episodes
 from shelfwatch.plans.missing_reports import ANSWER_SECONDS
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.scratch import stored
 from shelfwatch.streaming.jobs import LiveJob
-from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable, event_days
+from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable
 from shelfwatch.vocabulary import LISTING
 
 _ANSWER = [*LISTING, "answered_at"]
@@ -65,11 +64,10 @@ class AddedDates(LiveJob):
         return stacked(lots, answers).withColumn(EVENT_DAY, day_of("happened_at"))
 
     def apply(self, batch, batch_id):
-        days = event_days(batch)
-        self.events.add(batch, days, batch_id)
-        nearby_days = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
-        new, nearby = batch.distinct(), self.events.read(nearby_days)
-        self.pairs.add(_pairs(new, nearby).unionByName(_pairs(nearby, new)), nearby_days, batch_id)
+        self.events.add(batch, batch_id)
+        days = batch.selectExpr(*LISTING, f"explode(sequence({EVENT_DAY} - 1, {EVENT_DAY} + 1)) AS {EVENT_DAY}")
+        new, nearby = batch.distinct(), self.events.read(days.distinct())
+        self.pairs.add(stored(_pairs(new, nearby).unionByName(_pairs(nearby, new))), batch_id)
 
     def result(self):
         matches = self.pairs.read().groupBy(*_ANSWER, "task_id").agg(F.min("best_before").alias("best_before"))
@@ -87,17 +85,18 @@ class MissingEpisodes(LiveJob):
     logs = ("missing_reports",)
 
     def open_tables(self):
-        self.events = Journal(self.spark, f"{self.folder}/events", [*LISTING, "changed_at", "missing_date", "is_add"])
-        self.episodes = LiveTable(self.spark, f"{self.folder}/episodes", [*LISTING, "episode_no"])
+        event = [*LISTING, "changed_at", "missing_date", "is_add"]
+        self.events = Journal(self.spark, f"{self.folder}/events", event, near=LISTING, by_day=False)
+        self.episodes = LiveTable(self.spark, f"{self.folder}/episodes", [*LISTING, "episode_no"], near=LISTING)
 
     def plan(self, reports):
         events = reports.where("has_bbd IN ('NO', 'YES')").withColumn("is_add", F.col("has_bbd") == "YES")
-        return events.select(*self.events.keys, day_of("changed_at").alias(EVENT_DAY))
+        return events.select(*self.events.keys)
 
     def apply(self, batch, batch_id):
-        self.events.add(batch, event_days(batch), batch_id)
+        self.events.add(batch, batch_id)
         order, touched = ["changed_at", "missing_date"], batch.select(*LISTING).distinct()
-        history = within_scope(self.events.read(), touched)
+        history = reusable(self.events.read(touched))
         events = history.groupBy(*LISTING, *order).agg(F.bool_or("is_add").alias("is_add"))
         episodes = number_episodes(Groups.of(events, LISTING), order, []).rows().groupBy(*self.episodes.keys).agg(
             F.min("changed_at").alias("started_at"),

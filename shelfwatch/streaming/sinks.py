@@ -3,11 +3,14 @@
 A batch's id is committed together with its rows. When Spark replays a batch after a failure, a
 table that already has it skips it, so every batch takes effect exactly once. A batch only appends
 its own changes; the appends are merged now and then, so that files do not pile up.
+
+Rows that a batch looks up are sorted by a hash *cell* of their keys. The batch's cells become a
+Parquet filter, so only the pages that hold them are read, and only its own keys are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +19,28 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.versions import last_version
+from shelfwatch.sources.scratch import stored
 from shelfwatch.sources.tables import Table, empty_frame
+from shelfwatch.vocabulary import STORE
 
 APPENDS_BEFORE_COMPACTION = 16
 
 EVENT_DAY = "event_day"
-_WEEK, _BATCH, _REMOVED = "event_week", "batch_id", "is_removed"
+_WEEK, _CELL, _BATCH, _REMOVED = "event_week", "cell", "batch_id", "is_removed"
+_BUCKETS = 256
+_EPOCH = date(1970, 1, 1)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _BUCKETS).cast("int")
+
+
+def _among(column: str, values: Iterable[object]) -> str:
+    return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
+
+
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())
 
 
 class _Sink:
@@ -44,55 +63,75 @@ class _Sink:
         return rows
 
 
-def event_days(events: DataFrame) -> list[date]:
-    """The distinct values of ``event_day`` in a batch."""
-    return [row[0] for row in events.select(EVENT_DAY).distinct().collect()]
-
-
 class Journal(_Sink):
     """Every distinct event of a stream, once, however late a copy of it arrives.
 
     No watermark could allow for that, and without one Spark's own deduplication would keep every
-    key in its state for ever. Events have an ``event_day``, which copies share, so a batch is only
-    compared with the stored events of its own days.
+    key in its state for ever. Instead a batch is compared with the stored events near its own.
 
     Args:
         keys: The columns that identify an event. They may be null.
+        near: The keys by which events are looked up.
+        by_day: Events have an ``event_day``, which copies share, and are looked up by that too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(Table(spark, path, [_WEEK], sort_by=[EVENT_DAY]))
-        self.keys = list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], near: Sequence[str] = STORE, by_day: bool = True
+    ):
+        super().__init__(Table(spark, path, [_WEEK] * by_day, sort_by=[_CELL]))
+        self.keys, self.near, self.by_day = list(keys), list(near), by_day
 
-    def add(self, events: DataFrame, days: Collection[date], batch_id: int) -> None:
-        """Append the events that are not stored yet. ``days`` are their :func:`event_days`."""
-        fresh = events.distinct()
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Append the events that are not stored yet."""
+        fresh, keys = events.distinct(), list(dict.fromkeys(self.keys + [EVENT_DAY] * self.by_day))
         if self.table.current().folders:
-            known = self.read(days).select(*self.keys).alias("known")
-            same = " AND ".join(f"fresh.{key} <=> known.{key}" for key in self.keys)
-            fresh = fresh.alias("fresh").join(known, F.expr(same), "left_anti")
-        self._append(fresh.withColumn(_WEEK, F.trunc(EVENT_DAY, "week")), batch_id)
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored events, or those of some days."""
-        if days is None:
-            return self.table.read().drop(_WEEK)
-        weeks = {(day - timedelta(days=day.weekday()),) for day in days}
-        listed = ", ".join(f"date'{day}'" for day in sorted(days)) or "NULL"
-        return self.table.read(weeks).where(f"{EVENT_DAY} IN ({listed})").drop(_WEEK)
+            known = stored(self.read(events.select(*keys).distinct()).select(*keys).distinct())
+            fresh = within_scope(events, known, inside=False).distinct()
+        places = {_CELL: _bucket(self.near)}
+        if self.by_day:
+            places = {_CELL: F.unix_date(EVENT_DAY) * _BUCKETS + places[_CELL], _WEEK: F.trunc(EVENT_DAY, "week")}
+        self._append(fresh.withColumns(places), batch_id)
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The stored events, or those within a scope: distinct rows of the columns to look up by, and any more."""
+        if scope is None:
+            return self.table.read().drop(_WEEK, _CELL)
+        nearby = self._on_days_of(scope) if self.by_day else _in_buckets_of(self.table.read(), scope, self.near)
+        return within_scope(nearby, scope).drop(_WEEK, _CELL)
+
+    def _on_days_of(self, scope: DataFrame) -> DataFrame:
+        """A day that is touched all over is read whole. Of the days of late rows, only their cells are."""
+        buckets = dict(scope.groupBy(EVENT_DAY).agg(F.collect_set(_bucket(self.near))).collect())
+        whole = {day for day, touched in buckets.items() if len(touched) > _BUCKETS // 8}
+        cells = ((day - _EPOCH).days * _BUCKETS + bucket for day in buckets.keys() - whole for bucket in buckets[day])
+        weeks = self.table.read({(_monday(day),) for day in buckets})
+        return weeks.where(f"""{_among(EVENT_DAY, (f"date'{day}'" for day in whole))} OR {_among(_CELL, cells)}""")
+
+    def between(self, first: date, last: date) -> DataFrame:
+        """The stored events of a span of days."""
+        weeks = [week for week in self.table.partitions() if _monday(first) <= date.fromisoformat(week[0]) <= last]
+        return self.table.read(weeks).where(F.col(EVENT_DAY).between(first, last)).drop(_WEEK, _CELL)
+
+
+def _in_buckets_of(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(_among(_CELL, (row[0] for row in scope.select(_bucket(keys)).distinct().collect())))
 
 
 class LiveTable(_Sink):
-    """The current row per key. Changes and removals are appended, and the latest wins on reading."""
+    """The current row per key. Changes and removals are appended, and the latest wins on reading.
+
+    Args:
+        near: The keys by which rows are looked up.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(Table(spark, path))
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], near: Sequence[str] = STORE):
+        super().__init__(Table(spark, path, sort_by=[_CELL]))
+        self.keys, self.near = list(keys), list(near)
 
     def upsert(self, changes: DataFrame, batch_id: int, removed: Column | None = None, **properties: object) -> None:
         """Insert or replace rows, one per key, and remove the keys of those that are ``removed``."""
         flags = {_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(False) if removed is None else removed}
-        self._append(changes.withColumns(flags), batch_id, **properties)
+        self._append(changes.withColumns(flags | {_CELL: _bucket(self.near)}), batch_id, **properties)
 
     def restate(self, scope: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the only rows within the scope. Just the differences are written."""
@@ -112,15 +151,15 @@ class LiveTable(_Sink):
         """The current rows.
 
         Args:
-            scope: Distinct values of some key columns, to which the rows are restricted.
+            scope: Distinct values of the keys to look up by, and any other keys, to which rows are restricted.
             or_empty: The schema of the result if no batch was written yet.
         """
         if or_empty is not None and not self.table.current().number:
             return empty_frame(self.table.spark, or_empty)
         changes = self.table.read()
         if scope is not None:
-            changes = within_scope(changes, scope)
-        return self._folded(changes, whole=True).drop(_BATCH, _REMOVED)
+            changes = within_scope(_in_buckets_of(changes, scope, self.near), scope)
+        return self._folded(changes, whole=True).drop(_BATCH, _REMOVED, _CELL)
 
     def _folded(self, rows: DataFrame, whole: bool) -> DataFrame:
         # A removal must stay as long as an older folder may still hold its key.

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import day_of, hour_of, seconds
 from shelfwatch.functions.predicates import in_stock
-from shelfwatch.operators.skew import within_scope
 from shelfwatch.plans.stock import current_stock
 from shelfwatch.session import side_by_side
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.streaming.jobs import LiveJob
-from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable, event_days
+from shelfwatch.streaming.sinks import EVENT_DAY, Journal, LiveTable
 from shelfwatch.vocabulary import ARTICLE_PARTS, ITEM, STORE, SYSTEM_STOCK
 
 STOCK_EVENT = [*ITEM, "data_group", "sequence_no"]
@@ -33,7 +32,7 @@ class StockLanding(LiveJob):
         return stock.withColumn(EVENT_DAY, day_of("booked_at"))
 
     def apply(self, batch, batch_id):
-        self.events.add(batch, event_days(batch), batch_id)
+        self.events.add(batch, batch_id)
 
     def result(self):
         return self.events.read().groupBy(*STORE, "data_group", F.col(EVENT_DAY).alias("booking_date")).agg(
@@ -83,14 +82,13 @@ class HourlyBookings(LiveJob):
         counted = batch.where(~is_late).select(
             *STOCK_EVENT, EVENT_DAY, hour_of("booked_at").alias("hour_start"), emptied.alias("emptied")
         )
-        days = event_days(batch)
         side_by_side(
             self.spark,
-            lambda: self.late.add(batch.where(is_late), days, batch_id),
-            lambda: self.on_time.add(counted, days, batch_id),
+            lambda: self.late.add(batch.where(is_late), batch_id),
+            lambda: self.on_time.add(counted, batch_id),
         )
         recounted = (
-            within_scope(self.on_time.read(days), counted.select(*self.counts.keys).distinct())
+            self.on_time.read(counted.select(*self.counts.keys).distinct())
             .groupBy(*self.counts.keys)
             .agg(
                 F.count("*").alias("events"),

@@ -18,7 +18,7 @@ from shelfwatch.streaming import sinks
 from shelfwatch.streaming.checks import OverdueCartAlerts
 from shelfwatch.streaming.tasks import stream_task_states
 from tests.logs import Logs
-from tests.support import assert_matches_sql, data_dir, files_under, rows_of
+from tests.support import assert_matches_sql, data_dir, files_under, rows_of, scanned_rows
 from tests.tangled_logs import RUN, tangled_logs
 
 
@@ -73,17 +73,31 @@ def test_an_alert_is_raised_by_other_rows_and_withdrawn_by_a_late_one(spark, tan
 
 def test_compaction_keeps_the_current_rows_and_drops_the_old_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "APPENDS_BEFORE_COMPACTION", 2)
-    live = sinks.LiveTable(spark, tmp_path / "live", ["id"])
-    journal = sinks.Journal(spark, tmp_path / "journal", ["id"])
+    live = sinks.LiveTable(spark, tmp_path / "live", ["id"], near=["id"])
+    journal = sinks.Journal(spark, tmp_path / "journal", ["id"], near=["id"])
     day = date(2025, 3, 1)
     expected = {}
     for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
         # Each batch removes the oldest of its three ids, which earlier batches wrote.
         rows = spark.range(batch_id, batch_id + 3, numPartitions=1)
         live.upsert(rows.withColumn("seen", F.lit(batch_id)), batch_id, removed=F.expr("id = seen AND id != 1"))
-        journal.add(rows.withColumn(sinks.EVENT_DAY, F.lit(day)), [day], batch_id)
+        journal.add(rows.withColumn(sinks.EVENT_DAY, F.lit(day)), batch_id)
         expected |= dict.fromkeys(range(batch_id, batch_id + 3), batch_id)
         assert dict(rows_of(live.read())) == {key: seen for key, seen in expected.items() if key != seen or key == 1}
-    assert sorted(rows_of(journal.read([day]))) == [(number, day) for number in range(9)]
+    assert sorted(rows_of(journal.between(day, day))) == [(number, day) for number in range(9)]
     # Seven batches are left in folders of four, two and one.
-    assert [len(list(tmp_path.glob(f"{name}/version=*"))) for name in ("live", "journal")] == [3, 3]
+    assert [len(list(tmp_path.glob(f"{name}/_versions/version=*"))) for name in ("live", "journal")] == [3, 3]
+
+
+@pytest.mark.parametrize("kind", ["by day", "by key", "current rows"])
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, kind):
+    history = spark.range(600_000, numPartitions=1).selectExpr(
+        "id", "'RO' AS country_code", "id % 997 AS store_no", f"date'2025-03-03' + int(id % 2) AS {sinks.EVENT_DAY}"
+    )
+    if kind == "current rows":
+        (sink := sinks.LiveTable(spark, tmp_path, history.columns)).upsert(history, 0)
+    else:
+        (sink := sinks.Journal(spark, tmp_path, history.columns, by_day=kind == "by day")).add(history, 0)
+    found = sink.read(history.where("id IN (5, 400000)"))
+    assert found.count() == 2
+    assert 0 < scanned_rows(found) <= 600_000 / 7
