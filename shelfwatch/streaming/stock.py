@@ -88,7 +88,7 @@ class HourlyBookings(LiveJob):
             lambda: self.on_time.add(counted, batch_id),
         )
         recounted = (
-            self.on_time.read(counted.select(*self.counts.keys).distinct())
+            self.on_time.read(counted.select(*self.counts.keys, EVENT_DAY).distinct())
             .groupBy(*self.counts.keys)
             .agg(
                 F.count("*").alias("events"),
