@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _empty_lists(coded: DataFrame, fresh: str = "array()") -> DataFrame:
-    typed = {"near": ("array()", "long"), "scores": ("array()", "float"), "fresh": (fresh, "long")}
-    return coded.select("node", "code", *(F.expr(f"CAST({a} AS array<{t}>) AS {name}") for name, (a, t) in typed.items()))
+    return coded.selectExpr(
+        "node",
+        "code",
+        "CAST(array() AS array<long>) AS near",
+        "CAST(array() AS array<float>) AS scores",
+        f"CAST({fresh} AS array<long>) AS fresh",
+    )
 
 
 def _floor(size: int) -> Column:
@@ -85,8 +91,8 @@ def _floor(size: int) -> Column:
 def _offers(takers: np.ndarray, which: np.ndarray, near: np.ndarray, scores: np.ndarray) -> Columns:
     """A row for each of the ``takers`` that is offered nodes. ``which`` says, in ascending order, whose each is."""
     offered, counts = np.unique(which, return_counts=True)
-    lists = {"near": near, "scores": scores}
-    return {"node": takers[offered]} | {name: Ragged.of_lengths(v, counts).to_lists() for name, v in lists.items()}
+    near, scores = (Ragged.of_lengths(values, counts).to_lists() for values in (near, scores))
+    return {"node": takers[offered], "near": near, "scores": scores}
 
 
 def _improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
@@ -157,7 +163,7 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
 def _descended(nodes: DataFrame, codes: Codes, degree: int, settled_share: float) -> DataFrame:
     """Start from the best nodes of random buckets, and descend until few links change."""
     buckets = max(1, math.ceil(nodes.count() / _STARTING_BUCKET))
-    deals = (F.xxhash64(F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), buckets)) for deal in range(_STARTING_DEALS))
+    deals = (F.expr(f"xxhash64({deal}, pmod(xxhash64(node, {deal}), {buckets}))") for deal in range(_STARTING_DEALS))
     unlinked = _empty_lists(nodes)
     dealt = unlinked.select("node", "code", _floor(degree), F.explode(F.array(*deals)).alias("hub"))
 
@@ -172,6 +178,10 @@ def _descended(nodes: DataFrame, codes: Codes, degree: int, settled_share: float
         return iterate(start, descend, unsettled, _MOST_PASSES)
 
 
+def _still_moving(beams: DataFrame) -> DataFrame:
+    return beams.where("size(fresh) > 0")
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index of vectors, in stored tables.
@@ -216,7 +226,8 @@ class NeighbourGraph:
             }
 
         schema = "hub long, members array<long>, member_codes binary"
-        return cls(codes, max_results, distinct, staged(map_groups(_neighbourhoods(graph, degree), "hub", gather, schema)))
+        hubs = staged(map_groups(_neighbourhoods(graph, degree), "hub", gather, schema))
+        return cls(codes, max_results, distinct, hubs)
 
     def _at_entries(self, queries: DataFrame) -> DataFrame:
         """Beams that start at the best of a fixed set of nodes, and at the query's own node if it has one."""
@@ -262,7 +273,7 @@ class NeighbourGraph:
         asked = staged(by_id.agg(F.min("node").alias("node"), F.min_by("embedding", "node").alias("embedding")))
         with freeing_shuffles(queries.sparkSession):
             start = self._at_entries(asked.drop("vec_id").dropDuplicates(["node"]))
-            beams = iterate(start, lambda b: self._step(b, width), lambda b: b.where("size(fresh) > 0"), _MOST_PASSES)
+            beams = iterate(start, partial(self._step, width=width), _still_moving, _MOST_PASSES)
 
         finalists = lookup(asked, beams.select("node", "near"), ["node"], "inner").select(
             F.col("vec_id").alias("query_id"),

@@ -66,9 +66,9 @@ class Piece(NamedTuple):
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
         """The first ids, and the rest."""
-        in_prompt = min(length, self.prompt_tokens)
-        rest = Piece(self.doc_id, self.doc_tokens, self.start + length, self.ids[length:], self.prompt_tokens - in_prompt)
-        return Piece(self.doc_id, self.doc_tokens, self.start, self.ids[:length], in_prompt), rest
+        head = self._replace(ids=self.ids[:length], prompt_tokens=min(length, self.prompt_tokens))
+        left_of_prompt = self.prompt_tokens - head.prompt_tokens
+        return head, self._replace(start=self.start + length, ids=self.ids[length:], prompt_tokens=left_of_prompt)
 
 
 def _within_limits(examples: Iterable[Piece], limits: Limits) -> Iterator[Piece]:
@@ -186,7 +186,8 @@ def pack_examples(
     def tokenized(batches: Slices) -> Iterator[Piece]:
         encode, end = _encoder(definition), np.array([end_id], "<i4")
         for batch in batches:
-            for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), encode(batch["prompt"]), encode(batch["text"])):
+            prompts, texts = encode(batch["prompt"]), encode(batch["text"])
+            for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
                 ids = np.concatenate([prompt, text, end], dtype="<i4")
                 yield Piece(doc_id, len(ids), 0, ids, len(prompt))
 
@@ -194,8 +195,8 @@ def pack_examples(
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
         for sequence_id, pieces in enumerate(dot_product_sequences(tokenized(batches), limits, top_up), first_id):
             for piece, offset in zip(pieces, accumulate((len(piece.ids) for piece in pieces), initial=0)):
-                length, _, loss = piece.demand
-                yield piece.doc_id, piece.start, length, piece.doc_tokens, sequence_id, offset, loss, piece.ids.tobytes()
+                (length, _, loss), ids = piece.demand, piece.ids.tobytes()
+                yield piece.doc_id, piece.start, length, piece.doc_tokens, sequence_id, offset, loss, ids
 
     def pack(batches: Slices) -> Iterator[Columns]:
         return (dict(zip(_COLUMNS, zip(*rows))) for rows in batched(placed(batches), 1024))

@@ -16,7 +16,7 @@ def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
 
 
 class Probes:
-    """The sets that go down a tree together. Each is an ascending array of ranks, with the ``size`` of its whole set."""
+    """The sets that go down a tree together. Each is an ascending array of ranks, and has a whole size."""
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, ranks: int):
         members = Ragged.of_lengths(np.concatenate(sets), list(map(len, sets)))

@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import duckdb
 import pyarrow.parquet as pq
@@ -44,8 +45,8 @@ def prose(chance: random.Random, words: int, letters: str = "aeioubdgklmnprst")
 
 def documents(spark: SparkSession, texts: Sequence[str | None], langs: Sequence[str | None] = ()) -> DataFrame:
     """The texts as documents with ids from 0. Without ``langs``, all their other columns are null."""
-    langs = [*langs, *[None] * len(texts)]
-    return spark.createDataFrame([(at, text, langs[at], None, None) for at, text in enumerate(texts)], DOCUMENTS).coalesce(2)
+    rows = [(at, text, lang, None, None) for at, (text, lang) in enumerate(zip_longest(texts, langs))]
+    return spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
 
 
 def cluttered(rows: DataFrame, *names: str) -> DataFrame:

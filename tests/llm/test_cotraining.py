@@ -30,7 +30,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     chance = random.Random(8)
-    kinds = [("abcde", "library")] * 100 + [("vwxyz", "farm")] * 50 + [("abcde", "library")] * 100 + [("vwxyz", "mill")] * 50
+    library = [("abcde", "library")] * 100
+    kinds = library + [("vwxyz", "farm")] * 50 + library + [("vwxyz", "mill")] * 50
     rows = [(at, prose(chance, 200, letters), "en", source, None) for at, (letters, source) in enumerate(kinds)]
     docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
     labels = spark.createDataFrame([(at, int(at < 100)) for at in range(150)], LABELS).coalesce(1)

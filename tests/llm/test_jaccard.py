@@ -47,7 +47,8 @@ def _families(chance):
             edited[chance.randrange(0, 60, 5)] = chance.choice(["", "x"])
         texts.append(" ".join(edited))
     texts += [" ".join(drifting[start : start + 50]) for start in range(0, 150, 4)]
-    texts += [f"{passage} {prose(chance, chance.randint(1, 25))}" for _ in range(30)] + ODD_TEXTS + [ODD_TEXTS[-1] + " z"]
+    texts += [f"{passage} {prose(chance, chance.randint(1, 25))}" for _ in range(30)]
+    texts += [*ODD_TEXTS, ODD_TEXTS[-1] + " z"]
     chance.shuffle(texts)
     return texts
 
@@ -77,7 +78,8 @@ def test_links_and_components_with_groups_far_larger_than_a_block(spark):
 
 def test_hot_shingles_on_the_plans_for_large_inputs(spark, large_inputs):
     texts = [" ".join(map(str, range(40 + extra))) for extra in range(12)] + ["the same"] * 12 + ["another"]
-    assert sorted(map(tuple, JaccardJoin(documents(spark, texts)).components().collect())) == _brute_force(texts, 5, 80)[0]
+    found = JaccardJoin(documents(spark, texts)).components().collect()
+    assert sorted(map(tuple, found)) == _brute_force(texts, 5, 80)[0]
 
 
 def test_the_threshold_is_inclusive_and_an_id_has_its_largest_set(spark):

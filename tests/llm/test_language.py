@@ -24,7 +24,8 @@ def test_a_wrong_bit_is_corrected(classes):
 
 def test_held_out_accuracy(spark):
     found = by_id(document_languages(spark, data_dir("sf0.01")))
-    hits = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in table("documents", "sf0.01") if found[doc["doc_id"]].held_out]
+    unseen = [doc for doc in table("documents", "sf0.01") if found[doc["doc_id"]].held_out]
+    hits = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in unseen]
     assert len(hits) > 250 and np.mean(hits) > 0.98
 
 
@@ -40,7 +41,8 @@ def test_a_rare_language_survives_sampling_and_odd_rows_are_defined(spark):
     asked = [late_majority, *ODD_TEXTS, *mixtures]
     found = by_id(identify_languages(cluttered(documents(spark, asked), "score", "lang_pred"), model))
     assert (found[0].lang_pred, found[0].ambiguous) == ("cc", False)
-    assert any(row.ambiguous and {row.lang_pred, row.runner_up} == {"aa", "bb"} for row in found.values() if row.text in mixtures)
+    torn = [{row.lang_pred, row.runner_up} for row in found.values() if row.ambiguous and row.text in mixtures]
+    assert {"aa", "bb"} in torn
     for row in found.values():
         assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or "")) and 0 <= row.score <= 1
 

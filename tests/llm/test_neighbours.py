@@ -25,7 +25,8 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
 
     products = matrix.astype(np.float64) @ matrix.astype(np.float64).T
     np.fill_diagonal(products, -np.inf)
-    nearest = {(query, other) for query in range(0, 4500, 50) for other in np.argsort(-products[query].round(9), stable=True)[:20]}
+    best = np.argsort(-products[::50].round(9), stable=True)[:, :20]
+    nearest = {(50 * number, other) for number, others in enumerate(best) for other in others}
     assert len(rows) == len(nearest)
     assert len(nearest & {(row.query_id, row.vec_id) for row in rows}) >= 0.95 * len(nearest)
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id], rel=1e-12) for row in rows)
@@ -33,11 +34,12 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
 
 def test_odd_vectors_ties_and_queries_from_outside(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0]), (5, [3e38, 0.0])]
-    unusable = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [math.inf]), (None, [1.0])]
+    unusable = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (None, [1.0])]
+    unusable += [(10, [math.nan, 1.0]), (11, [math.inf])]
     vectors = cluttered(spark.createDataFrame(usable + unusable, VECTORS).coalesce(1), "node", "score", "place")
     queries = spark.createDataFrame([(20, [2.0, 0.0, 9.0])] * 2 + unusable, VECTORS).coalesce(1)
     rows = NeighbourGraph.build(vectors).search(queries).orderBy("rank").collect()
-    assert [(row.query_id, row.rank, row.vec_id) for row in rows] == [(20, at + 1, id) for at, id in enumerate([5, 1, 2, 3, 4])]
+    assert [row[:3] for row in rows] == [(20, 1, 5), (20, 2, 1), (20, 3, 2), (20, 4, 3), (20, 5, 4)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

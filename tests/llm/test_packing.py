@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -13,7 +14,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfwatch.llm.frames import tokenizer_file
-from shelfwatch.llm.packing import DEFAULT_TOKENIZER, Limits, Piece, document_packing_plan, dot_product_sequences, pack_examples
+from shelfwatch.llm.packing import (
+    DEFAULT_TOKENIZER,
+    Limits,
+    Piece,
+    document_packing_plan,
+    dot_product_sequences,
+    pack_examples,
+)
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, table
 from tests.support import data_dir
 
@@ -42,7 +50,7 @@ def _ids(tokenizer, text):
 def test_every_id_is_placed_once_within_all_limits(shapes, limits, top_up):
     sequences = list(dot_product_sequences(_examples(shapes), limits, top_up, pool_size=8))
     for pieces in sequences:
-        assert all(np.sum([piece.demand for piece in pieces], 0) <= (limits.tokens, limits.segments, limits.loss_tokens))
+        assert all(np.sum([piece.demand for piece in pieces], 0) <= astuple(limits))
     by_example = _grouped([piece for pieces in sequences for piece in pieces], "doc_id", "start")
     for at, (prompt, answer) in enumerate(shapes):
         assert np.concatenate([piece.ids for piece in by_example[at]]).tolist() == list(range(prompt + answer))
@@ -72,14 +80,16 @@ def test_instruction_data_and_odd_texts(spark, name):
 
 
 def test_repeated_cluttered_and_no_rows(spark):
-    docs, path = cluttered(documents(spark, ["one two", None]), "ids", "prompt", "offset"), tokenizer_file(DEFAULT_TOKENIZER)
+    docs = cluttered(documents(spark, ["one two", None]), "ids", "prompt", "offset")
+    path = tokenizer_file(DEFAULT_TOKENIZER)
     assert Counter((row.doc_id, row.length) for row in pack_examples(docs, path, 1).collect()) == {(0, 3): 2, (1, 1): 2}
     assert pack_examples(documents(spark, []), path, 1).collect() == []
 
 
 def test_the_plan_covers_all_documents_without_padding(spark):
     rows = document_packing_plan(spark, data_dir("sf0.001")).collect()
-    tokenizer, by_document = Tokenizer.from_file(str(tokenizer_file(DEFAULT_TOKENIZER))), _grouped(rows, "doc_id", "start")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(DEFAULT_TOKENIZER)))
+    by_document = _grouped(rows, "doc_id", "start")
     for doc in table("documents"):
         ids, done = np.array([*_ids(tokenizer, doc["text"]), 1], "<u4"), 0
         for row in by_document[doc["doc_id"]]:

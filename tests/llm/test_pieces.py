@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, table
 from tests.support import data_dir
 
 TRICKY = [*"ab  \t\n▁é\u0301\u0323eﬁ½㍿ｶﾞ각\u3000\u200b\x00\x07¨😀𐎀�", "the", "<s>", "<0x41>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=12), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=12)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 @cache

@@ -13,7 +13,8 @@ from shelfwatch.llm.ragged import Ragged, Words, byte_ngrams
 from shelfwatch.llm.word_cache import WordCache
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x00\x1cé", max_size=30) | st.text("ab", min_size=7, max_size=40), max_size=6)
+TEXT = st.none() | st.text("ab \t\n\x00\x1cé", max_size=30) | st.text("ab", min_size=7, max_size=40)
+TEXTS = st.lists(TEXT, max_size=6)
 QUICKLY = settings(deadline=None, database=None)
 
 

@@ -7,7 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.urls import FITTING_SITE_RULES_SQL, SITE_RULES, entropy, filter_urls, fit_url_model, page_url_verdicts
+from shelfwatch.llm.urls import (
+    FITTING_SITE_RULES_SQL,
+    SITE_RULES,
+    entropy,
+    filter_urls,
+    fit_url_model,
+    page_url_verdicts,
+)
 from tests.llm.corpus import assert_agrees_with_sql, by_id, cluttered
 from tests.support import data_dir
 
