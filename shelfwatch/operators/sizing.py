@@ -40,9 +40,10 @@ def is_small(rows: DataFrame) -> bool:
     Bytes alone would not tell: millions of copies of a row compress to almost nothing.
     """
     setting, inputs = rows.sparkSession.conf.get, _inputs(rows)
-    if rows.isStreaming or sum(size for _, size in inputs) > int(setting(SMALL_BYTES_SETTING, f"{DEFAULT_SMALL_BYTES}")):
+    most_bytes = int(setting(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    most_rows = int(setting(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+    if rows.isStreaming or sum(size for _, size in inputs) > most_bytes:
         return False
-    most_rows = int(setting(SMALL_ROWS_SETTING, f"{DEFAULT_SMALL_ROWS}"))
     return sum(_row_count(rows, identity, table) for identity, table in inputs.items()) <= most_rows
 
 

@@ -7,7 +7,8 @@ WITH marked AS (
     LEFT JOIN (SELECT country_code, check_id, bool_or(action_name IS NULL OR status = 'DONE') IS TRUE AS finished
                FROM $latest_results GROUP BY ALL) USING (country_code, check_id)
 ), ordered AS (
-    SELECT *, if(place IN (2, 4), min(work_date) OVER (PARTITION BY country_code, store_no, task_id), NULL) AS start_date,
+    SELECT *,
+           if(place IN (2, 4), min(work_date) OVER (PARTITION BY country_code, store_no, task_id), NULL) AS start_date,
            lag(place) OVER (PARTITION BY country_code, store_no, task_id, place IN (2, 4)
                             ORDER BY work_date, place, status) = place AS is_pending,
            max(place) OVER (PARTITION BY country_code, store_no, task_id, work_date) AS last_place

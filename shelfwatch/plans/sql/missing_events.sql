@@ -1,7 +1,8 @@
 -- The events of the missing-date table, once per covering rule row.
 WITH booked AS (
     SELECT country_code, store_no, article_no, bundle_no, variant_no, missing_date,
-           max(booked_at) FILTER (data_group = 'SYST') AS syst_at, max(booked_at) FILTER (data_group = 'MADO') AS mado_at
+           max(booked_at) FILTER (data_group = 'SYST') AS syst_at,
+           max(booked_at) FILTER (data_group = 'MADO') AS mado_at
     FROM $stock_at_day_end JOIN stock_events USING (country_code, store_no, article_no, bundle_no, variant_no)
     WHERE partition_time::DATE BETWEEN $first_day AND $last_day
       AND booked_at::DATE BETWEEN missing_date - INTERVAL 6 MONTH AND missing_date

@@ -68,7 +68,8 @@ def resolve_days(days: DataFrame, run: Run) -> DataFrame:
         .where(f"NOT work_date <=> date(zero_stock_at) OR checked_by != '{ZERO_STOCK_USER}'")
         .select(*_LOT_COLUMNS, *_DAY_COLUMNS, tool.alias("tool"), probe_at.alias("probe_at"))
     )
-    return first_version(candidates, DAY_STATUS, [F.desc("branch"), *preferred_rule(), "check_id"]).dropna(subset="tool")
+    preference = [F.desc("branch"), *preferred_rule(), "check_id"]
+    return first_version(candidates, DAY_STATUS, preference).dropna(subset="tool")
 
 
 def with_actions_split(steps: DataFrame, results: DataFrame, run: Run) -> DataFrame:

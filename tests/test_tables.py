@@ -90,7 +90,8 @@ def test_a_reader_sees_later_commits(spark, table, frame):
 
 
 def test_plain_sql_sees_the_published_rows_and_a_plain_reader_of_the_folder_fails(spark, table, frame):
-    for rows, partitions in [([("RO", None, 9)], [("RO", None), ("a/b =%",)]), (FIRST[:1], [("RO", MONDAY)]), ([], None)]:
+    writes = [([("RO", None, 9)], [("RO", None), ("a/b =%",)]), (FIRST[:1], [("RO", MONDAY)]), ([], None)]
+    for rows, partitions in writes:
         Table(spark, table.folder.path, table.partition_by).replace(frame(rows), partitions)
         assert spark.sql(table.as_sql()).dtypes == table.read().dtypes
         assert_same_rows(rows_of(spark.sql(table.as_sql())), rows_of(table.read()))
