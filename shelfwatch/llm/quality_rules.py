@@ -183,12 +183,12 @@ def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_AND_LINE_COUNTS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), repeats AS (
     SELECT doc_id, start
     FROM (SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-                 unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS five
+                 unnest(list_transform(range(1, len(words) - 3), lambda i: words[i:i + 4])) AS five
           FROM texts)
     QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), covered AS (
