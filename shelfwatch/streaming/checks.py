@@ -13,6 +13,7 @@ from shelfwatch.functions.predicates import holds, is_actioned, is_carted, is_no
 from shelfwatch.functions.workflow import total
 from shelfwatch.operators.days import expand_days
 from shelfwatch.operators.dimensions import with_zone
+from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER
 from shelfwatch.sources.catalog import Sources
@@ -114,19 +115,16 @@ class OverdueCartAlerts(LiveJob):
         self.alerts = LiveTable(self.spark, f"{self.folder}/alerts", CHECK)
 
     def plan(self, checks):
-        # The check's own row has a null closing. Each DONE time also gets a row, on its way to the journal.
-        versions = checks.withColumn("done_at", F.expr("if(status = 'DONE', changed_at, NULL)"))
+        versions = checks.withColumn("closing", F.expr("if(status = 'DONE', changed_at, NULL)"))
         opening = F.when(F.col("status") == "OPEN", F.struct(*VERSION_ORDER, "quantity", "best_before"))
-        return (
-            versions.withColumn("closing", F.expr("explode(array_distinct(array(NULL, done_at)))"))
-            .groupBy(*BY_CHECK, "closing")
-            .agg(
-                F.min(opening).alias("cart"),
-                F.min("done_at").alias("first_done"),
-                F.max("done_at").alias("last_done"),
-                F.max("changed_at").alias("last_change"),
-            )
+        states = versions.groupBy(*BY_CHECK).agg(
+            F.min(opening).alias("cart"),
+            F.min("closing").alias("first_done"),
+            F.max("closing").alias("last_done"),
+            F.max("changed_at").alias("last_change"),
         )
+        # Each DONE time passes by the state store, on its way to the journal.
+        return stacked(states, versions.dropna(subset="closing").select(*CHECK, "closing"))
 
     def _carts(self, states: DataFrame) -> DataFrame:
         deadline = F.when(F.col("cart.quantity") > 0, midnight(F.date_add("cart.best_before", 1)))
