@@ -95,7 +95,7 @@ def hidden_steps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     )
     undone = resolved.where(is_expired | is_action).join(steps.where(is_action), DAY_STATUS, "left_anti")
     undone_reason = F.when(is_expired, "expired").otherwise("unfinished")
-    return judged.dropna(subset="reason").union(undone.select(*DAY_STATUS, "tool", undone_reason))
+    return judged.dropna(subset="reason").distinct().union(undone.select(*DAY_STATUS, "tool", undone_reason))
 
 
 def task_steps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
