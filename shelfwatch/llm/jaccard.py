@@ -153,8 +153,9 @@ class JaccardJoin:
         """The sets in the global order, without the shingles that no other set has."""
         postings = self._hopeful_sets().select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         frequencies = staged(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+        # The frequencies grow with the corpus, so they are never broadcast. Adaptive execution splits hot shingles.
         return staged(
-            lookup(postings, frequencies, ["shingle"], "inner")
+            postings.join(frequencies.hint("merge"), "shingle")
             .repartition("doc_id")
             .groupBy("doc_id", "n_shingles")
             .agg(F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("shingles"))
