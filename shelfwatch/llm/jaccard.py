@@ -177,8 +177,8 @@ class JaccardJoin:
         sizes = members.groupBy("pivot").agg(self._blocks("places").alias("blocks"))
         return staged(lookup(members, sizes, ["pivot"], "inner"))
 
-    def _links(self, placed: DataFrame, spanning: bool) -> DataFrame:
-        """Join each tile: the sets of one ``pivot``, block ``in_tree`` against the block that ``probes``."""
+    def _links(self, placed: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+        """Join each tile: the ``sets`` of one ``pivot``, block ``in_tree`` against the block that ``probes``."""
         percent = self.percent
 
         def join(batch: pa.RecordBatch, tiles: list[slice]) -> Columns:
@@ -191,7 +191,7 @@ class JaccardJoin:
             F.expr("block = tree_block AS in_tree"),
             F.expr("block = probe_block AS probes"),
         )
-        with_sets = tiled.join(self._ordered.hint("merge"), "doc_id")
+        with_sets = tiled.join(sets.hint("merge"), "doc_id")
         return staged(map_groups(with_sets, "tile", join, "left_id long, right_id long, similarity double"))
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between two representatives, as ``left_id`` below ``right_id``, with their ``similarity``."""
         everyone = self._groups.withColumn("settled", F.lit(False))
-        return self._links(self._all_tiles(everyone), spanning=False).distinct()
+        return self._links(self._all_tiles(everyone), self._ordered, spanning=False).distinct()
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the lowest id that links lead to.
@@ -222,11 +222,13 @@ class JaccardJoin:
             if(pmod(xxhash64(doc_id, pivot), {_MEMBERS_PER_BRIDGE}) = 0, array(0, 1), array(0)),
             home -> pmod(xxhash64(doc_id, pivot, home), blocks)))) AS block"""
         housed = self._groups.selectExpr("*", homes).selectExpr("*", "block AS tree_block", "block AS probe_block")
-        roots = _roots(self._links(housed, spanning=True))
+        roots = _roots(self._links(housed, self._ordered, spanning=True))
         if not (divided := self._groups.where("blocks > 1")).isEmpty():
             members = _beside_largest_component(divided, roots)
             if not members.where("NOT settled").isEmpty():
-                further = self._links(self._all_tiles(members), spanning=True)
+                tiles = self._all_tiles(members)
+                their_sets = lookup(self._ordered, staged(tiles.select("doc_id").distinct()), ["doc_id"], "left_semi")
+                further = self._links(tiles, their_sets, spanning=True)
                 roots = _roots(further.drop("similarity").union(roots.select("root", "doc_id")))
         labelled = lookup(self.membership, roots.toDF("representative", "root"), ["representative"])
         return labelled.select("doc_id", "n_shingles", F.coalesce("root", "representative").alias("component_id"))
