@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.session import default_setting
-from shelfwatch.sources.scratch import stored
+from shelfwatch.sources.scratch import stored, stored_result
 
 INPUT = "input_row"
 
@@ -38,6 +38,12 @@ def staged(rows: DataFrame) -> DataFrame:
         return stored(rows)
 
 
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    with freeing_shuffles(spark):
+        return stored_result(compute)
+
+
 def fold(folds: int) -> Column:
     """The stable fold of a document, from the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

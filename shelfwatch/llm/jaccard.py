@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfwatch.llm.batches import Columns, map_groups, with_results
-from shelfwatch.llm.frames import read_table, staged
+from shelfwatch.llm.frames import read_table, staged, staged_result
 from shelfwatch.llm.prefix_tree import PrefixTree, Probes
 from shelfwatch.llm.ragged import Ragged, Words, mixed, ranges
 from shelfwatch.operators.graph import connected_components
@@ -117,44 +117,39 @@ class JaccardJoin:
         schema = "n_shingles long, fingerprint binary, shingles array<long>"
         return with_results(docs, ["text"], sets, schema).drop("text")
 
-    @cached_property
-    def _census(self) -> DataFrame:
-        return staged(self._with_sets(self._texts(), _CENSUS_MARGIN * (100 - self.percent) / 100))
-
-    @cached_property
-    def membership(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_shingles`` and its ``representative``, the lowest id with an equal set."""
-        largest = F.max(F.struct("n_shingles", "fingerprint")).alias("set")
-        documents = self._census.groupBy("doc_id").agg(largest, F.count("*").alias("rows")).select("*", "set.*")
-        firsts = documents.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-        represented = lookup(documents, firsts, ["fingerprint"])
-        return staged(represented.withColumn("representative", F.coalesce("first", "doc_id")).drop("set", "first"))
-
     def _least_overlap(self) -> Column:
         return F.expr(f"({self.percent} * n_shingles + 99) div 100")
 
-    def _hopeful_sets(self) -> DataFrame:
-        """The whole sets of the representatives that may still share enough with another."""
-        sightings = self._census.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    def _screen(self) -> DataFrame:
+        census = staged(self._with_sets(self._texts(), _CENSUS_MARGIN * (100 - self.percent) / 100))
+        sightings = census.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         seen_once = sightings.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("seen")).where("seen = 1")
         original = seen_once.groupBy("doc_id").agg(F.count("*").alias("original"))
         shareable = F.col("n_shingles") - F.coalesce("original", F.lit(0))
-        hopeful = staged(
-            self.membership.where("doc_id = representative AND n_shingles > 0")
-            .join(original, "doc_id", "left")
-            .where((F.col("rows") > 1) | (shareable >= self._least_overlap()))
-            .select("doc_id", F.col("fingerprint").alias("wanted"))
-        )
-        texts = lookup(self._texts(), hopeful, ["doc_id"], "inner")
-        return staged(self._with_sets(texts).where("fingerprint = wanted").drop("fingerprint", "wanted"))
+        may_link = (F.col("rows") > 1) | (shareable >= self._least_overlap())
+        hopeful = F.expr("doc_id = representative AND n_shingles > 0") & may_link
+        return _represented(census).join(original, "doc_id", "left").withColumn("hopeful", hopeful).drop("original")
 
     @cached_property
-    def _ordered(self) -> DataFrame:
-        """The sets in the global order, without the shingles that no other set has."""
-        postings = self._hopeful_sets().select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    def _screened(self) -> DataFrame:
+        """Each document, and if it is ``hopeful``: a representative that may still share enough with another."""
+        return staged_result(self.docs.sparkSession, self._screen)
+
+    @property
+    def membership(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_shingles`` and its ``representative``, the lowest id with an equal set."""
+        return self._screened.select("doc_id", "n_shingles", "representative")
+
+    def _whole_sets(self, chosen: DataFrame) -> DataFrame:
+        wanted = staged(chosen.select("doc_id", F.col("fingerprint").alias("wanted")))
+        texts = lookup(self._texts(), wanted, ["doc_id"], "inner")
+        return staged(self._with_sets(texts).where("fingerprint = wanted").drop("fingerprint", "wanted"))
+
+    def _order(self, chosen: DataFrame) -> DataFrame:
+        postings = self._whole_sets(chosen).select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         frequencies = staged(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
         # The frequencies grow with the corpus, so they are never broadcast. Adaptive execution splits hot shingles.
-        return staged(
+        return (
             postings.join(frequencies.hint("merge"), "shingle")
             .repartition("doc_id")
             .groupBy("doc_id", "n_shingles")
@@ -162,6 +157,11 @@ class JaccardJoin:
             .where(F.size("shingles") >= self._least_overlap())
         )
 
+    @cached_property
+    def _ordered(self) -> DataFrame:
+        """The hopeful sets in the global order, without the shingles that no other set has."""
+        return staged_result(self.docs.sparkSession, partial(self._order, self._screened.where("hopeful")))
+
     def _blocks(self, places: Column | str) -> Column:
         return F.coalesce(F.ceil(F.sum(places) / self.block_size), F.lit(0))
 
@@ -234,6 +234,15 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce("root", "representative").alias("component_id"))
 
 
+def _represented(census: DataFrame) -> DataFrame:
+    """Each document with the number of its ``rows``, its largest set, and that set's ``representative``."""
+    largest = F.max(F.struct("n_shingles", "fingerprint")).alias("set")
+    documents = census.groupBy("doc_id").agg(largest, F.count("*").alias("rows")).select("*", "set.*")
+    firsts = documents.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    represented = lookup(documents, firsts, ["fingerprint"])
+    return represented.withColumn("representative", F.coalesce("first", "doc_id")).drop("set", "first")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """The lowest id of its component, ``root``, for each linked ``doc_id`` but that one."""
     memberships = links.select(F.explode(F.array("left_id", "right_id")).alias("node"), F.expr("left_id AS link"))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from shelfwatch.llm.jaccard import JaccardJoin, near_duplicate_components
 from shelfwatch.llm.prefix_tree import PrefixTree, Probes
+from shelfwatch.sources.scratch import scratch_scope
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, cluttered, documents, prose, table, words_of
 from tests.support import data_dir
 
@@ -91,6 +92,13 @@ def test_the_threshold_is_inclusive_and_an_id_has_its_largest_set(spark):
     assert sorted(map(tuple, JaccardJoin(docs, 1, 85).components().collect())) == [(1, 20, 1), (2, 17, 1), (3, 14, 3)]
 
 
+def test_membership_outlives_the_shingles_that_it_was_found_from(spark):
+    with scratch_scope() as tables:
+        membership = JaccardJoin(documents(spark, ["a b", "c", "A  B", None, ""])).membership
+        assert sorted(map(tuple, membership.collect())) == [(0, 1, 0), (1, 1, 1), (2, 1, 0), (3, 0, 3), (4, 0, 4)]
+        assert not [folder for folder in tables if "shingles" in spark.read.parquet(folder.path).columns]
+
+
 def test_no_documents_and_bad_parameters(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
     with pytest.raises(ValueError):
