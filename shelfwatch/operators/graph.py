@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import Groups, Least
 from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.scratch import iterate
@@ -15,7 +14,8 @@ _DOUBLINGS = 64
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    return Groups.of(links, ["hub"]).share(least=Least("node")).rows()
+    """Add the ``least`` node of each hub. It is aggregated before the shuffle, so no task needs a hub's links whole."""
+    return lookup(links, links.groupBy("hub").agg(F.min("node").alias("least")), ["hub"], "inner")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014), neither of which adds edges.
 
     Args:
-        memberships: Rows of ``node`` and ``link``, of any orderable types.
+        memberships: Rows of ``node`` and ``link``, of any orderable types. A null link joins nothing.
 
     Returns:
         ``node`` and ``root``, the least node of its component, for each node that is not a root.

@@ -35,6 +35,11 @@ def test_components_of_a_long_path_a_hub_and_loose_nodes(spark, either_size):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_null_link_joins_nothing(spark):
+    memberships = spark.createDataFrame([(1, None), (2, None), (3, 7), (4, 7)], "node int, link int")
+    assert_same_rows(rows_of(connected_components(memberships)), [(4, 3)])
+
+
 def test_chains_that_merge(spark, either_size):
     successors = {node: node + 1 for node in range(37)} | {37: None, 99: None} | dict.fromkeys(range(50, 90), 20)
     expected = []
