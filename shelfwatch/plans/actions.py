@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from shelfwatch.vocabulary import ACTIONED, BY_CHECK, CHECK, UNKNOWN_ACTION
 # Result statuses in the order of progress, which decides between results of one instant.
 RESULT_PROGRESS = ("OPEN", "PROCESSING", "ERROR", "DONE")
 
+_CHECK_IN_COUNTRY = ["country_code", "check_id"]
+
 
 def latest_results(results: DataFrame, run: Run) -> DataFrame:
     """The window's latest result of each check and action."""
@@ -30,6 +34,26 @@ def finished_actions(results: DataFrame) -> DataFrame:
     return last_version(done, [*CHECK, "action_name"], ["changed_at", "quantity"])
 
 
+def _outcomes(results: DataFrame, run: Run) -> DataFrame:
+    """The latest results, and whether each ``counts``: it is finished, or names no action."""
+    return latest_results(results, run).selectExpr(
+        *_CHECK_IN_COUNTRY,
+        "store_no AS result_store_no",
+        "action_name",
+        "action_name IS NULL OR status <=> 'DONE' AS counts",
+        "quantity AS result_quantity",
+    )
+
+
+def _as_actions(matched: DataFrame) -> DataFrame:
+    tool = F.concat(F.lit(f"{ACTIONED}_"), F.coalesce("action_name", F.lit(UNKNOWN_ACTION)))
+    return (
+        matched.where("counts IS NOT FALSE")
+        .withColumns({"tool": tool, "quantity": F.coalesce("result_quantity", "quantity")})
+        .drop("action_name", "counts", "result_quantity")
+    )
+
+
 def split_by_action(carts: DataFrame, results: DataFrame, run: Run) -> DataFrame:
     """One row per actioned cart and finished action, with its ``tool`` and ``quantity``.
 
@@ -37,25 +61,21 @@ def split_by_action(carts: DataFrame, results: DataFrame, run: Run) -> DataFrame
     named actions are all unfinished gives nothing. Results are matched by check id in the whole
     country, as in the published figures; ``result_store_no`` says where each came from.
     """
-    latest = latest_results(results, run).selectExpr(
-        "country_code",
-        "check_id",
-        "store_no AS result_store_no",
-        "action_name",
-        "status AS result_status",
-        "quantity AS result_quantity",
-    )
-    return (
-        carts.join(latest, ["country_code", "check_id"], "left")
-        .where("action_name IS NULL OR result_status = 'DONE'")
-        .withColumns(
-            {
-                "tool": F.concat(F.lit(f"{ACTIONED}_"), F.coalesce("action_name", F.lit(UNKNOWN_ACTION))),
-                "quantity": F.coalesce("result_quantity", "quantity"),
-            }
-        )
-        .drop("action_name", "result_status", "result_quantity")
-    )
+    return _as_actions(carts.join(_outcomes(results, run), _CHECK_IN_COUNTRY, "left"))
+
+
+def split_once_per_action(carts: DataFrame, results: DataFrame, run: Run, keys: Sequence[str]) -> DataFrame:
+    """As :func:`split_by_action`, with one row per ``keys`` and tool: from the cart's own store, or else the lowest.
+
+    A cart meets only those two stores' results, however many stores share its check id.
+    """
+    outcomes = _outcomes(results, run)
+    lowest = first_version(outcomes, [*_CHECK_IN_COUNTRY, "action_name", "counts"], ["result_store_no"])
+    at_home = carts.withColumn("result_store_no", F.col("store_no"))
+    own = at_home.join(outcomes, [*_CHECK_IN_COUNTRY, "result_store_no"])
+    candidates = _as_actions(own.unionByName(carts.join(lowest, _CHECK_IN_COUNTRY, "left")))
+    preference = [F.expr("result_store_no != store_no"), "result_store_no"]
+    return first_version(candidates, [*keys, "tool"], preference).drop("result_store_no")
 
 
 def split_actions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

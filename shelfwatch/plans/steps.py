@@ -14,7 +14,7 @@ from shelfwatch.functions.clocks import day_of, opening_instant
 from shelfwatch.functions.predicates import holds, is_actioned
 from shelfwatch.functions.workflow import Step, day_state, is_step, needs_repair, reaction_class
 from shelfwatch.operators.versions import first_version
-from shelfwatch.plans.actions import split_by_action
+from shelfwatch.plans.actions import split_once_per_action
 from shelfwatch.plans.ledger import preferred_rule
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import (
@@ -85,12 +85,8 @@ def with_actions_split(steps: DataFrame, results: DataFrame, run: Run) -> DataFr
         .otherwise(Step.ACTIONED.value)
     )
     steps = stored(steps.withColumn("tool_order", order))
-    actions = first_version(
-        split_by_action(steps.where(tool == ACTIONED), results, run),
-        [*TASK, "work_date", "tool"],
-        [F.expr("result_store_no != store_no"), "result_store_no"],
-    )
-    return steps.where(tool != ACTIONED).unionByName(actions.drop("result_store_no"))
+    actions = split_once_per_action(steps.where(tool == ACTIONED), results, run, [*TASK, "work_date"])
+    return steps.where(tool != ACTIONED).unionByName(actions)
 
 
 def with_reaction(steps: DataFrame) -> DataFrame:
