@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_RUN, Run
@@ -21,6 +21,14 @@ from shelfwatch.vocabulary import ARTICLE_PARTS, BY_TASK, ITEM, SHELF_DATE, STOR
 
 REPLACEMENT_HOURS = 168
 
+_DIGEST_CHARS = 64
+
+
+def _lot_key() -> Column:
+    """The lot number in one spelling. A long one becomes its digest, which no shorter one can equal."""
+    lot = F.translate(F.trim("lot_no"), ascii_lowercase, ascii_uppercase)
+    return F.when(F.length(lot) < _DIGEST_CHARS, lot).otherwise(F.sha2(lot, 256))
+
 
 def lot_recall_groups(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Group the tasks that may hold the same goods, to scope a recall across a country's stores.
@@ -29,8 +37,7 @@ def lot_recall_groups(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     by a listing's best-before date. A group is named after its least task.
     """
     tasks = Sources(spark, data_dir, run.countries).tasks.withColumn("node", F.struct(*TASK))
-    lot = F.translate(F.trim("lot_no"), ascii_lowercase, ascii_uppercase)
-    by_lot = tasks.select("node", "country_code", "article_no", lot.alias("lot")).where("lot != ''")
+    by_lot = tasks.select("node", "country_code", "article_no", _lot_key().alias("lot")).where("lot != ''")
     by_date = tasks.select("node", *SHELF_DATE).dropna()
     links = stacked(by_lot, by_date)
     roots = connected_components(links.select("node", F.struct(*links.columns[1:]).alias("link")))
