@@ -5,9 +5,10 @@ All of it is built-in expressions over one row at a time, in a single scan with
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _SPACES = " \t\n\v\f\r"
 _NOT_BLANK = f"[^{_SPACES}]"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_HASH_PRIME = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -92,31 +94,55 @@ def _surplus(values: Column) -> Column:
     return (F.size(values) - F.size(F.array_distinct(values))).cast("long")
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sort the windows to bring equal ones together, then count the words that those cover."""
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. Sorting them must bring equal keys together."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            return (key(value) == key(F.get(ordered, place - 1))) | (key(value) == key(F.get(ordered, place + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 60-bit hash of each five-word window, from one checksum per word."""
+
+    def of_checksums(checksums: Column) -> Column:
+        def extended(hashes: Column, step: int) -> Column:
+            following = F.slice(checksums, step + 1, F.size(checksums))
+            return F.zip_with(hashes, following, lambda so_far, word: F.shiftleft(so_far, 7).bitwiseXOR(word))
+
+        return F.slice(reduce(extended, range(1, _WINDOW_WORDS), checksums), 1, F.size(checksums) - _WINDOW_WORDS + 1)
+
+    return let(F.transform(words, F.crc32), of_checksums)
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-    return let(let(F.sort_array(placed), starts_of_repeats), covered)
+def _suspects(hashes: Column) -> Column:
+    """The starts of the windows that may be repeated, or null if none is. Each is sorted as one number."""
+    placed = F.transform(hashes, lambda value, start: F.shiftleft(value % _HASH_PRIME, 32) + start)
+    twins = _with_twins(placed, lambda value: F.shiftright(value, 32))
+    return F.when(_surplus(hashes) > 0, F.transform(twins, lambda value: value.bitwiseAND(0x7FFFFFFF).cast("int")))
 
 
 def repeated_words(words: Column) -> Column:
-    """The number of words in five-word windows that occur twice or more."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    # Inside a lambda, slice() would copy the whole array for every window.
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + at] for at in range(_WINDOW_WORDS))))
-    in_repeats = let(windows, lambda windows: F.when(_surplus(windows) > 0, _words_in_repeats(windows)))
-    return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, in_repeats), F.lit(0))
+    """The number of words in five-word windows that occur twice or more.
+
+    Hashes rule out most windows. The others are compared by their words, so a collision changes no count.
+    """
+
+    def window(start: Column) -> Column:
+        # Inside a lambda, slice() would copy the whole array for every window.
+        spelling = F.concat_ws(" ", *(words[start + at] for at in range(_WINDOW_WORDS)))
+        return F.struct(spelling.alias("words"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
+        return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
+
+    repeats = _with_twins(F.transform(let(_window_hashes(words), _suspects), window), itemgetter("words"))
+    return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, let(F.sort_array(repeats["start"]), covered)), F.lit(0))
 
 
 def _counts(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from zlib import crc32
 
 from shelfwatch.llm.quality_rules import WORD_AND_LINE_COUNTS_SQL, apply_quality_rules, document_rule_verdicts
 from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, by_id, cluttered, documents, prose, words_of
@@ -31,6 +32,13 @@ def test_counts_on_odd_repeated_and_cluttered_rows(spark):
         assert row.words == "extra" and row.kept in (False, not row.base_failed)
 
 
+def test_windows_with_equal_checksums_are_no_repeats(spark):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    ours, theirs = "a b plumless c d", "a b buckeroo c d"
+    rows = by_id(apply_quality_rules(documents(spark, [f"{ours} {theirs}", f"{ours} x {theirs} y {ours}"])))
+    assert [row.n_repeat_words for row in rows.values()] == [0, 10]
+
+
 def test_failed_lines_go_and_a_large_loss_rejects(spark):
     body = prose(random.Random(2), 150)
     junk = ["Home | News | Shop", "Start » Garden » Tools", "We use cookies.", "BUY!!! NOW!!! $$$", "Read more"]
