@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
 from shelfwatch.operators.graph import connected_components, follow_chains
 from shelfwatch.reports.lots import lot_recall_groups
 from shelfwatch.sources.scratch import stored
@@ -72,3 +76,11 @@ def test_recall_groups(spark, tangled):
     ]
     assert max(row[-1] for row in expected) > 1
     assert_same_rows(rows_of(lot_recall_groups(spark, tangled)), expected)
+
+
+def test_long_lot_numbers_link_just_as_short_ones(spark, tangled, tmp_path):
+    tasks = shutil.copytree(tangled, tmp_path / "long_lots") / "task_versions.parquet"
+    versions = pq.read_table(tasks)
+    lots = pc.replace_substring_regex(versions["lot_no"], "^( *)([^ ])", rf"\1{'x' * 5000}\2")
+    pq.write_table(versions.set_column(versions.column_names.index("lot_no"), "lot_no", lots), tasks)
+    assert_same_rows(rows_of(lot_recall_groups(spark, str(tasks.parent))), rows_of(lot_recall_groups(spark, tangled)))
