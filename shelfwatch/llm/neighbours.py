@@ -3,6 +3,7 @@
 The graph is built by NN-descent (Dong, Charikar and Li, 2011). Each pass joins every node's links,
 forward and reverse, to their vectors, and the members of each such neighbourhood try each other as
 neighbours. Queries then walk the graph greedily, all at once, with a join for each step.
+A sample of them is also answered by brute force, and the walk widens until it finds enough of those answers.
 
 Both keep *lists* of the same shape: a ``node`` with its vector's ``code``, the best nodes ``near``
 it so far with their ``scores``, and those of them that the last pass found, which are ``fresh``.
@@ -11,6 +12,7 @@ Equal vectors are one node, named by their 64-bit hash, so a hot vector costs no
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +36,18 @@ _ENTRY_NODES = 1024
 _ENTRIES_PER_QUERY = 4
 _BROADCAST_STEP_BYTES = 8 << 20
 _MOST_PASSES = 200
+_SAMPLED_QUERIES = 256
+_STANDARD_ERRORS = 3
+# Codes cannot order scores that differ by a smaller share, however wide the beam.
+_TIED_SHARE = 2.0**-14
+
+_log = logging.getLogger(__name__)
+
+
+def _padded(lists: pa.Array, dimensions: int) -> np.ndarray:
+    given, vectors = Ragged.of_lists(lists), np.zeros((len(lists), dimensions))
+    vectors[given.owners, ranges(0, given.lengths)] = given.values
+    return vectors
 
 
 @dataclass(frozen=True)
@@ -51,8 +65,7 @@ class Codes:
         """Add the ``code`` of each ``embedding``, which is first cut or padded with zeros to the dimensions."""
 
         def encode(batch: pa.RecordBatch) -> Columns:
-            given, vectors = Ragged.of_lists(batch["vector"]), np.zeros((batch.num_rows, self.dimensions))
-            vectors[given.owners, ranges(0, given.lengths)] = given.values
+            vectors = _padded(batch["vector"], self.dimensions)
             scales = np.maximum(np.abs(vectors).max(axis=1), 1e-300) / 32767
             codes = np.empty(len(vectors), self.layout)
             # The bound keeps products within the range of single precision.
@@ -182,6 +195,14 @@ def _still_moving(beams: DataFrame) -> DataFrame:
     return beams.where("size(fresh) > 0")
 
 
+def _recall(results: DataFrame, bounds: DataFrame) -> tuple[float, float]:
+    """The mean share of a query's true neighbours that are among its results, and the mean's standard error."""
+    is_true = F.col("score") >= F.col("least") - _TIED_SHARE * F.abs("least")
+    by_query = bounds.join(results, "query_id", "left").groupBy("query_id", "due")
+    shares = by_query.agg((F.count_if(is_true) / F.col("due")).alias("share")).toArrow()["share"].to_numpy()
+    return (shares.mean(), shares.std() / math.sqrt(len(shares))) if len(shares) else (1.0, 0.0)
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index of vectors, in stored tables.
@@ -259,26 +280,16 @@ class NeighbourGraph:
         arrived = self.hubs.join(visits.hint("broadcast" if are_few else "merge"), "hub")
         return _improved(beams, map_slices(arrived, score, _OFFERS), width)
 
-    def search(self, queries: DataFrame, beam_width: int = 128, other_ids_only: bool = False) -> DataFrame:
-        """The ``max_results`` nearest vectors found for each row of ``vec_id`` and ``embedding``.
-
-        A query keeps its best ``beam_width`` nodes and visits their neighbours until none is better.
-        Unusable queries, as in :meth:`build`, have no results. Of rows that share an id, one is asked.
-
-        Returns:
-            ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
-            vectors in double precision. Ties go to the lower id.
-        """
-        width, by_id = max(beam_width, self.max_results + 1), _usable(queries).groupBy("vec_id")
-        asked = staged(by_id.agg(F.min("node").alias("node"), F.min_by("embedding", "node").alias("embedding")))
-        with freeing_shuffles(queries.sparkSession):
-            start = self._at_entries(asked.drop("vec_id").dropDuplicates(["node"]))
-            beams = iterate(start, partial(self._step, width=width), _still_moving, _MOST_PASSES)
+    def _walked(self, beams: DataFrame, width: int) -> DataFrame:
+        with freeing_shuffles(beams.sparkSession):
+            return iterate(beams, partial(self._step, width=width), _still_moving, _MOST_PASSES)
 
+    def _ranked(self, asked: DataFrame, beams: DataFrame, rescored: int, other_ids_only: bool) -> DataFrame:
+        """Each query's results, by the exact scores of the first ``rescored`` nodes of its beam."""
         finalists = lookup(asked, beams.select("node", "near"), ["node"], "inner").select(
             F.col("vec_id").alias("query_id"),
             F.col("embedding").cast("array<double>").alias("query"),
-            F.explode(F.slice("near", 1, 2 * self.max_results + 10)).alias("node"),
+            F.explode(F.slice("near", 1, rescored)).alias("node"),
         )
         products = F.zip_with("query", "embedding", lambda left, right: F.coalesce(left * right, F.lit(0.0)))
         exact = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -288,6 +299,63 @@ class NeighbourGraph:
         ranked = (found.where("vec_id != query_id") if other_ids_only else found).withColumn("rank", rank)
         return ranked.where(F.col("rank") <= self.max_results).select("query_id", "rank", "vec_id", "score")
 
+    def _true_bounds(self, sample: DataFrame, other_ids_only: bool) -> DataFrame:
+        """How many results are ``due`` to each of a few queries, and their ``least`` score, by a scan of all nodes."""
+        dimensions, size = self.codes.dimensions, self.max_results
+        table = sample.select("vec_id", F.slice("embedding", 1, dimensions).alias("vector")).toArrow()
+        query_ids, queries = table["vec_id"].to_numpy(), _padded(table["vector"].combine_chunks(), dimensions)
+
+        def scan(batches: Slices) -> Iterator[Columns]:
+            best = np.full((len(queries), size), -np.inf)
+            for batch in batches:
+                ids = Ragged.of_lists(batch["ids"])
+                scores = (queries @ _padded(batch["embedding"], dimensions).T).take(ids.owners, axis=1)
+                if other_ids_only:
+                    scores[query_ids[:, None] == ids.values] = -np.inf
+                best = np.partition(np.hstack([best, scores]), -size)[:, -size:]
+            which, places = np.nonzero(best > -np.inf)
+            yield {"query_id": query_ids[which], "score": best[which, places]}
+
+        of_tasks = map_slices(self.nodes.select("embedding", "ids"), scan, "query_id long, score double")
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+        nearest = of_tasks.withColumn("place", place).where(F.col("place") <= size)
+        return nearest.groupBy("query_id").agg(F.count("*").alias("due"), F.min("score").alias("least"))
+
+    def search(
+        self, queries: DataFrame, beam_width: int = 128, other_ids_only: bool = False, min_recall: float = 0.9
+    ) -> DataFrame:
+        """The ``max_results`` nearest vectors found for each row of ``vec_id`` and ``embedding``.
+
+        A query keeps a beam of its best nodes and visits their neighbours until none is better.
+        Unusable queries, as in :meth:`build`, have no results. Of rows that share an id, one is asked.
+
+        Args:
+            beam_width: The number of nodes in a beam at first.
+            min_recall: The share of the true neighbours to find, on average over the queries. It is measured
+                on a sample of them against all vectors, and logged. All beams double until the sample clears
+                it by three standard errors, or until they hold the whole index.
+
+        Returns:
+            ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
+            vectors in double precision. Ties go to the lower id.
+        """
+        width, by_id = max(beam_width, self.max_results + 1), _usable(queries).groupBy("vec_id")
+        asked = staged(by_id.agg(F.min("node").alias("node"), F.min_by("embedding", "node").alias("embedding")))
+        beams = self._walked(self._at_entries(asked.drop("vec_id").dropDuplicates(["node"])), width)
+
+        sample = staged(asked.orderBy(F.xxhash64("vec_id")).limit(_SAMPLED_QUERIES))
+        bounds = staged(self._true_bounds(sample, other_ids_only))
+        node_count, rescored = self.nodes.count(), 2 * self.max_results + 10
+        while width < node_count:
+            recall, error = _recall(self._ranked(sample, beams, rescored, other_ids_only), bounds)
+            _log.info("recall %.3f (standard error %.3f) with beams of %d nodes", recall, error, width)
+            if recall - _STANDARD_ERRORS * error >= min_recall:
+                return self._ranked(asked, beams, rescored, other_ids_only)
+            width *= 2
+            # Every node is visited again, as there is now room for neighbours that were turned away.
+            beams = self._walked(beams.withColumn("fresh", F.col("near")), width)
+        return self._ranked(asked, beams, width, other_ids_only)
+
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 other embeddings with the largest inner products, for every embedding whose id is divisible by 20."""

@@ -32,6 +32,20 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id], rel=1e-12) for row in rows)
 
 
+def test_a_beam_too_narrow_for_the_index_widens_until_recall_is_met(spark):
+    matrix = np.random.default_rng(1).normal(size=(3000, 48)).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+    graph = NeighbourGraph.build(vectors, degree=10)
+    rows = graph.search(vectors.where("vec_id % 5 = 0"), beam_width=24, other_ids_only=True).collect()
+
+    products = matrix.astype(np.float64) @ matrix.astype(np.float64).T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products[::5])[:, :20]
+    assert len(rows) == best.size
+    assert np.mean([row.vec_id in best[row.query_id // 5] for row in rows]) >= 0.9
+    assert graph.search(vectors.limit(0)).collect() == []
+
+
 def test_odd_vectors_ties_and_queries_from_outside(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0]), (5, [3e38, 0.0])]
     unusable = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (None, [1.0])]
