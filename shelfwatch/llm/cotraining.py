@@ -8,6 +8,7 @@ surest of, for the other to learn from. The two calibrated views are then combin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -28,6 +29,7 @@ from shelfwatch.sources.scratch import scratch_scope, stored
 _WORD_BITS, _BIGRAM_BITS, _CATEGORY_BITS = 8, 9, 6
 _BYTE_KINDS = (b"\n", b" ", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".,", b"!\"#$%&'()*+/:;<=>?@[\\]^_`{|}~")
 _FOLDS = 3
+_LEAST_CLASS_SHARE = 0.1
 
 
 def content_features(pages: pa.RecordBatch) -> np.ndarray:
@@ -125,17 +127,26 @@ def _view_odds(features: DataFrame, classifiers: dict[View, Linear]) -> DataFram
 
 def _with_features(examples: DataFrame, features: DataFrame) -> pa.Table:
     """Fetch the features of a bounded number of examples, once each even if their documents are repeated."""
-    found = features.join(F.broadcast(examples), "doc_id").groupBy(*examples.columns)
+    keys = [name for name in examples.columns if name in features.columns]
+    found = features.join(F.broadcast(examples), keys).groupBy(*examples.columns)
     return found.agg(*(F.min(view.name).alias(view.name) for view in VIEWS)).toArrow().sort_by("doc_id")
 
 
+def _quotas(total: int, good_share: float) -> dict[bool, int]:
+    """Divide the places of an exchange by the classes' shares, without letting a rare class go empty."""
+    least = math.ceil(_LEAST_CLASS_SHARE * total)
+    good = min(max(int(total * good_share), least), total - least)
+    return {True: good, False: total - good}
+
+
 def _confident(odds: DataFrame, teacher: View, quotas: dict[bool, int], confidence: float) -> DataFrame:
-    """The documents of each class that a view is surest of."""
+    """The documents of each class that a view is surest of. Of those that share a ``text_key``, one competes."""
 
     def of_class(good: bool) -> DataFrame:
         sureness = F.col(teacher.name) * (1 if good else -1)
-        surest = odds.where(sureness >= np.log(confidence / (1 - confidence))).orderBy(-sureness, "doc_id")
-        return surest.limit(quotas[good]).select("doc_id", F.lit(good).alias("good"))
+        sure = odds.where(sureness >= np.log(confidence / (1 - confidence)))
+        distinct = sure.groupBy("text_key").agg(F.min(F.struct((-sureness).alias("doubt"), "doc_id")).alias("best"))
+        return distinct.orderBy("best").limit(quotas[good]).select("best.doc_id", "text_key", F.lit(good).alias("good"))
 
     return of_class(True).union(of_class(False)).withColumn("teacher", F.lit(teacher.name))
 
@@ -157,7 +168,9 @@ def cotrain(
     Args:
         max_labelled: The classifiers are fitted on at most so many labelled documents, chosen by hash.
         exchanges: How often the views teach each other. Every time, all unlabelled documents compete.
+            Those with equal content features count as one text, which is taught in one exchange only.
         per_exchange: The most pseudo-labels that a view gives at a time, in the labels' class proportions.
+            Each class has at least a tenth of the places.
         confidence: The least calibrated probability of a pseudo-label. Ties go to the lower id.
     """
     truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
@@ -167,23 +180,25 @@ def cotrain(
 
     with scratch_scope():
         encoded = _with_page_results(docs, encode, "content binary, metadata binary")
-        features = stored(encoded.select("doc_id", "content", "metadata").where("doc_id IS NOT NULL"))
+        text_key = F.xxhash64("content").alias("text_key")
+        features = stored(encoded.select("doc_id", text_key, "content", "metadata").where("doc_id IS NOT NULL"))
         present = truth.join(features, "doc_id", "left_semi")
         labelled = _with_features(present.orderBy(F.xxhash64("doc_id")).limit(max_labelled), features)
         good_share = (np.sum(labelled["good"].to_numpy()) + 1) / (len(labelled) + 2)
         prior = float(np.log(good_share / (1 - good_share)))
-        quotas = {True: int(per_exchange * good_share), False: int(per_exchange * (1 - good_share))}
+        quotas = _quotas(per_exchange, good_share)
 
         taught = dict.fromkeys(VIEWS, labelled.slice(0, 0))
         classifiers = {view: _calibrated(view, labelled, taught[view], prior) for view in VIEWS}
+        used = pa.table({"text_key": pa.array([], pa.int64())})
         for _ in range(exchanges):
-            used = docs.sparkSession.createDataFrame(pa.concat_tables(taught.values()).select(["doc_id"]))
-            settled = truth.select("doc_id").union(used)
-            odds = stored(_view_odds(features, classifiers).join(settled, "doc_id", "left_anti"))
+            unused = features.join(F.broadcast(docs.sparkSession.createDataFrame(used)), "text_key", "left_anti")
+            odds = stored(_view_odds(unused, classifiers).join(truth, "doc_id", "left_anti"))
             chosen = reduce(DataFrame.union, (_confident(odds, view, quotas, confidence) for view in VIEWS))
             lessons = _with_features(chosen, features)
+            used = pa.concat_tables([used, lessons.select(["text_key"]).cast(used.schema)])
             for view in VIEWS:
-                from_other = lessons.filter(pc.field("teacher") != view.name).drop_columns("teacher")
+                from_other = lessons.filter(pc.field("teacher") != view.name).select(labelled.column_names)
                 taught[view] = pa.concat_tables([taught[view], from_other.cast(labelled.schema)])
                 classifiers[view] = _calibrated(view, labelled, taught[view], prior)
     return QualityModel(prior, classifiers, {view: len(lessons) for view, lessons in taught.items()})

@@ -43,6 +43,25 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert opinion_of_the_mill(1) < 0.1 < opinion_of_the_mill(0)
 
 
+def _pseudo_label_counts(spark, good, bad, unlabelled_junk, **settings):
+    chance = random.Random(9)
+    pages = [(prose(chance, 200, "abcde"), "library") for _ in range(good)]
+    pages += [(prose(chance, 200, "vwxyz"), "farm") for _ in range(bad)] + [(text, "farm") for text in unlabelled_junk]
+    docs = spark.createDataFrame([(at, text, "en", source, None) for at, (text, source) in enumerate(pages)], DOCUMENTS)
+    labels = spark.createDataFrame([(at, int(at < good)) for at in range(good + bad)], LABELS)
+    return list(cotrain(docs.coalesce(2), labels.coalesce(1), **settings).pseudo_labels.values())
+
+
+def test_a_rare_class_is_still_taught(spark):
+    junk = [prose(random.Random(seed), 200, "vwxyz") for seed in range(20)]
+    assert _pseudo_label_counts(spark, 500, 50, junk, exchanges=1, per_exchange=10) == [1, 1]
+
+
+def test_copies_take_one_place_in_all_exchanges(spark):
+    junk = [prose(random.Random(seed), 200, "vwxyz") for seed in range(5)]
+    assert _pseudo_label_counts(spark, 100, 50, junk[:1] * 400 + junk, exchanges=2) == [5, 5]
+
+
 @pytest.mark.parametrize(
     ("texts", "labels", "score"),
     [([], [], 0.5), (["a", "b", None], [(0, 1), (1, 1), (2, None), (None, 0), (99, 0)], 0.75)],
