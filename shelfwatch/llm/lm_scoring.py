@@ -1,9 +1,12 @@
 """Scoring texts with a log-bilinear neural language model over the corpus's whole vocabulary.
 
 Tokens are the words, with A to Z in lower case, and then an end token. The network predicts
-*symbols*: each frequent word is one, and all other words share one per last byte, which tells of
-their punctuation and endings. Within its symbol, a word has its share of the smoothed corpus counts.
-So the network has a fixed size, while the counts stay a distributed table that grows with the corpus.
+*symbols*. As many words have their own as it takes to cover a given share of the tokens, so the
+network grows with the vocabulary. The rarest share one per last byte, which tells of their
+punctuation and endings; within it, such a word has its share of the smoothed corpus counts.
+
+To keep normalising cheap, only the commonest words are predicted directly. For any other, the
+network predicts its last byte, then a cluster of the words with that ending, and then the word.
 
 Words are known by a 64-bit key: a hash whose lowest byte is the word's last.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import Columns, Slices, map_slices, with_results
-from shelfwatch.llm.frames import fold, read_table, staged
+from shelfwatch.llm.batches import Columns, Slices, map_groups, map_slices, with_results
+from shelfwatch.llm.frames import fold, freeing_shuffles, read_table, staged
 from shelfwatch.llm.log_bilinear import CONTEXT, LogBilinear, Trainer
 from shelfwatch.llm.ragged import Ragged, Words, ranges
 from shelfwatch.operators.skew import lookup
@@ -34,6 +38,8 @@ _ENDINGS = 256
 _END_KEY, _START_SYMBOL = ord(" "), ord("\n")
 _TOKENS_PER_TALLY = 1 << 22
 _WARM_UP_TOKENS = 300_000
+_DIRECT_WORDS = 512
+_PARAMETERS_PER_BLOCK = 1 << 13
 
 
 def token_keys(texts: pa.Array) -> Ragged:
@@ -65,16 +71,22 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens, most frequent first. The first ``modelled`` have symbols of their own."""
+    """The most frequent tokens, most frequent first, and the ``symbols`` of each ending and each modelled token."""
 
     keys: pd.Index
     counts: np.ndarray
-    modelled: int
+    symbols: np.ndarray
+
+    @property
+    def modelled(self) -> int:
+        """So many of the first tokens have symbols of their own."""
+        return len(self.symbols) - _ENDINGS
 
     def ngrams(self, tokens: Ragged) -> np.ndarray:
         """For each token, the symbols before it in its text, and its own."""
-        places = self.keys[: self.modelled].get_indexer(tokens.values)
-        symbols = np.where(places < 0, tokens.values % _ENDINGS, _ENDINGS + places)
+        places = self.keys.get_indexer(tokens.values)
+        is_modelled = (places >= 0) & (places < self.modelled)
+        symbols = self.symbols[np.where(is_modelled, _ENDINGS + places, tokens.values % _ENDINGS)]
         ngrams = np.column_stack([*(np.roll(symbols, back + 1) for back in range(CONTEXT)), symbols])
         for back in range(CONTEXT):
             ngrams[ranges(tokens.bounds[:-1], np.minimum(back + 1, tokens.lengths)), back] = _START_SYMBOL
@@ -111,8 +123,9 @@ def _warmed_up(docs: DataFrame, lexicon: Lexicon, network: LogBilinear, tokens:
     return trainer.model
 
 
-def _after_epoch(docs: DataFrame, lexicon: Lexicon, network: LogBilinear) -> LogBilinear:
+def _after_epoch(docs: DataFrame, lexicon: Lexicon, network: LogBilinear, tokens: int) -> LogBilinear:
     """Every task trains a copy on all its tokens, and Spark averages the copies by their numbers of tokens."""
+    bounds = np.append(np.arange(0, len(network.parameters), _PARAMETERS_PER_BLOCK), len(network.parameters))
 
     def train(batches: Slices) -> Iterator[Columns]:
         trainer, seen = Trainer(network, TaskContext.get().partitionId()), 0
@@ -120,43 +133,87 @@ def _after_epoch(docs: DataFrame, lexicon: Lexicon, network: LogBilinear) -> Log
             ngrams = lexicon.ngrams(token_keys(batch["text"]))
             trainer.learn(ngrams)
             seen += len(ngrams)
-        if seen:
-            yield {"tokens": [seen], "parameters": [trainer.model.parameters]}
+        for start, end in pairwise(bounds):
+            change = trainer.model.parameters[start:end] - network.parameters[start:end]
+            if change.any():
+                yield {"start": [start], "change": [(change * np.float32(seen)).tobytes()]}
+
+    def add(batch: pa.RecordBatch, blocks: list[slice]) -> Columns:
+        changes = [np.frombuffer(change, np.float32) for change in batch["change"].to_pylist()]
+        sums = [sum(changes[block]).tobytes() for block in blocks]
+        return {"start": batch["start"].take([block.start for block in blocks]), "change": sums}
 
-    copies = map_slices(docs, train, "tokens double, parameters array<float>")
-    by_place = copies.select("tokens", F.posexplode("parameters").alias("place", "value")).groupBy("place")
-    means = by_place.agg(F.expr("float(sum(tokens * value) / sum(tokens)) AS mean")).toArrow().sort_by("place")
-    return replace(network, parameters=means["mean"].to_numpy()) if len(means) else network
+    schema, parameters = "start long, change binary", network.parameters.copy()
+    with freeing_shuffles(docs.sparkSession):
+        totals = map_groups(map_slices(docs, train, schema), "start", add, schema).toArrow()
+    for start, change in zip(totals["start"].to_pylist(), totals["change"]):
+        parameters[start : start + _PARAMETERS_PER_BLOCK] += np.frombuffer(change.as_py(), np.float32) / tokens
+    return replace(network, parameters=parameters)
+
+
+def _symbol_tree(keys: np.ndarray, own: np.ndarray, by_ending: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Arrange the modelled words, given their ``own`` masses and those of all words ``by_ending``.
+
+    Returns:
+        The symbols for :class:`Lexicon`, and every symbol's parent and mass.
+    """
+    endings = np.append(np.arange(_ENDINGS), keys % _ENDINGS)
+    leaves = np.append(by_ending - np.bincount(keys % _ENDINGS, own, _ENDINGS), own)
+    symbols, tops = np.arange(len(leaves)), min(_ENDINGS + _DIRECT_WORDS, len(leaves))
+    lower = np.delete(symbols, slice(_ENDINGS, tops))
+    lower = lower[np.argsort(endings[lower], kind="stable")]
+    # Equal sums of root probabilities give the fewest siblings per token.
+    bands = np.floor(np.cumsum(np.sqrt(leaves[lower] / leaves.sum())))
+    opens = np.diff(bands + endings[lower], prepend=-1) > 0
+    clusters = np.cumsum(opens) - 1
+    symbols[lower] = tops + opens.sum() + np.arange(len(lower))
+    parents = np.concatenate([np.full(tops, -1), endings[lower][opens], tops + clusters])
+    of_endings, of_clusters = (np.bincount(groups, leaves[lower]) for groups in (endings[lower], clusters))
+    return symbols, parents, np.concatenate([of_endings, leaves[_ENDINGS:tops], of_clusters, leaves[lower]])
 
 
 def fit_language_model(
-    docs: DataFrame, modelled_words: int = 512, dimensions: int = 15, epochs: int = 1, broadcast_words: int = 1_000_000
+    docs: DataFrame,
+    modelled_words: int | None = None,
+    dimensions: int = 15,
+    epochs: int = 1,
+    broadcast_words: int = 1_000_000,
+    coverage: float = 0.95,
 ) -> LanguageModel:
     """Count, and then train on, every token of every ``text``. A null text counts as empty.
 
     The counts are exact. The network's last digits depend on how the rows are partitioned.
 
     Args:
-        modelled_words: So many of the most frequent tokens get vectors of their own.
-        broadcast_words: The counts of at most so many tokens go to every task. Others are joined.
+        modelled_words: A fixed number of words with vectors of their own, in place of ``coverage``.
+        broadcast_words: The counts of so many tokens go to every task, or of the modelled ones if those are
+            more. Others are joined.
+        coverage: The most frequent words get vectors of their own until they make up this share of the
+            tokens, and so do words as frequent as the last. Every task holds all these vectors.
     """
     docs = docs.select("text")
     counts = staged(token_counts(docs))
     band = F.floor(4 * F.log2("count")).alias("band")
     cells = counts.groupBy(band, F.pmod("key", _ENDINGS).alias("ending"))
     census = cells.agg(F.count("*").alias("types"), F.sum("count").alias("tokens")).toArrow().to_pandas()
-    types_from_band = census.groupby("band").types.sum()[::-1].cumsum()
-    frequent = counts.where(band.isin(types_from_band.index[types_from_band <= broadcast_words].tolist()))
-    table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    lexicon = Lexicon(pd.Index(table["key"].to_numpy()), table["count"].to_numpy(), min(modelled_words, len(table)))
-
-    own = lexicon.counts[: lexicon.modelled] + SMOOTHING
-    shared = np.bincount(census.ending, census.tokens + SMOOTHING * census.types, _ENDINGS) + SMOOTHING
-    masses = np.append(shared - np.bincount(lexicon.keys[: lexicon.modelled] % _ENDINGS, own, _ENDINGS), own)
     tokens, types = int(census.tokens.sum()), int(census.types.sum())
-    network = _warmed_up(docs, lexicon, LogBilinear.untrained(masses / masses.sum(), dimensions), tokens)
+    bands = census.groupby("band")[["types", "tokens"]].sum()[::-1]
+    above = bands.cumsum() - bands
+    is_modelled = above.tokens < coverage * tokens if modelled_words is None else above.types < modelled_words
+    frequent = counts.where(band.isin(bands.index[is_modelled | (bands.types.cumsum() <= broadcast_words)].tolist()))
+    table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    keys, key_counts = table["key"].to_numpy(), table["count"].to_numpy()
+    if modelled_words is None:
+        needed = key_counts[np.cumsum(key_counts) - key_counts < coverage * tokens]
+        modelled_words = np.sum(key_counts >= needed.min(initial=tokens + 1))
+
+    by_ending = np.bincount(census.ending, census.tokens + SMOOTHING * census.types, _ENDINGS) + SMOOTHING
+    symbols, parents, masses = _symbol_tree(keys[:modelled_words], key_counts[:modelled_words] + SMOOTHING, by_ending)
+    lexicon = Lexicon(pd.Index(keys), key_counts, symbols)
+    unigram = masses / np.append(masses, by_ending.sum())[parents]
+    network = _warmed_up(docs, lexicon, LogBilinear.untrained(unigram, dimensions, parents), tokens)
     for _ in range(epochs):
-        network = _after_epoch(docs, lexicon, network)
+        network = _after_epoch(docs, lexicon, network, tokens)
     return LanguageModel(counts, tokens, types, lexicon, masses, network)
 
 

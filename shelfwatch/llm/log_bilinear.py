@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -11,6 +12,7 @@ from shelfwatch.llm.linear import sigmoid
 CONTEXT = 2
 
 _NOISE_SAMPLES = 16
+_UNSHARED_NOISE_SAMPLES = 2
 _EXAMPLES_PER_NOISE = 64
 _CONTEXTS_PER_PRODUCT = 128
 
@@ -19,7 +21,14 @@ def _summed_by(symbols: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """For each symbol, the sum of the rows that belong to it."""
     width = rows.shape[-1]
     cells = (symbols.reshape(-1, 1) * width + np.arange(width)).ravel()
-    return np.bincount(cells, rows.ravel(), count * width).reshape(count, width)
+    return np.bincount(cells, rows.ravel(), count * width).astype(rows.dtype).reshape(count, width)
+
+
+def _renumbered(*arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct symbols of the arrays, and the arrays as places among those."""
+    distinct, places = np.unique(np.concatenate(arrays, axis=None), return_inverse=True)
+    parts = np.split(places, np.cumsum([array.size for array in arrays]))
+    return distinct, [part.reshape(array.shape) for part, array in zip(parts, arrays)]
 
 
 @dataclass(frozen=True)
@@ -30,38 +39,75 @@ class LogBilinear:
     score is its target vector's product with that, plus its bias, plus the log of its ``unigram``
     probability. So an untrained model is close to the unigram model, which is also the noise.
     An *n-gram* is a row of context symbols, nearest first, and last the symbol that followed.
+
+    The symbols form a tree, whose ``parents`` ascend from -1 at the top. Scores and ``unigram`` are
+    normalised among siblings, so a leaf costs only the families on its path. As a context, a symbol
+    below the top adds its vector to that of its top ancestor, which rare words thus fall back on.
     """
 
     unigram: np.ndarray
     dimensions: int
     parameters: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def untrained(cls, unigram: np.ndarray, dimensions: int) -> LogBilinear:
-        """A model with small random vectors, the same every time."""
+    def untrained(cls, unigram: np.ndarray, dimensions: int, parents: np.ndarray | None = None) -> LogBilinear:
+        """A model with small random vectors at the top, the same every time. Without ``parents`` it is flat."""
         size = len(unigram) * (2 * dimensions + 1) + CONTEXT * dimensions**2
-        model = cls(unigram, dimensions, np.zeros(size, np.float32))
+        parents = np.full(len(unigram), -1) if parents is None else parents
+        model = cls(unigram, dimensions, np.zeros(size, np.float32), parents)
         vectors, positions, _ = model._parts()
         random = np.random.default_rng(0)
-        vectors[:] = random.normal(0, 0.1, vectors.shape)
+        vectors[parents < 0] = random.normal(0, 0.1, (np.sum(parents < 0), dimensions))
         positions[:] = random.normal(0, dimensions**-0.5, positions.shape)
         return model
 
-    def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @cached_property
+    def _tops(self) -> np.ndarray:
+        """Each symbol's ancestor at the top, or itself."""
+        tops = np.arange(len(self.parents))
+        while (is_lower := self.parents[tops] >= 0).any():
+            tops[is_lower] = self.parents[tops[is_lower]]
+        return tops
+
+    @cached_property
+    def _family_bounds(self) -> np.ndarray:
+        """Where the top symbols begin, and then the children of each symbol."""
+        return np.searchsorted(self.parents, np.arange(-1, self.parents[-1] + 2))
+
+    def _lower_steps(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The steps below the top on the paths to some symbols: whose each is, and its own symbol, ascending."""
+        paths, found = np.arange(len(symbols)), []
+        while not found or len(paths):
+            is_lower = self.parents[symbols] >= 0
+            found.append((paths[is_lower], symbols[is_lower]))
+            paths, symbols = paths[is_lower], self.parents[symbols[is_lower]]
+        paths, steps = map(np.concatenate, zip(*found))
+        order = np.argsort(steps)
+        return paths[order], steps[order]
+
+    def _parts(self, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the context vectors, the position matrices, and the target vectors with their biases last."""
-        symbols, width = len(self.unigram), self.dimensions
-        vectors, positions, targets = np.split(self.parameters, np.cumsum([symbols * width, CONTEXT * width**2]))
-        return vectors.reshape(symbols, width), positions.reshape(CONTEXT, width, width), targets.reshape(symbols, -1)
+        values, width = self.parameters if values is None else values, self.dimensions
+        start = len(self.unigram) * width
+        end = start + CONTEXT * width**2
+        vectors, positions, targets = values[:start], values[start:end], values[end:]
+        return vectors.reshape(-1, width), positions.reshape(CONTEXT, width, width), targets.reshape(-1, width + 1)
+
+    def _context_vectors(self, symbols: np.ndarray) -> np.ndarray:
+        vectors, is_lower = self._parts()[0], self.parents[symbols] >= 0
+        sums = vectors.take(symbols, axis=0)
+        sums[is_lower] += vectors.take(self._tops[symbols[is_lower]], axis=0)
+        return sums
 
     def _predicted(self, contexts: np.ndarray) -> np.ndarray:
         """The predicted vectors, each with a final 1 that meets the biases."""
-        vectors, positions, _ = self._parts()
-        shares = np.full((CONTEXT, len(vectors), self.dimensions + 1), 1 / CONTEXT, np.float32)
-        shares[..., :-1] = vectors @ positions
-        return sum(share.take(contexts[..., place], axis=0) for place, share in enumerate(shares))
+        positions, predicted = self._parts()[1], np.ones((*contexts.shape[:-1], self.dimensions + 1), np.float32)
+        predicted[..., :-1] = sum(self._context_vectors(contexts[..., at]) @ positions[at] for at in range(CONTEXT))
+        return predicted
 
     def contrastive_gradient(self, ngrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss in telling real symbols from noise. Each row of ``ngrams`` shares a row of noise."""
+        """A flat model's gradient in telling real symbols from noise. Each row of ``ngrams`` shares a row of noise."""
         vectors, positions, targets = self._parts()
         predicted, real, fake = self._predicted(ngrams), targets.take(ngrams[..., -1], axis=0), targets[noise]
         noise_odds = np.float32(np.log(noise.shape[1]))
@@ -74,40 +120,86 @@ class LogBilinear:
         of_shares = np.array([_summed_by(ngrams[..., at], of_predicted, len(vectors))[:, :-1] for at in range(CONTEXT)])
         return np.concatenate([(of_shares @ positions.mT).sum(axis=0), vectors.T @ of_shares, of_targets], axis=None)
 
-    def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The natural log of each n-gram's last symbol given its context, normalised over all symbols."""
-        targets = self._parts()[2].copy()
-        targets[:, -1] += np.log(self.unigram)
-        shape = (len(targets),) * CONTEXT
-        distinct, which = np.unique(np.ravel_multi_index(ngrams.T[:-1], shape), return_inverse=True)
-        predicted = self._predicted(np.column_stack(np.unravel_index(distinct, shape)))
-        normalisers = np.empty(len(distinct))
-        for start in range(0, len(distinct), _CONTEXTS_PER_PRODUCT):
+    def _log_normalisers(self, parent: int, predicted: np.ndarray) -> np.ndarray:
+        """For each predicted vector, the log of the sum over the parent's children."""
+        children = slice(*self._family_bounds[parent + 1 : parent + 3])
+        targets, unigram = self._parts()[2][children], self.unigram[children].astype(np.float32)
+        normalisers = np.empty(len(predicted))
+        for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
             scores = targets @ predicted[start : start + _CONTEXTS_PER_PRODUCT].T
             highest = scores.max(axis=0)
             scores -= highest
-            normalisers[start : start + _CONTEXTS_PER_PRODUCT] = highest + np.log(np.exp(scores, scores).sum(axis=0))
-        own = np.einsum("ed,ed->e", predicted.take(which, axis=0), targets.take(ngrams[:, -1], axis=0))
-        return own - normalisers[which]
+            normalisers[start : start + _CONTEXTS_PER_PRODUCT] = highest + np.log(unigram @ np.exp(scores, scores))
+        return normalisers
+
+    def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+        """The natural log of each n-gram's last symbol given its context, normalised over all leaves."""
+        targets, shape = self._parts()[2], (len(self.unigram),) * CONTEXT
+        distinct, which = np.unique(np.ravel_multi_index(ngrams.T[:-1], shape), return_inverse=True)
+        predicted = self._predicted(np.column_stack(np.unravel_index(distinct, shape)))
+
+        def scores(vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+            return np.einsum("ed,ed->e", vectors, targets.take(symbols, axis=0)) + np.log(self.unigram[symbols])
+
+        at_top = scores(predicted.take(which, axis=0), self._tops[ngrams[:, -1]])
+        at_top -= self._log_normalisers(-1, predicted)[which]
+        examples, steps = self._lower_steps(ngrams[:, -1])
+        vectors = predicted.take(which[examples], axis=0)
+        below = scores(vectors, steps)
+        parents, starts = np.unique(self.parents[steps], return_index=True)
+        for parent, start, end in zip(parents, starts, [*starts[1:], len(steps)]):
+            below[start:end] -= self._log_normalisers(parent, vectors[start:end])
+        return at_top + np.bincount(examples, below, len(ngrams))
 
 
 class Trainer:
-    """Adagrad on a private copy of a model."""
+    """Adagrad on a private copy of a model. A step touches only the symbols of its batch and its noise."""
 
     def __init__(self, model: LogBilinear, seed: int, rate: float = 0.1, batch_size: int = 4096):
-        self.model = LogBilinear(model.unigram, model.dimensions, model.parameters.copy())
+        self.model = replace(model, parameters=model.parameters.copy())
         self._random, self._rate, self._batch_size = np.random.default_rng(seed), rate, batch_size
         # A large start keeps the steps of rare symbols small, so that a little text is not learned by heart.
-        self._squares = np.full(len(model.parameters), 100.0)
-        self._noise_bounds = np.cumsum(model.unigram)[:-1]
+        self._squares = np.full(len(model.parameters), 100, np.float32)
+        self._noise_bounds = np.append(0, np.cumsum(model.unigram))
+
+    def _noise(self, symbols: np.ndarray, count: int) -> np.ndarray:
+        """A row of random siblings for each symbol."""
+        first, end = (self.model._family_bounds[self.model.parents[symbols, None] + side] for side in (1, 2))
+        points = self._noise_bounds[first] + self._random.random((len(symbols), count))
+        return np.minimum(np.searchsorted(self._noise_bounds, points, "right"), end) - 1
+
+    def _descend(self, part: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        values, squares = self.model._parts()[part], self.model._parts(self._squares)[part]
+        squares[rows] = sums = squares.take(rows, axis=0) + gradient**2
+        values[rows] = values.take(rows, axis=0) - self._rate * gradient / np.sqrt(sums)
+
+    def _step(self, ngrams: np.ndarray) -> None:
+        """Take the gradient on a flat excerpt of the model, with an example for each step down the tree."""
+        model = self.model
+        tops, (examples, steps) = model._tops[ngrams[..., -1]], model._lower_steps(ngrams[..., -1].ravel())
+        seen, (contexts,) = _renumbered(ngrams[..., :-1])
+        outcomes, (tops, top_noise, steps, step_noise) = _renumbered(
+            tops, self._noise(tops[:, 0], _NOISE_SAMPLES), steps, self._noise(steps, _UNSHARED_NOISE_SAMPLES)
+        )
+        _, positions, targets = model._parts()
+        parameters = np.concatenate([model._context_vectors(seen), positions, targets[outcomes]], axis=None)
+        excerpt = LogBilinear(model.unigram[seen], model.dimensions, parameters, np.full(len(seen), -1))
+        gradient = excerpt.contrastive_gradient(np.dstack([contexts, tops]), top_noise)
+        if len(steps):
+            below = np.column_stack([contexts.reshape(-1, CONTEXT)[examples], steps])
+            gradient += excerpt.contrastive_gradient(below[:, None], step_noise)
+
+        of_vectors, of_positions, of_targets = excerpt._parts(gradient)
+        (seen_tops, (owners,)), is_lower = _renumbered(model._tops[seen]), model.parents[seen] >= 0
+        self._descend(0, seen_tops, _summed_by(owners, of_vectors, len(seen_tops)))
+        self._descend(0, seen[is_lower], of_vectors[is_lower])
+        self._descend(1, np.arange(CONTEXT), of_positions)
+        self._descend(2, outcomes, of_targets)
 
     def learn(self, ngrams: np.ndarray) -> None:
         """One pass over the n-grams in random order. A few are taken twice, to fill the last row."""
         rows = -(-len(ngrams) // _EXAMPLES_PER_NOISE)
         order = np.resize(self._random.permutation(len(ngrams)), (rows, _EXAMPLES_PER_NOISE))
         step = self._batch_size // _EXAMPLES_PER_NOISE
-        for batch in (order[start : start + step] for start in range(0, rows, step)):
-            noise = np.searchsorted(self._noise_bounds, self._random.random((len(batch), _NOISE_SAMPLES)))
-            gradient = self.model.contrastive_gradient(ngrams.take(batch, axis=0), noise)
-            self._squares += gradient**2
-            self.model.parameters[:] -= self._rate * gradient / np.sqrt(self._squares)
+        for start in range(0, rows, step):
+            self._step(ngrams.take(order[start : start + step], axis=0))

@@ -66,6 +66,21 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_words):
         assert -math.inf < row.score < 0
 
 
+def test_a_large_vocabulary_is_learned_word_by_word_and_stays_normalised(spark):
+    # Made-up pairs of words that all end alike, and are rarer than 600 others.
+    common = " ".join(f"common{number}x" for number in range(600))
+    pairs, mismatched = ([f"left{at}x right{(at + shift) % 40}x" for at in range(40)] for shift in (0, 7))
+    model = fit_language_model(documents(spark, [common] * 201 + pairs * 200), epochs=2)
+    assert model.lexicon.counts[: model.lexicon.modelled].sum() >= 0.95 * model.tokens
+    scores = np.array([row.score for row in sorted(score_texts(documents(spark, pairs + mismatched), model).collect())])
+    assert np.mean(scores[:40] > scores[40:] + 0.01) > 0.9
+
+    leaves = model.lexicon.symbols
+    for context in (leaves[[0, 300]], leaves[[-1, -2]]):
+        ngrams = np.column_stack([np.tile(context, (len(leaves), 1)), leaves])
+        assert np.exp(model.network.log_probabilities(ngrams)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_a_model_of_nothing(spark):
     model = fit_language_model(documents(spark, []))
     row = score_texts(documents(spark, ["two words"]), model).first()
