@@ -7,7 +7,7 @@ read column by column, and has a known size, which later joins are planned by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -86,6 +86,30 @@ def stored_result(compute: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+class _Relay:
+    """A stored table that each step replaces. The one before, and the step's own scratch, are then removed."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: OwnFolder | None = None
+
+    def apply(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        with scratch_scope() as made:
+            self.rows = stored(step(self.rows))
+            superseded, self._folder = self._folder, made.pop()
+        _adopt(self._folder)
+        if superseded is not None:
+            superseded.remove()
+
+
+def in_turn(start: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before. Only the last result stays on disk."""
+    relay = _Relay(start)
+    for step in steps:
+        relay.apply(step)
+    return relay.rows
+
+
 def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Callable[[DataFrame], DataFrame], passes: int
 ) -> DataFrame:
@@ -94,15 +118,9 @@ def iterate(
     Each pass is stored, so plans stay short and a lost executor costs at most one pass. The pass
     before is then removed.
     """
-    state, folder = stored(start), None
-    while not unfinished(state).isEmpty():
+    relay = _Relay(stored(start))
+    while not unfinished(relay.rows).isEmpty():
         if (passes := passes - 1) < 0:
             raise ArithmeticError("an iteration did not come to an end")
-        with scratch_scope() as made:
-            state = stored(step(state))
-            superseded, folder = folder, made.pop()
-        if superseded is not None:
-            superseded.remove()
-    if folder is not None:
-        _adopt(folder)
-    return state
+        relay.apply(step)
+    return relay.rows
