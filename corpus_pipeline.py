@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: clean, filter, deduplicate, redact and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts of any length, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.cotraining import cotrain, score_quality
-from shelfwatch.llm.frames import INPUT, packed, read_table, staged, unpacked
+from shelfwatch.llm.frames import INPUT, packed, read_table, unpacked
 from shelfwatch.llm.jaccard import JaccardJoin
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.quality_rules import apply_quality_rules
 from shelfwatch.llm.secret_scan import find_secrets
-from shelfwatch.operators.skew import lookup
-from shelfwatch.sources.scratch import stored_result
+from shelfwatch.sources.scratch import in_turn
 
 
 def _with_text(docs: DataFrame, edited: DataFrame, text: str) -> DataFrame:
@@ -32,36 +32,47 @@ def _text_apart(docs: DataFrame) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that fail the quality rules, and the documents that the rules reject, null texts among them."""
+    """Remove the lines that fail the quality rules, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Repeated rows are judged alike, and other nulls pass through.
+    """
     return _with_text(docs, apply_quality_rules(_text_apart(docs)).where("kept"), "clean_text")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a classifier, co-trained on these documents and their labels, rejects."""
-    model = cotrain(docs, read_table(spark, sf_dir, "labels"))
+    """Remove the documents that a classifier, co-trained on these documents, rejects.
+
+    Its labelled examples are read from ``documents``, because the rules leave hardly any bad one.
+    A null text is scored as an empty one, and a score of exactly one half keeps a document. Repeated
+    rows are judged alike, and so are rows without an id, source or language.
+    """
+    labels, as_labelled = (read_table(spark, sf_dir, name) for name in ("labels", "documents"))
+    model = cotrain(docs, labels, labelled_docs=as_labelled)
     return unpacked(score_quality(packed(docs, "text", "source", "lang"), model).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80% of its five-word shingles, and one row of a repeated id."""
-    copies = JaccardJoin(docs).components().where("doc_id != component_id").select("doc_id", F.lit(True).alias("drop"))
-    ids = docs.select(F.col("doc_id").cast("long"))
-    repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False).alias("drop"))
-    fates = staged(copies.union(repeated).groupBy("doc_id").agg(F.max("drop").alias("drop")))
-    judged = lookup(packed(docs, F.col("doc_id").cast("long")), fates, ["doc_id"])
-    kept = judged.where("drop IS NULL")
-    if not fates.where("NOT drop").isEmpty():
-        kept = kept.union(judged.where("NOT drop").dropDuplicates(["doc_id"]))
-    return unpacked(kept)
+    """Keep the lowest id of each group that shares 80% of its five-word shingles.
+
+    A repeated id keeps its row with the most shingles. Null and empty texts are nobody's copy, and
+    rows without an id cannot be compared, so all of those stay.
+    """
+    return JaccardJoin(docs).deduplicated()
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder. All documents stay."""
+    """Replace every secret, or stretch of overlapping ones, with a placeholder.
+
+    All rows stay, repeated or not. Null and empty texts are left as they are.
+    """
     return _with_text(docs, find_secrets(_text_apart(docs)), "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return the pieces of full sequences with their ids."""
+    """Tokenize the documents, and return the pieces of full sequences with their ids.
+
+    A null or empty text is just the end id. Every row is packed, also if its id is null or repeated.
+    """
     return pack_documents(docs)
 
 
@@ -75,8 +86,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, and each stage's scratch is removed."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet, and removed once the next is."""
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -8,6 +8,7 @@ surest of, for the other to learn from. The two calibrated views are then combin
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ _BYTE_KINDS = (b"\n", b" ", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".,",
 _FOLDS = 3
 _LEAST_CLASS_SHARE = 0.1
 
+_log = logging.getLogger(__name__)
+
 
 def content_features(pages: pa.RecordBatch) -> np.ndarray:
     """Hashed words and byte pairs, and the share of words that repeat the word before."""
@@ -99,16 +102,20 @@ class QualityModel:
 
 
 def _calibrated(view: View, labelled: pa.Table, taught: pa.Table, prior: float) -> Linear:
-    """Fit on true and pseudo-labels; calibrate by Platt's method on true labels that each fold's fit has not seen."""
+    """Fit on true and pseudo-labels; calibrate by Platt's method on true labels that each fold's fit has not seen.
+
+    The only label of a class cannot be held out, so every fit sees it.
+    """
     features, good = view.matrix(labelled[view.name]), labelled["good"].to_numpy()
     counts = np.bincount(good, minlength=2)
-    if counts.min() < _FOLDS:
+    if not counts.all():
         return Linear(np.zeros((view.width, 1), np.float32), np.array([prior]))
     folds = np.argsort(np.argsort(good, kind="stable")) % _FOLDS
     fits, unseen_odds = [], np.zeros((len(good), 1))
     for held_out in (folds == fold for fold in range(_FOLDS)):
-        examples = np.vstack([features[~held_out], view.matrix(taught[view.name])])
-        fits.append(fit_logistic(examples, np.append(good[~held_out], taught["good"])[:, None], penalty=0.01, steps=40))
+        seen = ~held_out | (counts[good.astype(int)] == 1)
+        examples = np.vstack([features[seen], view.matrix(taught[view.name])])
+        fits.append(fit_logistic(examples, np.append(good[seen], taught["good"])[:, None], penalty=0.01, steps=40))
         unseen_odds[held_out] = fits[-1].log_odds(features[held_out])
     softened = np.where(good, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
     scaling = fit_logistic(unseen_odds, softened[:, None], penalty=0.01)
@@ -125,11 +132,23 @@ def _view_odds(features: DataFrame, classifiers: dict[View, Linear]) -> DataFram
     return with_results(features, [view.name for view in VIEWS], odds, "content double, metadata double")
 
 
-def _with_features(examples: DataFrame, features: DataFrame) -> pa.Table:
+def _with_features(docs: DataFrame) -> DataFrame:
+    def encode(pages: pa.RecordBatch) -> Columns:
+        return {view.name: view.encoded(pages) for view in VIEWS}
+
+    return _with_page_results(docs, encode, "content binary, metadata binary")
+
+
+def _fetched(examples: DataFrame, *keys: str) -> pa.Table:
     """Fetch the features of a bounded number of examples, once each even if their documents are repeated."""
-    keys = [name for name in examples.columns if name in features.columns]
-    found = features.join(F.broadcast(examples), keys).groupBy(*examples.columns)
-    return found.agg(*(F.min(view.name).alias(view.name) for view in VIEWS)).toArrow().sort_by("doc_id")
+    once = examples.groupBy(*keys).agg(*(F.min(view.name).alias(view.name) for view in VIEWS))
+    return once.toArrow().sort_by("doc_id")
+
+
+def _labelled_sample(docs: DataFrame, truth: DataFrame, size: int) -> pa.Table:
+    pages = docs.select("doc_id", "text", "source", "lang")
+    chosen = truth.join(pages, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(size)
+    return _fetched(_with_features(pages.join(F.broadcast(chosen), "doc_id")), "doc_id", "good")
 
 
 def _quotas(total: int, good_share: float) -> dict[bool, int]:
@@ -158,12 +177,13 @@ def cotrain(
     exchanges: int = 3,
     per_exchange: int = 500,
     confidence: float = 0.95,
+    labelled_docs: DataFrame | None = None,
 ) -> QualityModel:
     """Learn from documents (``doc_id``, ``text``, ``source``, ``lang``) and labels (``doc_id``, ``quality`` 0 or 1).
 
-    Null labels and labels of absent documents are ignored; of conflicting ones the lower counts. With
-    fewer than three labels of either class nothing is learned, and every document scores the labels'
-    smoothed share of good ones, which is 0.5 without labels.
+    Null labels and labels of absent documents are ignored; of conflicting ones the lower counts. If a
+    class has no label, nothing can be learned: a warning is logged, and every document scores the
+    labels' smoothed share of good ones, which is 0.5 without labels.
 
     Args:
         max_labelled: The classifiers are fitted on at most so many labelled documents, chosen by hash.
@@ -172,22 +192,20 @@ def cotrain(
         per_exchange: The most pseudo-labels that a view gives at a time, in the labels' class proportions.
             Each class has at least a tenth of the places.
         confidence: The least calibrated probability of a pseudo-label. Ties go to the lower id.
+        labelled_docs: Where to find the labelled documents, if not in ``docs``. After an earlier filter,
+            pass its input: it will have removed most of the examples that show what is bad.
     """
     truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-
-    def encode(pages: pa.RecordBatch) -> Columns:
-        return {view.name: view.encoded(pages) for view in VIEWS}
+    labelled = _labelled_sample(docs if labelled_docs is None else labelled_docs, truth, max_labelled)
+    bad_labels, good_labels = np.bincount(labelled["good"].to_numpy(), minlength=2)
+    if not bad_labels or not good_labels:
+        _log.warning("%d good and %d bad labels: all documents will score alike", good_labels, bad_labels)
+    prior = math.log((good_labels + 1) / (bad_labels + 1))
+    quotas = _quotas(per_exchange, (good_labels + 1) / (len(labelled) + 2))
 
     with scratch_scope():
-        encoded = _with_page_results(docs, encode, "content binary, metadata binary")
-        text_key = F.xxhash64("content").alias("text_key")
-        features = stored(encoded.select("doc_id", text_key, "content", "metadata").where("doc_id IS NOT NULL"))
-        present = truth.join(features, "doc_id", "left_semi")
-        labelled = _with_features(present.orderBy(F.xxhash64("doc_id")).limit(max_labelled), features)
-        good_share = (np.sum(labelled["good"].to_numpy()) + 1) / (len(labelled) + 2)
-        prior = float(np.log(good_share / (1 - good_share)))
-        quotas = _quotas(per_exchange, good_share)
-
+        encoded = _with_features(docs.where("doc_id IS NOT NULL"))
+        features = stored(encoded.select("doc_id", F.xxhash64("content").alias("text_key"), "content", "metadata"))
         taught = dict.fromkeys(VIEWS, labelled.slice(0, 0))
         classifiers = {view: _calibrated(view, labelled, taught[view], prior) for view in VIEWS}
         used = pa.table({"text_key": pa.array([], pa.int64())})
@@ -195,7 +213,7 @@ def cotrain(
             unused = features.join(F.broadcast(docs.sparkSession.createDataFrame(used)), "text_key", "left_anti")
             odds = stored(_view_odds(unused, classifiers).join(truth, "doc_id", "left_anti"))
             chosen = reduce(DataFrame.union, (_confident(odds, view, quotas, confidence) for view in VIEWS))
-            lessons = _with_features(chosen, features)
+            lessons = _fetched(features.join(F.broadcast(chosen), ["doc_id", "text_key"]), *chosen.columns)
             used = pa.concat_tables([used, lessons.select(["text_key"]).cast(used.schema)])
             for view in VIEWS:
                 from_other = lessons.filter(pc.field("teacher") != view.name).select(labelled.column_names)

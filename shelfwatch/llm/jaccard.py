@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfwatch.llm.batches import Columns, map_groups, with_results
-from shelfwatch.llm.frames import read_table, staged, staged_result
+from shelfwatch.llm.frames import INPUT, packed, read_table, staged, staged_result, unpacked
 from shelfwatch.llm.prefix_tree import PrefixTree, Probes
 from shelfwatch.llm.ragged import Ragged, Words, mixed, ranges
 from shelfwatch.operators.graph import connected_components
 from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.versions import last_version
 
 # A set of so many shingles takes two places in a block.
 _SHINGLES_PER_PLACE = 4096
@@ -233,6 +234,23 @@ class JaccardJoin:
         labelled = lookup(self.membership, roots.toDF("representative", "root"), ["representative"])
         return labelled.select("doc_id", "n_shingles", F.coalesce("root", "representative").alias("component_id"))
 
+    def deduplicated(self) -> DataFrame:
+        """The rows of each component's lowest id, in all their columns.
+
+        Of rows that share an id, the one whose set was judged stays; among equal sets, a digest of
+        the row decides. Rows without an id cannot be compared, and all stay.
+        """
+        copies = self.components().where("doc_id != component_id").selectExpr("doc_id", "true AS is_copy")
+        repeated = self._texts().groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "false")
+        fates = staged(copies.union(repeated).groupBy("doc_id").agg(F.max("is_copy").alias("is_copy")))
+        judged = lookup(packed(self.docs, F.col("doc_id").cast("long")), fates, ["doc_id"])
+        kept = judged.where("is_copy IS NULL").select(INPUT)
+        if not fates.where("NOT is_copy").isEmpty():
+            rivals = self._with_sets(judged.where("NOT is_copy").withColumn("text", F.col(INPUT)["text"]), hash_share=0)
+            digested = rivals.withColumn("digest", F.xxhash64(F.to_json(INPUT)))
+            kept = kept.union(last_version(digested, ["doc_id"], ["n_shingles", "fingerprint", "digest"]).select(INPUT))
+        return unpacked(kept)
+
 
 def _represented(census: DataFrame) -> DataFrame:
     """Each document with the number of its ``rows``, its largest set, and that set's ``representative``."""

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
-from shelfwatch.sources.scratch import stored
-from tests.llm.corpus import DOCUMENTS, cluttered, documents, prose
+from shelfwatch.llm.frames import read_table
+from shelfwatch.sources.scratch import scratch_scope, stored
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, cluttered, documents, prose, table
+from tests.support import data_dir
 
 LABELS = "doc_id long, quality int"
 
@@ -29,6 +34,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     spark.createDataFrame(labels, LABELS).coalesce(1).write.parquet(str(tmp_path / "labels.parquet"))
     rows = [(doc_id, text, None, "web", None) for doc_id, text in texts.items()]
     docs = cluttered(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), "kept", "score", "secrets", "drop")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     left = set(texts)
     for (_, stage), removed in zip(corpus_pipeline.STAGES, [{50, 51, 52}, set(range(30, 42)), {53, 54}, set()]):
@@ -45,4 +51,47 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], LABELS).coalesce(1).write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with scratch_scope() as tables:
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        assert [folder.has("") for folder in tables] == [False] * 4 + [True]
+
+
+def test_the_classifier_rejects_junk_that_the_rules_let_through(spark):
+    folder, chance = data_dir("sf0.01"), random.Random(11)
+    # Made-up shouting, in words so long that its share of marks stays below the rules' limit.
+    syllables = ["TH", "ER", "ON", "AN", "RE", "HE", "IN", "ED", "ND", "TION"]
+    junk = [" ".join("".join(chance.choices(syllables, k=7)) + "!!" for _ in range(80)) for _ in range(10)]
+    planted = spark.createDataFrame([(-at, text, "en", None, None) for at, text in enumerate(junk, 1)], DOCUMENTS)
+    cleaned = stored(corpus_pipeline.clean_lines(spark, read_table(spark, folder, "documents").union(planted), folder))
+    before = {row.doc_id for row in cleaned.select("doc_id").collect()}
+    after = {row.doc_id for row in corpus_pipeline.keep_good_documents(spark, cleaned, folder).collect()}
+    good = before & {row["doc_id"] for row in table("labels", "sf0.01") if row["quality"]}
+    assert set(range(-len(junk), 0)) <= before - after
+    assert len(good & after) >= 0.99 * len(good)
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_on_odd_rows(spark, name):
+    texts = {row["doc_id"]: row["text"] for row in table("documents", "sf0.01")}
+    labelled_good = (texts[row["doc_id"]] for row in table("labels", "sf0.01") if row["quality"])
+    short, longer = sorted((text for text in labelled_good if len(text) > 1500), key=len)[:20:19]
+    rows = [*enumerate(ODD_TEXTS), (None, short), (77, short), (77, f"{short} {longer}")]
+    plain = spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENTS).coalesce(1)
+    docs = cluttered(plain, "kept", "is_copy", "digest", "changed_text", "ids")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir("sf0.01"))
+    twice = Counter(2 * rows)
+    if name == "packing":
+        firsts = result.where("start = 0").collect()
+        assert Counter(row.doc_id for row in firsts) == Counter(doc_id for doc_id, _ in twice.elements())
+        assert {row.doc_tokens for row in firsts if row.doc_id in (0, 1)} == {1}
+        return
+    assert result.dtypes == docs.dtypes
+    found = Counter(map(tuple, result.select("doc_id", "text").collect()))
+    if name == "secret_scan":
+        assert found == twice
+    elif name == "near_duplicates":
+        assert found == Counter([*enumerate(ODD_TEXTS), (None, short), (None, short), rows[-1]])
+    elif name == "quality_rules":
+        assert not {0, 1, 2} & {doc_id for doc_id, _ in found} and set(found.values()) == {2}
+    else:
+        assert found <= twice and found[None, short] == 2 and set(found.values()) == {2}

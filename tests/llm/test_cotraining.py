@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwatch.llm.cotraining import cotrain, score_quality
+from shelfwatch.llm.cotraining import VIEWS, cotrain, document_quality_scores, score_quality
 from shelfwatch.llm.frames import read_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, cluttered, documents, prose, table
 from tests.support import data_dir
@@ -66,8 +68,33 @@ def test_copies_take_one_place_in_all_exchanges(spark):
     ("texts", "labels", "score"),
     [([], [], 0.5), (["a", "b", None], [(0, 1), (1, 1), (2, None), (None, 0), (99, 0)], 0.75)],
 )
-def test_too_few_labels_give_everyone_the_prior(spark, texts, labels, score):
+def test_too_few_labels_give_everyone_the_prior(spark, caplog, texts, labels, score):
     model = cotrain(documents(spark, texts), spark.createDataFrame(labels, LABELS).coalesce(1), exchanges=1)
+    assert "0 bad labels" in caplog.text
     row = score_quality(documents(spark, ["text"]), model).first()
     assert row.kept and row.score == pytest.approx(score)
     assert score_quality(documents(spark, []), model).collect() == []
+
+
+def test_a_single_bad_label_is_learned_from_and_scores_follow_from_the_views(spark):
+    chance = random.Random(12)
+    docs = documents(spark, [prose(chance, 200, letters) for letters in ["vwxyz"] * 2 + ["abcde"] * 9])
+    labels = spark.createDataFrame([(at, int(at > 1)) for at in range(1, 10)], LABELS).coalesce(1)
+    model = cotrain(docs, labels, exchanges=0)
+    hashed = docs.selectExpr("*", "xxhash64('source', source) AS source_hash", "xxhash64('lang', lang) AS lang_hash")
+    found = by_id(score_quality(hashed, model))
+    assert not found[0].kept and found[10].kept
+
+    for row in found.values():
+        page, odds = pa.RecordBatch.from_pylist([row.asDict()]), -model.prior
+        for view in VIEWS:
+            fit, features = model.classifiers[view], view.matrix(view.encoded(page))[0]
+            odds += math.fsum(features * fit.weights[:, 0]) + fit.bias[0]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-odds)), rel=1e-4)
+    assert by_id(score_quality(hashed, model, threshold=found[0].score))[0].kept
+
+
+def test_the_query_scores_every_document_as_it_is_labelled(spark):
+    found = by_id(document_quality_scores(spark, data_dir("sf0.01")))
+    assert found.keys() == {row["doc_id"] for row in table("documents", "sf0.01")}
+    assert np.mean([found[row["doc_id"]].kept == row["quality"] for row in table("labels", "sf0.01")]) > 0.98
