@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from shelfwatch.llm.byte_pairs import document_byte_pair_digests
 from shelfwatch.llm.cotraining import document_quality_scores
 from shelfwatch.llm.jaccard import near_duplicate_components
 from shelfwatch.llm.language import document_languages
@@ -16,7 +17,9 @@ from shelfwatch.llm.packing import document_packing_plan
 from shelfwatch.llm.pieces import document_piece_digests
 from shelfwatch.llm.quality_rules import document_rule_verdicts
 from shelfwatch.llm.secret_scan import document_secrets
+from shelfwatch.llm.spelling import document_spelling_variants
 from shelfwatch.llm.urls import page_url_verdicts
+from shelfwatch.llm.whitening import whitened_embeddings
 from shelfwatch.session import build_session
 from shelfwatch.sources.scratch import scratch_scope
 
@@ -30,8 +33,11 @@ JOBS = {
         document_log_probabilities,
         near_duplicate_components,
         document_secrets,
+        document_spelling_variants,
         document_piece_digests,
+        document_byte_pair_digests,
         document_packing_plan,
+        whitened_embeddings,
         nearest_embeddings,
     )
 }

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.llm.frames import with_fields
+from shelfwatch.operators.skew import shuffle_width
 from shelfwatch.session import is_local
 
 # Arrays that are derived from a slice of this size stay in the processor's cache.
@@ -65,30 +66,45 @@ def map_slices(
     return rows.toDF(*map(str, range(len(names)))).mapInArrow(partition, struct)
 
 
-def _whole_groups(batches: Slices, key: str) -> Slices:
+def dealt(rows: DataFrame, number: Column, count: int) -> DataFrame:
+    """Shuffle by a number below ``count``. Unlike hashing, this never gives one task two while another has none."""
+    spark = rows.sparkSession
+    partitions = min(count, max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+    return rows.repartitionById(partitions, F.pmod(number, partitions).cast("int"))
+
+
+def whole_groups(batches: Slices, key: str, least_slices: int = 1) -> Slices:
     """Move the cuts between slices that are sorted by ``key`` to where the key changes."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[key].to_numpy()
         last_start = np.searchsorted(keys, keys[-1])
-        if last_start or (held and held[-1][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch.slice(0, last_start)])
-            held = []
-        held.append(batch.slice(last_start))
+        if len(held) + 1 >= least_slices and (last_start or (held and held[-1][key][-1].as_py() != keys[0])):
+            whole, held, batch = pa.concat_batches([*held, batch.slice(0, last_start)]), [], batch.slice(last_start)
+            yield whole
+        held.append(batch)
     if held:
-        yield pa.concat_batches(held)
+        whole, held = pa.concat_batches(held), []
+        yield whole
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch, list[slice]], Columns], schema: str
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch, list[slice]], Columns],
+    schema: str,
+    least_slices: int = 1,
 ) -> DataFrame:
     """Shuffle by a numeric key, and hand ``compute`` many whole groups at a time, with the rows of each.
 
     For millions of small groups this is far cheaper than a call per group. Callers bound a group's size.
+
+    Args:
+        least_slices: Gather so many slices for a call, if a call is costly however few rows it gets.
     """
 
     def partition(batches: Slices) -> Iterator[Columns]:
-        for batch in _whole_groups(batches, key):
+        for batch in whole_groups(batches, key, least_slices):
             starts = np.unique(batch[key].to_numpy(), return_index=True)[1].tolist()
             yield compute(batch, list(map(slice, starts, [*starts[1:], batch.num_rows])))
 
