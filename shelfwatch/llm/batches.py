@@ -22,6 +22,9 @@ from shelfwatch.session import is_local
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * SLICE_BYTES
+
 Columns = dict[str, object]
 Slices = Iterator[pa.RecordBatch]
 
@@ -34,8 +37,18 @@ def _share_checkout(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, checkout]))
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Bound Arrow batches, unless the session does. Both processes hold several, outside the executor's heap.
+
+    Spark reads the setting when a query runs, not when it is built, so it stays in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def _output_schema(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.Schema]:
     _share_checkout(rows.sparkSession)
+    _keep_batches_small(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
 

@@ -138,7 +138,7 @@ class _TextEncoder:
         self._tokenizer.no_padding()
         probe = b" It's  one\tor\r\n2 words.\x0b\x0c"
         drops_space = np.array_equal(self._ids([probe]).values, self._ids(probe.split()).values)
-        self._cache = WordCache(self._ids) if drops_space else None
+        self._cache = WordCache(self._ids, slot_bits=21, room=1 << 22) if drops_space else None
 
     def _ids(self, strings: list[bytes]) -> Ragged:
         encode = self._tokenizer.encode
@@ -170,7 +170,8 @@ def pack_examples(
 
     An example is its prompt, which bears no loss, then its text and ``end_id``. It stays whole unless
     it exceeds a limit by itself. Null texts and prompts count as empty, repeated rows are each packed,
-    and other columns are ignored. The same partitions, in the same order, give the same sequences.
+    and other columns are ignored. Of pieces with equal dot products, the one in the pool's lowest place
+    is taken, which at first is the earliest. So the same partitions, in the same order, give the same sequences.
 
     Args:
         top_up: When no whole piece fits any more, cut one to fill the sequence. This suits plain

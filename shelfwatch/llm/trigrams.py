@@ -8,8 +8,9 @@ Expression Matching with a Trigram Index" (2012), over UTF-8 bytes with A to Z i
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as syntax
@@ -41,13 +42,10 @@ class Query:
         """Every trigram that the query mentions."""
         return set().union(*({term} if isinstance(term, int) else term.trigrams() for term in self.terms))
 
-    def hits(self, postings: Column) -> Column:
-        """The places in a shard that satisfy the query, by intersecting and uniting its postings."""
-        nowhere = F.array().cast("array<int>")
-        lists = (
-            F.coalesce(postings[term], nowhere) if isinstance(term, int) else term.hits(postings) for term in self.terms
-        )
-        return reduce(F.array_intersect if self.needs_all else F.array_union, lists)
+    def hits[T](self, postings: Callable[[int], T], both: Callable[[T, T], T], either: Callable[[T, T], T]) -> T:
+        """The places in a shard that satisfy the query, by intersecting and uniting its trigrams' postings."""
+        lists = (postings(term) if isinstance(term, int) else term.hits(postings, both, either) for term in self.terms)
+        return reduce(both if self.needs_all else either, lists)
 
 
 FULL_SCAN = Query(True, ())
@@ -135,14 +133,44 @@ def trigram_query(pattern: str) -> Query:
     return _as_query(_of_pattern(syntax.parse(pattern, re.ASCII)))
 
 
-def _postings(texts: pa.Array, is_indexed: np.ndarray) -> pa.MapArray:
+def _chosen(trigrams: Collection[int] | None) -> np.ndarray:
+    is_chosen = np.zeros(1 << 24, bool)
+    is_chosen[slice(None) if trigrams is None else list(trigrams)] = True
+    return is_chosen
+
+
+def _postings(texts: pa.Array, is_indexed: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The indexed trigrams that occur, and for each the places of its texts."""
     lowered = Ragged.of_bytes(pc.ascii_lower(texts))
     grams = byte_ngrams(lowered, 3)
     found = Ragged(grams, lowered.bounds).where(is_indexed.take(grams))
     grams, places = np.divmod(np.unique(found.values.astype(np.int64) * len(texts) + found.owners), len(texts))
     trigrams, lengths = np.unique(grams, return_counts=True)
-    lists = Ragged.of_lengths(places.astype(np.int32), lengths).to_lists()
-    return pa.MapArray.from_arrays([0, len(trigrams)], trigrams.astype(np.int32), lists)
+    return trigrams.astype(np.int32), Ragged.of_lengths(places.astype(np.int32), lengths)
+
+
+class ShardSearch:
+    """Indexes one shard at a time and asks it known ``queries`` at once, for a scan that keeps no index."""
+
+    def __init__(self, queries: Mapping[str, Query]):
+        self._queries = queries
+        self._is_indexed = _chosen(set().union(*(query.trigrams() for query in queries.values())))
+
+    def candidates(self, texts: pa.Array) -> list[list[str]]:
+        """For each text, the names of the queries that it satisfies."""
+        trigrams, places = _postings(texts, self._is_indexed)
+        index = {trigram: set(own.tolist()) for trigram, own in zip(trigrams.tolist(), places)}
+
+        def hits(query: Query) -> Iterable[int]:
+            if query == FULL_SCAN:
+                return range(len(texts))
+            return query.hits(lambda trigram: index.get(trigram, set()), operator.and_, operator.or_)
+
+        names = [[] for _ in range(len(texts))]
+        for name, query in self._queries.items():
+            for place in hits(query):
+                names[place].append(name)
+        return names
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> DataFrame:
@@ -154,11 +182,12 @@ def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> D
     """
 
     def shards(batches: Slices) -> Iterator[Columns]:
-        is_indexed = np.zeros(1 << 24, bool)
-        is_indexed[slice(None) if trigrams is None else list(trigrams)] = True
+        is_indexed = _chosen(trigrams)
         for batch in batches:
             documents = pa.ListArray.from_arrays([0, batch.num_rows], batch.to_struct_array())
-            yield {"documents": documents, "postings": _postings(batch["text"], is_indexed)}
+            found, places = _postings(batch["text"], is_indexed)
+            lists = pa.MapArray.from_arrays([0, len(found)], found, places.to_lists())
+            yield {"documents": documents, "postings": lists}
 
     postings = MapType(IntegerType(), ArrayType(IntegerType()))
     return map_slices(docs, shards, StructType().add("documents", ArrayType(docs.schema)).add("postings", postings))
@@ -166,9 +195,16 @@ def trigram_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> D
 
 def with_candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """Every indexed document, packed, and in ``candidate_of`` the names of the queries that it satisfies."""
-    everywhere = F.sequence(F.lit(0), F.size("documents") - 1)
-    hits = (everywhere if query == FULL_SCAN else query.hits(F.col("postings")) for query in queries.values())
-    searched = index.select("documents", F.array(*hits).cast("array<array<int>>").alias("hits"))
+
+    def postings(trigram: int) -> Column:
+        return F.coalesce(F.col("postings")[trigram], F.array().cast("array<int>"))
+
+    def hits(query: Query) -> Column:
+        if query == FULL_SCAN:
+            return F.sequence(F.lit(0), F.size("documents") - 1)
+        return query.hits(postings, F.array_intersect, F.array_union)
+
+    searched = index.select("documents", F.array(*map(hits, queries.values())).cast("array<array<int>>").alias("hits"))
     placed = searched.select("hits", F.posexplode("documents").alias("place", INPUT))
     names = F.array(*map(F.lit, queries)).cast("array<string>")
     satisfied = F.filter(names, lambda _, number: F.array_contains(F.col("hits")[number], F.col("place")))
