@@ -17,6 +17,15 @@ from shelfwatch.operators.sizing import broadcast_if_small
 from shelfwatch.operators.versions import last_version
 from shelfwatch.vocabulary import STORE
 
+_RULE_ALIASES = {
+    "country_code": "_country",
+    "rule_id": "_rule",
+    "store_no": "_store",
+    "active_from": "_from",
+    "active_to": "_to",
+}
+_IN_FORCE = "country_code = _country AND rule_id = _rule AND created_at >= _from AND created_at <= _to"
+
 
 def in_served_countries(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep the rows of countries that have a time zone."""
@@ -40,25 +49,32 @@ def covering_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str] = (
     for all stores, and the record's creation lies within its period, both ends included. A store's
     own row does not override a countrywide one: the record is paired with both.
 
+    Each record asks twice, for its own store and for none, and the store is part of the join key.
+    So in every form of the join it never meets the rule's rows for other stores.
+
     Args:
         columns: SQL expressions over the rule row that are added to the result.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    active = rules.where("is_active").selectExpr(
-        "country_code AS _country",
-        "rule_id AS _rule",
-        "store_no AS _store",
-        "active_from AS _from",
-        "active_to AS _to",
-        *columns,
-    )
-    in_force = "country_code = _country AND rule_id = _rule AND created_at >= _from AND created_at <= _to"
-    for_store = "_store IS NULL OR store_no = _store"
+    active = rules.where("is_active")
+
+    def joined(records: DataFrame, side: DataFrame, condition: str, kind: str, *added: str) -> DataFrame:
+        named = side.selectExpr(*(f"{name} AS {alias}" for name, alias in _RULE_ALIASES.items()), *added)
+        met = records.join(broadcast_if_small(named), F.expr(f"{_IN_FORCE} AND {condition}"), kind)
+        return met.drop(*_RULE_ALIASES.values())
+
+    countrywide = active.where("store_no IS NULL")
+    if how == "left_anti":
+        return joined(joined(rows, active, "store_no = _store", how), countrywide, "true", how)
+    asking = rows.withColumn("_asked", F.expr("explode(array_distinct(array(store_no, NULL)))"))
+    met = joined(asking, active, "_asked <=> _store", how, "true AS _covered", *columns)
     if how == "inner":
-        # With the store in the join key, a record never meets the rows of the rule's other stores.
-        rows = rows.withColumn("_asked", F.expr("explode(array_distinct(array(store_no, NULL)))"))
-        for_store = "_asked <=> _store"
-    covered = rows.join(broadcast_if_small(active), F.expr(f"{in_force} AND ({for_store})"), how)
-    return covered.drop("_asked", "_country", "_rule", "_store", "_from", "_to")
+        return met.drop("_asked", "_covered")
+    # The row that asked for the store stands for the record alone, unless a countrywide rule already does.
+    stands_alone = "_asked IS NOT NULL"
+    if how == "left":
+        met, stands_alone = met.where("_covered OR _asked <=> store_no"), f"{stands_alone} AND _covered IS NULL"
+    return joined(met, countrywide, stands_alone, "left_anti").drop("_asked", "_covered")
 
 
 def with_longest_grace(rows: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
