@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike, column
-from shelfwatch.operators.skew import hot_key_test, shuffle_width
+from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.sizing import reusable
+from shelfwatch.operators.skew import HotKeys, hot_key_test, shuffle_width
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import selective_first
 
@@ -28,6 +30,9 @@ _ROW, _GROUP, _SLICE, _POSITION = "_row", "_group", "_slice", "_position"
 # Several salts per partition even out the collisions of hash partitioning.
 _SALTS_PER_PARTITION = 8
 
+# Each step reads the hot rows twice, once for a few columns only. After so many, storing them is cheaper.
+_STEPS_BETWEEN_STORES = 2
+
 
 @dataclass(frozen=True)
 class Running(ABC):
@@ -162,21 +167,40 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None
     window: WindowSpec | None = None
-    hot_is_stored: bool = True
+    unstored_steps: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Group the rows. Unless they are small, this runs a job to look for hot keys.
+    def of(cls, rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> Groups:
+        """Group rows that are cheap to read more than once, such as a log's.
 
-        They are then read more than once, so pass costly ones through ``reusable`` first.
+        Unless they are small, or their ``hot`` keys are given, this runs a job to look for those.
         """
         keys = selective_first(keys)
-        is_hot = hot_key_test(rows, keys)
+        is_hot = hot_key_test(rows, keys, hot)
         if is_hot is None:
             return cls(keys, rows.repartition(*keys), None)
-        # The numbers tell copies apart. They are stored, so that a retried task sees the same ones.
-        hot = stored(rows.where(is_hot).withColumn(_ROW, F.monotonically_increasing_id()))
-        return cls(keys, rows.where(~is_hot).repartition(*keys), hot)
+        return cls(keys, rows.where(~is_hot).repartition(*keys), _numbered(rows.where(is_hot)))
+
+    @classmethod
+    def of_costly(
+        cls, rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, beside: Sequence[DataFrame] = ()
+    ) -> Groups:
+        """Group rows that must be computed only once, together with cheap ones ``beside`` them.
+
+        If it is known that no key is ``hot``, nothing is stored. If some are, one table takes the
+        costly rows and the hot ones among the cheap.
+        """
+        is_hot = hot and hot.test(keys)
+        if is_hot is None:
+            return cls.of(stacked(*beside, rows if hot else reusable(rows)), keys, hot)
+        cheap = (part.withColumn("_costly", F.lit(False)) for part in beside)
+        both = stacked(*cheap, rows.withColumn("_costly", F.lit(True))).withColumn("_hot", is_hot)
+        kept, keys = _numbered(both.where("_costly OR _hot")), selective_first(keys)
+        ordinary = kept.where("NOT _hot").drop(_ROW)
+        if beside:
+            ordinary = ordinary.union(both.where("NOT _costly AND NOT _hot"))
+        marks = ("_costly", "_hot")
+        return cls(keys, ordinary.drop(*marks).repartition(*keys), kept.where("_hot").drop(*marks))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that were added."""
@@ -192,6 +216,16 @@ class Groups:
         """Keep some rows."""
         return self._each(lambda rows: rows.where(condition))
 
+    def repeated(self, name: str, values: Column) -> Groups:
+        """Repeat each row for every element of an array, which becomes a column. :meth:`reunited` undoes it."""
+        numbered = replace(self, ordinary=self.ordinary.withColumn(_ROW, F.monotonically_increasing_id()))
+        return numbered._each(lambda rows: rows.withColumn(name, F.explode(values)))
+
+    def reunited(self, names: Sequence[str]) -> DataFrame:
+        """One row for each that was :meth:`repeated`, with its keys and a non-null value of each named column."""
+        values = [F.first(name, ignorenulls=True).alias(name) for name in names]
+        return self._each(lambda rows: rows.groupBy(_ROW, *self.keys).agg(*values).drop(_ROW)).rows()
+
     def ordered(self, order: Sequence[ColumnLike], within: Sequence[str] = ()) -> Groups:
         """Put each group in order, for the scans that follow. They all see tied rows in the same order.
 
@@ -200,7 +234,7 @@ class Groups:
         """
         keys = [*self.keys, *within]
         hot = None if self.hot is None else _sliced(self.hot, keys, order)
-        return replace(self, hot=hot, hot_is_stored=True, window=Window.partitionBy(*keys).orderBy(*order))
+        return replace(self, hot=hot, unstored_steps=0, window=Window.partitionBy(*keys).orderBy(*order))
 
     def scan(self, **results: Running) -> Groups:
         """Pass over each :meth:`ordered` group, adding the ``results`` as new columns."""
@@ -221,14 +255,20 @@ class Groups:
         return self._after_two_passes(ordinary, lambda hot: _share_with_salt(hot, keys, results))
 
     def _after_two_passes(self, ordinary: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Apply a step that reads the hot rows twice. If another such step has made them, they are stored first."""
-        hot = None if self.hot is None else step(self.hot if self.hot_is_stored else stored(self.hot))
-        return replace(self, ordinary=ordinary, hot=hot, hot_is_stored=False)
+        """Apply a step that reads the hot rows twice."""
+        earlier = self.unstored_steps % _STEPS_BETWEEN_STORES
+        hot = None if self.hot is None else step(self.hot if earlier == self.unstored_steps else stored(self.hot))
+        return replace(self, ordinary=ordinary, hot=hot, unstored_steps=earlier + 1)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Groups:
         return replace(self, ordinary=change(self.ordinary), hot=None if self.hot is None else change(self.hot))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Tell copies apart by a number. The rows are stored, so that a retried task sees the same numbers."""
+    return stored(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+
+
 def _sliced(rows: DataFrame, keys: list[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Cut the rows into even ranges. The cuts come from a sample, so they are fixed by storing them."""
     total_order = [*keys, *order, _ROW]

@@ -1,8 +1,13 @@
-"""Finding the keys that are too big for one task, and joining on them."""
+"""Finding the keys that are too big for one task, and joining on them.
+
+Which keys count as hot decides which of two exact plans their rows get, never what the result is.
+So they can be estimated from a sample, and those of a log can stand for all rows derived from it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +18,7 @@ HOT_ROWS_SETTING = "spark.shelfwatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_SCOPE = "_scope"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -20,30 +26,62 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true on the rows of hot keys, or ``None`` if no key is hot.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of some ``columns`` that have too many rows for one task, by their ``hashes``."""
+
+    columns: tuple[str, ...]
+    hashes: frozenset[int] = frozenset()
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        if other.columns != self.columns:
+            raise ValueError(f"hot keys of {self.columns} and of {other.columns} cannot be united")
+        return HotKeys(self.columns, self.hashes | other.hashes)
+
+    def test(self, keys: Sequence[str]) -> Column | None:
+        """A condition that is true on their rows, or ``None`` without any. It must not divide a group of ``keys``."""
+        if not {name.split(".")[0] for name in self.columns} <= set(keys):
+            raise ValueError(f"hot keys of {self.columns} would divide the groups of {tuple(keys)}")
+        return F.xxhash64(*self.columns).isin(sorted(self.hashes)) if self.hashes else None
+
 
-    A key is hot if it has at least ``spark.shelfwatch.hotKeyRows`` rows and would fill
-    half of an average shuffle partition. So there are at most two per partition, and only
-    their hashes are fetched. Sizes are estimated from a sample; that decides which of two exact
-    plans a key gets, never what the result is.
+def sample_hot_keys(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """The hot keys of several groupings, from one sampled pass over the rows. Small inputs have none.
+
+    A key is hot if it has at least ``spark.shelfwatch.hotKeyRows`` rows and would fill half of an
+    average shuffle partition. So there are at most two per partition, and only their hashes are fetched.
     """
     if is_small(rows):
-        return None
+        return [HotKeys(tuple(keys)) for keys in groupings]
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    most_keys = 2 * shuffle_width(spark)
+    most_keys = 2 * shuffle_width(spark) * len(groupings)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / least_rows)
-    key_hash = F.xxhash64(*keys)
 
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
+    sample = rows.select(*sorted(set().union(*groupings))).sample(fraction, seed=0)
+    sightings = sample.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in groupings))).alias("number", "key"))
+    sizes = sightings.groupBy("number", "key").count()
     fair_share = sizes.agg(F.sum("count") / most_keys).scalar()
-    threshold = F.greatest(fair_share, F.lit(least_rows * fraction))
-    hot = [row.key for row in sizes.where(F.col("count") >= threshold).collect()]
-    return key_hash.isin(hot) if hot else None
+    hot = sizes.where(F.col("count") >= F.greatest(fair_share, F.lit(least_rows * fraction))).collect()
+    return [
+        HotKeys(tuple(keys), frozenset(row.key for row in hot if row.number == number))
+        for number, keys in enumerate(groupings)
+    ]
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of one grouping."""
+    return sample_hot_keys(rows, [keys])[0]
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], known: HotKeys | None = None) -> Column | None:
+    """A condition that is true on the rows of hot keys, or ``None`` without any. Unless known, they are sampled."""
+    return (known or hot_keys(rows, keys)).test(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has at most one row per key.
 
     A small table is broadcast, unless the session has turned broadcasts by size off. Otherwise the
@@ -53,21 +91,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        hot: The hot keys of ``rows``, if they are known. The table must have few rows for each.
     """
     keys, ours, theirs = list(keys), dict(rows.dtypes), dict(table.dtypes)
     if any(ours[key] != theirs[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     if is_small(table) and not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, keys, hot)
     if is_hot is None:
         return rows.join(table, keys, how)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
+    of_hot_keys = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(table, keys, how).unionByName(of_hot_keys)
 
 
-def within_scope(rows: DataFrame, scope: DataFrame, inside: bool = True) -> DataFrame:
+def within_scope(rows: DataFrame, scope: DataFrame, inside: bool = True, hot: HotKeys | None = None) -> DataFrame:
     """Keep the rows that agree, or do not, with one of the distinct ``scope`` rows. Null equals null."""
-    key = F.struct(*scope.columns).alias("_scope")
+    key = F.struct(*scope.columns).alias(_SCOPE)
     how = "left_semi" if inside else "left_anti"
-    return lookup(rows.select("*", key), scope.select(key), ["_scope"], how).drop("_scope")
+    nested = hot and HotKeys(tuple(f"{_SCOPE}.{name}" for name in hot.columns), hot.hashes)
+    return lookup(rows.select("*", key), scope.select(key), [_SCOPE], how, nested).drop(_SCOPE)

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike, column, second_number, seconds
 from shelfwatch.operators.groups import Groups, Latest, Previous, Total
-from shelfwatch.operators.sizing import reusable
+from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.skew import HotKeys
 
 _PROBE = "_probe"
 
 
-def _interleave(probes: DataFrame, events: DataFrame, keys: Sequence[str], times: Mapping[str, Column]) -> Groups:
-    """Group the rows of both sides together. A probe travels as one struct, so events stay narrow."""
+def _packed(probes: DataFrame, keys: Sequence[str], times: Mapping[str, Column]) -> DataFrame:
+    """A probe travels as one struct, so that the events among which it is put stay narrow."""
     payload = F.struct(*(name for name in probes.columns if name not in keys))
-    packed = reusable(probes).select(*keys, *(time.alias(name) for name, time in times.items()), payload.alias(_PROBE))
-    return Groups.of(events.unionByName(packed, allowMissingColumns=True), keys)
+    return probes.select(*keys, *(time.alias(name) for name, time in times.items()), payload.alias(_PROBE))
 
 
 def _unpacked(probes: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -36,6 +36,7 @@ def asof_join(
     ties: Sequence[ColumnLike] = (),
     forward: bool = False,
     strict: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe row the values of the latest event of its key, at or before its time.
 
@@ -45,25 +46,32 @@ def asof_join(
 
     Args:
         at: The probe's time; or several times by prefix, each of which gives a set of prefixed
-            columns for the same single shuffle.
+            columns in the same pass.
         values: The columns to add. Each comes from the latest event on which it is not null, so
             one pass can follow several series. Wrap a value in a struct to match its nulls too.
         ties: The order of events at one time. The last of them is the match.
         forward: Match the earliest event at or after the probe instead.
         strict: Do not match events at exactly the probe's time.
+        hot: The keys that are hot on either side. If they are known, neither side is sampled.
     """
     times = at if isinstance(at, Mapping) else {"": at}
-    probe_times = {f"_{prefix}at": column(time) for prefix, time in times.items()}
-    groups = _interleave(probes, events.dropna(subset=[*keys, event_time]), keys, probe_times)
-
-    is_event = F.col(_PROBE).isNull()
-    for prefix, probe_time in zip(times, probe_times):
-        time = F.coalesce(event_time, probe_time)
-        order = [time.desc_nulls_first() if forward else time, is_event if strict else ~is_event, *ties]
-        matches = {f"_{prefix}{name}": Latest(F.when(is_event, column(value))) for name, value in values.items()}
-        groups = groups.ordered(order).scan(**matches)
-    added = [f"_{prefix}{name} AS {prefix}{name}" for prefix in times for name in values]
-    return groups.rows().where(~is_event).selectExpr(*_unpacked(probes, keys), *added)
+    asked = [F.struct(F.lit(no).alias("number"), column(time).alias("at")) for no, time in enumerate(times.values())]
+    packed = _packed(probes, keys, {"_asked": F.array(*asked) if len(times) > 1 else asked[0]})
+    groups = Groups.of_costly(packed, keys, hot, beside=[events.dropna(subset=[*keys, event_time])])
+    if len(times) > 1:
+        groups = groups.repeated("_asked", F.coalesce("_asked", F.array(F.lit(None))))
+
+    is_event, time = F.col(_PROBE).isNull(), F.coalesce(event_time, "_asked.at")
+    order = [time.desc_nulls_first() if forward else time, is_event if strict else ~is_event, *ties]
+    latest = {f"_latest_{name}": Latest(F.when(is_event, column(value))) for name, value in values.items()}
+    matches = {
+        f"_{prefix}{name}": F.when(F.col("_asked.number") == number, F.col(f"_latest_{name}"))
+        for number, prefix in enumerate(times)
+        for name in values
+    }
+    answered = groups.ordered(order).scan(**latest).where(~is_event).with_columns(**matches)
+    rows = answered.reunited([_PROBE, *matches]) if len(times) > 1 else answered.rows()
+    return rows.selectExpr(*_unpacked(probes, keys), *(f"{name} AS {name[1:]}" for name in matches))
 
 
 def asof_balance(
@@ -76,6 +84,8 @@ def asof_balance(
     event_time: str,
     value: str,
     ties: Sequence[ColumnLike] = (),
+    hot: HotKeys | None = None,
+    hot_entities: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe row the sum, over its key's entities, of their latest value at its time.
 
@@ -85,9 +95,11 @@ def asof_balance(
 
     Args:
         ties: The order of an entity's rows at one time. The last of them counts.
+        hot: The keys that are hot on either side, if they are known.
+        hot_entities: Likewise the entities of the log.
     """
     history = (
-        Groups.of(log.dropna(subset=[*keys, event_time]), [*keys, entity])
+        Groups.of(log.dropna(subset=[*keys, event_time]), [*keys, entity], hot_entities)
         .ordered([event_time, *ties])
         .scan(_before=Previous(F.struct(value)))
         .rows()
@@ -102,7 +114,7 @@ def asof_balance(
     names = ["balance", "entities", "valued_entities"]
     is_probe = F.col(_PROBE).isNotNull()
     return (
-        _interleave(probes, reusable(changes), keys, {event_time: column(at)})
+        Groups.of_costly(stacked(changes, _packed(probes, keys, {event_time: column(at)})), keys, hot)
         .ordered([event_time, is_probe])
         .scan(**{f"_{name}": Total(name) for name in names})
         .rows()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import Greatest, Groups, Latest, Least, Next, Previous, Total
 from shelfwatch.operators.sizing import SMALL_ROWS_SETTING, broadcast_if_small, is_small, reusable
-from shelfwatch.operators.skew import hot_key_test, lookup, within_scope
+from shelfwatch.operators.skew import HotKeys, hot_key_test, hot_keys, lookup, within_scope
 from shelfwatch.operators.versions import first_version
 from shelfwatch.session import default_setting
-from shelfwatch.sources.scratch import stored
+from shelfwatch.sources.scratch import scratch_scope, stored
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 ROWS = 3000
@@ -73,6 +73,19 @@ def test_a_group_of_copies_is_spread_over_all_tasks(spark, large_inputs):
     assert max(rows for _, rows in per_task) < ROWS / 3
 
 
+def test_costly_rows_are_stored_only_if_a_known_key_is_hot(skewed, large_inputs):
+    costly, cheap = skewed.where("time % 2 = 0").distinct(), skewed.where("time % 2 = 1").drop("part")
+    both = costly.unionByName(cheap, allowMissingColumns=True)
+    expected = both.withColumn("high", F.max("time").over(Window.partitionBy("key")))
+    for known, tables in ((HotKeys(("key",)), 0), (hot_keys(skewed, ["key"]), 1)):
+        with scratch_scope() as scratch:
+            rows = Groups.of_costly(costly, ["key"], known, beside=[cheap]).share(high=Greatest("time")).rows()
+            assert len(scratch) == tables
+            assert_same_rows(rows_of(rows.select(expected.columns)), rows_of(expected))
+    with pytest.raises(ValueError, match="divide"):
+        Groups.of(skewed, ["key"], HotKeys(("key", "part")))
+
+
 def test_scanning_needs_an_order(skewed):
     with pytest.raises(ValueError, match="ordered"):
         Groups.of(skewed, ["key"]).scan(total=Total("value"))
