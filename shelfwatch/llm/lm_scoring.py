@@ -1,51 +1,54 @@
 """Scoring texts with a log-bilinear neural language model over the corpus's whole vocabulary.
 
-Tokens are the words, with A to Z in lower case, and then an end token. The network predicts
-*symbols*. As many words have their own as it takes to cover a given share of the tokens, so the
-network grows with the vocabulary. The rarest share one per last byte, which tells of their
-punctuation and endings; within it, such a word has its share of the smoothed corpus counts.
+Tokens are the words, with A to Z in lower case, and then an end token. Every word maps to one of a
+fixed number of *symbols*, so the network's size does not depend on the corpus. The commonest words
+have their own. Any other shares one with the words of its hashed *ending*, which tells of its
+language, inflection and punctuation. Within a symbol, a word has its share of the exact corpus
+counts, which are kept for all words and so do grow with the corpus.
 
-To keep normalising cheap, only the commonest words are predicted directly. For any other, the
-network predicts its last byte, then a cluster of the words with that ending, and then the word.
-
-Words are known by a 64-bit key: a hash whose lowest byte is the word's last.
+Words are known by a 64-bit key: a hash whose lowest bits are those of the ending.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import Columns, Slices, map_groups, map_slices, with_results
-from shelfwatch.llm.frames import fold, freeing_shuffles, read_table, staged
+from shelfwatch.llm.batches import Columns, Slices, dealt, map_slices, with_results
+from shelfwatch.llm.frames import fold, read_table, staged
 from shelfwatch.llm.log_bilinear import CONTEXT, LogBilinear, Trainer
-from shelfwatch.llm.ragged import Ragged, Words, ranges
+from shelfwatch.llm.ragged import Ragged, Words
 from shelfwatch.operators.skew import lookup
 
 SMOOTHING = 0.1
 
-_ENDINGS = 256
-# No word ends in a space or a newline, so these endings are free for the end token and for the start of a text.
-_END_KEY, _START_SYMBOL = ord(" "), ord("\n")
+_ENDING_BYTES, _ENDING_BITS = 3, 12
+_ENDINGS = 1 << _ENDING_BITS
+_END_KEY = 0
+_SYMBOL = np.uint16
 _TOKENS_PER_TALLY = 1 << 22
-_WARM_UP_TOKENS = 300_000
-_DIRECT_WORDS = 512
-_PARAMETERS_PER_BLOCK = 1 << 13
+_BYTES_SHUFFLED_TOGETHER = 1 << 20
 
 
 def token_keys(texts: pa.Array) -> Ragged:
     """The keys of each text's words, and of its end."""
     words = Words.of(Ragged.of_bytes(pc.ascii_lower(texts)))
-    keys = words.hashes().values.view(np.int64) & -_ENDINGS | words.texts.values[words.ends - 1]
+    last_bytes = np.zeros(len(words.ends), np.uint32)
+    for back in range(_ENDING_BYTES):
+        last_bytes = last_bytes << 8 | words.texts.values.take(np.maximum(words.ends - 1 - back, words.starts))
+    endings = last_bytes * np.uint32(0x9E3779B1) >> 32 - _ENDING_BITS
+    keys = words.hashes().values.view(np.int64) & -_ENDINGS | endings
     return Ragged(np.insert(keys, words.bounds[1:], _END_KEY), words.bounds + np.arange(len(words.bounds)))
 
 
@@ -71,150 +74,141 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens, most frequent first, and the ``symbols`` of each ending and each modelled token."""
+    """The most frequent tokens, most frequent first, and the ``symbols`` of each ending and each modelled token.
+
+    A symbol's mass is the sum of its words' smoothed counts. An ending's includes one unseen word.
+    """
 
     keys: pd.Index
     counts: np.ndarray
     symbols: np.ndarray
+    masses: np.ndarray
 
     @property
     def modelled(self) -> int:
         """So many of the first tokens have symbols of their own."""
         return len(self.symbols) - _ENDINGS
 
-    def ngrams(self, tokens: Ragged) -> np.ndarray:
-        """For each token, the symbols before it in its text, and its own."""
+    def look_up(self, tokens: Ragged) -> tuple[np.ndarray, Ragged]:
+        """Each token's place among the keys, or -1, and each text's symbols."""
         places = self.keys.get_indexer(tokens.values)
         is_modelled = (places >= 0) & (places < self.modelled)
-        symbols = self.symbols[np.where(is_modelled, _ENDINGS + places, tokens.values % _ENDINGS)]
-        ngrams = np.column_stack([*(np.roll(symbols, back + 1) for back in range(CONTEXT)), symbols])
-        for back in range(CONTEXT):
-            ngrams[ranges(tokens.bounds[:-1], np.minimum(back + 1, tokens.lengths)), back] = _START_SYMBOL
-        return ngrams
+        symbols = self.symbols.take(np.where(is_modelled, _ENDINGS + places, tokens.values & _ENDINGS - 1))
+        return places, Ragged(symbols, tokens.bounds)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all ``tokens`` of training, which are of ``types`` kinds, and the network.
-
-    A symbol's mass is the sum of its words' smoothed counts. An ending's includes one unseen word.
-    """
+    """The counts of all ``tokens`` of training, which are of ``types`` kinds, and two parts of bounded size."""
 
     counts: DataFrame
     tokens: int
     types: int
-    lexicon: Lexicon
-    masses: np.ndarray
-    network: LogBilinear
+    lexicon: Broadcast[Lexicon]
+    network: Broadcast[LogBilinear]
 
 
-def _warmed_up(docs: DataFrame, lexicon: Lexicon, network: LogBilinear, tokens: int) -> LogBilinear:
-    """Train on a bounded sample first. Copies that start from there stay alike enough to be averaged."""
+def _opened(texts: Ragged, start: int) -> Ragged:
+    """Each text's symbols after a context of ``start`` symbols."""
+    values = np.insert(texts.values, np.repeat(texts.bounds[:-1], CONTEXT), start)
+    return Ragged.of_lengths(values, texts.lengths + CONTEXT)
 
-    def ngrams(batches: Slices) -> Iterator[Columns]:
-        return ({"ngram": Ragged.of_rows(lexicon.ngrams(token_keys(batch["text"]))).to_lists()} for batch in batches)
 
-    share = min(1.0, _WARM_UP_TOKENS / max(tokens, 1))
-    sample = map_slices(docs.sample(share, seed=0), ngrams, "ngram array<long>")
-    examples = staged(sample).limit(2 * _WARM_UP_TOKENS).toArrow()["ngram"].combine_chunks()
-    trainer = Trainer(network, seed=0)
-    for _ in range(2):
-        trainer.learn(Ragged.of_lists(examples).values.reshape(-1, CONTEXT + 1))
-    return trainer.model
+def _ngrams(opened: np.ndarray, start: int) -> np.ndarray:
+    return opened.take(np.flatnonzero(opened != start)[:, None] - [*range(1, CONTEXT + 1), 0])
 
 
-def _after_epoch(docs: DataFrame, lexicon: Lexicon, network: LogBilinear, tokens: int) -> LogBilinear:
-    """Every task trains a copy on all its tokens, and Spark averages the copies by their numbers of tokens."""
-    bounds = np.append(np.arange(0, len(network.parameters), _PARAMETERS_PER_BLOCK), len(network.parameters))
+def _lexicon(counts: DataFrame, modelled_words: int, broadcast_words: int) -> tuple[Lexicon, int, int]:
+    """The lexicon, and the numbers of all tokens and types. A census by bands of counts says which words to fetch."""
+    band = F.floor(4 * F.log2("count")).alias("band")
+    cells = counts.groupBy(band, F.pmod("key", _ENDINGS).alias("ending"))
+    census = cells.agg(F.count("*").alias("types"), F.sum("count").alias("tokens")).toArrow().to_pandas()
+    types = census.groupby("band").types.sum()[::-1]
+    fitting, needed = types.cumsum() <= broadcast_words, types.cumsum() - types < modelled_words
+    frequent = counts.where(band.isin(types.index[fitting | needed].tolist()))
+    if (needed & ~fitting).any():
+        frequent = frequent.orderBy(F.desc("count"), "key").limit(max(modelled_words, int(types[fitting].sum())))
+    table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    keys, key_counts = table["key"].to_numpy(), table["count"].to_numpy()
 
-    def train(batches: Slices) -> Iterator[Columns]:
-        trainer, seen = Trainer(network, TaskContext.get().partitionId()), 0
-        for batch in batches:
-            ngrams = lexicon.ngrams(token_keys(batch["text"]))
-            trainer.learn(ngrams)
-            seen += len(ngrams)
-        for start, end in pairwise(bounds):
-            change = trainer.model.parameters[start:end] - network.parameters[start:end]
-            if change.any():
-                yield {"start": [start], "change": [(change * np.float32(seen)).tobytes()]}
-
-    def add(batch: pa.RecordBatch, blocks: list[slice]) -> Columns:
-        changes = [np.frombuffer(change, np.float32) for change in batch["change"].to_pylist()]
-        sums = [sum(changes[block]).tobytes() for block in blocks]
-        return {"start": batch["start"].take([block.start for block in blocks]), "change": sums}
-
-    schema, parameters = "start long, change binary", network.parameters.copy()
-    with freeing_shuffles(docs.sparkSession):
-        totals = map_groups(map_slices(docs, train, schema), "start", add, schema).toArrow()
-    for start, change in zip(totals["start"].to_pylist(), totals["change"]):
-        parameters[start : start + _PARAMETERS_PER_BLOCK] += np.frombuffer(change.as_py(), np.float32) / tokens
-    return replace(network, parameters=parameters)
-
-
-def _symbol_tree(keys: np.ndarray, own: np.ndarray, by_ending: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Arrange the modelled words, given their ``own`` masses and those of all words ``by_ending``.
+    def unmodelled(totals: pd.Series, own: np.ndarray | None) -> np.ndarray:
+        of_modelled = np.bincount(keys[:modelled_words] % _ENDINGS, own, _ENDINGS)
+        return np.bincount(census.ending, totals, _ENDINGS) - of_modelled
 
-    Returns:
-        The symbols for :class:`Lexicon`, and every symbol's parent and mass.
-    """
-    endings = np.append(np.arange(_ENDINGS), keys % _ENDINGS)
-    leaves = np.append(by_ending - np.bincount(keys % _ENDINGS, own, _ENDINGS), own)
-    symbols, tops = np.arange(len(leaves)), min(_ENDINGS + _DIRECT_WORDS, len(leaves))
-    lower = np.delete(symbols, slice(_ENDINGS, tops))
-    lower = lower[np.argsort(endings[lower], kind="stable")]
-    # Equal sums of root probabilities give the fewest siblings per token.
-    bands = np.floor(np.cumsum(np.sqrt(leaves[lower] / leaves.sum())))
-    opens = np.diff(bands + endings[lower], prepend=-1) > 0
-    clusters = np.cumsum(opens) - 1
-    symbols[lower] = tops + opens.sum() + np.arange(len(lower))
-    parents = np.concatenate([np.full(tops, -1), endings[lower][opens], tops + clusters])
-    of_endings, of_clusters = (np.bincount(groups, leaves[lower]) for groups in (endings[lower], clusters))
-    return symbols, parents, np.concatenate([of_endings, leaves[_ENDINGS:tops], of_clusters, leaves[lower]])
+    shared = unmodelled(census.tokens, key_counts[:modelled_words]) + SMOOTHING * (unmodelled(census.types, None) + 1)
+    masses = np.append(shared, key_counts[:modelled_words] + SMOOTHING)
+    order = np.argsort(-masses, kind="stable")
+    lexicon = Lexicon(pd.Index(keys), key_counts, np.argsort(order).astype(_SYMBOL), masses[order])
+    return lexicon, int(census.tokens.sum()), int(types.sum())
+
+
+def _shards(drawn: DataFrame, numbers: range, lexicon: Broadcast[Lexicon], start: int) -> DataFrame:
+    """The texts of some shards as symbols, two bytes to a token, in the order of their lots."""
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        return {"symbols": _opened(lexicon.value.look_up(token_keys(batch["text"]))[1], start).to_binaries()}
+
+    chosen = drawn.where(F.col("shard").between(numbers[0], numbers[-1]))
+    encoded = with_results(chosen, ["text"], encode, "symbols binary").drop("text")
+    return dealt(encoded, F.col("shard"), len(numbers)).sortWithinPartitions("shard", "lot")
+
+
+def _trained(shards: DataFrame, network: Broadcast[LogBilinear]) -> LogBilinear:
+    """A copy learns from all tokens of each shard. Spark averages each row over the copies that changed it."""
+
+    def train(batches: Slices) -> Iterator[Columns]:
+        texts = (text for batch in batches for text in zip(batch["shard"].to_pylist(), batch["symbols"].to_pylist()))
+        for shard, own_texts in groupby(texts, itemgetter(0)):
+            trainer, held = Trainer(network.value, seed=shard), bytearray()
+            for _, symbols in own_texts:
+                if len(held) >= _BYTES_SHUFFLED_TOGETHER:
+                    trainer.learn(_ngrams(np.frombuffer(held, _SYMBOL), network.value.room))
+                    held = bytearray()
+                held += symbols
+            trainer.learn(_ngrams(np.frombuffer(held, _SYMBOL), network.value.room))
+            change = trainer.model.parameters - network.value.parameters
+            rows = np.flatnonzero(change.any(axis=1))
+            yield {"row": rows, "change": Ragged.of_rows(change[rows]).to_lists()}
+
+    parameters = network.value.parameters.copy()
+    means = (F.expr(f"sum(change[{place}]) / count(*) AS mean_{place}") for place in range(parameters.shape[1]))
+    changes = map_slices(shards, train, "row long, change array<float>").groupBy("row").agg(*means)
+    rows, *columns = staged(changes).toArrow().columns
+    parameters[rows.to_numpy()] += np.column_stack(columns)
+    return replace(network.value, parameters=parameters)
 
 
 def fit_language_model(
     docs: DataFrame,
-    modelled_words: int | None = None,
-    dimensions: int = 15,
+    modelled_words: int = 12_288,
+    dimensions: int = 16,
     epochs: int = 1,
     broadcast_words: int = 1_000_000,
-    coverage: float = 0.95,
+    shard_tokens: int = 2_000_000,
 ) -> LanguageModel:
     """Count, and then train on, every token of every ``text``. A null text counts as empty.
 
-    The counts are exact. The network's last digits depend on how the rows are partitioned.
+    Rows are dealt to shards by ``doc_id`` and text, and each shard trains in an order of its own. So
+    the model does not depend on how the input is partitioned, but for rounding in an average. The first
+    shard trains alone; copies that start from its result stay alike enough to be averaged.
 
     Args:
-        modelled_words: A fixed number of words with vectors of their own, in place of ``coverage``.
-        broadcast_words: The counts of so many tokens go to every task, or of the modelled ones if those are
-            more. Others are joined.
-        coverage: The most frequent words get vectors of their own until they make up this share of the
-            tokens, and so do words as frequent as the last. Every task holds all these vectors.
+        modelled_words: So many of the most frequent tokens have symbols of their own; ties go by key.
+        broadcast_words: The counts of at most so many tokens go to every task, or of the modelled ones
+            if those are more. Others are joined.
+        shard_tokens: About so many tokens train one copy of the network.
     """
-    docs = docs.select("text")
+    if (room := _ENDINGS + modelled_words) > np.iinfo(_SYMBOL).max:
+        raise ValueError(f"at most {np.iinfo(_SYMBOL).max - _ENDINGS} words can be modelled")
+    docs, share = docs.select("doc_id", "text"), docs.sparkSession.sparkContext.broadcast
     counts = staged(token_counts(docs))
-    band = F.floor(4 * F.log2("count")).alias("band")
-    cells = counts.groupBy(band, F.pmod("key", _ENDINGS).alias("ending"))
-    census = cells.agg(F.count("*").alias("types"), F.sum("count").alias("tokens")).toArrow().to_pandas()
-    tokens, types = int(census.tokens.sum()), int(census.types.sum())
-    bands = census.groupby("band")[["types", "tokens"]].sum()[::-1]
-    above = bands.cumsum() - bands
-    is_modelled = above.tokens < coverage * tokens if modelled_words is None else above.types < modelled_words
-    frequent = counts.where(band.isin(bands.index[is_modelled | (bands.types.cumsum() <= broadcast_words)].tolist()))
-    table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    keys, key_counts = table["key"].to_numpy(), table["count"].to_numpy()
-    if modelled_words is None:
-        needed = key_counts[np.cumsum(key_counts) - key_counts < coverage * tokens]
-        modelled_words = np.sum(key_counts >= needed.min(initial=tokens + 1))
-
-    by_ending = np.bincount(census.ending, census.tokens + SMOOTHING * census.types, _ENDINGS) + SMOOTHING
-    symbols, parents, masses = _symbol_tree(keys[:modelled_words], key_counts[:modelled_words] + SMOOTHING, by_ending)
-    lexicon = Lexicon(pd.Index(keys), key_counts, symbols)
-    unigram = masses / np.append(masses, by_ending.sum())[parents]
-    network = _warmed_up(docs, lexicon, LogBilinear.untrained(unigram, dimensions, parents), tokens)
-    for _ in range(epochs):
-        network = _after_epoch(docs, lexicon, network, tokens)
-    return LanguageModel(counts, tokens, types, lexicon, masses, network)
+    words, tokens, types = _lexicon(counts, modelled_words, broadcast_words)
+    lexicon, network = share(words), share(LogBilinear.untrained(words.masses, dimensions, room))
+    shards = range(max(1, math.ceil(tokens / shard_tokens)))
+    drawn = docs.selectExpr("text", "xxhash64(doc_id, text) AS lot", f"pmod(lot, {len(shards)}) AS shard")
+    for numbers in filter(None, [shards[:1], shards[1:]] * epochs):
+        network = share(_trained(_shards(drawn, numbers, lexicon, room), network))
+    return LanguageModel(counts, tokens, types, lexicon, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -225,16 +219,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         and the text's log10 probability by the smoothed counts alone, ``base_score``, and by the
         model, ``score``.
     """
-    lexicon, network, log_masses = model.lexicon, model.network, np.log10(model.masses)
-    log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
+    shared = model.lexicon, model.network
 
     def partial_sums(batch: pa.RecordBatch) -> Columns:
+        lexicon, network = (part.value for part in shared)
         tokens = token_keys(batch["text"])
-        ngrams, places = lexicon.ngrams(tokens), lexicon.keys.get_indexer(tokens.values)
+        places, symbols = lexicon.look_up(tokens)
+        of_symbols = network.log_probabilities(_ngrams(_opened(symbols, network.room).values, network.room))
+        listed = Ragged(places, tokens.bounds).where(places >= 0)
         return {
             "n_tokens": tokens.lengths,
-            "log_counts": tokens.sums(log_counts[places]),
-            "log_factors": tokens.sums(network.log_probabilities(ngrams) / np.log(10) - log_masses[ngrams[:, -1]]),
+            "log_counts": listed.sums(np.log10(lexicon.counts.take(listed.values) + SMOOTHING)),
+            "log_factors": tokens.sums(of_symbols / np.log(10) - np.log10(lexicon.masses).take(symbols.values)),
             "rare": tokens.where(places < 0).to_lists(),
         }
 

@@ -8,198 +8,176 @@ from functools import cached_property
 import numpy as np
 
 from shelfwatch.llm.linear import sigmoid
+from shelfwatch.llm.ragged import ranges
 
 CONTEXT = 2
+CLASSES = 64
 
-_NOISE_SAMPLES = 16
-_UNSHARED_NOISE_SAMPLES = 2
-_EXAMPLES_PER_NOISE = 64
-_CONTEXTS_PER_PRODUCT = 128
+_NOISE_SAMPLES = 8
+_EXAMPLES_PER_NOISE = 32
+_SCORES_PER_PRODUCT = 1 << 16
+_SMALLEST_BATCH, _LARGEST_BATCH, _BATCH_GROWTH = 256, 8192, 1 / 64
 
 
-def _summed_by(symbols: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """For each symbol, the sum of the rows that belong to it."""
-    width = rows.shape[-1]
-    cells = (symbols.reshape(-1, 1) * width + np.arange(width)).ravel()
-    return np.bincount(cells, rows.ravel(), count * width).astype(rows.dtype).reshape(count, width)
-
-
-def _renumbered(*arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct symbols of the arrays, and the arrays as places among those."""
-    distinct, places = np.unique(np.concatenate(arrays, axis=None), return_inverse=True)
-    parts = np.split(places, np.cumsum([array.size for array in arrays]))
-    return distinct, [part.reshape(array.shape) for part, array in zip(parts, arrays)]
+def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each the sum of its vectors. Read as complex numbers, two columns add at once."""
+    used, places = np.flatnonzero(np.bincount(rows)), np.empty(rows.max() + 1, np.intp)
+    places[used] = np.arange(len(used))
+    owners, columns = places.take(rows), values.view(np.result_type(values, np.complex64)).T
+    sums = np.zeros((len(columns), len(used)), columns.dtype)
+    for total, column in zip(sums, columns):
+        np.add.at(total, owners, column)
+    return used, np.ascontiguousarray(sums.T).view(values.dtype)
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """Predicts a symbol from the ``CONTEXT`` symbols before it.
-
-    Their vectors, each through the matrix of its position, sum to a predicted vector. A symbol's
-    score is its target vector's product with that, plus its bias, plus the log of its ``unigram``
-    probability. So an untrained model is close to the unigram model, which is also the noise.
-    An *n-gram* is a row of context symbols, nearest first, and last the symbol that followed.
-
-    The symbols form a tree, whose ``parents`` ascend from -1 at the top. Scores and ``unigram`` are
-    normalised among siblings, so a leaf costs only the families on its path. As a context, a symbol
-    below the top adds its vector to that of its top ancestor, which rare words thus fall back on.
+    """Predicts a symbol from the ``CONTEXT`` symbols before it: first its class, and then which member it is.
+
+    The context's vectors, each through the matrix of its position, sum to a predicted vector, whose
+    last entry is set to 1 to meet the biases. An *outcome*, which is a symbol or a class, scores its
+    target vector's product with that, plus the log of its ``unigram`` share among its siblings. So an
+    untrained model is the unigram model, which is also the noise. An *n-gram* is a row of context
+    symbols, nearest first, and last the symbol that followed.
+
+    Attributes:
+        bounds: Class ``c`` has the symbols from ``bounds[c]`` to ``bounds[c + 1]``.
+        unigram: By outcome: ``room`` places for symbols, and then the classes.
+        parameters: A row for each outcome's target, for each line of the position matrices, and for
+            each symbol as a context. One more context, numbered ``room``, stands before a text.
     """
 
+    room: int
+    bounds: np.ndarray
     unigram: np.ndarray
-    dimensions: int
     parameters: np.ndarray
-    parents: np.ndarray
 
     @classmethod
-    def untrained(cls, unigram: np.ndarray, dimensions: int, parents: np.ndarray | None = None) -> LogBilinear:
-        """A model with small random vectors at the top, the same every time. Without ``parents`` it is flat."""
-        size = len(unigram) * (2 * dimensions + 1) + CONTEXT * dimensions**2
-        parents = np.full(len(unigram), -1) if parents is None else parents
-        model = cls(unigram, dimensions, np.zeros(size, np.float32), parents)
-        vectors, positions, _ = model._parts()
+    def untrained(cls, masses: np.ndarray, width: int, room: int | None = None, classes: int = CLASSES) -> LogBilinear:
+        """A model of symbols with these falling masses, the same every time. Its size depends only on the ``room``.
+
+        Classes are frequency bins with equal sums of root masses, which gives a token the fewest siblings.
+        """
+        if width % 2:
+            raise ValueError("vectors need an even number of dimensions")
+        room, roots = room or len(masses), np.sqrt(masses)
+        bins = np.floor(classes * (np.cumsum(roots) - roots) / roots.sum())
+        bounds = np.append(np.unique(bins, return_index=True)[1], len(masses))
+        totals, unigram = np.add.reduceat(masses, bounds[:-1]), np.zeros(room + classes)
+        unigram[: len(masses)] = masses / np.repeat(totals, np.diff(bounds))
+        unigram[room : room + len(totals)] = totals / totals.sum()
         random = np.random.default_rng(0)
-        vectors[parents < 0] = random.normal(0, 0.1, (np.sum(parents < 0), dimensions))
-        positions[:] = random.normal(0, dimensions**-0.5, positions.shape)
-        return model
-
-    @cached_property
-    def _tops(self) -> np.ndarray:
-        """Each symbol's ancestor at the top, or itself."""
-        tops = np.arange(len(self.parents))
-        while (is_lower := self.parents[tops] >= 0).any():
-            tops[is_lower] = self.parents[tops[is_lower]]
-        return tops
+        positions = random.normal(0, width**-0.5, (CONTEXT * width, width))
+        parts = np.zeros((len(unigram), width)), positions, random.normal(0, 0.1, (room + 1, width))
+        return cls(room, bounds, unigram, np.vstack(parts, dtype=np.float32))
 
     @cached_property
-    def _family_bounds(self) -> np.ndarray:
-        """Where the top symbols begin, and then the children of each symbol."""
-        return np.searchsorted(self.parents, np.arange(-1, self.parents[-1] + 2))
-
-    def _lower_steps(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The steps below the top on the paths to some symbols: whose each is, and its own symbol, ascending."""
-        paths, found = np.arange(len(symbols)), []
-        while not found or len(paths):
-            is_lower = self.parents[symbols] >= 0
-            found.append((paths[is_lower], symbols[is_lower]))
-            paths, symbols = paths[is_lower], self.parents[symbols[is_lower]]
-        paths, steps = map(np.concatenate, zip(*found))
-        order = np.argsort(steps)
-        return paths[order], steps[order]
-
-    def _parts(self, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the context vectors, the position matrices, and the target vectors with their biases last."""
-        values, width = self.parameters if values is None else values, self.dimensions
-        start = len(self.unigram) * width
-        end = start + CONTEXT * width**2
-        vectors, positions, targets = values[:start], values[start:end], values[end:]
-        return vectors.reshape(-1, width), positions.reshape(CONTEXT, width, width), targets.reshape(-1, width + 1)
-
-    def _context_vectors(self, symbols: np.ndarray) -> np.ndarray:
-        vectors, is_lower = self._parts()[0], self.parents[symbols] >= 0
-        sums = vectors.take(symbols, axis=0)
-        sums[is_lower] += vectors.take(self._tops[symbols[is_lower]], axis=0)
-        return sums
-
-    def _predicted(self, contexts: np.ndarray) -> np.ndarray:
-        """The predicted vectors, each with a final 1 that meets the biases."""
-        positions, predicted = self._parts()[1], np.ones((*contexts.shape[:-1], self.dimensions + 1), np.float32)
-        predicted[..., :-1] = sum(self._context_vectors(contexts[..., at]) @ positions[at] for at in range(CONTEXT))
-        return predicted
-
-    def contrastive_gradient(self, ngrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """A flat model's gradient in telling real symbols from noise. Each row of ``ngrams`` shares a row of noise."""
-        vectors, positions, targets = self._parts()
-        predicted, real, fake = self._predicted(ngrams), targets.take(ngrams[..., -1], axis=0), targets[noise]
-        noise_odds = np.float32(np.log(noise.shape[1]))
-        real_error = sigmoid(np.einsum("ged,ged->ge", predicted, real) - noise_odds)[..., None] - 1
-        fake_error = sigmoid(predicted @ fake.mT - noise_odds)
-
-        of_targets = _summed_by(ngrams[..., -1], real_error * predicted, len(targets))
-        of_targets += _summed_by(noise, fake_error.mT @ predicted, len(targets))
-        of_predicted = real_error * real + fake_error @ fake
-        of_shares = np.array([_summed_by(ngrams[..., at], of_predicted, len(vectors))[:, :-1] for at in range(CONTEXT)])
-        return np.concatenate([(of_shares @ positions.mT).sum(axis=0), vectors.T @ of_shares, of_targets], axis=None)
-
-    def _log_normalisers(self, parent: int, predicted: np.ndarray) -> np.ndarray:
-        """For each predicted vector, the log of the sum over the parent's children."""
-        children = slice(*self._family_bounds[parent + 1 : parent + 3])
-        targets, unigram = self._parts()[2][children], self.unigram[children].astype(np.float32)
-        normalisers = np.empty(len(predicted))
-        for start in range(0, len(predicted), _CONTEXTS_PER_PRODUCT):
-            scores = targets @ predicted[start : start + _CONTEXTS_PER_PRODUCT].T
+    def classes(self) -> np.ndarray:
+        """The class of each symbol."""
+        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds))
+
+    @property
+    def _positions(self) -> slice:
+        return slice(len(self.unigram), len(self.unigram) + CONTEXT * self.parameters.shape[1])
+
+    def _predicted(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each n-gram, the rows of its context, their vectors side by side, and the predicted vector."""
+        rows = ngrams[..., :CONTEXT].astype(np.intp) + self._positions.stop
+        vectors = self.parameters.take(rows, axis=0).reshape(-1, CONTEXT * self.parameters.shape[1])
+        predicted = vectors @ self.parameters[self._positions]
+        predicted[:, -1] = 1
+        return rows, vectors, predicted.reshape(*ngrams.shape[:-1], -1)
+
+    def contrastive_gradient(
+        self, ngrams: np.ndarray, weights: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the parameters that have a gradient in telling real outcomes from noise, and those gradients.
+
+        Args:
+            ngrams: Lines of n-grams, with their ``weights``. The symbols that a line predicts are of one class.
+            noise: For each line, equally many outcomes among the classes and among that class's members.
+        """
+        context_rows, vectors, predicted = self._predicted(ngrams)
+        symbols, width = ngrams[..., -1].astype(np.intp), predicted.shape[-1]
+        shared_rows = np.column_stack([self.classes[symbols[:, 0]].astype(np.intp) + self.room, noise])
+        own, shared = (self.parameters.take(rows, axis=0) for rows in (symbols, shared_rows))
+
+        noise_odds = float(np.log(noise.shape[1] / 2))
+        own_error = ((sigmoid(np.einsum("lew,lew->le", predicted, own) - noise_odds) - 1) * weights)[..., None]
+        shared_error = sigmoid(predicted @ shared.mT - noise_odds)
+        shared_error[..., 0] -= 1
+        shared_error *= weights[..., None]
+        of_predicted = (own_error * own + shared_error @ shared).reshape(-1, width)
+        of_predicted[:, -1] = 0
+        rows, gradients = zip(
+            (symbols, own_error * predicted),
+            (shared_rows, shared_error.mT @ predicted),
+            (np.r_[self._positions], vectors.T @ of_predicted),
+            (context_rows, of_predicted @ self.parameters[self._positions].T),
+        )
+        return _summed_by_row(np.concatenate(rows, axis=None), np.concatenate(gradients, axis=None).reshape(-1, width))
+
+    def _log_normalisers(self, siblings: slice, predicted: np.ndarray) -> np.ndarray:
+        """For each predicted vector, the log of the sum over some outcomes, by batched matrix products."""
+        targets, unigram = self.parameters[siblings], self.unigram[siblings].astype(np.float32)
+        normalisers, step = np.empty(len(predicted)), 1 + _SCORES_PER_PRODUCT // len(targets)
+        for start in range(0, len(predicted), step):
+            scores = targets @ predicted[start : start + step].T
             highest = scores.max(axis=0)
             scores -= highest
-            normalisers[start : start + _CONTEXTS_PER_PRODUCT] = highest + np.log(unigram @ np.exp(scores, scores))
+            normalisers[start : start + step] = highest + np.log(unigram @ np.exp(scores, scores))
         return normalisers
 
     def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The natural log of each n-gram's last symbol given its context, normalised over all leaves."""
-        targets, shape = self._parts()[2], (len(self.unigram),) * CONTEXT
-        distinct, which = np.unique(np.ravel_multi_index(ngrams.T[:-1], shape), return_inverse=True)
-        predicted = self._predicted(np.column_stack(np.unravel_index(distinct, shape)))
-
-        def scores(vectors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-            return np.einsum("ed,ed->e", vectors, targets.take(symbols, axis=0)) + np.log(self.unigram[symbols])
-
-        at_top = scores(predicted.take(which, axis=0), self._tops[ngrams[:, -1]])
-        at_top -= self._log_normalisers(-1, predicted)[which]
-        examples, steps = self._lower_steps(ngrams[:, -1])
-        vectors = predicted.take(which[examples], axis=0)
-        below = scores(vectors, steps)
-        parents, starts = np.unique(self.parents[steps], return_index=True)
-        for parent, start, end in zip(parents, starts, [*starts[1:], len(steps)]):
-            below[start:end] -= self._log_normalisers(parent, vectors[start:end])
-        return at_top + np.bincount(examples, below, len(ngrams))
+        """The natural log of each n-gram's last symbol given its context, normalised over all symbols."""
+        predicted, classes = self._predicted(ngrams)[2], self.classes.take(ngrams[:, -1])
+        logs = -self._log_normalisers(slice(self.room, self.room + len(self.bounds) - 1), predicted)
+        for outcomes in (ngrams[:, -1], classes.astype(np.intp) + self.room):
+            targets = self.parameters.take(outcomes, axis=0)
+            logs += np.einsum("ew,ew->e", predicted, targets) + np.log(self.unigram.take(outcomes))
+        by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+        for first, end, examples in zip(self.bounds, self.bounds[1:], by_class):
+            logs[examples] -= self._log_normalisers(slice(first, end), predicted.take(examples, axis=0))
+        return logs
 
 
 class Trainer:
-    """Adagrad on a private copy of a model. A step touches only the symbols of its batch and its noise."""
+    """Adagrad on a private copy of a model. Batches grow with the n-grams seen, so a little text gets many steps."""
 
-    def __init__(self, model: LogBilinear, seed: int, rate: float = 0.1, batch_size: int = 4096):
+    def __init__(self, model: LogBilinear, seed: int, rate: float = 0.2):
         self.model = replace(model, parameters=model.parameters.copy())
-        self._random, self._rate, self._batch_size = np.random.default_rng(seed), rate, batch_size
+        self._random, self._rate, self._seen = np.random.default_rng(seed), rate, 0
         # A large start keeps the steps of rare symbols small, so that a little text is not learned by heart.
-        self._squares = np.full(len(model.parameters), 100, np.float32)
-        self._noise_bounds = np.append(0, np.cumsum(model.unigram))
+        self._squares = np.full(model.parameters.shape, 10, np.float32)
+        # Siblings' shares add up to 1, so those of class c end between c and c + 1, and the classes' after all others.
+        self._share_ends = np.cumsum(model.unigram)
 
-    def _noise(self, symbols: np.ndarray, count: int) -> np.ndarray:
-        """A row of random siblings for each symbol."""
-        first, end = (self.model._family_bounds[self.model.parents[symbols, None] + side] for side in (1, 2))
-        points = self._noise_bounds[first] + self._random.random((len(symbols), count))
-        return np.minimum(np.searchsorted(self._noise_bounds, points, "right"), end) - 1
-
-    def _descend(self, part: int, rows: np.ndarray, gradient: np.ndarray) -> None:
-        values, squares = self.model._parts()[part], self.model._parts(self._squares)[part]
-        squares[rows] = sums = squares.take(rows, axis=0) + gradient**2
-        values[rows] = values.take(rows, axis=0) - self._rate * gradient / np.sqrt(sums)
+    def _noise(self, classes: np.ndarray) -> np.ndarray:
+        """For each class, a line of random classes and of its own random members."""
+        model, count = self.model, len(self.model.bounds) - 1
+        families = np.repeat(np.column_stack([np.full(len(classes), count), classes]), _NOISE_SAMPLES, axis=1)
+        drawn = np.searchsorted(self._share_ends, families + self._random.random(families.shape))
+        return np.minimum(drawn, model.room + count - 1)
 
     def _step(self, ngrams: np.ndarray) -> None:
-        """Take the gradient on a flat excerpt of the model, with an example for each step down the tree."""
-        model = self.model
-        tops, (examples, steps) = model._tops[ngrams[..., -1]], model._lower_steps(ngrams[..., -1].ravel())
-        seen, (contexts,) = _renumbered(ngrams[..., :-1])
-        outcomes, (tops, top_noise, steps, step_noise) = _renumbered(
-            tops, self._noise(tops[:, 0], _NOISE_SAMPLES), steps, self._noise(steps, _UNSHARED_NOISE_SAMPLES)
-        )
-        _, positions, targets = model._parts()
-        parameters = np.concatenate([model._context_vectors(seen), positions, targets[outcomes]], axis=None)
-        excerpt = LogBilinear(model.unigram[seen], model.dimensions, parameters, np.full(len(seen), -1))
-        gradient = excerpt.contrastive_gradient(np.dstack([contexts, tops]), top_noise)
-        if len(steps):
-            below = np.column_stack([contexts.reshape(-1, CONTEXT)[examples], steps])
-            gradient += excerpt.contrastive_gradient(below[:, None], step_noise)
-
-        of_vectors, of_positions, of_targets = excerpt._parts(gradient)
-        (seen_tops, (owners,)), is_lower = _renumbered(model._tops[seen]), model.parents[seen] >= 0
-        self._descend(0, seen_tops, _summed_by(owners, of_vectors, len(seen_tops)))
-        self._descend(0, seen[is_lower], of_vectors[is_lower])
-        self._descend(1, np.arange(CONTEXT), of_positions)
-        self._descend(2, outcomes, of_targets)
+        """Put the n-grams into lines of one class each, pad those with weightless ones, and descend."""
+        classes = self.model.classes.take(ngrams[:, -1])
+        counts = np.bincount(classes)
+        lines = -(-counts // _EXAMPLES_PER_NOISE)
+        places = ranges(_EXAMPLES_PER_NOISE * (np.cumsum(lines) - lines), counts)
+        chosen, weights = (np.zeros((lines.sum(), _EXAMPLES_PER_NOISE), kind) for kind in (np.intp, np.float32))
+        chosen.ravel()[places], weights.ravel()[places] = np.argsort(classes, kind="stable"), 1
+
+        noise = self._noise(np.repeat(np.arange(len(lines)), lines))
+        rows, gradient = self.model.contrastive_gradient(ngrams.take(chosen, axis=0), weights, noise)
+        self._squares[rows] = squares = self._squares.take(rows, axis=0) + gradient**2
+        parameters = self.model.parameters
+        parameters[rows] = parameters.take(rows, axis=0) - self._rate * gradient / np.sqrt(squares)
 
     def learn(self, ngrams: np.ndarray) -> None:
-        """One pass over the n-grams in random order. A few are taken twice, to fill the last row."""
-        rows = -(-len(ngrams) // _EXAMPLES_PER_NOISE)
-        order = np.resize(self._random.permutation(len(ngrams)), (rows, _EXAMPLES_PER_NOISE))
-        step = self._batch_size // _EXAMPLES_PER_NOISE
-        for start in range(0, rows, step):
-            self._step(ngrams.take(order[start : start + step], axis=0))
+        """One pass over the n-grams, in random order."""
+        waiting = ngrams.take(self._random.permutation(len(ngrams)), axis=0)
+        while len(waiting):
+            size = min(max(int(self._seen * _BATCH_GROWTH), _SMALLEST_BATCH), _LARGEST_BATCH, len(waiting))
+            self._step(waiting[:size])
+            waiting, self._seen = waiting[size:], self._seen + size

@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwatch.llm.lm_scoring import document_log_probabilities, fit_language_model, score_texts
+from shelfwatch.llm.lm_scoring import document_log_probabilities, fit_language_model, score_texts, token_keys
 from shelfwatch.llm.log_bilinear import LogBilinear, Trainer
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, table, words_of
 from tests.support import data_dir
 
 
@@ -19,28 +22,38 @@ def _tokens(text):
     return [*words_of(text, lower=True), None]
 
 
+def _scores(model, nearest, further):
+    """Every outcome's score after two symbols."""
+    width = model.parameters.shape[1]
+    targets, first, second, vectors = np.split(model.parameters, len(model.unigram) + width * np.arange(3))
+    return targets @ np.append((vectors[nearest] @ first + vectors[further] @ second)[:-1], 1)
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss():
-    chance, model = np.random.default_rng(1), LogBilinear.untrained(np.full(4, 1 / 4), dimensions=3)
-    ngrams, noise = chance.integers(0, 4, (1, 6, 3)), chance.integers(0, 4, (1, 5))
+    chance, shape = np.random.default_rng(1), LogBilinear.untrained(np.full(4, 1 / 4), width=4, classes=2)
+    model = replace(shape, parameters=chance.normal(0, 0.5, shape.parameters.shape))
+    ngrams = np.dstack([chance.integers(0, 5, (2, 6, 2)), chance.integers(0, 2, (2, 6)) + [[0], [2]]])
+    weights, noise = np.array([[1.0] * 6, [1, 1, 1, 1, 0, 0]]), np.array([[4, 5, 5, 0, 1, 1], [4, 4, 5, 2, 2, 3]])
 
     def loss(parameters):
-        vectors, positions, targets = parameters[:12].reshape(4, 3), parameters[12:30].reshape(2, 3, 3), parameters[30:]
         total = 0
-        for nearest, further, real in ngrams[0]:
-            predicted = vectors[nearest] @ positions[0] + vectors[further] @ positions[1]
-            odds = targets.reshape(4, 4) @ np.append(predicted, 1) - math.log(5)
-            total += np.logaddexp(0, -odds[real]) + np.logaddexp(0, odds[noise[0]]).sum()
+        for line, place in zip(*np.nonzero(weights)):
+            nearest, further, real = ngrams[line, place]
+            odds = _scores(replace(model, parameters=parameters), nearest, further) - math.log(3)
+            total += np.logaddexp(0, -odds[[real, 4 + line]]).sum() + np.logaddexp(0, odds[noise[line]]).sum()
         return total
 
-    steps = 1e-5 * np.eye(len(model.parameters))
+    steps = 1e-5 * np.eye(model.parameters.size).reshape(-1, *model.parameters.shape)
     slopes = [(loss(model.parameters + step) - loss(model.parameters - step)) / 2e-5 for step in steps]
-    assert np.allclose(model.contrastive_gradient(ngrams, noise), slopes, atol=1e-5)
+    (rows, of_rows), gradient = model.contrastive_gradient(ngrams, weights, noise), np.zeros_like(model.parameters)
+    gradient[rows] = of_rows
+    assert np.allclose(gradient.ravel(), slopes, atol=1e-5)
 
 
 def test_contrastive_training_learns_both_context_places_and_stays_normalised():
     contexts = np.random.default_rng(0).integers(0, 8, (200_000, 2))
     ngrams = np.column_stack([contexts, contexts[:, 0] % 2 + 2 * (contexts[:, 1] % 4)])
-    trainer = Trainer(LogBilinear.untrained(np.full(8, 1 / 8), dimensions=6), seed=0)
+    trainer = Trainer(LogBilinear.untrained(np.full(8, 1 / 8), width=8, classes=2), seed=0)
     for _ in range(4):
         trainer.learn(ngrams)
     assert np.exp(trainer.model.log_probabilities(ngrams[:500]).mean()) > 0.9
@@ -54,7 +67,7 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_words):
     training = [prose(chance, 60, "abAB") for _ in range(30)] + ODD_TEXTS[:7]
     texts = [prose(chance, 40, "abc") for _ in range(10)] + ODD_TEXTS
     model = fit_language_model(documents(spark, training), modelled_words=10, broadcast_words=broadcast_words)
-    assert len(model.lexicon.keys) <= broadcast_words
+    assert len(model.lexicon.value.keys) <= broadcast_words
     counts = Counter(token for text in training for token in _tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     rows = score_texts(cluttered(documents(spark, texts), "score", "row", "key"), model).collect()
@@ -71,14 +84,15 @@ def test_a_large_vocabulary_is_learned_word_by_word_and_stays_normalised(spark):
     common = " ".join(f"common{number}x" for number in range(600))
     pairs, mismatched = ([f"left{at}x right{(at + shift) % 40}x" for at in range(40)] for shift in (0, 7))
     model = fit_language_model(documents(spark, [common] * 201 + pairs * 200), epochs=2)
-    assert model.lexicon.counts[: model.lexicon.modelled].sum() >= 0.95 * model.tokens
+    lexicon, network = model.lexicon.value, model.network.value
+    assert lexicon.counts[: lexicon.modelled].sum() >= 0.95 * model.tokens
     scores = np.array([row.score for row in sorted(score_texts(documents(spark, pairs + mismatched), model).collect())])
     assert np.mean(scores[:40] > scores[40:] + 0.01) > 0.9
 
-    leaves = model.lexicon.symbols
+    leaves = lexicon.symbols
     for context in (leaves[[0, 300]], leaves[[-1, -2]]):
         ngrams = np.column_stack([np.tile(context, (len(leaves), 1)), leaves])
-        assert np.exp(model.network.log_probabilities(ngrams)).sum() == pytest.approx(1, abs=1e-4)
+        assert np.exp(network.log_probabilities(ngrams)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_a_model_of_nothing(spark):
@@ -86,8 +100,36 @@ def test_a_model_of_nothing(spark):
     row = score_texts(documents(spark, ["two words"]), model).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, pytest.approx(0))
     assert score_texts(documents(spark, []), model).collect() == []
+    assert model.network.value.parameters.shape == LogBilinear.untrained(np.ones(16_384), 16).parameters.shape
+
+
+def test_scores_equal_a_loop_over_tokens_however_the_corpus_was_partitioned(spark):
+    chance = random.Random(8)
+    texts = [prose(chance, 80, chance.choice(["abc", "xyz"])) for _ in range(150)]
+    model, other = (
+        fit_language_model(documents(spark, texts).repartition(partitions), modelled_words=50, shard_tokens=4000)
+        for partitions in (1, 32)
+    )
+    lexicon, network = model.lexicon.value, model.network.value
+    assert np.allclose(network.parameters, other.network.value.parameters, atol=1e-6)
+
+    counts, asked = Counter(token for text in texts for token in _tokens(text)), [texts[0], "Unseen abc words", None]
+    for row in score_texts(documents(spark, asked), model).collect():
+        symbols = lexicon.look_up(token_keys(pa.array([asked[row.doc_id] or ""])))[1].values.tolist()
+        before, expected = [network.room] * 2 + symbols, 0
+        for token, symbol, nearest, further in zip(_tokens(asked[row.doc_id]), symbols, before[1:], before):
+            scores = _scores(network, nearest, further)
+            odds, group = network.unigram * np.exp(scores), int(network.classes[symbol])
+            of_class = odds[network.room + group] / odds[network.room :].sum()
+            of_symbol = odds[symbol] / odds[network.bounds[group] : network.bounds[group + 1]].sum()
+            expected += math.log10(of_class * of_symbol * (counts[token] + 0.1) / lexicon.masses[symbol])
+        assert row.score == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_network_beats_the_counts_on_held_out_documents(spark):
-    held_out = document_log_probabilities(spark, data_dir("sf0.01")).where("held_out").collect()
+    found, docs = by_id(document_log_probabilities(spark, data_dir("sf0.01"))), table("documents", "sf0.01")
+    training = {row["doc_id"]: row["text"] for row in docs if crc32(str(row["doc_id"]).encode()) % 10}
+    assert {doc_id for doc_id, row in found.items() if not row.held_out} == training.keys()
+    assert {row.train_tokens for row in found.values()} == {sum(len(_tokens(text)) for text in training.values())}
+    held_out = [row for row in found.values() if row.held_out]
     assert len(held_out) > 50 and np.mean([row.score > row.base_score for row in held_out]) > 0.95
