@@ -7,15 +7,16 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from shelfwatch.config import Run, business_today
 from shelfwatch.plans.incremental import update
-from shelfwatch.plans.named_tables import DEFAULT_DATA_SOURCE, DEFAULT_DATABASE, register_dashboard
 from shelfwatch.plans.nightly import publication_report, rebuild
-from shelfwatch.plans.warehouse import STAGES, Warehouse
+from shelfwatch.plans.outline import Outline
+from shelfwatch.plans.warehouse import OPERATIONS, STAGES, Names, Warehouse
 from shelfwatch.session import build_session
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.deliveries import StockFileLoader, load_task_files
@@ -57,19 +58,23 @@ def _nightly(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     print("built:", ", ".join(rebuild(sources, warehouse, run, stages, options.resume)) or "nothing")
     if options.stages is None:
         _register(sources, run, options)
+        Outline(warehouse).draw(sources, run)
         publication_report(sources, warehouse, run).orderBy("country_code").show(len(sources.served_countries))
 
 
 def _update(sources: Sources, run: Run, options: argparse.Namespace) -> None:
-    """Bring the four published tables forward to the run date, rewriting only what differs."""
-    for table, partitions in update(sources, Warehouse(sources.spark, options.output), run).items():
+    """Bring the published tables up to the run date and all rows that have arrived, rewriting only what differs."""
+    wanted = next(stage for stage in STAGES if stage.name == options.stage)
+    for table, partitions in update(sources, Warehouse(sources.spark, options.output), run, wanted).items():
         print(f"{table}: {partitions} partitions restated")
     _register(sources, run, options)
 
 
 def _register(sources: Sources, run: Run, options: argparse.Namespace) -> None:
-    """Point the dashboard's table names in Spark's catalog at what is published."""
-    register_dashboard(sources.spark, Warehouse(sources.spark, options.output), options.database, options.data_source)
+    """Give the stage tables their dashboard names in Spark's catalog, which every publication then keeps current."""
+    warehouse = Warehouse(sources.spark, options.output)
+    given = {name: value for name in ("database", "data_source") if (value := getattr(options, name)) is not None}
+    warehouse.register(replace(warehouse.names() or Names(), **given))
 
 
 def _unused(sources: Sources, run: Run, options: argparse.Namespace) -> None:
@@ -113,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--run-date", type=date.fromisoformat, default=business_today(), help="default: today")
     common.add_argument("--countries", nargs="+", metavar="CODE", help="default: all")
     common.add_argument("--history-months", type=int, default=Run.history_months)
+    common.add_argument("--checksums", action="store_true", help="also notice edited log rows, by reading the logs")
 
     parser = argparse.ArgumentParser(prog="shelfwatch", description="Shelf-life operations analytics.")
     commands = parser.add_subparsers(required=True)
@@ -126,9 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command("nightly", _nightly)
     nightly.add_argument("--resume", action="store_true", help="keep the stages that this run has already finished")
     nightly.add_argument("--stages", nargs="+", choices=[stage.name for stage in STAGES], help="default: all")
-    for publishing in (nightly, command("update", _update), command("register", _register)):
-        publishing.add_argument("--database", default=DEFAULT_DATABASE, help="holds the dashboard's table names")
-        publishing.add_argument("--data-source", default=DEFAULT_DATA_SOURCE, help="the label that the dashboard shows")
+    updating = command("update", _update)
+    updating.add_argument("--stage", choices=[stage.name for stage in STAGES], default=OPERATIONS.name)
+    for publishing in (nightly, updating, command("register", _register)):
+        publishing.add_argument("--database", help=f"holds the table names; default: as before, or {Names.database}")
+        publishing.add_argument("--data-source", help="the label that the dashboard shows")
     command("unused", _unused)
     command("query", _query).add_argument("name", choices=sorted(queries()), metavar="NAME")
     live = command("live", _live)
@@ -151,5 +159,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     run = Run(options.run_date, options.countries and tuple(options.countries), options.history_months)
+    sources = Sources(spark or build_session(), options.input, run.countries, checksums=options.checksums)
     with scratch_scope():
-        options.action(Sources(spark or build_session(), options.input, run.countries), run, options)
+        options.action(sources, run, options)

@@ -15,6 +15,7 @@ from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import VERSION_ORDER, first_version, last_version
 from shelfwatch.plans.tasks import keyed_by_task
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import BY_CHECK, BY_TASK, CHECK, SHELF_DATE, TASK
 
 _LOCAL_ORDER = ["check_local", "ingested_at", "changed_at"]
@@ -75,10 +76,10 @@ def check_steps(checks: DataFrame) -> DataFrame:
     )
 
 
-def with_next_status(checks: DataFrame) -> DataFrame:
+def with_next_status(checks: DataFrame, profile: SkewProfile = NO_PROFILE) -> DataFrame:
     """The distinct versions of each check, with the ``next_status`` in local order."""
     return (
-        Groups.of(checks, CHECK)
+        Groups.of(checks, CHECK, profile.hot(CHECK, "checks"))
         .ordered(_LOCAL_ORDER)
         .scan(following=Next(F.struct(*VERSION_ORDER, "status")))
         .rows()
@@ -88,7 +89,7 @@ def with_next_status(checks: DataFrame) -> DataFrame:
     )
 
 
-def recover(tasks: DataFrame, checks: DataFrame) -> DataFrame:
+def recover(tasks: DataFrame, checks: DataFrame, profile: SkewProfile = NO_PROFILE) -> DataFrame:
     """Explain deleted tasks that have no check of their own by another check's open cart.
 
     When a lot is put into a cart that already holds the same article and date, the store system
@@ -108,6 +109,7 @@ def recover(tasks: DataFrame, checks: DataFrame) -> DataFrame:
         event_time="check_local",
         values={"cart": version},
         ties=[F.desc_nulls_last("status"), "ingested_at", "changed_at", "check_id"],
+        hot=profile.hot(SHELF_DATE, "tasks", "checks"),
     )
     into_cart = F.expr(
         "struct(cart.status, cart.check_id, cart.check_local, cart.quantity, cart.created_by AS checked_by)"

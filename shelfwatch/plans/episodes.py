@@ -14,6 +14,7 @@ from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.missing_reports import REPORT_COLUMNS, REPORT_MOMENT, clean_reports, with_added_lots
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import ADDED, AUTOMATIC_SOURCES, HIERARCHY, ITEM, LISTING, MANUAL_SOURCE, MISSING
 
 # Time decides. The other columns make the order total, so that results never depend on chance.
@@ -33,11 +34,16 @@ _EVENT_ORDER = [
 ]
 
 
-def reports_and_answers(sources: Sources, run: Run) -> tuple[DataFrame, DataFrame]:
+def undated_and_answered(clean: DataFrame, tasks: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
     """The two kinds of event: one NO per listing and instant, and each YES once per lot entered with it."""
-    clean = reusable(clean_reports(sources.reports, sources.rules, sources.zones, run))
     undated = first_version(clean.where("has_bbd = 'NO'"), [*LISTING, "changed_at"], REPORT_COLUMNS)
-    return undated, with_added_lots(clean.where("has_bbd = 'YES'"), sources.tasks, run).drop("task_id")
+    return undated, with_added_lots(clean.where("has_bbd = 'YES'"), tasks, run).drop("task_id")
+
+
+def reports_and_answers(sources: Sources, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of event, from the sources."""
+    clean = reusable(clean_reports(sources.reports, sources.rules, sources.zones, run))
+    return undated_and_answered(clean, sources.tasks, run)
 
 
 def number_episodes(events: Groups, order: list[str], within: list[str]) -> Groups:
@@ -61,17 +67,18 @@ def _done_by_hand() -> Column:
     return episode_is_manual & none_of("date_source", *AUTOMATIC_SOURCES)
 
 
-def staffed_episodes(undated: DataFrame, answers: DataFrame) -> Groups:
-    """Group events into episodes, and drop the days that only automatic feeds resolved.
+def all_episodes(undated: DataFrame, answers: DataFrame, profile: SkewProfile = NO_PROFILE) -> DataFrame:
+    """Group events into episodes. An event ``is_staffed`` unless only automatic feeds resolved its day.
 
     Episodes are counted per item and listing, but an item's episodes of equal number share their
     start and source even if the item changed listing. An add that follows an event of another day
     ``starts_afresh``: its ``start_date`` is the day on which its report was created.
     """
     events = stacked(undated, answers).withColumn("is_add", F.col("best_before").isNotNull())
+    by_item = Groups.of_costly(events, ITEM, profile.hot(ITEM, "reports", "tasks"))
     starts_afresh = holds(F.expr("is_add AND missing_date != previous_date"))
     return (
-        number_episodes(Groups.of(reusable(events), ITEM), _EVENT_ORDER, ["sub_article_no"])
+        number_episodes(by_item, _EVENT_ORDER, ["sub_article_no"])
         .share(
             ["episode_no"],
             start=Least(F.struct("changed_at", "missing_date")),
@@ -79,20 +86,21 @@ def staffed_episodes(undated: DataFrame, answers: DataFrame) -> Groups:
             greatest_source=Greatest("date_source"),
         )
         .share(["episode_no", "missing_date"], added_that_day=Greatest("is_add"))
-        .where(~F.col("added_that_day") | _done_by_hand())
         .with_columns(
+            is_staffed=holds(~F.col("added_that_day") | _done_by_hand()),
             tool=F.when(F.col("is_add"), ADDED).otherwise(MISSING),
             started_at=F.col("start.changed_at"),
             starts_afresh=starts_afresh,
             start_date=F.when(starts_afresh, day_of("created_at")).otherwise(F.col("start.missing_date")),
         )
+        .rows()
     )
 
 
 def missing_episodes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Group missing reports and added dates into episodes, without the days that only feeds resolved."""
-    episodes = staffed_episodes(*reports_and_answers(Sources(spark, data_dir, run.countries), run)).rows()
-    return episodes.select(
+    sources = Sources(spark, data_dir, run.countries)
+    return all_episodes(*reports_and_answers(sources, run), sources.profile).where("is_staffed").select(
         *REPORT_MOMENT,
         "tool",
         "best_before",

@@ -15,6 +15,7 @@ from shelfwatch.operators.versions import VERSION_ORDER, first_version
 from shelfwatch.plans.checks import check_steps, local_checks, recover, with_next_status
 from shelfwatch.plans.tasks import opening_versions, task_history, untraceable, with_deadlines
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import SkewProfile
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import ARTICLE_PARTS, CHECK, HIERARCHY, STORE, TASK
 
@@ -56,12 +57,12 @@ def match_checks(tasks: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def recovered_rows(deleted: DataFrame, checks: DataFrame) -> DataFrame:
+def recovered_rows(deleted: DataFrame, checks: DataFrame, profile: SkewProfile) -> DataFrame:
     """The rows of those deleted, unchecked tasks that another check's cart explains, under one rule each."""
-    found = stored(recover(first_version(deleted, TASK, preferred_rule()), checks))
-    carts = within_scope(checks, found.select(*STORE, "cart.check_id").distinct())
+    found = stored(recover(first_version(deleted, TASK, preferred_rule()), checks, profile))
+    carts = within_scope(checks, found.select(*STORE, "cart.check_id").distinct(), hot=profile.hot(CHECK, "checks"))
     version = ["check_id", *VERSION_ORDER]
-    sequels = with_next_status(carts).select(
+    sequels = with_next_status(carts, profile).select(
         *STORE, F.struct(*version).alias("version"), F.col("next_status").alias("sequel")
     )
     in_cart = F.col("step.status") == "OPEN"
@@ -91,7 +92,7 @@ def ledger_of(opening: DataFrame, sources: Sources, run: Run) -> DataFrame:
     paired = stored(match_checks(with_deadlines(opening, sources.rules), check_steps(checks)))
     settled = paired.where("step IS NOT NULL OR NOT last_deleted")
     return (
-        stacked(settled, recovered_rows(paired.where("step IS NULL AND last_deleted"), checks))
+        stacked(settled, recovered_rows(paired.where("step IS NULL AND last_deleted"), checks, sources.profile))
         .fillna(False, ["is_removed", "is_not_found", "in_other_cart"])
         .withColumns(
             {
@@ -147,5 +148,5 @@ def ledger_of(opening: DataFrame, sources: Sources, run: Run) -> DataFrame:
 def build_ledger(sources: Sources, run: Run) -> DataFrame:
     """One row per task, covering rule and qualifying check step; unchecked tasks have no step."""
     history = task_history(sources.tasks, sources.zones, run)
-    dropped = untraceable(history, sources.checks, sources.reports, run)
+    dropped = untraceable(history, sources.checks, sources.reports, run, sources.profile)
     return ledger_of(opening_versions(history, run, without_old=dropped), sources, run)

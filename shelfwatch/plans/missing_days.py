@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import Run
 from shelfwatch.functions.clocks import end_of_day, text_time
 from shelfwatch.functions.labels import packed_key, user_type
-from shelfwatch.functions.predicates import in_stock
+from shelfwatch.functions.predicates import holds, in_stock
 from shelfwatch.functions.workflow import NOT_YET_ACTIONED, Step
 from shelfwatch.operators.dimensions import covering_rules
 from shelfwatch.operators.groups import Greatest, Groups, Least
-from shelfwatch.operators.sizing import reusable
-from shelfwatch.plans.episodes import reports_and_answers, staffed_episodes
+from shelfwatch.plans.episodes import all_episodes, reports_and_answers
 from shelfwatch.plans.labelling import with_labels
 from shelfwatch.plans.missing_reports import REPORT_MOMENT, with_cart_quantity
 from shelfwatch.plans.stock import settled_stock, with_stock, with_stock_figures
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import ARTICLE_PARTS, HIERARCHY, ITEM, LISTING, STORE
 
 # Stands in the step key of an episode for which no date was added.
@@ -43,27 +43,43 @@ _EVENT_COLUMNS = [
 ]
 
 
-def with_stock_on_shelf(events: DataFrame, stock: DataFrame, run: Run) -> DataFrame:
-    """Add stock at the event and at its day's end (``day_end_*``), and drop reports that are moot.
-
-    A day without an add counts only if goods were on the shelf, that is, in stock and not in
-    carts. A missing report also needs goods left at the day's end. Unknown stock fails both. If
-    an item is reported for several days at one instant, those that see the latest bookings stay.
-    """
+def with_event_stock(events: DataFrame, sources: Sources, run: Run) -> DataFrame:
+    """Add the stock figures at each event, and as ``day_end_*`` those at the end of its day."""
     times = {"": "changed_at", "day_end_": end_of_day("missing_date")}
-    on_shelf = (
-        with_stock(events, settled_stock(stock, run), times)
+    hot = sources.profile.hot(ITEM, "stock", "reports", "tasks")
+    return (
+        with_stock(events, settled_stock(sources.stock, run), times, hot=hot)
         .transform(with_stock_figures, recent_on="changed_at")
         .transform(with_stock_figures, "day_end_", recent_on="missing_date")
-        .where("added_that_day OR syst_stock > cart_quantity")
     )
-    # The events of one item at one instant are few, however busy the item.
-    by_freshness = Window.partitionBy(*ITEM, "changed_at").orderBy(F.desc("day_end_syst_at"), F.desc("day_end_mado_at"))
-    freshest = on_shelf.withColumn("place", F.rank().over(by_freshness)).where("place = 1").drop("place")
-    return freshest.where(F.col("is_add") | in_stock("day_end_available_stock"))
 
 
-def with_outcomes(events: DataFrame) -> DataFrame:
+def is_on_shelf() -> Column:
+    """A day without an add counts only if goods were in stock and not in carts. Unknown stock is none."""
+    return holds(F.expr("added_that_day OR syst_stock > cart_quantity"))
+
+
+def freshness_rank(*apart: str) -> Column:
+    """If an item is reported for several days at one instant, those that see the latest bookings rank first.
+
+    The events of one item at one instant are few, however busy the item.
+    """
+    at_one_instant = Window.partitionBy(*ITEM, "changed_at", *apart)
+    return F.rank().over(at_one_instant.orderBy(F.desc("day_end_syst_at"), F.desc("day_end_mado_at")))
+
+
+def outlasts_the_day() -> Column:
+    """A missing report needs goods left at the day's end. Unknown stock is none."""
+    return F.col("is_add") | holds(in_stock("day_end_available_stock"))
+
+
+def still_relevant(events: DataFrame) -> DataFrame:
+    """Drop the events that their stock figures make moot."""
+    freshest = events.where(is_on_shelf()).withColumn("place", freshness_rank()).where("place = 1")
+    return freshest.drop("place").where(outlasts_the_day())
+
+
+def with_outcomes(events: DataFrame, profile: SkewProfile = NO_PROFILE) -> DataFrame:
     """Add what became of each episode.
 
     ``added_directly`` is 1 if the episode's day has only adds, and ``last_order`` is its day's
@@ -72,8 +88,9 @@ def with_outcomes(events: DataFrame) -> DataFrame:
     """
     start_label = F.when(F.col("starts_afresh"), text_time("created_at")).otherwise(F.col("start_date").cast("string"))
     tool_order = F.when(F.col("is_add"), Step.ADDED.value).otherwise(Step.MISSING.value)
+    labelled = events.withColumns({"start_label": start_label, "tool_order": tool_order})
     return (
-        Groups.of(reusable(events).withColumns({"start_label": start_label, "tool_order": tool_order}), LISTING)
+        Groups.of_costly(labelled, LISTING, profile.hot(LISTING, "reports", "tasks"))
         .share(
             [*ARTICLE_PARTS, "missing_date", "started_at"],
             added_directly=Least(F.col("is_add").cast("int")),
@@ -97,12 +114,15 @@ def with_rule_defaults(events: DataFrame, rules: DataFrame) -> DataFrame:
 def build_missing_days(sources: Sources, run: Run) -> DataFrame:
     """One row per missing report or added date, covering rule and label."""
     undated, answers = reports_and_answers(sources, run)
-    events = staffed_episodes(with_cart_quantity(undated, sources.checks, run), answers).rows().select(*_EVENT_COLUMNS)
+    events = all_episodes(with_cart_quantity(undated, sources.checks, run, sources.profile), answers, sources.profile)
     is_add = F.col("is_add")
     retro_text = F.coalesce(F.col("retro_best_before").cast("string"), F.lit(NO_DATE))
     return (
-        events.transform(with_stock_on_shelf, sources.stock, run)
-        .transform(with_outcomes)
+        events.where("is_staffed")
+        .select(*_EVENT_COLUMNS)
+        .transform(with_event_stock, sources, run)
+        .transform(still_relevant)
+        .transform(with_outcomes, sources.profile)
         .transform(with_rule_defaults, sources.rules)
         .transform(with_labels, sources)
         .withColumns(

@@ -12,7 +12,8 @@ from shelfwatch.functions.workflow import counted, total
 from shelfwatch.operators.dimensions import covering_rules, in_served_countries
 from shelfwatch.operators.temporal import asof_balance, near_join
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.vocabulary import EXPIRY_USER, HIERARCHY, ITEM, LISTING, RULE_REFRESH_USER, ZERO_STOCK_USER
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
+from shelfwatch.vocabulary import CHECK, EXPIRY_USER, HIERARCHY, ITEM, LISTING, RULE_REFRESH_USER, ZERO_STOCK_USER
 
 REPORT_MOMENT = [*ITEM, "sub_article_no", "missing_date", "changed_at"]
 REPORT_COLUMNS = [*REPORT_MOMENT, "has_bbd", "rule_id", "created_at", "created_by", "changed_by", *HIERARCHY]
@@ -44,7 +45,7 @@ def clean_reports(reports: DataFrame, rules: DataFrame, zones: DataFrame, run: R
     )
 
 
-def with_cart_quantity(reports: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
+def with_cart_quantity(reports: DataFrame, checks: DataFrame, run: Run, profile: SkewProfile = NO_PROFILE) -> DataFrame:
     """Add ``cart_quantity``, what lay in the listing's carts at ``changed_at``, and ``checks_seen``.
 
     Such goods still count as stock although they are off the shelf. A finished check holds 0.
@@ -62,6 +63,8 @@ def with_cart_quantity(reports: DataFrame, checks: DataFrame, run: Run) -> DataF
         event_time="changed_at",
         value="held",
         ties=[F.desc_nulls_last("status"), "ingested_at"],
+        hot=profile.hot(LISTING, "reports", "checks"),
+        hot_entities=profile.hot(CHECK, "checks"),
     )
     known = F.expr("if(entities = 0 OR valued_entities > 0, balance, NULL)")
     return balances.select(

@@ -12,14 +12,13 @@ from shelfwatch.functions.workflow import CART_OVERRUN_DAYS, Step, day_state, is
 from shelfwatch.operators.dimensions import on_open_days
 from shelfwatch.operators.groups import Groups, Previous
 from shelfwatch.operators.sets import stacked
-from shelfwatch.operators.sizing import reusable
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.labelling import LABELS, with_labels
 from shelfwatch.plans.steps import TASK_DAY, rated_steps, with_repaired_stock, with_states
 from shelfwatch.plans.stock import with_known_stock
 from shelfwatch.plans.tasks import with_current_rule
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.sources.scratch import stored
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import (
     ACTIONED,
     ADDED,
@@ -71,7 +70,7 @@ _SHARED_COLUMNS = [
 ]
 
 
-def with_previous_state(steps: DataFrame, missing: DataFrame) -> DataFrame:
+def with_previous_state(steps: DataFrame, missing: DataFrame, profile: SkewProfile = NO_PROFILE) -> DataFrame:
     """Add the ``previous_state`` among all steps of the same listing, best-before date and start.
 
     That sequence runs across tasks, and includes the dates added in the missing-date workflow.
@@ -79,9 +78,9 @@ def with_previous_state(steps: DataFrame, missing: DataFrame) -> DataFrame:
     added = missing.where(is_step(Step.ADDED)).selectExpr(
         *SHELF_DATE, "start_date", "missing_date AS work_date", "tool_order", "'added' AS current_state"
     )
-    both = stacked(reusable(steps), stored(added)).withColumn("sort_key", sort_key())
+    both = stacked(steps, added).withColumn("sort_key", sort_key())
     return (
-        Groups.of(both, [*SHELF_DATE, "start_date"])
+        Groups.of_costly(both, [*SHELF_DATE, "start_date"], profile.hot(SHELF_DATE, "tasks"))
         .ordered(["sort_key", "task_id", "tool", "branch", "status"])
         .scan(previous_state=Previous("current_state"))
         .rows()
@@ -132,11 +131,11 @@ def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFram
         .transform(with_states)
         .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
         .where(is_timely())
-        .transform(with_current_rule, sources.tasks, sources.rules, run)
-        .transform(with_previous_state, missing)
+        .transform(with_current_rule, sources.tasks, sources.rules, run, sources.profile)
+        .transform(with_previous_state, missing, sources.profile)
         .transform(within_current_grace)
         .transform(on_open_days, sources.closures, "work_date")
-        .transform(with_known_stock, sources.stock, "probe_at", run)
+        .transform(with_known_stock, sources.stock, "probe_at", run, sources.profile)
         .transform(with_repaired_stock)
         .where(~is_past_date() & ~lacks_stock())
         .transform(first_version, [*TASK_DAY, "tool"], ["branch", "status"])

@@ -47,7 +47,7 @@ def resolved_task_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     """The one row per task, day and status on which the operations fact rests, with its step and stock."""
     sources = Sources(spark, data_dir, run.countries)
     resolved = resolve_days(unpublished_days(sources, run), run)
-    return with_known_stock(resolved, sources.stock, "probe_at", run).selectExpr(
+    return with_known_stock(resolved, sources.stock, "probe_at", run, sources.profile).selectExpr(
         *DAY_STATUS,
         "branch",
         "tool",
@@ -87,10 +87,10 @@ def hidden_steps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     judged = (
         with_states(with_reaction(steps).where(~is_expired))
         .withColumn("days_to_expiry", F.datediff("best_before", "work_date"))
-        .transform(with_current_rule, sources.tasks, sources.rules, run)
-        .transform(with_previous_state, missing.where(F.col("missing_date") >= run.first_day))
+        .transform(with_current_rule, sources.tasks, sources.rules, run, sources.profile)
+        .transform(with_previous_state, missing.where(F.col("missing_date") >= run.first_day), sources.profile)
         .transform(with_closure_flag, sources.closures, "work_date")
-        .transform(with_known_stock, sources.stock, "probe_at", run)
+        .transform(with_known_stock, sources.stock, "probe_at", run, sources.profile)
         .select(*DAY_STATUS, F.when(is_action, ACTIONED).otherwise(F.col("tool")).alias("tool"), reason.alias("reason"))
     )
     undone = resolved.where(is_expired | is_action).join(steps.where(is_action), DAY_STATUS, "left_anti")

@@ -11,10 +11,12 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import ColumnLike, day_of, end_of_day, midnight, opening_instant, wall_clock
 from shelfwatch.functions.predicates import arrived, holds, in_stock
 from shelfwatch.functions.workflow import available_stock, needs_repair
+from shelfwatch.operators.skew import HotKeys
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import BOOKING_ORDER, last_version
 from shelfwatch.plans.tasks import due_tasks, keyed_by_task, task_items
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import BY_TASK, ITEM, MARKDOWN_STOCK, STORE, SYSTEM_STOCK, TASK
 
 BOTH_SERIES = (SYSTEM_STOCK, MARKDOWN_STOCK)
@@ -53,6 +55,7 @@ def with_stock(
     at: ColumnLike | Mapping[str, ColumnLike],
     clock: ColumnLike = "booked_at",
     series: Sequence[str] = BOTH_SERIES,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the item's latest event of each series at or before ``at``, by the events' ``clock``.
 
@@ -66,7 +69,7 @@ def with_stock(
         .toDF(*ITEM, "data_group", "sequence_no", "level", "at")
     )
     levels = {name.lower(): F.expr(f"if(data_group = '{name}', struct(level, at), NULL)") for name in series}
-    return asof_join(probes, events, ITEM, at=at, event_time="at", values=levels, ties=["sequence_no"])
+    return asof_join(probes, events, ITEM, at=at, event_time="at", values=levels, ties=["sequence_no"], hot=hot)
 
 
 def if_recent(match: str, day: ColumnLike) -> Column:
@@ -90,13 +93,16 @@ def with_stock_figures(matched: DataFrame, prefix: str = "", recent_on: ColumnLi
     ).drop(f"{prefix}syst", f"{prefix}mado")
 
 
-def with_known_stock(probes: DataFrame, stock: DataFrame, at: ColumnLike, run: Run) -> DataFrame:
-    """Add the stock figures that the system had *processed* by ``at``, however old they are.
+def with_known_stock(
+    probes: DataFrame, stock: DataFrame, at: ColumnLike, run: Run, profile: SkewProfile = NO_PROFILE
+) -> DataFrame:
+    """Add to rows of tasks the stock figures that the system had *processed* by ``at``, however old they are.
 
     Events are timed on the run's stock clock in every country, as in the published figures.
     """
     processed = wall_clock("processed_at", F.lit(run.stock_zone))
-    return with_stock_figures(with_stock(probes, stock.where(arrived(run.first_day)), at, processed))
+    hot = profile.hot(ITEM, "stock", "tasks")
+    return with_stock_figures(with_stock(probes, stock.where(arrived(run.first_day)), at, processed, hot=hot))
 
 
 def settled_stock(stock: DataFrame, run: Run) -> DataFrame:
@@ -108,7 +114,8 @@ def stock_at_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """System, marked-down and available stock of an item at the moment of each missing-date report."""
     sources = Sources(spark, data_dir, run.countries)
     moments = sources.reports.select(*ITEM, "changed_at").distinct()
-    matched = with_stock(moments, settled_stock(sources.stock, run), "changed_at")
+    hot = sources.profile.hot(ITEM, "stock", "reports")
+    matched = with_stock(moments, settled_stock(sources.stock, run), "changed_at", hot=hot)
     return with_stock_figures(matched, recent_on="changed_at").selectExpr(
         *ITEM, "changed_at", "syst_stock", "syst_at AS syst_booked_at", "mado_stock", "available_stock"
     )
@@ -118,7 +125,8 @@ def stock_at_day_end(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """Stock at the end of each day on which an item was reported, to tell if its date still matters."""
     sources = Sources(spark, data_dir, run.countries)
     days = sources.reports.select(*ITEM, "missing_date").distinct()
-    matched = with_stock(days, settled_stock(sources.stock, run), end_of_day("missing_date"))
+    hot = sources.profile.hot(ITEM, "stock", "reports")
+    matched = with_stock(days, settled_stock(sources.stock, run), end_of_day("missing_date"), hot=hot)
     return with_stock_figures(matched, recent_on="missing_date").select(
         *ITEM,
         "missing_date",
@@ -142,7 +150,7 @@ def stock_at_task(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
         .join(_first_check_times(sources.checks), TASK, "left")
         .select(*ITEM, "task_id", probe_at.alias("probe_at"))
     )
-    return with_known_stock(probes, sources.stock, "probe_at", run).select(
+    return with_known_stock(probes, sources.stock, "probe_at", run, sources.profile).select(
         *TASK, "probe_at", "syst_stock", "mado_stock", "available_stock"
     )
 

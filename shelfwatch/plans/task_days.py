@@ -13,7 +13,7 @@ from shelfwatch.functions.predicates import arrived, holds, none_of
 from shelfwatch.functions.workflow import CART_OVERRUN_DAYS
 from shelfwatch.operators.dimensions import on_calendar_days, with_calendar_flag
 from shelfwatch.operators.sizing import reusable
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import hot_keys, lookup
 from shelfwatch.plans.checks import check_steps
 from shelfwatch.plans.ledger import build_ledger
 from shelfwatch.plans.tasks import early_deletions
@@ -50,8 +50,9 @@ def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
         .selectExpr(*CHECK, "sales_line", "struct(changed_at, check_user) AS action")
     )
     emptied_at = F.expr("max(if(status = 'DONE', check_local, NULL))").over(Window.partitionBy(*BY_TASK))
+    # Whole checks are hot or not, so that test reaches the scan, and the actions need not be stored.
     return (
-        lookup(ledger, reusable(actions), [*CHECK, "sales_line"])
+        lookup(ledger, actions, [*CHECK, "sales_line"], hot=hot_keys(ledger, CHECK))
         .withColumn("action", F.expr("if(action.changed_at >= cart_at, action, NULL)"))
         .withColumn("ended_at", F.greatest("action.changed_at", emptied_at))
         .selectExpr(

@@ -15,12 +15,14 @@ from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.versions import STATE_ORDER, first_version
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.profile import NO_PROFILE, SkewProfile
 from shelfwatch.vocabulary import (
     ARTICLE_PARTS,
     BY_TASK,
     HIERARCHY,
     LISTING,
     MARKDOWN_SOURCE,
+    RULE,
     RULE_REFRESH_USER,
     SHELF_DATE,
     TASK,
@@ -62,7 +64,7 @@ def task_history(tasks: DataFrame, zones: DataFrame, run: Run) -> DataFrame:
     return with_local_time(in_window, zones).withColumn("is_old", F.col("best_before") <= run.last_old_date)
 
 
-def _with_traces(versions: DataFrame, checks: DataFrame, reports: DataFrame) -> DataFrame:
+def _with_traces(versions: DataFrame, checks: DataFrame, reports: DataFrame, profile: SkewProfile) -> DataFrame:
     """Add ``echoed``, and ``date_checked`` (some check has the version's listing and date), in one shuffle.
 
     A version is echoed if its listing was reported as undated within about a second after it, as
@@ -79,7 +81,7 @@ def _with_traces(versions: DataFrame, checks: DataFrame, reports: DataFrame) ->
     undated = reports.where("has_bbd = 'NO'").selectExpr(*LISTING, "changed_at AS at", "changed_at AS reported_at")
     checked = checks.select(*SHELF_DATE).dropna().withColumn("is_check", F.lit(True))
     return (
-        Groups.of(stacked(probes, undated, checked), LISTING)
+        Groups.of(stacked(probes, undated, checked), LISTING, profile.hot(LISTING, "tasks", "checks", "reports"))
         .ordered(["at", "reported_at"])
         .scan(last_report=Latest("reported_at"))
         .where(F.col("reported_at").isNull())
@@ -92,7 +94,9 @@ def _with_traces(versions: DataFrame, checks: DataFrame, reports: DataFrame) ->
     )
 
 
-def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run: Run) -> DataFrame:
+def untraceable(
+    history: DataFrame, checks: DataFrame, reports: DataFrame, run: Run, profile: SkewProfile = NO_PROFILE
+) -> DataFrame:
     """The old tasks that no shelf check accounts for, each with a ``reason``.
 
     * ``untraceable``: the task ended deleted, and has a version that neither an echo nor any
@@ -101,7 +105,7 @@ def untraceable(history: DataFrame, checks: DataFrame, reports: DataFrame, run:
     """
     checks, reports = (log.where(arrived(run.first_day)) for log in (checks, reports))
     evidence = (
-        _with_traces(history.where("is_old"), checks, reports)
+        _with_traces(history.where("is_old"), checks, reports, profile)
         .groupBy(*BY_TASK)
         .agg(
             F.max(F.struct(*STATE_ORDER)).alias("final"),
@@ -210,15 +214,17 @@ def early_deletions(tasks: DataFrame, rules: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def with_current_rule(days: DataFrame, tasks: DataFrame, rules: DataFrame, run: Run) -> DataFrame:
+def with_current_rule(
+    days: DataFrame, tasks: DataFrame, rules: DataFrame, run: Run, profile: SkewProfile = NO_PROFILE
+) -> DataFrame:
     """Add ``rule``: the one that the task had most recently moved to on each ``work_date``.
 
     The struct holds ``rule_id``, ``rule_since`` and the greatest ``grace_days`` among all rows of
     that rule, whatever their store, period or active flag. It is null before the first known rule.
     """
-    longest = rules.groupBy("country_code", "rule_id").agg(F.max("grace_days").alias("grace_days"))
+    longest = rules.groupBy(*RULE).agg(F.max("grace_days").alias("grace_days"))
     moves = (
-        lookup(tasks.where(arrived(run.first_day)), longest, ["country_code", "rule_id"], "inner")
+        lookup(tasks.where(arrived(run.first_day)), longest, RULE, "inner", profile.hot(RULE, "tasks"))
         .groupBy(*BY_TASK, "rule_id", "grace_days")
         .agg(F.min(day_of("changed_at")).alias("rule_since"))
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property, partial, reduce
-from threading import Lock
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.predicates import arrived
 from shelfwatch.session import side_by_side
+from shelfwatch.sources.census import Census
 from shelfwatch.sources.files import few_listing_tasks
+from shelfwatch.sources.profile import SkewProfile
 from shelfwatch.sources.schemas import LOGS, PARSED_AS, SCHEMAS, SchemaError, schema_problems
 
 _CATALOG = "catalog:"
@@ -57,6 +58,8 @@ class Sources:
         folder: The folder of the tables, or ``catalog:<database>`` for tables in Spark's catalog.
         countries: Read only these countries.
         arrived_through: Read the logs as they stood at the end of this day.
+        checksums: Tell by checksums, and not by row counts, whether a log has changed. That reads the
+            logs whole, and is needed only if rows that have arrived can be edited.
     """
 
     tasks = _typed_table("task_versions")
@@ -78,13 +81,18 @@ class Sources:
         folder: str,
         countries: Iterable[str] | None = None,
         arrived_through: date | None = None,
+        checksums: bool = False,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.countries = None if countries is None else list(countries)
         self.arrived_through = arrived_through
-        self._fingerprints: dict[date, dict[tuple[str, str], str]] = {}
-        self._lock = Lock()
+        self.census = Census(self.table, checksums)
+        self.profile = SkewProfile(partial(getattr, self))
+
+    def table(self, name: str) -> DataFrame:
+        """A typed view by its table's name."""
+        return getattr(self, _VIEWS[name])
 
     def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
         if self.folder.startswith(_CATALOG):
@@ -118,44 +126,20 @@ class Sources:
         if unknown:
             raise ValueError(f"not a source: {', '.join(unknown)}")
         changed = copy.copy(self)
-        vars(changed).update(views, _fingerprints={})
+        vars(changed).update(views)
+        changed.census = Census(changed.table, self.census.checksums)
+        changed.profile = SkewProfile(partial(getattr, changed))
         return changed
 
     def only(self, countries: Iterable[str]) -> Sources:
         """The same sources, narrowed to some of their countries."""
         narrowed = copy.copy(self)
-        narrowed.countries = list(countries)
+        narrowed.countries, narrowed.profile = sorted(countries), SkewProfile(partial(getattr, narrowed))
         narrowed.served_countries = [country for country in self.served_countries if country in narrowed.countries]
         opened = {name: view for name, view in vars(self).items() if isinstance(view, DataFrame)}
         vars(narrowed).update({name: narrowed.in_countries(view) for name, view in opened.items()})
         return narrowed
 
-    def fingerprints(self, arrived_from: date) -> dict[tuple[str, str], str]:
-        """By table and served country, a digest of the rows that ignores their order but not their repeats.
-
-        Dimensions carry no change time, so only this can tell that one changed. Of a log, it covers
-        just the rows that arrived from a day on. Where there are no rows there is no entry.
-        """
-        with self._lock:
-            if arrived_from not in self._fingerprints:
-                rows = reduce(DataFrame.union, (self._hashed(name, arrived_from) for name in _VIEWS))
-                served = rows.where(F.col("country").isNull() | F.col("country").isin(self.served_countries))
-                digests = served.groupBy("name", "country").agg(F.expr("concat(count(*), ':', sum(hash))")).collect()
-                self._fingerprints[arrived_from] = {
-                    (name, country): digest
-                    for name, own, digest in digests
-                    for country in (self.served_countries if own is None else [own])
-                }
-        return self._fingerprints[arrived_from]
-
-    def _hashed(self, name: str, arrived_from: date) -> DataFrame:
-        rows = getattr(self, _VIEWS[name])
-        return (rows.where(arrived(arrived_from)) if name in LOGS else rows).selectExpr(
-            f"'{name}' AS name",
-            f"{'country_code' if 'country_code' in rows.columns else 'string(NULL)'} AS country",
-            "CAST(xxhash64(to_json(struct(*))) AS decimal(28, 0)) AS hash",
-        )
-
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise :class:`SchemaError` unless the tables exist with their declared columns.
 

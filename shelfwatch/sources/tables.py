@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from dataclasses import dataclass, field, fields
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,40 +47,25 @@ class Version:
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table.
-
-    Attributes:
-        folders: For each partition's path, the versions that hold its rows.
-        merges: For each version that :meth:`Table.compact` wrote, how often its rows were merged.
-        superseded: For each version that is still in use, the paths in it that are not.
-    """
+    """One state of a table. ``folders`` has, for each partition's path, the versions that hold its rows."""
 
     number: int = 0
     schema: dict | None = None
     folders: Folders = field(default_factory=dict)
-    merges: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
-    superseded: dict[str, list[str]] = field(default_factory=dict)
 
     def folders_of(self, partitions: Partitions | None) -> Folders:
         """The folders of some partitions, or of all."""
         return {path: self.folders[path] for path in _select(self.folders, partitions)}
 
-    def with_version(self, version: Version, replaced: Folders, properties: dict, merges: int = 0) -> Commit:
+    def with_version(self, version: Version, replaced: Folders, properties: dict) -> Commit:
         """The next state, in which a new version stands in place of the ``replaced`` folders."""
         folders = {}
         for path in sorted(self.folders.keys() | version.paths):
             kept = [old for old in self.folders.get(path, ()) if old not in replaced.get(path, ())]
             if versions := kept + [version.folder.name] * (path in version.paths):
                 folders[path] = versions
-        live, counts = set().union(*folders.values()), self.merges | {version.folder.name: merges}
-        merged = {name: times for name, times in counts.items() if times and name in live}
-        superseded = {name: list(self.superseded.get(name, ())) for name in sorted(live)}
-        for path, versions in replaced.items():
-            for name in live.intersection(versions):
-                superseded[name].append(path)
-        schema = version.schema.jsonValue()
-        return Commit(self.number + 1, schema, folders, merged, self.properties | properties, superseded)
+        return Commit(self.number + 1, version.schema.jsonValue(), folders, self.properties | properties)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -106,21 +90,6 @@ def _select(paths: Iterable[str], partitions: Partitions | None) -> set[str]:
     return {path for path in paths if any(_values(path)[:length] in wanted for length in lengths)}
 
 
-def sql_literal(text: str) -> str:
-    """The text as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _outside(paths: Sequence[str]) -> str:
-    """A SQL condition on the partition columns that holds in all partitions but these."""
-    if not paths:
-        return "true"
-    names = (piece.partition("=")[0] for piece in paths[0].split("/"))
-    own = ", ".join(f"coalesce(string(`{name}`), '{_NULL_PARTITION}')" for name in names)
-    listed = ", ".join(f"array({', '.join(map(sql_literal, _values(path)))})" for path in sorted(paths))
-    return f"array({own}) NOT IN ({listed})"
-
-
 class Table:
     """A published table.
 
@@ -152,12 +121,23 @@ class Table:
         """The latest commit; its number is 0 if nothing was published yet."""
         if not self._commit.number or self.folder.has(_commit_file(self._commit.number + 1)):
             if names := self.folder.glob("_commits/*.json"):
-                self._commit = Commit(**json.loads(self.folder.read_text(names[-1])))
+                saved = json.loads(self.folder.read_text(names[-1]))
+                self._commit = Commit(*(saved[part.name] for part in fields(Commit)))
         return self._commit
 
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The published partitions, as the sorted texts of their values."""
-        return sorted(_values(path) for path in self.current().folders)
+    def partitions(self, least_folders: int = 1) -> list[tuple[str, ...]]:
+        """The published partitions, or those that so many writes have added to, as the sorted texts of their values."""
+        folders = self.current().folders
+        return sorted(_values(path) for path in folders if len(folders[path]) >= least_folders)
+
+    def locations(self, commit: Commit) -> dict[tuple[str | None, ...], str]:
+        """By the values of each of a commit's partitions, its one folder. It must not have been appended to."""
+        return {
+            tuple(None if value == _NULL_PARTITION else value for value in _values(path)): (
+                f"{self._versions.path}/{version}/{path}"
+            )
+            for path, (version,) in commit.folders.items()
+        }
 
     def read(self, partitions: Partitions | None = None, or_empty: StructType | None = None) -> DataFrame:
         """The published rows; other partitions than the given ones are not even listed.
@@ -181,20 +161,6 @@ class Table:
                 self._last_read = paths, reader.parquet(*paths)
         return self._last_read[1].select(schema.names)
 
-    def as_sql(self) -> str:
-        """A Spark SQL query for the rows that are published now, which needs nothing but their files."""
-        commit = self.current()
-        if commit.schema is None:
-            raise FileNotFoundError(f"nothing is published at {self.folder.path}")
-        types = {f"`{column.name}`": column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
-        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
-        parts = [
-            f"parquet.`{self._versions.path}/{version}` WHERE {_outside(paths)}"
-            for version, paths in commit.superseded.items()
-        ]
-        nothing = f"(SELECT {', '.join(f'NULL AS {name}' for name in types)}) WHERE false"
-        return "\nUNION ALL ".join(f"SELECT {columns} FROM {part}" for part in parts or [nothing])
-
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **properties: object) -> None:
         """Publish ``rows`` in place of the given partitions, or of the whole table.
 
@@ -207,30 +173,10 @@ class Table:
             raise ValueError(f"rows of {min(stray)} lie outside the partitions that they are to replace")
         self._save(before.with_version(version, before.folders_of(partitions), properties))
 
-    def append(self, rows: DataFrame, **properties: object) -> None:
-        """Publish ``rows`` beside those that are there."""
-        self._save(self.current().with_version(self._write(rows), {}, properties))
-
-    def compact(self, at_least: int, fold: Callable[[DataFrame, bool], DataFrame] = lambda rows, whole: rows) -> None:
-        """Merge a partition's appends once it has ``at_least`` that many, and likewise the merged folders.
-
-        Only folders of one generation are merged, so a row is rewritten a few times in its life,
-        and not every time that the partition has grown a little.
-
-        Args:
-            fold: May reduce the rows that are merged. It is told whether they are the whole table.
-        """
-        for merges in count():
-            before = self.current()
-            alike = {
-                path: [version for version in versions if before.merges.get(version, 0) == merges]
-                for path, versions in before.folders.items()
-            }
-            crowded = {path: versions for path, versions in alike.items() if len(versions) >= at_least}
-            if not crowded:
-                return
-            rows = fold(self._read(crowded, StructType.fromJson(before.schema)), crowded == before.folders)
-            self._save(before.with_version(self._write(rows), crowded, {}, merges + 1))
+    def append(self, rows: DataFrame, instead_of: Partitions = (), **properties: object) -> None:
+        """Publish ``rows`` beside those that are there, and in the same commit drop what some partitions held."""
+        before = self.current()
+        self._save(before.with_version(self._write(rows), before.folders_of(instead_of), properties))
 
     def _write(self, rows: DataFrame) -> Version:
         if self.regroup:
@@ -248,7 +194,7 @@ class Table:
     def _save(self, commit: Commit) -> None:
         if commit.number == 1 and not self.folder.has(_NOTICE):
             self.folder.create_text(_NOTICE, f"The last file in _commits says which folders of {_VERSIONS} count.\n")
-        self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self.folder.create_text(_commit_file(commit.number), json.dumps(vars(commit)))
         self._commit = commit
 
     def discard_superseded(self) -> None:

@@ -15,6 +15,7 @@ ARTICLE_PARTS = ["article_no", "bundle_no", "variant_no"]
 ITEM = [*STORE, *ARTICLE_PARTS]
 LISTING = [*STORE, "sub_article_no"]
 SHELF_DATE = [*LISTING, "best_before"]
+RULE = ["country_code", "rule_id"]
 HIERARCHY = ["department_no", "main_group_no", "group_no", "subgroup_no"]
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfwatch.sources.schemas import DATE, QUANTITY, SCHEMAS, TIME
+from shelfwatch.sources.schemas import DATE, LOGS, QUANTITY, SCHEMAS, TIME
 
 PERSON = "ana@stores.example"
 
@@ -78,11 +78,17 @@ class Logs:
         """One of the tables."""
         return pa.Table.from_pylist(self.rows[name], to_arrow_schema(SCHEMAS[name]))
 
-    def write(self, folder: Path) -> str:
-        """Write all tables, and return the folder."""
+    def write(self, folder: Path, partitioned: bool = False) -> str:
+        """Write all tables, the logs as single files or ``partitioned`` by country and arrival. Returns the folder."""
         folder.mkdir(parents=True, exist_ok=True)
         for name in SCHEMAS:
-            pq.write_table(self.table(name), folder / f"{name}.parquet")
+            table, path = self.table(name), folder / f"{name}.parquet"
+            if partitioned and name in LOGS:
+                arrivals = table["partition_time"].cast(pa.timestamp("s"))
+                table = table.drop_columns("partition_time").append_column("partition_time", arrivals)
+                pq.write_to_dataset(table, path, ["country_code", "partition_time"])
+            else:
+                pq.write_table(table, path)
         return str(folder)
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.session import overridden_setting
 from shelfwatch.sources.files import Folder
@@ -75,6 +75,21 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_of(spark: SparkSession, attribute: str) -> Iterator[list[str]]:
+    """Collect the plan of every DataFrame on which a method or property is used within the block."""
+    kind, plans = type(spark.range(0)), []
+    original = getattr(kind, attribute)
+
+    def recorded(rows: DataFrame) -> object:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return original.__get__(rows)
+
+    with pytest.MonkeyPatch.context() as patch, overridden_setting(spark, "spark.sql.maxMetadataStringLength", 9999):
+        patch.setattr(kind, attribute, property(recorded))
+        yield plans
+
+
 def scanned_rows(result: DataFrame) -> int:
     """Compute a result, and say how many rows its file scans gave."""
     with overridden_setting(result.sparkSession, "spark.sql.adaptive.enabled", "false"):
