@@ -31,7 +31,7 @@ class DailyCheckCounts(LiveJob):
 
     def open_tables(self):
         self.events = Journal(self.spark, f"{self.folder}/events", [*CHECK, "changed_at", "status", "quantity"])
-        self.counts = LiveTable(self.spark, f"{self.folder}/counts", [*STORE, "work_date"])
+        self.counts = LiveTable(self.spark, f"{self.folder}/counts", [*STORE, "work_date"], day="work_date")
 
     def plan(self, checks):
         counted = with_zone(checks.where(is_carted() | is_not_found() | is_actioned()), self.sources.zones)
@@ -39,8 +39,9 @@ class DailyCheckCounts(LiveJob):
 
     def apply(self, batch, batch_id):
         self.events.add(batch, batch_id)
+        days = batch.select(*STORE, EVENT_DAY).distinct()
         recounted = (
-            self.events.read(batch.select(*STORE, EVENT_DAY).distinct())
+            self.events.read(days)
             .groupBy(*STORE, F.col(EVENT_DAY).alias("work_date"))
             .agg(
                 F.count_if(is_carted()).alias("carted"),
@@ -49,7 +50,7 @@ class DailyCheckCounts(LiveJob):
                 total(F.sum(F.when(is_actioned(), F.col("quantity")).otherwise(0))).alias("actioned_quantity"),
             )
         )
-        self.counts.upsert(recounted, batch_id)
+        self.counts.restate(days.toDF(*self.counts.keys), recounted, batch_id)
 
     def result(self):
         return self.counts.read()
@@ -63,8 +64,7 @@ class CartBalances(LiveJob):
     output_mode = "update"
 
     def open_tables(self):
-        # With the listing in the key, a closed cart's removal is found by listing as well as by check.
-        self.carts = LiveTable(self.spark, f"{self.folder}/carts", [*CHECK, "sub_article_no"])
+        self.carts = LiveTable(self.spark, f"{self.folder}/carts", CHECK)
         self.balances = LiveTable(self.spark, f"{self.folder}/balances", LISTING)
 
     def plan(self, checks):
@@ -154,7 +154,7 @@ class OverdueCartAlerts(LiveJob):
         )
         overdue = holds(F.expr(f"coalesce(closed_at, timestamp_ntz'{clock}') >= deadline"))
         judged = changed.unionByName(just_lapsed.join(changed, CHECK, "left_anti"))
-        self.alerts.upsert(judged, batch_id, removed=~overdue, clock=clock.isoformat())
+        self.alerts.upsert(stored(judged), batch_id, removed=~overdue, clock=clock.isoformat())
 
     def result(self):
         return self.alerts.read()

@@ -1,16 +1,13 @@
-"""Tables that a stream writes to.
+"""Tables that a stream writes to: plain Parquet, partitioned by week and by a bucket of the keys.
 
 A batch's id is committed together with its rows. When Spark replays a batch after a failure, a
-table that already has it skips it, so every batch takes effect exactly once. A batch only appends
-its own changes; the appends are merged now and then, so that files do not pile up.
-
-Rows that a batch looks up are sorted by a hash *cell* of their keys. The batch's cells become a
-Parquet filter, so only the pages that hold them are read, and only its own keys are shuffled.
+table that already has it skips it, so every batch takes effect exactly once. A batch reads and
+writes only the partitions of its own days and keys. What the live folders hold is the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,56 +15,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.skew import within_scope
-from shelfwatch.operators.versions import last_version
+from shelfwatch.sources.buckets import BUCKET, WEEK, BucketedTable
 from shelfwatch.sources.scratch import stored
-from shelfwatch.sources.tables import Table, empty_frame
+from shelfwatch.sources.tables import Partitions, empty_frame
 from shelfwatch.vocabulary import STORE
 
-APPENDS_BEFORE_COMPACTION = 16
+FOLDERS_PER_PARTITION = 16
 
 EVENT_DAY = "event_day"
-_WEEK, _CELL, _BATCH, _REMOVED = "event_week", "cell", "batch_id", "is_removed"
-_BUCKETS = 256
-_EPOCH = date(1970, 1, 1)
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), _BUCKETS).cast("int")
-
-
-def _among(column: str, values: Iterable[object]) -> str:
-    return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
-
-
-def _monday(day: date) -> date:
-    return day - timedelta(days=day.weekday())
 
 
 class _Sink:
-    def __init__(self, table: Table):
-        self.table = table
+    def __init__(self, table: BucketedTable, keys: Sequence[str]):
+        self.table, self.keys = table, list(keys)
 
     def has(self, batch_id: int) -> bool:
         """The batch is already part of the table."""
-        return batch_id <= self.table.current().properties.get(_BATCH, -1)
+        return batch_id <= self.table.current().properties.get("batch_id", -1)
 
-    def _append(self, rows: DataFrame, batch_id: int, **properties: object) -> None:
-        if self.has(batch_id):
-            return
-        # Files that the last compaction replaced go now, which gave their readers a batch's time.
-        self.table.discard_superseded()
-        self.table.append(rows, batch_id=batch_id, **properties)
-        self.table.compact(APPENDS_BEFORE_COMPACTION, self._folded)
+    def read(self, scope: DataFrame | None = None, or_empty: StructType | None = None) -> DataFrame:
+        """The stored rows.
 
-    def _folded(self, rows: DataFrame, whole: bool) -> DataFrame:
-        return rows
+        Args:
+            scope: Distinct values of the columns that partitions follow from, and of any more, to restrict them to.
+            or_empty: The schema of the result if no batch was written yet.
+        """
+        if or_empty is not None and not self.table.current().number:
+            return empty_frame(self.table.spark, or_empty)
+        if scope is None:
+            return self.table.read().drop(WEEK, BUCKET)
+        return within_scope(self.table.read(self.table.touched_by(scope)), scope).drop(WEEK, BUCKET)
+
+    def _write(
+        self, rows: DataFrame, rewritten: Partitions, without: DataFrame | None = None, **properties: object
+    ) -> None:
+        """Add rows, and write some partitions anew, ``without`` the rows of a scope."""
+        placed = self.table.placed(rows)
+        kept = self.table.read(rewritten, or_empty=placed.schema)
+        # Files that the last batch replaced go now, which gave their readers a batch's time.
+        self.table.discard_superseded()
+        staying = kept if without is None else within_scope(kept, without, inside=False)
+        self.table.append(staying.unionByName(placed), instead_of=rewritten, **properties)
 
 
 class Journal(_Sink):
     """Every distinct event of a stream, once, however late a copy of it arrives.
 
     No watermark could allow for that, and without one Spark's own deduplication would keep every
-    key in its state for ever. Instead a batch is compared with the stored events near its own.
+    key in its state for ever. Instead a batch is compared with the stored events of its partitions.
 
     Args:
         keys: The columns that identify an event. They may be null.
@@ -78,90 +73,47 @@ class Journal(_Sink):
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], near: Sequence[str] = STORE, by_day: bool = True
     ):
-        super().__init__(Table(spark, path, [_WEEK] * by_day, sort_by=[_CELL]))
-        self.keys, self.near, self.by_day = list(keys), list(near), by_day
+        super().__init__(BucketedTable(spark, path, near, EVENT_DAY if by_day else None), keys)
+        self._identity = list(dict.fromkeys([*keys, *[EVENT_DAY] * by_day]))
 
     def add(self, events: DataFrame, batch_id: int) -> None:
-        """Append the events that are not stored yet."""
-        fresh, keys = events.distinct(), list(dict.fromkeys(self.keys + [EVENT_DAY] * self.by_day))
+        """Append the events that are not stored yet. A partition that has many appends is written anew with them."""
+        if self.has(batch_id):
+            return
         if self.table.current().folders:
-            known = stored(self.read(events.select(*keys).distinct()).select(*keys).distinct())
-            fresh = within_scope(events, known, inside=False).distinct()
-        places = {_CELL: _bucket(self.near)}
-        if self.by_day:
-            places = {_CELL: F.unix_date(EVENT_DAY) * _BUCKETS + places[_CELL], _WEEK: F.trunc(EVENT_DAY, "week")}
-        self._append(fresh.withColumns(places), batch_id)
-
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The stored events, or those within a scope: distinct rows of the columns to look up by, and any more."""
-        if scope is None:
-            return self.table.read().drop(_WEEK, _CELL)
-        nearby = self._on_days_of(scope) if self.by_day else _in_buckets_of(self.table.read(), scope, self.near)
-        return within_scope(nearby, scope).drop(_WEEK, _CELL)
-
-    def _on_days_of(self, scope: DataFrame) -> DataFrame:
-        """A day that is touched all over is read whole. Of the days of late rows, only their cells are."""
-        buckets = dict(scope.groupBy(EVENT_DAY).agg(F.collect_set(_bucket(self.near))).collect())
-        whole = {day for day, touched in buckets.items() if len(touched) > _BUCKETS // 8}
-        cells = ((day - _EPOCH).days * _BUCKETS + bucket for day in buckets.keys() - whole for bucket in buckets[day])
-        weeks = self.table.read({(_monday(day),) for day in buckets})
-        return weeks.where(f"""{_among(EVENT_DAY, (f"date'{day}'" for day in whole))} OR {_among(_CELL, cells)}""")
+            known = self.read(events.select(*self._identity).distinct()).select(*self._identity)
+            events = within_scope(events, stored(known.distinct()), inside=False)
+        self._write(events.distinct(), self.table.partitions(FOLDERS_PER_PARTITION), batch_id=batch_id)
 
     def between(self, first: date, last: date) -> DataFrame:
         """The stored events of a span of days."""
-        weeks = [week for week in self.table.partitions() if _monday(first) <= date.fromisoformat(week[0]) <= last]
-        return self.table.read(weeks).where(F.col(EVENT_DAY).between(first, last)).drop(_WEEK, _CELL)
-
-
-def _in_buckets_of(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.where(_among(_CELL, (row[0] for row in scope.select(_bucket(keys)).distinct().collect())))
+        monday = first - timedelta(days=first.weekday())
+        weeks = {(week,) for week, _ in self.table.partitions() if monday <= date.fromisoformat(week) <= last}
+        return self.table.read(weeks).where(F.col(EVENT_DAY).between(first, last)).drop(WEEK, BUCKET)
 
 
 class LiveTable(_Sink):
-    """The current row per key. Changes and removals are appended, and the latest wins on reading.
+    """The current row per key. A batch replaces the partitions that its keys lie in.
 
     Args:
         near: The keys by which rows are looked up.
+        day: A date or time among the keys, so that past weeks are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], near: Sequence[str] = STORE):
-        super().__init__(Table(spark, path, sort_by=[_CELL]))
-        self.keys, self.near = list(keys), list(near)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], near: Sequence[str] = STORE, day: str | None = None
+    ):
+        super().__init__(BucketedTable(spark, path, near, day), keys)
 
     def upsert(self, changes: DataFrame, batch_id: int, removed: Column | None = None, **properties: object) -> None:
-        """Insert or replace rows, one per key, and remove the keys of those that are ``removed``."""
-        flags = {_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(False) if removed is None else removed}
-        self._append(changes.withColumns(flags | {_CELL: _bucket(self.near)}), batch_id, **properties)
-
-    def restate(self, scope: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the only rows within the scope. Just the differences are written."""
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        before = self.read(scope, or_empty=rows.schema).select(*self.keys, values.alias("old"))
-        changes = (
-            rows.select(*self.keys, values.alias("new"))
-            .unionByName(before, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-            .where("NOT new <=> old")
-            .selectExpr(*self.keys, "new.*", f"new IS NULL AS {_REMOVED}")
-        )
-        self.upsert(changes, batch_id, F.col(_REMOVED))
-
-    def read(self, scope: DataFrame | None = None, or_empty: StructType | None = None) -> DataFrame:
-        """The current rows.
+        """Insert or replace rows, one per key, and remove the keys of those that are ``removed``.
 
-        Args:
-            scope: Distinct values of the keys to look up by, and any other keys, to which rows are restricted.
-            or_empty: The schema of the result if no batch was written yet.
+        The changes are read more than once, so store costly ones first.
         """
-        if or_empty is not None and not self.table.current().number:
-            return empty_frame(self.table.spark, or_empty)
-        changes = self.table.read()
-        if scope is not None:
-            changes = within_scope(_in_buckets_of(changes, scope, self.near), scope)
-        return self._folded(changes, whole=True).drop(_BATCH, _REMOVED, _CELL)
-
-    def _folded(self, rows: DataFrame, whole: bool) -> DataFrame:
-        # A removal must stay as long as an older folder may still hold its key.
-        latest = last_version(rows, self.keys, [_BATCH])
-        return latest.where(f"NOT {_REMOVED}") if whole else latest
+        rows = changes if removed is None else changes.where(~removed)
+        self.restate(changes.select(*self.keys), rows, batch_id, **properties)
+
+    def restate(self, scope: DataFrame, rows: DataFrame, batch_id: int, **properties: object) -> None:
+        """Make ``rows`` the only rows within the scope."""
+        if not self.has(batch_id):
+            self._write(rows, self.table.touched_by(scope), scope, batch_id=batch_id, **properties)

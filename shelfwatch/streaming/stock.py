@@ -71,7 +71,7 @@ class HourlyBookings(LiveJob):
     def open_tables(self):
         self.on_time = Journal(self.spark, f"{self.folder}/on_time", STOCK_EVENT)
         self.late = Journal(self.spark, f"{self.folder}/late", STOCK_EVENT)
-        self.counts = LiveTable(self.spark, f"{self.folder}/counts", [*STORE, "hour_start"])
+        self.counts = LiveTable(self.spark, f"{self.folder}/counts", [*STORE, "hour_start"], day="hour_start")
 
     def plan(self, stock):
         return stock.withColumn(EVENT_DAY, day_of("booked_at"))
@@ -96,7 +96,7 @@ class HourlyBookings(LiveJob):
                 F.count_if("emptied").alias("emptied"),
             )
         )
-        self.counts.upsert(recounted, batch_id)
+        self.counts.restate(counted.select(*self.counts.keys).distinct(), recounted, batch_id)
 
     def result(self):
         return self.counts.read()

@@ -18,14 +18,14 @@ from shelfwatch.functions.predicates import arrived, holds
 from shelfwatch.operators.skew import within_scope
 from shelfwatch.operators.versions import BOOKING_ORDER, STATE_ORDER, last_version
 from shelfwatch.plans.stock import BOTH_SERIES, of_series
+from shelfwatch.sources.buckets import BucketedTable
 from shelfwatch.sources.catalog import Sources
-from shelfwatch.sources.scratch import output_path, scratch_folder, scratch_scope
+from shelfwatch.sources.scratch import output_path, scratch_folder, scratch_scope, stored
 from shelfwatch.sources.tables import Table
 from shelfwatch.vocabulary import ITEM, TASK
 
 _TASK_STATE = [*TASK, "sub_article_no", "rule_id", "best_before", "quantity"]
 _STOCK_DAY = [*ITEM, "data_group", "booking_date"]
-_APPENDS_BEFORE_FOLDING = 12
 
 
 def upsert_latest(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -39,23 +39,22 @@ def upsert_latest(table: Table, batch: DataFrame, keys: Sequence[str], order: Se
     table.discard_superseded()
 
 
-def merge_task_versions(table: Table, versions: DataFrame) -> None:
-    """Merge task versions into a table of task states. Deleted tasks stay, so that no late edit revives them.
+def merge_task_versions(table: BucketedTable, versions: DataFrame) -> None:
+    """Merge task versions into a table of one state per task. Deleted tasks stay, so that no late edit revives them.
 
-    A batch's tasks are spread over the whole table, so no partitioning would spare much of it.
-    Only the states that are later than the stored ones are appended, and appends are folded now and then.
+    Only the buckets in which some version is later than the stored state are rewritten.
     """
-    batch = versions.select(*_TASK_STATE, *STATE_ORDER)
-    known = within_scope(table.read(or_empty=batch.schema), batch.select(*TASK).distinct())
+    batch = table.placed(versions.select(*_TASK_STATE, *STATE_ORDER))
+    known = within_scope(table.read(table.touched_by(batch), or_empty=batch.schema), batch.select(*TASK).distinct())
     both = batch.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
-    table.append(last_version(both, TASK, [*STATE_ORDER, "is_known"]).where("NOT is_known").drop("is_known"))
-    table.compact(_APPENDS_BEFORE_FOLDING, lambda states, whole: last_version(states, TASK, STATE_ORDER))
-    table.discard_superseded()
+    later = last_version(both, TASK, [*STATE_ORDER, "is_known"]).where("NOT is_known").drop("is_known")
+    with scratch_scope():
+        upsert_latest(table, stored(later), TASK, STATE_ORDER)
 
 
 def live_tasks(table: Table) -> DataFrame:
     """The lots that a table of task states has on the list."""
-    return last_version(table.read(), TASK, STATE_ORDER).where(~holds("is_deleted")).select(*_TASK_STATE, "changed_at")
+    return table.read().where(~holds("is_deleted")).select(*_TASK_STATE, "changed_at")
 
 
 def merge_closing_levels(table: Table, events: DataFrame) -> None:
@@ -73,7 +72,7 @@ def current_tasks_merge(
 ) -> DataFrame:
     """Build the list of live lots by merging each month's arrivals in turn, and the first month once more."""
     tasks = Sources(spark, data_dir, run.countries).tasks
-    table = Table(spark, output_path(spark, out_dir, "current_tasks"))
+    table = BucketedTable(spark, output_path(spark, out_dir, "current_tasks"), TASK)
     with scratch_scope():
         # One pass sorts the log into its batches, so that each merge reads its own month only.
         arrivals = Table(spark, scratch_folder(spark), ["arrival_month"], regroup=False)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfwatch.cli import live_jobs
 from shelfwatch.config import DEFAULT_RUN
 from shelfwatch.plain_sql import plain_sql
+from shelfwatch.session import default_setting
+from shelfwatch.sources.buckets import BUCKETS_SETTING
 from shelfwatch.sources.catalog import Sources
 from shelfwatch.sources.tables import Table
 from shelfwatch.streaming import sinks
@@ -71,10 +73,12 @@ def test_an_alert_is_raised_by_other_rows_and_withdrawn_by_a_late_one(spark, tan
         assert [row.check_id for row in job.result().collect()] == alerts
 
 
-def test_compaction_keeps_the_current_rows_and_drops_the_old_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "APPENDS_BEFORE_COMPACTION", 2)
+def test_the_files_hold_just_the_current_rows_and_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_PARTITION", 2)
     live = sinks.LiveTable(spark, tmp_path / "live", ["id"], near=["id"])
     journal = sinks.Journal(spark, tmp_path / "journal", ["id"], near=["id"])
+    with default_setting(spark, BUCKETS_SETTING, 1):
+        assert live.table.buckets == journal.table.buckets == 1
     day = date(2025, 3, 1)
     expected = {}
     for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
@@ -85,8 +89,10 @@ def test_compaction_keeps_the_current_rows_and_drops_the_old_files(spark, tmp_pa
         expected |= dict.fromkeys(range(batch_id, batch_id + 3), batch_id)
         assert dict(rows_of(live.read())) == {key: seen for key, seen in expected.items() if key != seen or key == 1}
     assert sorted(rows_of(journal.between(day, day))) == [(number, day) for number in range(9)]
-    # Seven batches are left in folders of four, two and one.
-    assert [len(list(tmp_path.glob(f"{name}/_versions/version=*"))) for name in ("live", "journal")] == [3, 3]
+    assert Table(spark, tmp_path / "live").read().count() == 3
+    assert sinks.LiveTable(spark, tmp_path / "live", ["id"]).table.buckets == 1
+    # Besides the one live folder, what the last batch replaced is left for its readers.
+    assert [len(list(tmp_path.glob(f"{name}/_versions/version=*"))) for name in ("live", "journal")] == [2, 3]
 
 
 @pytest.mark.parametrize("kind", ["by day", "by key", "current rows"])

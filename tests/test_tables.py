@@ -9,11 +9,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.buckets import BucketedTable
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.named import show_as
 from shelfwatch.sources.scratch import fresh_folder, iterate, scratch_scope, shared_root, stored
 from shelfwatch.sources.tables import Table
 from shelfwatch.upkeep.merges import live_tasks, merge_task_versions, upsert_latest
-from tests.support import assert_same_rows, files_under, rows_of
+from shelfwatch.vocabulary import TASK
+from tests.support import assert_same_rows, files_under, physical_plan, rows_of
 
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
 FIRST = [("RO", MONDAY, 1), ("RO", TUESDAY, 2), ("RO", None, 3), ("a/b =%", MONDAY, 4)]
@@ -89,25 +92,62 @@ def test_a_reader_sees_later_commits(spark, table, frame):
     assert reader.read().count() == 8
 
 
-def test_plain_sql_sees_the_published_rows_and_a_plain_reader_of_the_folder_fails(spark, table, frame):
-    writes = [([("RO", None, 9)], [("RO", None), ("a/b =%",)]), (FIRST[:1], [("RO", MONDAY)]), ([], None)]
+@pytest.fixture
+def name(spark, tmp_path):
+    """A name in a database of the test's own."""
+    spark.sql(f"CREATE DATABASE {tmp_path.name} LOCATION '{tmp_path}/catalog'")
+    return f"{tmp_path.name}.shown"
+
+
+def test_plain_sql_sees_the_published_rows_and_a_plain_reader_of_the_folder_fails(spark, table, frame, name):
+    writes = [([], []), ([("RO", None, 9)], [("RO", None), ("a/b =%",)]), (FIRST[:1], [("RO", MONDAY)]), ([], None)]
     for rows, partitions in writes:
         Table(spark, table.folder.path, table.partition_by).replace(frame(rows), partitions)
-        assert spark.sql(table.as_sql()).dtypes == table.read().dtypes
-        assert_same_rows(rows_of(spark.sql(table.as_sql())), rows_of(table.read()))
+        show_as(table, name)
+        assert spark.table(name).dtypes == table.read().dtypes
+        assert_same_rows(rows_of(spark.table(name)), rows_of(table.read()))
     with pytest.raises(Exception, match="THROUGH-ITS-CATALOG-VIEW"):
         spark.read.parquet(table.folder.path).collect()
 
 
-def test_a_merge_of_task_versions_appends_only_the_later_states(spark, tangled, tmp_path):
-    tasks, states = Sources(spark, tangled).tasks, Table(spark, tmp_path)
+def test_a_name_is_one_scan_of_one_whole_commit_after_any_number_of_updates(spark, table, name):
+    def update(number):
+        day = date(2025, 1, number)
+        table.replace(spark.sql(f"SELECT 'RO' AS country, date'{day}' AS day, {number} AS value"), [("RO", day)])
+        show_as(table, name)
+
+    def plan_lines():
+        return len(physical_plan(spark.table(name).where("day = '2025-01-01'")).splitlines())
+
+    update(1)
+    after_one = plan_lines()
+    for number in range(2, 30):
+        update(number)
+    early_reader = spark.table(name)
+    update(30)
+    assert plan_lines() == after_one and len(set().union(*table.current().folders.values())) == 31
+    assert (early_reader.count(), spark.table(name).count()) == (len(FIRST) + 29, len(FIRST) + 30)
+    assert_same_rows(rows_of(spark.table(name).where("day IS NULL")), [FIRST[2]])
+    assert spark.sql(f"SHOW TABLES IN {name.split('.')[0]}").count() == 3
+
+
+def test_a_name_that_another_folder_has_taken_over_is_left_to_it(spark, table, frame, name, tmp_path):
+    (other := Table(spark, tmp_path / "other", table.partition_by)).replace(frame(FIRST[:1]))
+    show_as(table, name)
+    show_as(other, name)
+    show_as(table, name, take_over=False)
+    assert rows_of(spark.table(name)) == FIRST[:1]
+
+
+def test_a_merge_of_task_versions_rewrites_only_the_buckets_of_later_states(spark, tangled, tmp_path):
+    tasks, states = Sources(spark, tangled).tasks, BucketedTable(spark, tmp_path, TASK)
     merge_task_versions(states, tasks)
     files, stored_rows, live = files_under(tmp_path), states.read().count(), live_tasks(states).count()
     deletion = {"is_deleted": F.lit(True), "changed_at": F.expr("changed_at + INTERVAL 1 DAY")}
     merge_task_versions(states, stored(states.read().where("NOT is_deleted").limit(1).withColumns(deletion)))
     merge_task_versions(states, tasks)
-    assert (states.read().count(), live_tasks(states).count()) == (stored_rows + 1, live - 1)
-    assert files.items() < files_under(tmp_path).items()
+    assert (states.read().count(), live_tasks(states).count()) == (stored_rows, live - 1)
+    assert len(files) == states.buckets and len(files.items() - files_under(tmp_path).items()) == 1
 
 
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
