@@ -8,11 +8,12 @@ WITH marked AS (
                FROM $latest_results GROUP BY ALL) USING (country_code, check_id)
 ), ordered AS (
     SELECT *,
-           if(place IN (2, 4), min(work_date) OVER (PARTITION BY country_code, store_no, task_id), NULL) AS start_date,
+           CASE WHEN place IN (2, 4) THEN min(work_date) OVER task
+                WHEN place = 5 THEN min(work_date) FILTER (place = 4) OVER task END AS start_date,
            lag(place) OVER (PARTITION BY country_code, store_no, task_id, place IN (2, 4)
                             ORDER BY work_date, place, status) = place AS is_pending,
            max(place) OVER (PARTITION BY country_code, store_no, task_id, work_date) AS last_place
-    FROM marked WHERE dropped IS NULL
+    FROM marked WHERE dropped IS NULL WINDOW task AS (PARTITION BY country_code, store_no, task_id)
 ), stated AS (
     SELECT *, CASE WHEN 3 IN (place, last_place) THEN 'checked_not_found'
                    WHEN place = 2 AND creator = 'BBDExpired' THEN 'expired_without_checking'
