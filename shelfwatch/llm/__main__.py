@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job, write its result as Parquet, and remove its scratch tables."""
     parser = argparse.ArgumentParser(
         prog="shelfwatch.llm",
-        epilog="\n".join(f"{name}: {job.__doc__}" for name, job in JOBS.items()),
+        epilog="\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB")

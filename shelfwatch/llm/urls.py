@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +25,7 @@ _SUFFIXES = ("top_level", "domain", "extension")
 # A suffix's block rate is drawn towards the overall rate by this many imaginary URLs. With fewer real
 # ones it is not used at all, as it would give away their own labels.
 _SUFFIX_SUPPORT = 10
+_TRIGRAM_BUCKETS = 64
 
 
 class UrlRule(NamedTuple):
@@ -95,6 +97,16 @@ def lexical_features() -> dict[str, Column]:
     }
 
 
+def _host_trigrams() -> Column:
+    """A bit for each hash bucket in which the host has a trigram of letters. Words carry over to new hosts that way."""
+
+    def with_bit(bits: Column, trigram: Column) -> Column:
+        bucket = F.pmod(F.hash(trigram), _TRIGRAM_BUCKETS)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bucket))
+
+    return F.aggregate(F.regexp_extract_all("host", F.lit("(?=([a-z]{3}))"), 1), F.lit(0).cast("long"), with_bit)
+
+
 def _suffix_keys() -> dict[str, Column]:
     endings = (
         F.substring_index("host", ".", -1),
@@ -114,8 +126,9 @@ class UrlModel:
 
     def with_features(self, urls: DataFrame) -> DataFrame:
         """Add the vector ``features`` to URLs with their parts. An unknown suffix has the overall rate."""
-        features = list(lexical_features().values())
-        urls = urls.withColumns(_suffix_keys())
+        trigrams = (F.getbit("host_trigrams", F.lit(bucket)) for bucket in range(_TRIGRAM_BUCKETS))
+        features = [*lexical_features().values(), *trigrams]
+        urls = urls.withColumns(_suffix_keys() | {"host_trigrams": _host_trigrams()})
         for kind in _SUFFIXES:
             urls = lookup(urls, self.suffixes.toDF(kind, f"{kind}_urls", f"{kind}_rate"), [kind])
             features += [F.coalesce(f"{kind}_urls", F.lit(0)), F.coalesce(f"{kind}_rate", F.lit(self.block_rate))]
@@ -176,10 +189,29 @@ def filter_urls(
     return unpacked(judged, "host", "path", "rule", "verdict", "block_score")
 
 
-def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the site rules or else by trees that learned from word-list labels."""
+def unseen_host_quality(labelled: DataFrame, folds: int = 3, **settings: int) -> tuple[float | None, float | None]:
+    """The precision and recall of blocking, when each URL is judged by a model that knows no URL of its host.
+
+    A split by URL would only show that the trees can remember hosts. A figure without cases is ``None``.
+    """
+    dealt = with_url_parts(labelled.select("url", "blocked")).withColumn("fold", F.pmod(F.xxhash64("host"), folds))
+    cases = Counter()
+    for unseen in (F.col("fold") == fold for fold in range(folds)):
+        judged = filter_urls(dealt.where(unseen), fit_url_model(dealt.where(~unseen), **settings))
+        cases += {row[:2]: row["count"] for row in judged.groupBy("blocked", "verdict").count().collect()}
+    caught = cases[True, BLOCK]
+    totals = caught + cases[False, BLOCK], caught + cases[True, ALLOW]
+    return tuple(caught / total if total else None for total in totals)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the site rules or else by trees that learned from labelled URLs.
+
+    Without reviewed rows of ``url`` and ``blocked``, the pages are labelled by a list of spam words.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, fit_url_model(labelled_by_words(pages)), SITE_RULES).drop("url")
+    model = fit_url_model(labelled_by_words(pages) if labelled is None else labelled)
+    return filter_urls(pages, model, SITE_RULES).drop("url")
 
 
 FITTING_SITE_RULES_SQL = """

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.urls import (
     FITTING_SITE_RULES_SQL,
     SITE_RULES,
+    UrlModel,
+    UrlRule,
     entropy,
     filter_urls,
     fit_url_model,
     page_url_verdicts,
+    unseen_host_quality,
 )
 from tests.llm.corpus import assert_agrees_with_sql, by_id, cluttered
 from tests.support import data_dir
@@ -72,6 +75,21 @@ def test_without_labels_everything_is_allowed(spark):
     assert filter_urls(nothing, untrained).collect() == []
 
 
+def test_a_word_in_the_host_carries_over_to_unseen_hosts(spark):
+    # Blocked hosts differ from the others only in the order of six of their letters.
+    chance = random.Random(6)
+    hosts = [("".join(chance.choices("bdfgh", k=5)), chance.choice(["casino", "nasoic"])) for _ in range(300)]
+    rows = [(f"http://{name}-{word}.org/{page}", word == "casino") for name, word in hosts for page in "ab"]
+    assert min(unseen_host_quality(spark.createDataFrame(rows, LABELLED).coalesce(1), folds=2, trees=2)) > 0.9
+
+
+def test_of_equally_long_rules_the_first_wins_and_a_score_at_the_threshold_allows(spark):
+    rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "a.org", "/")]
+    pages = spark.sql("SELECT explode(array('http://a.org/ab', 'http://a.net/')) AS url")
+    judged = filter_urls(pages, UrlModel(0.5, pages), rules).select("rule", "verdict")
+    assert list(map(tuple, judged.collect())) == [("org/ab", "block"), (None, "allow")]
+
+
 def test_entropy(spark):
     assert tuple(spark.range(1).select(*(entropy(F.lit(text)) for text in ("", "aa", "aab😀"))).first()) == (0, 0, 1.5)
 
