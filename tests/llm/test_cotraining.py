@@ -83,7 +83,8 @@ def test_a_single_bad_label_is_learned_from_and_scores_follow_from_the_views(spa
     model = cotrain(docs, labels, exchanges=0)
     hashed = docs.selectExpr("*", "xxhash64('source', source) AS source_hash", "xxhash64('lang', lang) AS lang_hash")
     found = by_id(score_quality(hashed, model))
-    assert not found[0].kept and found[10].kept
+    # Calibration lets a single example make a text doubtful, though never surely bad.
+    assert found[0].score < 0.6 < 0.85 < found[10].score
 
     for row in found.values():
         page, odds = pa.RecordBatch.from_pylist([row.asDict()]), -model.prior

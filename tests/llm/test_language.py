@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 
+from shelfwatch.llm.frames import read_table
 from shelfwatch.llm.language import LanguageCode, codewords, document_languages, fit_language_code, identify_languages
+from shelfwatch.llm.linear import Linear
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, table
 from tests.support import data_dir
 
@@ -29,6 +35,35 @@ def test_held_out_accuracy(spark):
     assert len(hits) > 250 and np.mean(hits) > 0.98
 
 
+def _plain_losses(model, text):
+    """Each language's loss, from n-grams that are counted one by one."""
+    letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".lower().encode())
+    grams = (letters[at : at + order].ljust(order, b"\0") for order in (1, 2, 3) for at in range(len(letters)))
+    buckets = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 20 for gram in grams)
+    odds = model.bits.bias + sum(math.sqrt(n / 3 / len(letters)) * model.bits.weights[at] for at, n in buckets.items())
+    return [
+        sum(trust * math.exp(-sign * bit / 2) for trust, sign, bit in zip(trusts, codeword, odds))
+        for trusts, codeword in zip(model.trust, model.code)
+    ]
+
+
+def test_the_query_equals_decoding_one_document_at_a_time(spark):
+    docs, found = table("documents"), by_id(document_languages(spark, data_dir("sf0.001")))
+    training = [doc["doc_id"] for doc in docs if crc32(str(doc["doc_id"]).encode()) % 3 != 1]
+    model = fit_language_code(read_table(spark, data_dir("sf0.001"), "documents").where(f"doc_id IN {tuple(training)}"))
+    for doc in docs:
+        closeness, row = 1 / np.array(_plain_losses(model, doc["text"])), found[doc["doc_id"]]
+        assert (row.held_out, row.lang_pred) == (doc["doc_id"] not in training, model.languages[closeness.argmax()])
+        assert row.score == pytest.approx(closeness.max() / closeness.sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    undecided = Linear(np.zeros((4096, 1)), np.zeros(1))
+    model = LanguageCode(np.array(["aa", "bb"], object), codewords(2), undecided, np.ones((2, 1)))
+    row = identify_languages(documents(spark, ["text"]), model).first()
+    assert (row.lang_pred, row.runner_up, row.score, row.ambiguous) == ("aa", "bb", 0.5, True)
+
+
 def test_a_rare_language_survives_sampling_and_odd_rows_are_defined(spark):
     chance = random.Random(3)
     langs = ["aa"] * 200 + ["bb"] * 200 + ["cc"] * 5

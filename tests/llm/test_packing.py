@@ -102,3 +102,19 @@ def test_the_plan_covers_all_documents_without_padding(spark):
         assert [row.offset for row in pieces] == offsets
         fills.append(fill)
     assert set(sorted(fills)[1:]) == {2048}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 16), st.integers(1, 16)), max_size=30))
+def test_placement_equals_a_plain_loop_and_ties_go_to_the_earliest(shapes):
+    capacity, expected = (64, 4, 32), []
+    waiting = {at: (prompt + answer, 1, answer) for at, (prompt, answer) in enumerate(shapes)}
+    while waiting:
+        weights = [sum(asked) / limit**3 for asked, limit in zip(zip(*waiting.values()), capacity)]
+        room, sequence = np.array(capacity), []
+        while fitting := [at for at, demand in waiting.items() if all(demand <= room)]:
+            sequence.append(max(fitting, key=lambda at: sum(weights * room * waiting[at])))
+            room -= waiting.pop(sequence[-1])
+        expected.append(sequence)
+    packed = dot_product_sequences(_examples(shapes), Limits(*capacity))
+    assert [[piece.doc_id for piece in pieces] for pieces in packed] == expected

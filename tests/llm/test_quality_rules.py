@@ -6,8 +6,13 @@ import random
 from collections import Counter
 from zlib import crc32
 
-from shelfwatch.llm.quality_rules import WORD_AND_LINE_COUNTS_SQL, apply_quality_rules, document_rule_verdicts
-from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, by_id, cluttered, documents, prose, words_of
+from shelfwatch.llm.quality_rules import (
+    WORD_AND_LINE_COUNTS_SQL,
+    QualityRules,
+    apply_quality_rules,
+    document_rule_verdicts,
+)
+from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, by_id, cluttered, documents, prose, table, words_of
 from tests.support import data_dir, physical_plan
 
 
@@ -50,6 +55,27 @@ def test_failed_lines_go_and_a_large_loss_rejects(spark):
     assert not spoiled.kept and not spoiled.base_failed
 
 
+def _fails(line):
+    def count(marks):
+        return sum(map(line.count, marks))
+
+    return (
+        count("|»›•>") >= max(2, len(line) / 25)
+        or (len(line) <= 200 and any(phrase in line.lower() for phrase in QualityRules.boilerplate))
+        or count("#*$%&<!^~{}") > max(2, 0.12 * len(line))
+        or (len(line) < 40 and words_of(line) and not count(".!?:…。！？।؟"))
+    )
+
+
+def test_the_query_equals_judging_one_line_at_a_time(spark):
+    found = by_id(document_rule_verdicts(spark, data_dir("sf0.001")))
+    for doc in table("documents"):
+        text, row = doc["text"], found[doc["doc_id"]]
+        lost = (len(text) - len("\n".join(line for line in text.split("\n") if not _fails(line)))) / len(text)
+        assert (row.lost_share, row.kept) == (lost, lost <= 0.3 and not _counts(text)[-1])
+    assert {row.kept for row in found.values() if not row.base_failed} == {False, True}
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 

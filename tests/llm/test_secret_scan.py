@@ -13,7 +13,6 @@ from shelfwatch.llm.secret_scan import RULES, SecretRule, document_secrets, find
 from shelfwatch.llm.trigrams import FULL_SCAN, trigram_index, trigram_query, with_candidates
 from shelfwatch.sources.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, table
-from tests.support import data_dir
 
 MADE_UP = [
     "😀 Api_Key' : \"" + "ab12" * 5 + '" end',
@@ -81,18 +80,20 @@ def test_the_query_lists_spans_in_code_points(spark, tmp_path):
         assert tuple(found[doc_id]) == (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
 
 
-def test_the_query_equals_plain_patterns_on_the_shared_documents(spark):
+def test_the_query_equals_plain_patterns(spark, tmp_path):
     assigned = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {"assign": (assigned, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
-    found = by_id(document_secrets(spark, data_dir("sf0.01")))
-    for row in table("documents", "sf0.01"):
+    texts = [row["text"] for row in table("documents", "sf0.01")] + MADE_UP
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    for doc_id, text in enumerate(texts):
         spans = sorted(
             (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
             for order, (kind, (pattern, least)) in enumerate(kinds.items())
-            for match in re.finditer(pattern, row["text"], re.ASCII)
+            for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
         )
         counts = [sum(order == wanted for _, order, _ in spans) for wanted in range(3)]
         digest = hashlib.sha256(",".join(span for *_, span in spans).encode()).hexdigest()
-        assert found[row["doc_id"]][1:5] == (*counts, digest)
+        assert found[doc_id][1:5] == (*counts, digest)
     assert all(any(row[f"n_{kind}"] for row in found.values()) for kind in kinds)
