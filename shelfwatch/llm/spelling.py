@@ -25,7 +25,7 @@ from shelfwatch.llm.batches import Columns, map_groups, with_results
 from shelfwatch.llm.count_trie import COUNT_BITS, GROUPS, Tiles, code_points, count_vectors
 from shelfwatch.llm.frames import ascii_lower, read_table, staged, staged_result
 from shelfwatch.llm.ragged import Ragged
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import lookup, shuffle_width
 from shelfwatch.sources.scratch import iterate
 
 # The Latin letters of ASCII, and the upper quarter of Latin-1.
@@ -35,6 +35,7 @@ _CUT_DEPTHS = (2, 3, 4, 6, 8, 11, GROUPS)
 # A word of so many letters takes two places in a block.
 _LETTERS_PER_PLACE = 64
 _PROBES_PER_WORD = 8
+_SMALLEST_BLOCK = 256
 _SLICES_PER_SEARCH = 64
 # Every pass doubles the steps that are covered.
 _MOST_PASSES = 64
@@ -126,6 +127,7 @@ def near_words(vocabulary: DataFrame, block_size: int = 4096) -> DataFrame:
     Args:
         vocabulary: Distinct, non-null ``word`` values with a number ``n``. It is read twice.
         block_size: About so many words of a subtree, and eight times as many probes, make a tile.
+            Tiles are made smaller if there would be too few to fill the shuffle partitions evenly.
 
     Returns:
         ``word`` and ``n``, with ``other_word`` and ``other_n``, which is not the longer one.
@@ -138,6 +140,7 @@ def near_words(vocabulary: DataFrame, block_size: int = 4096) -> DataFrame:
         return {side + name: batch[name].take(rows) for side, rows in sides for name in ("word", "n")}
 
     words = staged(_with_vectors(vocabulary))
+    block_size = min(block_size, max(words.count() // shuffle_width(words.sparkSession), _SMALLEST_BLOCK))
     tiled = _tiled(words, _cut_depth(words, block_size), block_size)
     return map_groups(tiled, "tile", search, "word string, n long, other_word string, other_n long", _SLICES_PER_SEARCH)
 
@@ -160,7 +163,8 @@ def _forms(vocabulary: DataFrame, dominance: float, block_size: int) -> DataFram
 def _further(reach: DataFrame) -> DataFrame:
     """Let each variant's ``root`` jump to that word's own. It is ``settled`` once it has reached a word without one."""
     onward = reach.selectExpr("word AS root", "struct(root, settled) AS onward")
-    return lookup(reach, onward, ["root"]).selectExpr(
+    # The variants grow with the corpus, so they are never broadcast. Adaptive execution splits a popular root.
+    return reach.join(onward.hint("merge"), "root", "left").selectExpr(
         "word", "coalesce(onward.root, root) AS root", "coalesce(onward.settled, true) AS settled"
     )
 
