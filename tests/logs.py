@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -74,6 +75,13 @@ class Logs:
         plain = {"country_code": "RO", "rule_id": "fresh", "grace_days": grace_days, "department_no": 7, **period}
         return self.add("merchandise_rules", **plain | values)
 
+    def arrived_through(self, day: date) -> Logs:
+        """The tables as they stood at the end of a day."""
+        earlier = copy(self)
+        so_far = {name: [row for row in self.rows[name] if row["partition_time"].date() <= day] for name in LOGS}
+        earlier.rows = self.rows | so_far
+        return earlier
+
     def table(self, name: str) -> pa.Table:
         """One of the tables."""
         return pa.Table.from_pylist(self.rows[name], to_arrow_schema(SCHEMAS[name]))
