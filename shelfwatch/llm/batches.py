@@ -107,6 +107,7 @@ def map_groups(
     compute: Callable[[pa.RecordBatch, list[slice]], Columns],
     schema: str,
     least_slices: int = 1,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Shuffle by a numeric key, and hand ``compute`` many whole groups at a time, with the rows of each.
 
@@ -114,6 +115,7 @@ def map_groups(
 
     Args:
         least_slices: Gather so many slices for a call, if a call is costly however few rows it gets.
+        shuffle: Turn it off if each group lies in one partition already.
     """
 
     def partition(batches: Slices) -> Iterator[Columns]:
@@ -121,7 +123,7 @@ def map_groups(
             starts = np.unique(batch[key].to_numpy(), return_index=True)[1].tolist()
             yield compute(batch, list(map(slice, starts, [*starts[1:], batch.num_rows])))
 
-    return map_slices(rows.repartition(key).sortWithinPartitions(key), partition, schema)
+    return map_slices((rows.repartition(key) if shuffle else rows).sortWithinPartitions(key), partition, schema)
 
 
 def with_results(

@@ -1,13 +1,11 @@
 """Approximate nearest neighbours by inner product, on one neighbour graph over all vectors.
 
-The graph is built by NN-descent (Dong, Charikar and Li, 2011). Each pass joins every node's links,
-forward and reverse, to their vectors, and the members of each such neighbourhood try each other as
-neighbours. Queries then walk the graph greedily, all at once, with a join for each step.
-A sample of them is also answered by brute force, and the walk widens until it finds enough of those answers.
-
-Both keep *lists* of the same shape: a ``node`` with its vector's ``code``, the best nodes ``near``
-it so far with their ``scores``, and those of them that the last pass found, which are ``fresh``.
-Equal vectors are one node, named by their 64-bit hash, so a hot vector costs no more than any other.
+The graph is built by NN-descent. Queries then walk it greedily, all at once. Their *beams* are lists
+of the same shape as the graph's. A step joins each beam's fresh nodes to their neighbours, and sends
+the query to the cells that hold those neighbours' vectors, to be scored exactly. A sample of the
+queries is also answered by brute force, and the walk widens until it finds enough of those very ids.
+
+Equal vectors are one node, numbered by their lowest id, so a hot vector costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,311 +13,219 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import Columns, Slices, map_groups, map_slices, with_results
-from shelfwatch.llm.frames import freeing_shuffles, read_table, staged
-from shelfwatch.llm.ragged import Ragged, ranges
-from shelfwatch.operators.skew import lookup
+from shelfwatch.llm.batches import Columns, Slices, dealt, map_groups, map_slices, with_results
+from shelfwatch.llm.descent import MOST_PASSES, Space, descended, floor, improved, neighbourhoods, precision_of
+from shelfwatch.llm.frames import freeing_shuffles, read_table, staged, staged_result
+from shelfwatch.llm.ragged import Ragged
+from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.sizing import is_small, reusable
+from shelfwatch.operators.skew import hot_key_test, lookup, shuffle_width
+from shelfwatch.operators.versions import first_version
 from shelfwatch.sources.scratch import iterate
 
-_OFFERS = "node long, near array<long>, scores array<float>"
-_STARTING_BUCKET = 1024
-_STARTING_DEALS = 2
 _ENTRY_NODES = 1024
 _ENTRIES_PER_QUERY = 4
-_BROADCAST_STEP_BYTES = 8 << 20
-_MOST_PASSES = 200
 _SAMPLED_QUERIES = 256
 _STANDARD_ERRORS = 3
-# Codes cannot order scores that differ by a smaller share, however wide the beam.
-_TIED_SHARE = 2.0**-14
 
 _log = logging.getLogger(__name__)
 
 
-def _padded(lists: pa.Array, dimensions: int) -> np.ndarray:
-    given, vectors = Ragged.of_lists(lists), np.zeros((len(lists), dimensions))
-    vectors[given.owners, ranges(0, given.lengths)] = given.values
-    return vectors
-
-
-@dataclass(frozen=True)
-class Codes:
-    """Vectors as a scale and 16-bit components, which halves what is shuffled. Results are scored exactly."""
-
-    dimensions: int
-
-    @property
-    def layout(self) -> np.dtype:
-        """The bytes of one code."""
-        return np.dtype([("scale", "<f4"), ("steps", "<i2", (self.dimensions,))])
-
-    def added(self, rows: DataFrame) -> DataFrame:
-        """Add the ``code`` of each ``embedding``, which is first cut or padded with zeros to the dimensions."""
-
-        def encode(batch: pa.RecordBatch) -> Columns:
-            vectors = _padded(batch["vector"], self.dimensions)
-            scales = np.maximum(np.abs(vectors).max(axis=1), 1e-300) / 32767
-            codes = np.empty(len(vectors), self.layout)
-            # The bound keeps products within the range of single precision.
-            codes["scale"], codes["steps"] = np.minimum(scales, 1e12), np.rint(vectors / scales[:, None])
-            return {"code": Ragged.of_rows(codes[:, None]).to_binaries()}
-
-        return with_results(rows, [F.slice("embedding", 1, self.dimensions).alias("vector")], encode, "code binary")
-
-    def vectors(self, codes: pa.Array) -> np.ndarray:
-        """A row for each code in the binaries."""
-        fields = Ragged.of_bytes(codes).values.view(self.layout)
-        return fields["steps"] * fields["scale"][:, None]
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One row per ``vec_id``, with the ``hash`` of its ``embedding``."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("node"))
-
-
-def _empty_lists(coded: DataFrame, fresh: str = "array()") -> DataFrame:
-    return coded.selectExpr(
-        "node",
-        "code",
-        "CAST(array() AS array<long>) AS near",
-        "CAST(array() AS array<float>) AS scores",
-        f"CAST({fresh} AS array<long>) AS fresh",
-    )
-
-
-def _floor(size: int) -> Column:
-    """The score to beat for a place in a list."""
-    return F.coalesce(F.get("scores", size - 1), F.lit(-math.inf).cast("float")).alias("floor")
-
-
-def _offers(takers: np.ndarray, which: np.ndarray, near: np.ndarray, scores: np.ndarray) -> Columns:
-    """A row for each of the ``takers`` that is offered nodes. ``which`` says, in ascending order, whose each is."""
-    offered, counts = np.unique(which, return_counts=True)
-    near, scores = (Ragged.of_lengths(values, counts).to_lists() for values in (near, scores))
-    return {"node": takers[offered], "near": near, "scores": scores}
-
-
-def _improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
-    """The lists with the best ``size`` of what they had and were offered."""
-
-    def merge(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
-        near, scores = Ragged.of_lists(batch["near"]), Ragged.of_lists(batch["scores"]).values
-        is_list = batch["code"].is_valid()
-        is_new = ~is_list.to_numpy(zero_copy_only=False)[near.owners]
-        chosen = []
-        for group in groups:
-            entries = np.arange(near.bounds[group.start], near.bounds[group.stop])
-            entries = entries[np.argsort(is_new[entries], kind="stable")]
-            entries = entries[np.unique(near.values[entries], return_index=True)[1]]
-            chosen.append(entries[np.argsort(-scores[entries], kind="stable")[:size]])
-        best = Ragged.of_lengths(np.concatenate(chosen), list(map(len, chosen)))
-        nodes = Ragged(near.values[best.values], best.bounds)
-        return {
-            "node": batch["node"].filter(is_list),
-            "code": batch["code"].filter(is_list),
-            "near": nodes.to_lists(),
-            "scores": Ragged(scores[best.values], best.bounds).to_lists(),
-            "fresh": nodes.where(is_new[best.values]).to_lists(),
-        }
-
-    both = lists.drop("fresh").unionByName(offers, allowMissingColumns=True)
-    return map_groups(both, "node", merge, f"{_OFFERS}, code binary, fresh array<long>")
-
-
-def _local_joins(members: DataFrame, codes: Codes, degree: int, ring: bool = False) -> DataFrame:
-    """Offer each member of a ``hub`` those of the others that beat its ``floor``, at most ``degree`` of them.
-
-    Args:
-        ring: Also link each member to the next for good. These random links keep every node reachable.
-    """
-
-    def join(batch: pa.RecordBatch, hubs: list[slice]) -> Columns:
-        nodes, floors, vectors = batch["node"].to_numpy(), batch["floor"].to_numpy(), codes.vectors(batch["code"])
-        found = []
-        for hub in hubs:
-            scores = vectors[hub] @ vectors[hub].T
-            if ring:
-                order = np.argsort(nodes[hub] ^ batch["hub"][hub.start].as_py())
-                scores[order, np.roll(order, 1)] = np.inf
-            np.fill_diagonal(scores, -np.inf)
-            if len(scores) > 3 * degree:
-                np.put_along_axis(scores, np.argpartition(scores, -degree)[:, :-degree], -np.inf, axis=1)
-            takers, others = np.nonzero(scores > floors[hub, None])
-            found.append((hub.start + takers, nodes[hub][others], scores[takers, others]))
-        return _offers(nodes, *map(np.concatenate, zip(*found)))
-
-    return map_groups(members, "hub", join, _OFFERS)
-
-
-def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """Each node as the ``hub`` of itself and the nodes linked with it in either direction.
+    hashed = usable.select(F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("hash"))
+    return first_version(hashed, ["vec_id"], ["hash"])
 
-    As in the paper, only the best reverse links count, which bounds a popular node's neighbourhood.
-    """
-    links = graph.select(F.col("node").alias("hub"), F.inline(F.arrays_zip("near", "scores")))
-    place = F.row_number().over(Window.partitionBy("near").orderBy(F.desc("scores"), "hub"))
-    accepted = links.withColumn("place", place).where(F.col("place") <= 2 * degree)
-    both_ways = accepted.selectExpr("inline(array(struct(hub, near AS node), struct(near AS hub, hub AS node)))")
-    pairs = both_ways.union(graph.select("node", "node")).repartition("node").distinct()
-    return pairs.join(graph.select("node", "code", _floor(degree)).hint("merge"), "node")
-
-
-def _descended(nodes: DataFrame, codes: Codes, degree: int, settled_share: float) -> DataFrame:
-    """Start from the best nodes of random buckets, and descend until few links change."""
-    buckets = max(1, math.ceil(nodes.count() / _STARTING_BUCKET))
-    deals = (F.expr(f"xxhash64({deal}, pmod(xxhash64(node, {deal}), {buckets}))") for deal in range(_STARTING_DEALS))
-    unlinked = _empty_lists(nodes)
-    dealt = unlinked.select("node", "code", _floor(degree), F.explode(F.array(*deals)).alias("hub"))
 
-    def descend(graph: DataFrame) -> DataFrame:
-        return _improved(graph, _local_joins(_neighbourhoods(graph, degree), codes, degree), degree)
+def _still_moving(beams: DataFrame) -> DataFrame:
+    return beams.where("size(fresh) > 0")
 
-    def unsettled(graph: DataFrame) -> DataFrame:
-        return graph.agg(F.avg(F.size("fresh")).alias("changes")).where(F.col("changes") > settled_share * degree)
 
-    with freeing_shuffles(nodes.sparkSession):
-        start = _improved(unlinked, _local_joins(dealt, codes, degree, ring=True), degree)
-        return iterate(start, descend, unsettled, _MOST_PASSES)
+def _first_places(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
-def _still_moving(beams: DataFrame) -> DataFrame:
-    return beams.where("size(fresh) > 0")
+def _recall(results: DataFrame, truth: DataFrame) -> tuple[float, float]:
+    """The mean share of a query's true neighbours, by id, that are among its results, and its standard error."""
+    found = results.selectExpr("query_id", "vec_id", "1 AS found")
+    by_query = truth.join(found, ["query_id", "vec_id"], "left").groupBy("query_id")
+    shares = by_query.agg(F.expr("count(found) / count(*) AS share")).toArrow()["share"].to_numpy()
+    return (shares.mean(), shares.std() / math.sqrt(len(shares))) if len(shares) else (1.0, 0.0)
 
 
-def _recall(results: DataFrame, bounds: DataFrame) -> tuple[float, float]:
-    """The mean share of a query's true neighbours that are among its results, and the mean's standard error."""
-    is_true = F.col("score") >= F.col("least") - _TIED_SHARE * F.abs("least")
-    by_query = bounds.join(results, "query_id", "left").groupBy("query_id", "due")
-    shares = by_query.agg((F.count_if(is_true) / F.col("due")).alias("share")).toArrow()["share"].to_numpy()
-    return (shares.mean(), shares.std() / math.sqrt(len(shares))) if len(shares) else (1.0, 0.0)
+def _joined(parts: list[np.ndarray]) -> pa.ListArray:
+    return Ragged.of_lengths(np.concatenate(parts), list(map(len, parts))).to_lists()
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index of vectors, in stored tables.
+    """An index of vectors, in stored tables that hold each vector once.
 
     Attributes:
-        nodes: Each distinct vector with the lowest of its ids: as many as a search can return, and one more.
-        hubs: Each node's neighbours with their codes, so that a step of a search is a single join.
+        nodes: Each distinct vector with the lowest of its ``ids``: as many as a search can return, and one more.
+        hubs: The ``members`` of each node's neighbourhood.
     """
 
-    codes: Codes
+    space: Space
     max_results: int
     nodes: DataFrame
     hubs: DataFrame
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, max_results: int = 20, degree: int = 34, settled_share: float = 0.3
+        cls,
+        vectors: DataFrame,
+        max_results: int = 20,
+        degree: int = 34,
+        settled_share: float = 0.3,
+        starting_bucket: int = 1024,
     ) -> NeighbourGraph:
-        """Index every row of ``vec_id`` and ``embedding``; other columns are ignored.
+        """Index every ``vec_id`` by its ``embedding``; other columns are ignored.
 
         Rows without an id, and vectors that are null, zero, or hold a null or non-finite component,
-        take no part. A repeated row counts once, and a shorter vector is padded with zeros.
+        take no part. Of rows that share an id, the vector with the lowest hash counts. A shorter
+        vector is padded with zeros.
 
         Args:
             degree: The number of links from each node.
             settled_share: The descent ends with the pass that replaces no more than this share of the links.
+            starting_bucket: It starts from each node's best among two random buckets of about this size.
         """
-        place = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
+        place = F.row_number().over(Window.partitionBy("hash").orderBy("vec_id"))
         lowest = _usable(vectors).withColumn("place", place).where(F.col("place") <= max_results + 1)
-        distinct = staged(
-            lowest.groupBy("node").agg(F.first("embedding").alias("embedding"), F.collect_set("vec_id").alias("ids"))
-        )
-        codes = Codes(distinct.agg(F.max(F.size("embedding"))).first()[0] or 1)
-        graph = _descended(staged(codes.added(distinct).select("node", "code")), codes, degree, settled_share)
+        described = "min(vec_id) AS node", "collect_list(vec_id) AS ids", "first(embedding) AS embedding"
+        distinct = staged(lowest.groupBy("hash").agg(*map(F.expr, described)))
+        space = Space.of(distinct, degree)
+        nodes = staged(space.with_vectors(distinct))
 
-        def gather(batch: pa.RecordBatch, hubs: list[slice]) -> Columns:
-            bounds = np.array([0, *(hub.stop for hub in hubs)])
-            return {
-                "hub": batch["hub"].take(bounds[:-1]),
-                "members": Ragged(batch["node"].to_numpy(), bounds).to_lists(),
-                "member_codes": Ragged(Ragged.of_bytes(batch["code"]).values.view(codes.layout), bounds).to_binaries(),
-            }
+        def hubs() -> DataFrame:
+            pairs = neighbourhoods(descended(nodes, space, degree, settled_share, starting_bucket), degree)
+            return pairs.groupBy("node").agg(F.collect_list(F.col("hub").cast(space.node_type))).toDF("hub", "members")
 
-        schema = "hub long, members array<long>, member_codes binary"
-        hubs = staged(map_groups(_neighbourhoods(graph, degree), "hub", gather, schema))
-        return cls(codes, max_results, distinct, hubs)
+        return cls(space, max_results, nodes, staged_result(vectors.sparkSession, hubs))
 
-    def _at_entries(self, queries: DataFrame) -> DataFrame:
+    def _at_entries(self, queries: DataFrame, asking: Space) -> DataFrame:
         """Beams that start at the best of a fixed set of nodes, and at the query's own node if it has one."""
-        entries = self.codes.added(self.nodes.orderBy("node").limit(_ENTRY_NODES)).select("node", "code").toArrow()
-        codes, nodes = self.codes, entries["node"].to_numpy()
-        vectors = codes.vectors(entries["code"].combine_chunks())
+        entries = self.nodes.orderBy("hash").limit(_ENTRY_NODES).select("node", "vector").toArrow()
+        numbers, vectors = entries["node"].to_numpy(), self.space.matrix(entries["vector"]).astype(float)
 
         def nearest(batch: pa.RecordBatch) -> Columns:
-            best = np.argsort(-codes.vectors(batch["code"]) @ vectors.T)[:, :_ENTRIES_PER_QUERY]
-            return {"entries": Ragged.of_rows(nodes[best]).to_lists()}
-
-        entered = with_results(codes.added(queries), ["code"], nearest, "entries array<long>")
-        return _empty_lists(entered, "array_union(entries, array(node))")
+            best = np.argsort(-asking.matrix(batch["vector"]) @ vectors.T)[:, :_ENTRIES_PER_QUERY]
+            return {"entries": Ragged.of_rows(numbers[best]).to_lists()}
+
+        placed = queries.join(self.nodes.selectExpr("hash", "node AS own"), "hash", "left")
+        entered = with_results(placed.withColumnRenamed("hash", "node"), ["vector"], nearest, "entries array<long>")
+        return asking.empty_lists(entered, "array_compact(array_union(entries, array(own)))")
+
+    def _requests(self, beams: DataFrame, width: int) -> DataFrame:
+        """For each beam and ``cell``, the ``members`` there of its fresh nodes' neighbourhoods that it lacks."""
+        space = self.space
+
+        def ask(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
+            members, askers = Ragged.of_lists(batch["members"]), batch.filter(batch["vector"].is_valid())
+            seen = (members.values[members.bounds[group.start] : members.bounds[group.stop]] for group in groups)
+            lacking = list(map(np.setdiff1d, seen, Ragged.of_lists(askers["near"])))
+            wanted = Ragged.of_lengths(np.concatenate(lacking), list(map(len, lacking)))
+            order = np.argsort(keys := wanted.owners * space.cells + space.cells_of(wanted.values), kind="stable")
+            distinct, counts = np.unique(keys, return_counts=True)
+            return {
+                "cell": distinct % space.cells,
+                "members": Ragged.of_lengths(wanted.values[order], counts).to_lists(),
+                **{name: askers[name].take(distinct // space.cells) for name in ("node", "vector", "floor")},
+            }
 
-    def _step(self, beams: DataFrame, width: int) -> DataFrame:
+        # Only a beam's first visit carries the beam. If the links are broadcast, its visits stay together.
+        carried = (F.when(F.col("place") == 0, F.col(name)).alias(name) for name in ("vector", "near", "floor"))
+        visits = beams.select("*", floor(width), F.posexplode("fresh").alias("place", "hub"))
+        visits, are_few = visits.select("node", F.col("hub").cast("long"), *carried), is_small(self.hubs)
+        arrived = visits.join(self.hubs.hint("broadcast" if are_few else "merge"), "hub")
+        schema = f"cell long, node long, vector binary, floor double, members array<{space.node_type}>"
+        return map_groups(arrived, "node", ask, schema, shuffle=not are_few)
+
+    def _beside_their_cells(self, requests: DataFrame) -> DataFrame:
+        """Each cell's nodes in order, and then the requests to it. A cell that too many ask is copied to every task."""
+        requests = reusable(requests)
+        both = stacked(requests, self.nodes.select(self.space.cell("node"), "node", "vector"))
+        copies, salts = shuffle_width(both.sparkSession), F.array(F.lit(0))
+        if (is_hot := hot_key_test(requests, ["cell"])) is not None:
+            spread = f"if(members IS NULL, sequence(0, {copies - 1}), array(int(pmod(node, {copies}))))"
+            salts = F.when(is_hot, F.expr(spread)).otherwise(salts)
+        salted = both.withColumn("salt", F.explode(salts))
+        tasks = dealt(salted, F.col("cell") + F.col("salt"), self.space.cells + copies * (is_hot is not None))
+        return tasks.sortWithinPartitions("cell", "salt", F.isnotnull("members"), "node")
+
+    def _step(self, beams: DataFrame, asking: Space, width: int) -> DataFrame:
         """Score the neighbours of each beam's fresh nodes, and keep the best."""
-        codes = self.codes
+        space = self.space
 
         def score(batches: Slices) -> Iterator[Columns]:
+            cell, rows = None, []
             for batch in batches:
-                members = Ragged.of_lists(batch["members"])
-                asking = codes.vectors(batch["code"]).take(members.owners, axis=0)
-                scores = np.einsum("md,md->m", codes.vectors(batch["member_codes"]), asking)
-                better = scores > batch["floor"].to_numpy()[members.owners]
-                yield _offers(batch["node"].to_numpy(), members.owners[better], members.values[better], scores[better])
-
-        visits = beams.select("node", "code", _floor(width), F.explode("fresh").alias("hub"))
-        are_few = visits.count() * codes.layout.itemsize <= _BROADCAST_STEP_BYTES
-        arrived = self.hubs.join(visits.hint("broadcast" if are_few else "merge"), "hub")
-        return _improved(beams, map_slices(arrived, score, _OFFERS), width)
-
-    def _walked(self, beams: DataFrame, width: int) -> DataFrame:
-        with freeing_shuffles(beams.sparkSession):
-            return iterate(beams, partial(self._step, width=width), _still_moving, _MOST_PASSES)
-
-    def _ranked(self, asked: DataFrame, beams: DataFrame, rescored: int, other_ids_only: bool) -> DataFrame:
-        """Each query's results, by the exact scores of the first ``rescored`` nodes of its beam."""
-        finalists = lookup(asked, beams.select("node", "near"), ["node"], "inner").select(
-            F.col("vec_id").alias("query_id"),
-            F.col("embedding").cast("array<double>").alias("query"),
-            F.explode(F.slice("near", 1, rescored)).alias("node"),
+                offers = []
+                columns = (batch[name].to_pylist() for name in ("cell", "salt", "node", "vector", "floor"))
+                for *place, node, vector, least, members in zip(*columns, Ragged.of_lists(batch["members"])):
+                    if place != cell:
+                        cell, rows = place, []
+                    if least is None:
+                        rows.append((node, np.frombuffer(vector, space.precision)))
+                        continue
+                    if rows:
+                        (numbers, vectors), rows = map(np.array, zip(*rows), (np.int64, float)), []
+                    query = np.frombuffer(vector, asking.precision).astype(float)
+                    scores = np.einsum("md,d->m", vectors.take(numbers.searchsorted(members), axis=0), query)
+                    if len(good := np.flatnonzero(scores >= least)):
+                        best = good[np.argsort(-scores[good], kind="stable")[:width]]
+                        offers.append((node, members[best], scores[best]))
+                if offers:
+                    takers, near, scores = zip(*offers)
+                    yield {"node": takers, "near": _joined(near), "scores": _joined(scores)}
+
+        moving = _still_moving(beams)
+        offered = map_slices(self._beside_their_cells(self._requests(moving, width)), score, space.offers)
+        return improved(moving, offered, width).union(beams.where("size(fresh) = 0"))
+
+    def _ranked(self, asked: DataFrame, beams: DataFrame, other_ids_only: bool) -> DataFrame:
+        """Each query's results. A beam is in their order, so only its first nodes can hold any."""
+        first = F.slice(F.arrays_zip("near", "scores"), 1, self.max_results + 1)
+        heads = lookup(asked, beams.select(F.col("node").alias("hash"), first.alias("first")), ["hash"], "inner")
+        finalists = heads.select("vec_id", F.inline("first")).selectExpr(
+            "vec_id AS query_id", "bigint(near) AS node", "scores AS score"
         )
-        products = F.zip_with("query", "embedding", lambda left, right: F.coalesce(left * right, F.lit(0.0)))
-        exact = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        scored = lookup(finalists, self.nodes, ["node"], "inner").select("query_id", "ids", exact.alias("score"))
-        found = scored.select("query_id", F.explode("ids").alias("vec_id"), "score")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = (found.where("vec_id != query_id") if other_ids_only else found).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= self.max_results).select("query_id", "rank", "vec_id", "score")
-
-    def _true_bounds(self, sample: DataFrame, other_ids_only: bool) -> DataFrame:
-        """How many results are ``due`` to each of a few queries, and their ``least`` score, by a scan of all nodes."""
-        dimensions, size = self.codes.dimensions, self.max_results
-        table = sample.select("vec_id", F.slice("embedding", 1, dimensions).alias("vector")).toArrow()
-        query_ids, queries = table["vec_id"].to_numpy(), _padded(table["vector"].combine_chunks(), dimensions)
+        with_ids = lookup(finalists, self.nodes.select("node", "ids"), ["node"], "inner")
+        found = with_ids.withColumn("vec_id", F.explode("ids"))
+        return _first_places(found.where("vec_id != query_id") if other_ids_only else found, self.max_results)
+
+    def _true_neighbours(self, sample: DataFrame, asking: Space, other_ids_only: bool) -> DataFrame:
+        """The results that are due to a few queries, by a scan of all nodes."""
+        space, size, table = self.space, self.max_results, sample.toArrow()
+        query_ids, queries = table["vec_id"].to_numpy(), asking.matrix(table["vector"]).astype(float)
 
         def scan(batches: Slices) -> Iterator[Columns]:
-            best = np.full((len(queries), size), -np.inf)
+            best_ids, best = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
             for batch in batches:
                 ids = Ragged.of_lists(batch["ids"])
-                scores = (queries @ _padded(batch["embedding"], dimensions).T).take(ids.owners, axis=1)
+                scores = (queries @ space.matrix(batch["vector"]).T).take(ids.owners, axis=1)
                 if other_ids_only:
                     scores[query_ids[:, None] == ids.values] = -np.inf
-                best = np.partition(np.hstack([best, scores]), -size)[:, -size:]
+                all_ids, scores = np.hstack([best_ids, np.tile(ids.values, (len(best), 1))]), np.hstack([best, scores])
+                order = np.lexsort((all_ids, -scores))[:, :size]
+                best_ids, best = (np.take_along_axis(values, order, axis=1) for values in (all_ids, scores))
             which, places = np.nonzero(best > -np.inf)
-            yield {"query_id": query_ids[which], "score": best[which, places]}
+            yield {"query_id": query_ids[which], "vec_id": best_ids[which, places], "score": best[which, places]}
 
-        of_tasks = map_slices(self.nodes.select("embedding", "ids"), scan, "query_id long, score double")
-        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-        nearest = of_tasks.withColumn("place", place).where(F.col("place") <= size)
-        return nearest.groupBy("query_id").agg(F.count("*").alias("due"), F.min("score").alias("least"))
+        of_tasks = map_slices(self.nodes.select("vector", "ids"), scan, "query_id long, vec_id long, score double")
+        return _first_places(of_tasks, size)
 
     def search(
         self, queries: DataFrame, beam_width: int = 128, other_ids_only: bool = False, min_recall: float = 0.9
@@ -331,30 +237,29 @@ class NeighbourGraph:
 
         Args:
             beam_width: The number of nodes in a beam at first.
-            min_recall: The share of the true neighbours to find, on average over the queries. It is measured
-                on a sample of them against all vectors, and logged. All beams double until the sample clears
-                it by three standard errors, or until they hold the whole index.
+            min_recall: The share of the true neighbours' ids to find, on average over the queries. It is
+                measured on a sample of them against all vectors, and logged. All beams double until the
+                sample clears it by three standard errors, or until they hold the whole index.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original
             vectors in double precision. Ties go to the lower id.
         """
-        width, by_id = max(beam_width, self.max_results + 1), _usable(queries).groupBy("vec_id")
-        asked = staged(by_id.agg(F.min("node").alias("node"), F.min_by("embedding", "node").alias("embedding")))
-        beams = self._walked(self._at_entries(asked.drop("vec_id").dropDuplicates(["node"])), width)
-
+        asking = replace(self.space, precision=precision_of(queries))
+        asked = staged(asking.with_vectors(_usable(queries)))
         sample = staged(asked.orderBy(F.xxhash64("vec_id")).limit(_SAMPLED_QUERIES))
-        bounds = staged(self._true_bounds(sample, other_ids_only))
-        node_count, rescored = self.nodes.count(), 2 * self.max_results + 10
-        while width < node_count:
-            recall, error = _recall(self._ranked(sample, beams, rescored, other_ids_only), bounds)
+        truth = staged(self._true_neighbours(sample, asking, other_ids_only))
+        beams = self._at_entries(asked.drop("vec_id").distinct(), asking)
+        width = max(beam_width, self.max_results + 1)
+        while True:
+            with freeing_shuffles(beams.sparkSession):
+                beams = iterate(beams, partial(self._step, asking=asking, width=width), _still_moving, MOST_PASSES)
+            recall, error = _recall(self._ranked(sample, beams, other_ids_only), truth)
             _log.info("recall %.3f (standard error %.3f) with beams of %d nodes", recall, error, width)
-            if recall - _STANDARD_ERRORS * error >= min_recall:
-                return self._ranked(asked, beams, rescored, other_ids_only)
-            width *= 2
+            if recall - _STANDARD_ERRORS * error >= min_recall or width >= self.space.nodes:
+                return self._ranked(asked, beams, other_ids_only)
             # Every node is visited again, as there is now room for neighbours that were turned away.
-            beams = self._walked(beams.withColumn("fresh", F.col("near")), width)
-        return self._ranked(asked, beams, width, other_ids_only)
+            beams, width = beams.withColumn("fresh", F.col("near")), 2 * width
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

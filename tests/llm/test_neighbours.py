@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shelfwatch.llm.neighbours import NeighbourGraph
+from shelfwatch.llm.neighbours import NeighbourGraph, nearest_embeddings
 from tests.llm.corpus import cluttered
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -46,14 +48,31 @@ def test_a_beam_too_narrow_for_the_index_widens_until_recall_is_met(spark):
     assert graph.search(vectors.limit(0)).collect() == []
 
 
-def test_odd_vectors_ties_and_queries_from_outside(spark):
-    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0]), (5, [3e38, 0.0])]
+def test_the_query_tells_near_copies_apart_and_logs_its_recall_by_id(spark, tmp_path, caplog):
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(2000, 64)) / 8
+    matrix[:600] = matrix[0] + 1e-5 * chance.normal(size=(600, 64))
+    matrix = matrix.astype(np.float32)
+    pq.write_table(pa.table({"vec_id": np.arange(2000), "embedding": list(matrix)}), tmp_path / "embeddings.parquet")
+    with caplog.at_level(logging.INFO, "shelfwatch"):
+        rows = nearest_embeddings(spark, str(tmp_path)).collect()
+
+    products = matrix.astype(np.float64) @ matrix.astype(np.float64).T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products[::20])[:, :20]
+    hits = np.array([row.vec_id in best[row.query_id // 20] for row in sorted(rows)])
+    assert len(hits) == best.size and min(hits.mean(), hits[:600].mean()) >= 0.9
+    assert f"recall {hits.mean():.3f}" in caplog.text
+
+
+def test_odd_vectors_ties_and_queries_from_outside(spark, either_size):
+    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0]), (5 << 40, [3e38, 0.0])]
     unusable = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (None, [1.0])]
     unusable += [(10, [math.nan, 1.0]), (11, [math.inf])]
     vectors = cluttered(spark.createDataFrame(usable + unusable, VECTORS).coalesce(1), "node", "score", "place")
     queries = spark.createDataFrame([(20, [2.0, 0.0, 9.0])] * 2 + unusable, VECTORS).coalesce(1)
     rows = NeighbourGraph.build(vectors).search(queries).orderBy("rank").collect()
-    assert [row[:3] for row in rows] == [(20, 1, 5), (20, 2, 1), (20, 3, 2), (20, 4, 3), (20, 5, 4)]
+    assert [row[:3] for row in rows] == [(20, 1, 5 << 40), (20, 2, 1), (20, 3, 2), (20, 4, 3), (20, 5, 4)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
