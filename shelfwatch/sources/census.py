@@ -23,7 +23,6 @@ from shelfwatch.sources.schemas import LOGS
 Marks = dict[str, str]
 """By arrival day, a log's number of rows, and after a colon any checksum. A dimension has one mark, for no day."""
 
-_CHECKSUM = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28, 0)))"
 _EVERY_COUNTRY = _NO_DAY = ""
 
 
@@ -65,8 +64,9 @@ class Census:
             lacking = [name for name in names if self._taken_from.get(name, date.max) > first_day]
             if not lacking:
                 return
-            marks = reduce(DataFrame.union, (self._marked(name, first_day) for name in lacking))
-            by_day = F.expr("to_json(map_from_entries(sort_array(collect_list(struct(day, mark)))))")
+            rows = reduce(DataFrame.union, (self._counted(name, first_day) for name in lacking))
+            marks = rows.groupBy("name", "country", "day").agg(F.expr("concat_ws(':', count(*), sum(hash)) AS mark"))
+            by_day = F.expr(f"to_json(map_from_entries(collect_list((coalesce(string(day), '{_NO_DAY}'), mark))))")
             for name, country, own in marks.groupBy("name", "country").agg(by_day).collect():
                 self._marks[name, country] = json.loads(own)
             self._taken_from |= {name: first_day if name in LOGS else date.min for name in lacking}
@@ -78,12 +78,13 @@ class Census:
         first = first_day.isoformat() if name in LOGS else _NO_DAY
         return {day: mark for day, mark in marks.items() if day >= first}
 
-    def _marked(self, name: str, first_day: date) -> DataFrame:
-        rows, day, parts = self._table_named(name), F.lit(_NO_DAY), ["count(*)", _CHECKSUM]
-        if name in LOGS:
-            rows, day = rows.where(arrived(first_day)), F.col("partition_time").cast("date")
-            parts = parts[: 1 + self.checksums]
+    def _counted(self, name: str, first_day: date) -> DataFrame:
+        rows, is_log = self._table_named(name), name in LOGS
         country = F.col("country_code") if "country_code" in rows.columns else F.lit(_EVERY_COUNTRY)
-        counted = rows.groupBy(country.alias("country"), day.alias("day"))
-        marks = counted.agg(F.concat_ws(":", *map(F.expr, parts)).alias("mark"))
-        return marks.select(F.lit(name).alias("name"), "country", F.col("day").cast("string"), "mark")
+        checksum = F.expr("xxhash64(to_json(struct(*)))") if self.checksums or not is_log else F.lit(None)
+        return (rows.where(arrived(first_day)) if is_log else rows).select(
+            F.lit(name).alias("name"),
+            country.alias("country"),
+            (F.col("partition_time") if is_log else F.lit(None)).cast("date").alias("day"),
+            checksum.cast("decimal(28, 0)").alias("hash"),
+        )
