@@ -8,9 +8,9 @@ room that is left. Each task packs its own rows from a bounded pool, so no token
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, batched, islice
 from pathlib import Path
 from typing import NamedTuple
@@ -29,6 +29,9 @@ from shelfwatch.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+_PROBE = b" It's  One,\tor\r\n2 unwieldily words.\x0b\x0c"
+_LOWER_CASE_BIT = 0x20
+_SLOT_BITS, _CACHED_IDS = 21, 1 << 23
 _SEQUENCES_PER_PARTITION = 1 << 33
 _COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids")
 
@@ -129,27 +132,59 @@ def dot_product_sequences(
         yield pool.fill_sequence(top_up)
 
 
+def _bare_words(texts: Ragged) -> Words:
+    """Words with a leading capital in lower case, and a closing full stop or comma apart. Far fewer are distinct.
+
+    Both happen only beside an ASCII letter, where neither can meet a combining mark or a run of symbols.
+    """
+    words, values = Words.of(texts), texts.values.copy()
+    firsts, lasts = (edges[words.ends - words.starts > 1] for edges in (words.starts, words.ends - 1))
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        return (values.take(places) | _LOWER_CASE_BIT) - np.uint8(ord("a")) < 26
+
+    values[firsts[is_letter(firsts) & is_letter(firsts + 1)]] |= _LOWER_CASE_BIT
+    marks = lasts[np.isin(values.take(lasts), list(b".,")) & is_letter(lasts - 1)]
+    starts, ends = (np.sort(np.append(edges, marks), kind="stable") for edges in (words.starts, words.ends))
+    return Words(Ragged(values, texts.bounds), starts, ends)
+
+
 class _TextEncoder:
-    """A ``tokenizers`` vocabulary. One that drops white space treats each word alone, so its words are cached."""
+    """A ``tokenizers`` vocabulary. If a probe shows that it treats words, or even bare ones, alone, they are cached."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = b" It's  one\tor\r\n2 words.\x0b\x0c"
-        drops_space = np.array_equal(self._ids([probe]).values, self._ids(probe.split()).values)
-        self._cache = WordCache(self._ids, slot_bits=21, room=1 << 22) if drops_space else None
-
-    def _ids(self, strings: list[bytes]) -> Ragged:
-        encode = self._tokenizer.encode
-        ids = [encode(string.decode(errors="replace"), add_special_tokens=False).ids for string in strings]
-        return Ragged.of_sequences(ids, np.int32)
+        self._model = self._tokenizer.model
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values())).type
+        ways = ((_bare_words, self._of_bare_word), (Words.of, self._of_text))
+        self._words_of, of_word = next((way for way in ways if self._passes_probe(*way)), (None, None))
+        self._cache = of_word and WordCache(partial(self._ids, of_word), _SLOT_BITS, _CACHED_IDS, self._id_type)
+
+    def _of_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _of_bare_word(self, word: bytes) -> list[int]:
+        """Lower-case ASCII letters need no normalising or splitting, which is most of the tokenizer's work."""
+        if word.isalpha() and word.islower():
+            return [token.id for token in self._model.tokenize(word.decode())]
+        return self._of_text(word)
+
+    def _passes_probe(self, words_of: Callable[[Ragged], Words], of_word: Callable[[bytes], list[int]]) -> bool:
+        added = (token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = b" ".join([_PROBE, *added])
+        words = words_of(Ragged.of_sequences([probe], np.uint8))
+        return self._ids(of_word, words.spellings(np.arange(len(words.starts)))).values.tolist() == self._of_text(probe)
+
+    def _ids(self, encode: Callable[[bytes], list[int]], strings: list[bytes]) -> Ragged:
+        return Ragged.of_sequences(list(map(encode, strings)), self._id_type)
 
     def __call__(self, strings: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(strings)
         if self._cache is None:
-            return self._ids([text.tobytes() for text in texts])
-        return self._cache.encoded(Words.of(texts))
+            return self._ids(self._of_text, [text.tobytes() for text in texts])
+        return self._cache.encoded(self._words_of(texts))
 
 
 @lru_cache(maxsize=1)

@@ -19,10 +19,12 @@ class WordCache:
     When the room for integers is used up, the cache starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Ragged], slot_bits: int = 22, room: int = 1 << 24):
+    def __init__(
+        self, encode: Callable[[list[bytes]], Ragged], slot_bits: int = 22, room: int = 1 << 24, dtype: type = np.int32
+    ):
         self._encode, self._shift = encode, np.uint64(64 - slot_bits)
         self._entries = np.zeros(1 << slot_bits, _ENTRY)
-        self._values, self._used, self._room = np.empty(room, np.int32), 0, room
+        self._values, self._used, self._room = np.empty(room, dtype), 0, room
 
     def _stored(self, hashes: np.ndarray, encoded: Ragged) -> np.ndarray:
         start, self._used = self._used, self._used + len(encoded.values)

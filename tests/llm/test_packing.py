@@ -118,3 +118,12 @@ def test_placement_equals_a_plain_loop_and_ties_go_to_the_earliest(shapes):
         expected.append(sequence)
     packed = dot_product_sequences(_examples(shapes), Limits(*capacity))
     assert [[piece.doc_id for piece in pieces] for pieces in packed] == expected
+
+
+def test_cached_words_give_the_ids_of_the_whole_text(spark):
+    chance, path = random.Random(13), tokenizer_file(DEFAULT_TOKENIZER)
+    parts = [*"aJSΣé.,,.!' 1\u030c   ", "'s", "'LL", "<|endoftext|>", "Endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=300)) for _ in range(100)]
+    tokenizer, rows = Tokenizer.from_file(str(path)), pack_examples(documents(spark, texts), path, 1).collect()
+    found = {row.doc_id: np.frombuffer(row.ids, "<i4").tolist() for row in rows}
+    assert found == {at: [*_ids(tokenizer, text), 1] for at, text in enumerate(texts)}
