@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.files import footer_rows
 from shelfwatch.sources.scratch import stored
 
 SMALL_ROWS_SETTING = "spark.shelfwatch.smallInputRows"
@@ -12,6 +13,7 @@ SMALL_BYTES_SETTING = "spark.shelfwatch.smallInputBytes"
 DEFAULT_SMALL_ROWS = 1_000_000
 DEFAULT_SMALL_BYTES = 32 * 1024 * 1024
 
+_FOOTERS_READ_IN_TURN = 32
 _REMEMBERED_COUNTS = 10_000
 _row_counts: dict[tuple[int, int], int] = {}
 
@@ -23,11 +25,19 @@ def _inputs(rows: DataFrame) -> dict[tuple[int, int], object]:
     return {(table.semanticHash(), int(str(table.computeStats().sizeInBytes()))): table for table in tables}
 
 
+def _counted(spark: SparkSession, table) -> int:
+    """The footers of a few Parquet files say how many rows were written. Any other table takes a job."""
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, table)
+    files = dataset.inputFiles()
+    if 0 < len(files) <= _FOOTERS_READ_IN_TURN and all(uri.endswith(".parquet") for uri in files):
+        return footer_rows(spark, files)
+    return dataset.count()
+
+
 def _row_count(rows: DataFrame, identity: tuple[int, int], table) -> int:
-    """Counted once per table, which for Parquet reads only the footers."""
+    """Found once per table."""
     if (count := _row_counts.get(identity)) is None:
-        spark = rows.sparkSession
-        count = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, table).count()
+        count = _counted(rows.sparkSession, table)
         if len(_row_counts) >= _REMEMBERED_COUNTS:
             _row_counts.clear()
         _row_counts[identity] = count

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,6 +34,19 @@ def all_cores_writing(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _SMALLEST_TASK, "1k")
 
 
+def footer_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The number of rows in a few Parquet files, as their footers state it. No job is started."""
+    hadoop, settings = spark.sparkContext._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    as_uri, as_path = spark.sparkContext._jvm.java.net.URI, hadoop.fs.Path
+    as_file, opened = parquet.util.HadoopInputFile.fromPath, parquet.ParquetFileReader.open
+    rows = 0
+    for uri in uris:
+        with closing(opened(as_file(as_path(as_uri(uri)), settings))) as reader:
+            rows += reader.getRecordCount()
+    return rows
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 

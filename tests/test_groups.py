@@ -126,6 +126,18 @@ def test_millions_of_copies_in_a_tiny_file_are_split_under_the_default_settings(
     assert max(row["count"] for row in slices.collect()) < 700_000
 
 
+def test_the_size_of_a_few_files_is_known_without_a_job(spark, tmp_path):
+    folder, context = str(tmp_path / "with space"), spark.sparkContext
+    rows = spark.range(90, numPartitions=2).selectExpr("id", "concat('a/%', id % 3) AS part")
+    rows.write.partitionBy("part").parquet(folder)
+    tables = spark.read.parquet(folder).select("id"), stored(spark.range(10))
+    jobs = set(context.statusTracker().getJobIdsForGroup())
+    for most_rows, fits in ((99, False), (100, True)):
+        with default_setting(spark, SMALL_ROWS_SETTING, most_rows):
+            assert is_small(tables[0].union(tables[1])) == fits
+    assert set(context.statusTracker().getJobIdsForGroup()) <= jobs
+
+
 def test_inputs_of_equal_size_all_count(spark, skewed):
     with default_setting(spark, SMALL_ROWS_SETTING, ROWS):
         assert is_small(skewed.union(skewed)) and not is_small(skewed.union(stored(skewed)))
