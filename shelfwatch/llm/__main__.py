@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelfwatch.llm.byte_pairs import document_byte_pair_digests
 from shelfwatch.llm.cotraining import document_quality_scores
+from shelfwatch.llm.dialogue_packing import packed_conversations
 from shelfwatch.llm.jaccard import near_duplicate_components
 from shelfwatch.llm.language import document_languages
 from shelfwatch.llm.lm_scoring import document_log_probabilities
@@ -37,6 +38,7 @@ JOBS = {
         document_piece_digests,
         document_byte_pair_digests,
         document_packing_plan,
+        packed_conversations,
         whitened_embeddings,
         nearest_embeddings,
     )

@@ -28,11 +28,11 @@ from shelfwatch.llm.ragged import Ragged, Words
 from shelfwatch.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+SEQUENCES_PER_PARTITION = 1 << 33
 
 _PROBE = b" It's  One,\tor\r\n2 unwieldily words.\x0b\x0c"
 _LOWER_CASE_BIT = 0x20
 _SLOT_BITS, _CACHED_IDS = 21, 1 << 23
-_SEQUENCES_PER_PARTITION = 1 << 33
 _COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids")
 
 
@@ -188,7 +188,7 @@ class _TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _TextEncoder:
+def text_encoder(definition: str) -> _TextEncoder:
     """One encoder per worker process, so that its words stay cached from task to task."""
     return _TextEncoder(definition)
 
@@ -220,7 +220,7 @@ def pack_examples(
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def tokenized(batches: Slices) -> Iterator[Piece]:
-        encode, end = _encoder(definition), np.array([end_id], "<i4")
+        encode, end = text_encoder(definition), np.array([end_id], "<i4")
         for batch in batches:
             prompts, texts = encode(batch["prompt"]), encode(batch["text"])
             for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
@@ -228,7 +228,7 @@ def pack_examples(
                 yield Piece(doc_id, len(ids), 0, ids, len(prompt))
 
     def placed(batches: Slices) -> Iterator[tuple]:
-        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
+        first_id = TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION
         for sequence_id, pieces in enumerate(dot_product_sequences(tokenized(batches), limits, top_up), first_id):
             for piece, offset in zip(pieces, accumulate((len(piece.ids) for piece in pieces), initial=0)):
                 (length, _, loss), ids = piece.demand, piece.ids.tobytes()
