@@ -13,19 +13,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import Columns, with_results
 from shelfwatch.llm.frames import read_table, tokenizer_file
-from shelfwatch.llm.ragged import Ragged, Words, ranges
+from shelfwatch.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
+from shelfwatch.llm.ragged import Ragged, ranges
 from shelfwatch.llm.rank_queue import PairMerger
 from shelfwatch.llm.word_cache import WordCache
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The published split pattern that these ranks were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID = np.dtype("<u4")
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -42,8 +40,8 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 class ByteCodec:
     """A vocabulary, in which a token's rank is also its id."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._merged, self._split = ranks, PairMerger(ranks), regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int], split: Splitter | None = None):
+        self._ranks, self._merged, self._split = ranks, PairMerger(ranks), split or splitter()
         self._cache = WordCache(self._ids, slot_bits=21, room=1 << 23)
         spellings = [_UNKNOWN] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
@@ -62,13 +60,7 @@ class ByteCodec:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        matches, counts = [], [0]
-        for text in texts:
-            matches += self._split(text.tobytes().decode(errors="replace"))
-            counts.append(len(matches))
-        pretokens = Ragged.of_bytes(pa.array(matches, pa.large_string()))
-        starts, ends = (edges[pretokens.lengths > 0] for edges in (pretokens.bounds[:-1], pretokens.bounds[1:]))
-        ids = self._cache.encoded(Words(Ragged(pretokens.values, pretokens.bounds[counts]), starts, ends))
+        ids = self._cache.encoded(self._split(texts))
         return Ragged(ids.values.astype(_ID), ids.bounds)
 
     def decode(self, ids: Ragged) -> Ragged:
@@ -80,9 +72,9 @@ class ByteCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(rank_file: bytes, pattern: str) -> ByteCodec:
+def _codec(rank_file: bytes, split: Splitter) -> ByteCodec:
     """One codec per worker process, so that its pre-tokens stay cached from task to task."""
-    return ByteCodec(parse_ranks(rank_file), pattern)
+    return ByteCodec(parse_ranks(rank_file), split)
 
 
 def _checked(ranks: str | Path) -> bytes:
@@ -100,15 +92,13 @@ def encode_bytes(
     first. A null text counts as empty and has no ids; bytes that are not UTF-8 are read as U+FFFD.
 
     Args:
-        pattern: Its matches are encoded one by one, and text between them is skipped. Letters and
-            digits are those of the Unicode version of the installed ``regex`` package.
+        pattern: Its matches are encoded one by one, and text between them is skipped. The default
+            has tiktoken's own letters and digits; any other has those of the ``regex`` package.
     """
-    rank_file = _checked(ranks)
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
+    rank_file, split = _checked(ranks), splitter(pattern)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        codec = _codec(rank_file, pattern)
+        codec = _codec(rank_file, split)
         ids = codec.encode(Ragged.of_bytes(batch["text"]))
         columns = {"n_tokens": ids.lengths, "ids": ids.to_binaries()}
         return columns | {"decoded": codec.decode(ids).to_binaries()} if round_trip else columns
@@ -121,12 +111,12 @@ def decode_bytes(rows: DataFrame, ranks: str | Path) -> DataFrame:
 
     Null ids are none. An id outside the vocabulary reads as U+FFFD, and an incomplete last one is ignored.
     """
-    rank_file = _checked(ranks)
+    rank_file, split = _checked(ranks), splitter()
 
     def decode(batch: pa.RecordBatch) -> Columns:
         packed = Ragged.of_bytes(batch["ids"])
         ids = Ragged(packed.values.view(_ID), packed.bounds // _ID.itemsize)
-        return {"decoded": _codec(rank_file, SPLIT_PATTERN).decode(ids).to_binaries()}
+        return {"decoded": _codec(rank_file, split).decode(ids).to_binaries()}
 
     whole_ids = F.substring("ids", 1, F.length("ids") - F.length("ids") % _ID.itemsize)
     return with_results(rows, [whole_ids.alias("ids")], decode, "decoded binary")

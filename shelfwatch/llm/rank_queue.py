@@ -34,6 +34,14 @@ class RankQueue:
             self._mark(rank)
         bucket.append(position)
 
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add many positions, a bucket at a time."""
+        order = np.argsort(ranks)
+        distinct, starts = np.unique(ranks[order], return_index=True)
+        for rank, own in zip(distinct.tolist(), np.split(positions[order].astype(np.intc), starts[1:])):
+            self._mark(rank)
+            self._buckets[rank].frombytes(own.tobytes())
+
     def _mark(self, rank: int) -> None:
         self._lowest = min(self._lowest, rank)
         for words in self._levels:
@@ -96,9 +104,7 @@ class PairMerger:
 
         token_at, pair_at, before, after = map(memoryview, (tokens, pairs, previous, positions + 1))
         push, rank_of = self._queue.push, self._ranks.get
-        for position, rank in enumerate(pair_at):
-            if rank != _NONE:
-                push(rank, position)
+        self._queue.push_all(pairs[pairs != _NONE], np.flatnonzero(pairs != _NONE))
         for rank, position in self._queue:
             if pair_at[position] != rank:
                 continue

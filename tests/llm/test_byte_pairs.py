@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm.byte_pairs import (
     DEFAULT_RANKS,
-    SPLIT_PATTERN,
     ByteCodec,
     decode_bytes,
     document_byte_pair_digests,
@@ -21,6 +23,7 @@ from shelfwatch.llm.byte_pairs import (
     parse_ranks,
 )
 from shelfwatch.llm.frames import tokenizer_file
+from shelfwatch.llm.pretokens import SPLIT_PATTERN
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.llm.rank_queue import PairMerger, RankQueue
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, table
@@ -88,6 +91,17 @@ def test_odd_texts_and_very_long_pretokens_equal_the_library_and_come_back(spark
     assert encode_bytes(documents(spark, []), ranks, round_trip=True).collect() == []
 
 
+def test_every_assigned_character_is_a_letter_digit_or_symbol_just_as_for_the_library():
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    # A last byte merges with the character after it only if both lie in one pre-token.
+    ranks = _vocabulary(bytes([byte, following]) for byte in range(256) for following in b"a1")
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, assigned = ByteCodec(ranks), regex.findall(r"[^\p{Cn}\p{Co}]", "".join(characters))
+    for following in ("a ", "1 "):
+        text = following.join(assigned + characters[::997])
+        assert codec.encode(Ragged.of_bytes(pa.array([text]))).values.tolist() == encoding.encode_ordinary(text)
+
+
 def test_broken_ids_texts_and_arguments(spark, tmp_path):
     ranks = tokenizer_file(DEFAULT_RANKS)
     # Deliberately corrupted: no ids, an unknown id with a stray byte, and a text that is not UTF-8.
