@@ -1,9 +1,9 @@
 """NN-descent (Dong, Charikar and Li, 2011): a neighbour graph by inner product, from joins of neighbours' neighbours.
 
-A table of *lists* has, for each ``node``, its ``vector``, the best nodes ``near`` it so far with their
-``scores``, and those of them that the last pass found, which are ``fresh``. Each pass joins every
-node's links, forward and reverse, to their vectors, and the members of each such neighbourhood try
-each other. All scores are exact, in double precision, so near copies are told apart.
+A table of *lists* has, for each ``node``, the best nodes ``near`` it so far with their ``scores``, and
+those of them that the last pass found, which are ``fresh``. Each pass joins every node's links, forward
+and reverse, to their vectors, and the members of each such neighbourhood try each other. All scores
+are exact, in double precision, so near copies are told apart.
 
 Neighbourhoods are handled in *cells* of bounded size, and a vector travels to a cell only once.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,13 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.batches import Columns, Slices, dealt, map_groups, map_slices, whole_groups, with_results
 from shelfwatch.llm.frames import freeing_shuffles
 from shelfwatch.llm.ragged import Ragged, matrix_of, ranges
-from shelfwatch.sources.scratch import iterate
+from shelfwatch.operators.sets import stacked
+from shelfwatch.operators.sizing import is_small
+from shelfwatch.sources.scratch import iterate, stored
 
 MOST_PASSES = 200
+# For each link of its own, a node accepts so many from others.
+REVERSE_SHARE = 2
 
 _CELL_BYTES = 128 << 20
 _STARTING_DEALS = 2
@@ -90,11 +95,11 @@ class Space:
         """A row for each vector."""
         return matrix_of(vectors, self.precision, self.dimensions)
 
-    def empty_lists(self, rows: DataFrame, fresh: str = "array()") -> DataFrame:
-        """Lists for rows of ``node`` and ``vector``."""
+    def empty_lists(self, rows: DataFrame, *carried: str, fresh: str = "array()") -> DataFrame:
+        """A list for each ``node``, which keeps the ``carried`` columns with it."""
         return rows.selectExpr(
             "node",
-            "vector",
+            *carried,
             f"CAST(array() AS array<{self.node_type}>) AS near",
             "CAST(array() AS array<double>) AS scores",
             f"CAST({fresh} AS array<{self.node_type}>) AS fresh",
@@ -117,23 +122,23 @@ def _best(groups: Iterable[np.ndarray], near: np.ndarray, scores: np.ndarray, si
 
 def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     """The lists with the best ``size`` of what they had and were offered."""
+    carried = lists.drop("near", "scores", "fresh").columns
 
     def merge(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
         near, scores = Ragged.of_lists(batch["near"]), Ragged.of_lists(batch["scores"]).values
-        is_list = batch["vector"].is_valid()
+        is_list = batch["is_list"].is_valid()
         is_new = ~is_list.to_numpy(zero_copy_only=False)[near.owners]
         entries = (np.arange(near.bounds[group.start], near.bounds[group.stop]) for group in groups)
         best = _best((own[np.argsort(is_new[own], kind="stable")] for own in entries), near.values, scores, size)
         nodes = Ragged(near.values[best.values], best.bounds)
         return {
-            "node": batch["node"].filter(is_list),
-            "vector": batch["vector"].filter(is_list),
+            **{name: batch[name].filter(is_list) for name in carried},
             "near": nodes.to_lists(),
             "scores": Ragged(scores[best.values], best.bounds).to_lists(),
             "fresh": nodes.where(is_new[best.values]).to_lists(),
         }
 
-    both = lists.drop("fresh").unionByName(offers, allowMissingColumns=True)
+    both = stacked(lists.drop("fresh").withColumn("is_list", F.lit(True)), offers)
     return map_groups(both, "node", merge, ", ".join(map(" ".join, lists.dtypes)))
 
 
@@ -188,22 +193,64 @@ def _starting_offers(nodes: DataFrame, space: Space, degree: int, bucket_size: i
     return _offers_by_cell(members, _STARTING_DEALS * buckets, join, space, degree)
 
 
-def neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """Each ``node`` with every ``hub`` that it is linked with in either direction, and itself; and if that ``is_new``.
+def _accepted_links(graph: DataFrame, degree: int) -> DataFrame:
+    """The links from a ``hub`` to a node ``near`` it. As in the paper, a popular node accepts only the best.
 
-    As in the paper, only the best reverse links count, which bounds a popular node's neighbourhood.
+    If the popular nodes are few, only the links to them are shuffled to be ranked.
     """
     links = graph.selectExpr("node AS hub", "fresh", "inline(arrays_zip(near, scores))").selectExpr(
         "hub", "bigint(near) AS near", "scores", "array_contains(fresh, near) AS is_new"
     )
-    place = F.row_number().over(Window.partitionBy("near").orderBy(F.desc("scores"), "hub"))
-    accepted = links.withColumn("place", place).where(F.col("place") <= 2 * degree)
-    both_ways = accepted.selectExpr("inline(array((hub, near AS node), (near AS hub, hub AS node)))", "is_new")
-    pairs = both_ways.union(graph.selectExpr("node", "node", "false")).repartition("node")
-    return pairs.groupBy("node", "hub").agg(F.max("is_new").alias("is_new"))
 
+    def best(contested: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("near").orderBy(F.desc("scores"), "hub"))
+        return contested.withColumn("place", place).where(F.col("place") <= REVERSE_SHARE * degree).drop("place")
 
-def _local_joins(graph: DataFrame, space: Space, degree: int) -> DataFrame:
+    popular = stored(links.groupBy("near").count().where(F.col("count") > REVERSE_SHARE * degree).select("near"))
+    if not is_small(popular):
+        return best(links)
+    contested, others = (links.join(F.broadcast(popular), "near", how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(best(contested))
+
+
+def neighbourhoods(graph: DataFrame, space: Space, degree: int) -> DataFrame:
+    """Each ``node`` with its ``floor`` and the ``hubs`` that it is linked with in either direction, itself included.
+
+    The first ``new_hubs`` of them come from links that the last pass found.
+    """
+    both_ways = "inline(array((hub, near AS node), (near AS hub, hub AS node)))"
+    own = graph.select("node", F.col("node").alias("hub"), floor(degree))
+    pairs = stacked(_accepted_links(graph, degree).selectExpr(both_ways, "is_new"), own)
+    hub, is_new = F.col("hub").cast(space.node_type), F.col("is_new").eqNullSafe(True)
+    new, old = (F.collect_list(F.when(condition, hub)) for condition in (is_new, ~is_new))
+    return pairs.groupBy("node").agg(
+        F.max("floor").alias("floor"),
+        F.array_union(new, old).alias("hubs"),
+        F.size(F.array_distinct(new)).alias("new_hubs"),
+    )
+
+
+def _by_cell(members: DataFrame, space: Space) -> DataFrame:
+    """A row for each node and ``cell`` in which it has hubs, with the ``new_hubs`` and ``old_hubs`` there."""
+
+    def divide(batch: pa.RecordBatch) -> Columns:
+        hubs = Ragged.of_lists(batch["hubs"])
+        order = np.argsort(keys := hubs.owners * space.cells + space.cells_of(hubs.values))
+        distinct, counts = np.unique(keys, return_counts=True)
+        in_cells = Ragged.of_lengths(hubs.values[order], counts)
+        is_new = (ranges(0, hubs.lengths) < batch["new_hubs"].to_numpy()[hubs.owners])[order]
+        return {
+            "cell": distinct % space.cells,
+            "new_hubs": in_cells.where(is_new).to_lists(),
+            "old_hubs": in_cells.where(~is_new).to_lists(),
+            **{name: batch[name].take(distinct // space.cells) for name in ("node", "vector", "floor")},
+        }
+
+    lists = ", ".join(f"{name} array<{space.node_type}>" for name in ("new_hubs", "old_hubs"))
+    return map_slices(members, partial(map, divide), f"cell long, node long, vector binary, floor double, {lists}")
+
+
+def _local_joins(graph: DataFrame, nodes: DataFrame, space: Space, degree: int) -> DataFrame:
     """Offer each member of a neighbourhood the others that beat its floor. Two old members have met before."""
 
     def join(cell: pa.RecordBatch) -> Iterator[Offers]:
@@ -221,20 +268,15 @@ def _local_joins(graph: DataFrame, space: Space, degree: int) -> DataFrame:
             takers, others = np.nonzero(scores > floors[rows, None])
             yield numbers[rows[takers]], numbers[rows[others]], scores[takers, others]
 
-    hub = F.col("hub").cast(space.node_type)
-    memberships = neighbourhoods(graph, degree).groupBy("node", space.cell("hub")).agg(
-        F.collect_list(F.when(F.col("is_new"), hub)).alias("new_hubs"),
-        F.collect_list(F.when(~F.col("is_new"), hub)).alias("old_hubs"),
-    )
-    members = memberships.join(graph.select("node", "vector", floor(degree)).hint("merge"), "node")
-    return _offers_by_cell(members, space.cells, join, space, degree)
+    members = neighbourhoods(graph, space, degree).join(nodes.select("node", "vector").hint("merge"), "node")
+    return _offers_by_cell(_by_cell(members, space), space.cells, join, space, degree)
 
 
 def descended(nodes: DataFrame, space: Space, degree: int, settled_share: float, bucket_size: int) -> DataFrame:
     """The lists of stored rows of ``node`` and ``vector``, after the first pass in which few links change."""
 
     def descend(graph: DataFrame) -> DataFrame:
-        return improved(graph, _local_joins(graph, space, degree), degree)
+        return improved(graph, _local_joins(graph, nodes, space, degree), degree)
 
     def unsettled(graph: DataFrame) -> DataFrame:
         return graph.agg(F.avg(F.size("fresh")).alias("changes")).where(F.col("changes") > settled_share * degree)

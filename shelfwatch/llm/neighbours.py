@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import Columns, Slices, dealt, map_groups, map_slices, with_results
-from shelfwatch.llm.descent import MOST_PASSES, Space, descended, floor, improved, neighbourhoods, precision_of
+from shelfwatch.llm.descent import (
+    MOST_PASSES,
+    REVERSE_SHARE,
+    Space,
+    descended,
+    floor,
+    improved,
+    neighbourhoods,
+    precision_of,
+)
 from shelfwatch.llm.frames import freeing_shuffles, read_table, staged, staged_result
 from shelfwatch.llm.ragged import Ragged
 from shelfwatch.operators.sets import stacked
@@ -33,6 +42,7 @@ from shelfwatch.sources.scratch import iterate
 
 _ENTRY_NODES = 1024
 _ENTRIES_PER_QUERY = 4
+_BROADCAST_NODES = 1_000_000
 _SAMPLED_QUERIES = 256
 _STANDARD_ERRORS = 3
 
@@ -74,13 +84,14 @@ class NeighbourGraph:
 
     Attributes:
         nodes: Each distinct vector with the lowest of its ``ids``: as many as a search can return, and one more.
-        hubs: The ``members`` of each node's neighbourhood.
+        hubs: The ``members`` of each node's neighbourhood, which are at most ``max_members``.
     """
 
     space: Space
     max_results: int
     nodes: DataFrame
     hubs: DataFrame
+    max_members: int
 
     @classmethod
     def build(
@@ -110,10 +121,11 @@ class NeighbourGraph:
         nodes = staged(space.with_vectors(distinct))
 
         def hubs() -> DataFrame:
-            pairs = neighbourhoods(descended(nodes, space, degree, settled_share, starting_bucket), degree)
-            return pairs.groupBy("node").agg(F.collect_list(F.col("hub").cast(space.node_type))).toDF("hub", "members")
+            graph = descended(nodes, space, degree, settled_share, starting_bucket)
+            return neighbourhoods(graph, space, degree).selectExpr("node AS hub", "hubs AS members")
 
-        return cls(space, max_results, nodes, staged_result(vectors.sparkSession, hubs))
+        max_members = (1 + REVERSE_SHARE) * degree + 1
+        return cls(space, max_results, nodes, staged_result(vectors.sparkSession, hubs), max_members)
 
     def _at_entries(self, queries: DataFrame, asking: Space) -> DataFrame:
         """Beams that start at the best of a fixed set of nodes, and at the query's own node if it has one."""
@@ -126,7 +138,16 @@ class NeighbourGraph:
 
         placed = queries.join(self.nodes.selectExpr("hash", "node AS own"), "hash", "left")
         entered = with_results(placed.withColumnRenamed("hash", "node"), ["vector"], nearest, "entries array<long>")
-        return asking.empty_lists(entered, "array_compact(array_union(entries, array(own)))")
+        return asking.empty_lists(entered, "vector", fresh="array_compact(array_union(entries, array(own)))")
+
+    def _within_reach(self, beams: DataFrame) -> NeighbourGraph:
+        """The part of the index that the beams' next step can touch, if that is small. The rest is not shuffled."""
+        visited = beams.selectExpr("explode(CAST(fresh AS array<long>)) AS hub")
+        if visited.count() * self.max_members > min(self.space.nodes, _BROADCAST_NODES):
+            return self
+        hubs = self.hubs.join(F.broadcast(visited), "hub", "left_semi")
+        reached = hubs.selectExpr("explode(CAST(members AS array<long>)) AS node")
+        return replace(self, hubs=hubs, nodes=self.nodes.join(F.broadcast(reached), "node", "left_semi"))
 
     def _requests(self, beams: DataFrame, width: int) -> DataFrame:
         """For each beam and ``cell``, the ``members`` there of its fresh nodes' neighbourhoods that it lacks."""
@@ -192,7 +213,8 @@ class NeighbourGraph:
                     yield {"node": takers, "near": _joined(near), "scores": _joined(scores)}
 
         moving = _still_moving(beams)
-        offered = map_slices(self._beside_their_cells(self._requests(moving, width)), score, space.offers)
+        part = self._within_reach(moving)
+        offered = map_slices(part._beside_their_cells(part._requests(moving, width)), score, space.offers)
         return improved(moving, offered, width).union(beams.where("size(fresh) = 0"))
 
     def _ranked(self, asked: DataFrame, beams: DataFrame, other_ids_only: bool) -> DataFrame:

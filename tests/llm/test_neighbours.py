@@ -10,12 +10,31 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwatch.llm.descent import Space, neighbourhoods
 from shelfwatch.llm.neighbours import NeighbourGraph, nearest_embeddings
+from shelfwatch.sources.scratch import stored
 from tests.llm.corpus import cluttered
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
+def test_a_node_that_all_link_to_keeps_only_its_best_reverse_links(spark, either_size):
+    near = {node: [0, node % 29 + 1] for node in range(1, 30)} | {0: [1, 7]}
+    lists = [(node, others, [float(node % 5), -1.0], others[: node % 3]) for node, others in near.items()]
+    accepted = sorted(range(1, 30), key=lambda node: (-(node % 5), node))[:4]
+    hubs, new = {node: {node} for node in near}, {node: set() for node in near}
+    for node, others, _, fresh in lists:
+        for other in (other for other in others if other or node in accepted):
+            for found in (hubs, new) if other in fresh else (hubs,):
+                found[node].add(other)
+                found[other].add(node)
+    graph = stored(spark.createDataFrame(lists, "node long, near array<int>, scores array<double>, fresh array<int>"))
+    rows = neighbourhoods(graph, Space(1, "<f4", "int", 30, 2), degree=2).collect()
+    assert {row.node: (sorted(row.hubs), set(row.hubs[: row.new_hubs]), row.floor) for row in rows} == {
+        node: (sorted(hubs[node]), new[node], -1) for node in near
+    }
+
+
 def test_recall_with_unequal_norms_and_a_third_of_the_rows_alike(spark):
     chance = np.random.default_rng(0)
     matrix = (chance.normal(size=(4500, 24)) * chance.lognormal(0, 0.3, (4500, 1))).astype(np.float32)
