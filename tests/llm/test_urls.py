@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from shelfwatch.llm.urls import (
     fit_url_model,
     page_url_verdicts,
     unseen_host_quality,
+    with_url_parts,
 )
 from tests.llm.corpus import assert_agrees_with_sql, by_id, cluttered
 from tests.support import data_dir
@@ -58,6 +63,46 @@ def test_held_out_accuracy(spark, model):
     assert filter_urls(unseen, model).where("(verdict = 'block') = blocked").count() >= 196
 
 
+def _plain_features(url):
+    def bits(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    _, host, path, query, _ = urlsplit(url)
+    names = [parameter.partition("=")[0] for parameter in query.split("&") if parameter]
+    return [
+        *map(len, (url, host, path, host.split("."), path.strip("/").split("/"))),
+        host.count("-"),
+        *(sum(map(str.isdigit, text)) / len(text) for text in (url, host)),
+        *map(bits, (url, host)),
+        sum(map(path.count, "aeiou")),
+        len(names),
+        sum(name.startswith("utm_") or name in ("ref", "gclid", "fbclid") for name in names),
+    ]
+
+
+def _leaf_value(tree, features):
+    """Walk a tree's description, skipping the branches whose condition fails."""
+    skipped_depth = math.inf
+    for line in tree.toDebugString.splitlines()[1:]:
+        if (depth := len(line) - len(line.lstrip())) > skipped_depth:
+            continue
+        if "Predict" in line:
+            return float(line.split()[-1])
+        number, sign, bound = re.search(r"feature (\d+) (<=|>) (.+)\)", line).groups()
+        skipped_depth = math.inf if (features[int(number)] <= float(bound)) == (sign == "<=") else depth
+
+
+def test_scores_equal_a_plain_walk_through_the_trees_on_plain_features(spark, model):
+    urls = [*_labelled(random.Random(7), 30), ("http://a-b.c9.spam/x/y/z.php?utm_source=1&ref=2&q=3", True)]
+    pages = spark.createDataFrame(urls, LABELLED).coalesce(1)
+    scores = by_id(filter_urls(pages, model), "url")
+    for row in model.with_features(with_url_parts(pages)).collect():
+        plain, features = _plain_features(row.url), row.features.toArray().tolist()
+        assert features[: len(plain)] == pytest.approx(plain)
+        margin = math.sumprod(model.trees.treeWeights, [_leaf_value(tree, features) for tree in model.trees.trees])
+        assert scores[row.url].block_score == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+
+
 def test_rules_on_odd_repeated_and_cluttered_rows(spark, model):
     pages = spark.createDataFrame(list(enumerate(PARTS)), "page_id long, url string").coalesce(1)
     found = by_id(filter_urls(cluttered(pages, "host", "features", "prediction"), model, SITE_RULES), "page_id")
