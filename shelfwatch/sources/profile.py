@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from shelfwatch.operators.skew import HotKeys, sample_hot_keys
 from shelfwatch.vocabulary import CHECK, ITEM, LISTING, RULE, SHELF_DATE
 
-_GROUPINGS = {
-    "tasks": (ITEM, LISTING, SHELF_DATE, RULE),
-    "checks": (CHECK, LISTING, SHELF_DATE),
-    "reports": (ITEM, LISTING),
-    "stock": (ITEM,),
+GROUPINGS = {
+    "tasks": {"item": ITEM, "listing": LISTING, "shelf_date": SHELF_DATE, "rule": RULE},
+    "checks": {"check": CHECK, "listing": LISTING, "shelf_date": SHELF_DATE},
+    "reports": {"item": ITEM, "listing": LISTING},
+    "stock": {"item": ITEM},
 }
+"""By log, the keys by which the stages group it."""
 
 
 class SkewProfile:
@@ -34,18 +35,18 @@ class SkewProfile:
     def __init__(self, log_named: Callable[[str], DataFrame] | None = None):
         self._log_named = log_named
         self._found: dict[str, list[HotKeys]] = {}
-        self._locks = {log: Lock() for log in _GROUPINGS}
+        self._locks = {log: Lock() for log in GROUPINGS}
 
     def hot(self, keys: Sequence[str], *logs: str) -> HotKeys | None:
         """The values of ``keys`` that are hot in any of the logs, or ``None`` if that is not known."""
         if self._log_named is None:
             return None
-        return reduce(operator.or_, (self._sampled(log)[_GROUPINGS[log].index(keys)] for log in logs))
+        return reduce(operator.or_, (self._sampled(log)[list(GROUPINGS[log].values()).index(keys)] for log in logs))
 
     def _sampled(self, log: str) -> list[HotKeys]:
         with self._locks[log]:
             if log not in self._found:
-                self._found[log] = sample_hot_keys(self._log_named(log), _GROUPINGS[log])
+                self._found[log] = sample_hot_keys(self._log_named(log), list(GROUPINGS[log].values()))
         return self._found[log]
 
 
