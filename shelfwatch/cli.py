@@ -13,9 +13,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfwatch.config import Run, business_today
+from shelfwatch.plans.drift import verify
 from shelfwatch.plans.incremental import update
 from shelfwatch.plans.nightly import publication_report, rebuild
 from shelfwatch.plans.outline import Outline
+from shelfwatch.plans.status import status
 from shelfwatch.plans.warehouse import OPERATIONS, STAGES, Names, Warehouse
 from shelfwatch.session import build_session
 from shelfwatch.sources.catalog import Sources
@@ -70,6 +72,25 @@ def _update(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     _register(sources, run, options)
 
 
+def _status(sources: Sources, run: Run, options: argparse.Namespace) -> None:
+    """Say why each table is out of date and what an update would do, and fail unless all are current."""
+    causes = status(sources, Warehouse(sources.spark, options.output), run)
+    if count := causes.count():
+        causes.orderBy("country_code", "stage", "cause", "source").show(count, truncate=False)
+        raise SystemExit(f"the tables are not current for {run.run_date}")
+    print("all tables are current")
+
+
+def _verify(sources: Sources, run: Run, options: argparse.Namespace) -> None:
+    """Compare the published tables with a rebuild, and fail if they differ and are not repaired."""
+    drift = verify(sources, Warehouse(sources.spark, options.output), run, options.repair)
+    if count := drift.count():
+        drift.orderBy("stage", "country_code", "day").show(SHOWN_ROWS)
+    if count and not options.repair:
+        raise SystemExit(f"{count} partitions differ from a rebuild")
+    print(f"{count} partitions repaired" if count else "all tables equal a rebuild")
+
+
 def _register(sources: Sources, run: Run, options: argparse.Namespace) -> None:
     """Give the stage tables their dashboard names in Spark's catalog, which every publication then keeps current."""
     warehouse = Warehouse(sources.spark, options.output)
@@ -137,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     for publishing in (nightly, updating, command("register", _register)):
         publishing.add_argument("--database", help=f"holds the table names; default: as before, or {Names.database}")
         publishing.add_argument("--data-source", help="the label that the dashboard shows")
+    command("status", _status)
+    command("verify", _verify).add_argument("--repair", action="store_true", help="replace the partitions that differ")
     command("unused", _unused)
     command("query", _query).add_argument("name", choices=sorted(queries()), metavar="NAME")
     live = command("live", _live)

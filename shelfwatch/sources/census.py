@@ -26,8 +26,9 @@ Marks = dict[str, str]
 _EVERY_COUNTRY = _NO_DAY = ""
 
 
-def _rows(mark: str) -> int:
-    return int(mark.partition(":")[0])
+def marked_rows(mark: str | None) -> int:
+    """The number of rows that a mark stands for. A day without a mark has none."""
+    return int(mark.partition(":")[0]) if mark else 0
 
 
 def grown_days(before: Mapping[str, str], now: Mapping[str, str], open_from: date) -> list[date] | None:
@@ -39,7 +40,7 @@ def grown_days(before: Mapping[str, str], now: Mapping[str, str], open_from: dat
     changed = sorted(day for day in before.keys() | now.keys() if before.get(day) != now.get(day))
     for day in before.keys() & changed:
         mark = now.get(day, "0")
-        if _rows(mark) <= _rows(before[day]) or (":" in mark and day < open_from.isoformat()):
+        if marked_rows(mark) <= marked_rows(before[day]) or (":" in mark and day < open_from.isoformat()):
             return None
     return list(map(date.fromisoformat, changed))
 
