@@ -17,6 +17,7 @@ from shelfwatch.llm.neighbours import nearest_embeddings
 from shelfwatch.llm.packing import document_packing_plan
 from shelfwatch.llm.pieces import document_piece_digests
 from shelfwatch.llm.quality_rules import document_rule_verdicts
+from shelfwatch.llm.respelling import respelt_documents
 from shelfwatch.llm.secret_scan import document_secrets
 from shelfwatch.llm.spelling import document_spelling_variants
 from shelfwatch.llm.urls import page_url_verdicts
@@ -35,6 +36,7 @@ JOBS = {
         near_duplicate_components,
         document_secrets,
         document_spelling_variants,
+        respelt_documents,
         document_piece_digests,
         document_byte_pair_digests,
         document_packing_plan,
