@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import Columns, Slices, map_slices, with_results
 from shelfwatch.llm.frames import read_table, staged
-from shelfwatch.llm.ragged import Ragged
+from shelfwatch.llm.ragged import Ragged, matrix_of, ranges
 from shelfwatch.sources.scratch import scratch_scope
 
 _LONGEST = 2**63 - 1
 # Big integers travel in limbs so narrow that Spark can add those of a billion tasks as longs.
 _LIMB_BITS = 32
 _DECIMAL_DIGITS = 38
+_STEP_TYPES = tuple(map(np.dtype, ("<i1", "<i2", "<i4", "<i8")))
+
+Blocks = Iterator[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,23 +43,68 @@ class Grid:
     scale: float = 64
     offset: int = 1_000_000
 
-    def points(self, dimensions: int) -> Column:
-        """The ``embedding`` on the grid, cut or padded with zeros to the dimensions."""
-        lowest, highest = F.lit(-_LONGEST - min(self.offset, 0)), F.lit(_LONGEST - max(self.offset, 0))
+    def points(self, embeddings: pa.Array, dimensions: int) -> np.ndarray:
+        """A row per embedding: its point on the grid, after it is cut or padded with zeros to the dimensions."""
+        given, entries = Ragged.of_lists(embeddings), np.zeros((len(embeddings), dimensions))
+        kept = np.minimum(given.lengths, dimensions)
+        entries[np.arange(dimensions) < kept[:, None]] = given.values.take(ranges(given.bounds[:-1], kept))
+        with np.errstate(over="ignore"):
+            scaled = np.floor(entries * self.scale)
+        steps = np.clip(scaled, -(2.0**63), np.nextafter(2.0**63, 0)).astype(np.int64)
+        steps[scaled >= 2.0**63] = _LONGEST
+        return np.clip(steps, -_LONGEST - min(self.offset, 0), _LONGEST - max(self.offset, 0)) + self.offset
+
+    def packed(self, points: np.ndarray) -> pa.BinaryArray:
+        """Each point's steps from the offset, in as few bytes as its own largest needs. So equal points pack alike."""
+        steps = points - self.offset
+        widths = np.searchsorted([np.iinfo(kind).max for kind in _STEP_TYPES], np.abs(steps).max(axis=1))
+        parts = (Ragged.of_rows(steps[widths == width].astype(_STEP_TYPES[width])) for width in np.unique(widths))
+        by_width = pa.concat_arrays([part.to_binaries() for part in parts])
+        return by_width.take(np.argsort(np.argsort(widths, kind="stable")))
+
+    def unpacked(self, binaries: pa.Array, dimensions: int) -> np.ndarray:
+        """The points that :meth:`packed` was given."""
+        sizes, steps = Ragged.of_bytes(binaries).lengths, np.empty((len(binaries), dimensions), np.int64)
+        for kind in _STEP_TYPES:
+            if (rows := sizes == kind.itemsize * dimensions).any():
+                steps[rows] = matrix_of(binaries.filter(rows), kind, dimensions)
+        return steps + self.offset
+
+
+def _entries() -> Column:
+    return F.col("embedding").cast("array<double>")
 
-        def placed(entry: Column) -> Column:
-            return F.least(F.greatest(F.floor(entry.cast("double") * self.scale), lowest), highest) + self.offset
 
-        given = F.transform(F.slice("embedding", 1, dimensions), placed)
-        return F.concat(given, F.array_repeat(F.lit(self.offset).cast("long"), dimensions - F.size("embedding")))
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Unlike a lambda, these tests are compiled. A null entry makes the first null, and NaN is the greatest double."""
+    is_bounded = F.coalesce(F.array_max("embedding") < math.inf, F.lit(True))
+    return vectors.where(~F.array_contains(_entries(), -math.inf) & is_bounded)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.where(F.forall("embedding", lambda entry: F.abs(entry) < math.inf))
+@dataclass(frozen=True)
+class PointSet:
+    """Distinct points of a grid, stored as ``rows`` of one packed ``point`` each."""
+
+    rows: DataFrame
+    grid: Grid
+    dimensions: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, grid: Grid) -> PointSet:
+        """The points of the usable embeddings. A unit vector is shuffled with a byte per dimension."""
+        usable = _usable(vectors.select("embedding"))
+        dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+
+        def pack(batches: Slices) -> Iterator[Columns]:
+            return ({"point": grid.packed(grid.points(batch["embedding"], dimensions))} for batch in batches)
 
+        points = map_slices(usable.select(_entries().alias("embedding")), pack, "point binary")
+        return cls(staged(points.distinct()), grid, dimensions)
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return Ragged.of_lists(batch["point"]).values.reshape(batch.num_rows, -1)
+    def map_blocks(self, compute: Callable[[Blocks], Iterator[Columns]], schema: str) -> DataFrame:
+        """Turn the points of each partition, which come as matrices of bounded size, into any number of rows."""
+        unpacked = partial(self.grid.unpacked, dimensions=self.dimensions)
+        return map_slices(self.rows, lambda batches: compute(unpacked(batch["point"]) for batch in batches), schema)
 
 
 def _shifted(points: np.ndarray, centre: np.ndarray, factor: int = 0) -> np.ndarray:
@@ -67,18 +116,18 @@ def _shifted(points: np.ndarray, centre: np.ndarray, factor: int = 0) -> np.ndar
     return points.astype(object) - centre
 
 
-def _exact_totals(points: DataFrame, size: int, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _exact_totals(points: PointSet, size: int, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up the ``size`` integers that ``terms`` gives for each block of points. Each task sends them once."""
 
-    def totals(batches: Slices) -> Iterator[Columns]:
-        sums = sum((terms(_matrix(batch)).astype(object) for batch in batches), np.zeros(size, object))
+    def totals(blocks: Blocks) -> Iterator[Columns]:
+        sums = sum((terms(block).astype(object) for block in blocks), np.zeros(size, object))
         signs, rest, limb = np.where(sums < 0, -1, 1), np.abs(sums), 0
         while len(cells := np.flatnonzero(rest)):
             parts = signs[cells] * (rest[cells] % 2**_LIMB_BITS).astype(np.int64)
             yield {"cell": cells, "limb": np.full(len(cells), limb), "part": parts}
             rest, limb = rest >> _LIMB_BITS, limb + 1
 
-    limbs = map_slices(points, totals, "cell long, limb long, part long").groupBy("cell", "limb").sum("part")
+    limbs = points.map_blocks(totals, "cell long, limb long, part long").groupBy("cell", "limb").sum("part")
     cells, places, parts = (column.to_numpy() for column in limbs.toArrow().columns)
     result = np.zeros(size, object)
     np.add.at(result, cells, parts.astype(object) << (_LIMB_BITS * places).astype(object))
@@ -91,7 +140,7 @@ def squared_pair_sums(centred: np.ndarray) -> np.ndarray:
     for first, values in enumerate(by_dimension):
         paired = by_dimension[first:] + values
         paired[0] = values
-        sums.append((paired * paired).sum(axis=1))
+        sums.append(np.einsum("pr,pr->p", paired, paired))
     return np.concatenate(sums)
 
 
@@ -123,8 +172,8 @@ class Mean:
         return self.count**2 * squares - 2 * self.count * along + remainder @ remainder
 
 
-def polarised_covariance(points: DataFrame, mean: Mean) -> np.ndarray:
-    """The covariance of the grid points in column ``point``, with their number as divisor."""
+def polarised_covariance(points: PointSet, mean: Mean) -> np.ndarray:
+    """The covariance of the grid points, with their number as divisor."""
     dimensions, centre, count = len(mean.sums), mean.centre, max(mean.count, 1)
     first, second = np.triu_indices(dimensions)
     squares = _exact_totals(points, len(first), lambda block: squared_pair_sums(_shifted(block, centre)))
@@ -166,16 +215,15 @@ class Whitening:
         return self.mean.centred(points) @ self.axes[:, varying] / np.sqrt(self.variances[varying])
 
 
-def _identity_error(points: DataFrame, model: Whitening) -> float:
+def _identity_error(points: PointSet, model: Whitening) -> float:
     """Whiten the fitted points, which centres them, and hold their covariance against the identity."""
     width = np.count_nonzero(model.variances)
 
-    def products(batches: Slices) -> Iterator[Columns]:
-        blocks = (model.coordinates(_matrix(batch)) for batch in batches)
-        sums = sum((block.T @ block for block in blocks), np.zeros((width, width)))
+    def products(blocks: Blocks) -> Iterator[Columns]:
+        sums = sum((block.T @ block for block in map(model.coordinates, blocks)), np.zeros((width, width)))
         yield {"cell": np.arange(width**2), "product": sums.ravel()}
 
-    cells = map_slices(points, products, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    cells = points.map_blocks(products, "cell long, product double").groupBy("cell").sum("product").toArrow()
     covariance = cells.sort_by("cell").column(1).to_numpy().reshape(width, width) / model.mean.count
     return float(np.abs(covariance - np.eye(width)).max())
 
@@ -187,12 +235,11 @@ def fit_whitening(vectors: DataFrame, components: int = 16, grid: Grid = Grid())
     Shorter vectors, empty ones too, are padded with zeros to the longest. There are at most as many
     components as dimensions; among equal eigenvalues, any orthonormal axes are taken.
     """
-    usable = _usable(vectors.select("embedding"))
-    dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
     with scratch_scope():
-        points = staged(usable.select(grid.points(dimensions).alias("point")).distinct())
-        origin = np.zeros(dimensions, object)
-        mean = Mean(points.count(), _exact_totals(points, dimensions, lambda block: _shifted(block, origin).sum(0)))
+        points = PointSet.of(vectors, grid)
+        dimensions, origin = points.dimensions, np.zeros(points.dimensions, object)
+        sums = _exact_totals(points, dimensions, lambda block: _shifted(block, origin).sum(axis=0))
+        mean = Mean(points.rows.count(), sums)
         covariance = polarised_covariance(points, mean)
 
         values, axes = (part[..., ::-1][..., :components] for part in np.linalg.eigh(covariance))
@@ -211,7 +258,7 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
     """
 
     def transform(batch: pa.RecordBatch) -> Columns:
-        points = _matrix(batch)
+        points = model.grid.points(batch["embedding"], len(model.covariance))
         whitened = np.full((len(points), len(model.variances)), np.nan)
         whitened[:, model.variances > 0] = model.coordinates(points)
         rows = Ragged.of_rows(whitened)
@@ -220,9 +267,8 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
             "deviation": [value if value < 10**_DECIMAL_DIGITS else None for value in model.mean.deviations(points)],
         }
 
-    point = model.grid.points(len(model.covariance)).alias("point")
     schema = f"whitened array<double>, deviation decimal({_DECIMAL_DIGITS}, 0)"
-    return with_results(_usable(vectors), [point], transform, schema)
+    return with_results(_usable(vectors), [_entries().alias("embedding")], transform, schema)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

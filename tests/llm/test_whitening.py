@@ -7,13 +7,15 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from shelfwatch.llm.whitening import DEVIATIONS_FROM_THE_MEAN_SQL, fit_whitening, whiten, whitened_embeddings
+from shelfwatch.llm.whitening import DEVIATIONS_FROM_THE_MEAN_SQL, Grid, fit_whitening, whiten, whitened_embeddings
 from tests.llm.corpus import assert_agrees_with_sql, by_id, cluttered, table
 from tests.support import data_dir
 
 VECTORS = "vec_id long, embedding array<double>"
-UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [-math.inf]]
+UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [-math.inf], [0.0, math.inf], [None]]
 
 
 def _vectors(spark, embeddings):
@@ -61,6 +63,19 @@ def test_components_without_variance_and_entries_beyond_the_grid(spark, embeddin
     assert [row.whitened for row in sorted(whiten(vectors, model).collect())] == list(map(pytest.approx, whitened))
 
 
+EDGES = [sign * (2**bits + step) for sign in (1, -1) for bits in (0, 7, 15, 31, 62) for step in (-1, 0)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from(EDGES)] * 2), min_size=1))
+def test_a_point_packs_alike_in_any_company_and_comes_back(steps):
+    grid = Grid()
+    points = np.array(steps) + grid.offset
+    packed = grid.packed(points)
+    assert grid.unpacked(packed, 2).tolist() == points.tolist()
+    assert packed.to_pylist() == [grid.packed(point[None])[0].as_py() for point in points]
+
+
 def test_equal_eigenvalues_still_give_the_identity(spark):
     vectors = _vectors(spark, [[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0], [0.0, -1.0]])
     whitened = np.array([row.whitened for row in whiten(vectors, fit_whitening(vectors)).collect()])
