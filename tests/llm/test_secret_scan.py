@@ -63,6 +63,12 @@ def test_the_scan_equals_a_full_scan_on_odd_rows(spark):
     assert len(found) == len(MADE_UP + ODD_TEXTS) and find_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark):
+    found = by_id(find_secrets(documents(spark, ["é token = '" + "0" * 16 + "' passwd=" + "x" * 11])))[0]
+    assert list(map(tuple, found.secrets)) == [("assign", 2, 27), ("hex", 11, 27)]
+    assert found.redacted_text == "é token = '[REDACTED]' passwd=" + "x" * 11
+
+
 def test_a_stored_index_narrows_down_later_rules(spark):
     index = stored(trigram_index(documents(spark, ["door code 4711", "code of the door", "door code unknown", None])))
     rule = SecretRule("door", r"door code (\d+)", group=1)
@@ -76,7 +82,7 @@ def test_a_stored_index_narrows_down_later_rules(spark):
 def test_the_query_lists_spans_in_code_points(spark, tmp_path):
     documents(spark, [MADE_UP[0], None]).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(document_secrets(spark, str(tmp_path)))
-    for doc_id, counts, spans in ((0, (1, 0, 1), "assign:14:34,hex:14:34"), (1, (0, 0, 0), "")):
+    for doc_id, counts, spans in ((0, (1, 0, 1), "assign:2:34,hex:14:34"), (1, (0, 0, 0), "")):
         assert tuple(found[doc_id]) == (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
 
 
@@ -88,7 +94,7 @@ def test_the_query_equals_plain_patterns(spark, tmp_path):
     found = by_id(document_secrets(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, least)) in enumerate(kinds.items())
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
