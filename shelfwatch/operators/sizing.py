@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +13,12 @@ from shelfwatch.sources.scratch import stored
 
 SMALL_ROWS_SETTING = "spark.shelfwatch.smallInputRows"
 SMALL_BYTES_SETTING = "spark.shelfwatch.smallInputBytes"
+TASK_ROWS_SETTING = "spark.shelfwatch.rowsPerTask"
 DEFAULT_SMALL_ROWS = 1_000_000
 DEFAULT_SMALL_BYTES = 32 * 1024 * 1024
+DEFAULT_TASK_ROWS = 250_000
 
+_UNKNOWN_BYTES = 2**63 - 1
 _FOOTERS_READ_IN_TURN = 32
 _REMEMBERED_COUNTS = 10_000
 _row_counts: dict[tuple[int, int], int] = {}
@@ -57,6 +63,26 @@ def is_small(rows: DataFrame) -> bool:
     return sum(_row_count(rows, identity, table) for identity, table in inputs.items()) <= most_rows
 
 
+def input_rows(rows: DataFrame) -> int:
+    """The number of rows in the tables that ``rows`` is computed from, leaving out those of unknown size."""
+    known = (item for item in _inputs(rows).items() if item[0][1] < _UNKNOWN_BYTES and not rows.isStreaming)
+    return sum(_row_count(rows, identity, table) for identity, table in known)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], expected_rows: int) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks that each gets about ``spark.shelfwatch.rowsPerTask`` of the expected rows.
+
+    Adaptive execution sizes tasks by compressed bytes, and never adds any. That leaves a task far too
+    much to sort if rows multiply after the shuffle, or are so alike that they compress to little.
+    """
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(expected_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if needed <= min(width, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(needed, *keys)
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Broadcast a small join side; leave a larger one to a shuffle join. It must not have more rows than its inputs."""
     return F.broadcast(side) if is_small(side) else side

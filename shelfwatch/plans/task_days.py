@@ -12,7 +12,7 @@ from shelfwatch.functions.clocks import day_of, days_from
 from shelfwatch.functions.predicates import arrived, holds, none_of
 from shelfwatch.functions.workflow import CART_OVERRUN_DAYS
 from shelfwatch.operators.dimensions import on_calendar_days, with_calendar_flag
-from shelfwatch.operators.sizing import reusable
+from shelfwatch.operators.sizing import reusable, spread
 from shelfwatch.operators.skew import hot_keys, lookup
 from shelfwatch.plans.checks import check_steps
 from shelfwatch.plans.ledger import build_ledger
@@ -36,12 +36,15 @@ def _is_branch(*branches: Branch) -> Column:
     return F.col("branch").isin([branch.value for branch in branches])
 
 
-def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
+def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run, day_rows: int = 0) -> DataFrame:
     """Add ``action_at``, ``action_user`` and ``closed_at`` to the ledger's carted lots.
 
     The action is the step that closes the cart's check with goods in it. Its UTC time must not
     be before the cart's *local* time, so a quick action east of UTC is missed, as it is in the
     published figures. A cart is also closed if its task is found to be absent from the shelf.
+
+    Args:
+        day_rows: The number of rows that the lots will be expanded to, for which the tasks are sized.
     """
     on_utc_clock = checks.where(arrived(run.first_day, run.last_day)).withColumn("check_local", F.col("changed_at"))
     actions = (
@@ -53,6 +56,7 @@ def attach_actions(ledger: DataFrame, checks: DataFrame, run: Run) -> DataFrame:
     # Whole checks are hot or not, so that test reaches the scan, and the actions need not be stored.
     return (
         lookup(ledger, actions, [*CHECK, "sales_line"], hot=hot_keys(ledger, CHECK))
+        .transform(spread, BY_TASK, day_rows)
         .withColumn("action", F.expr("if(action.changed_at >= cart_at, action, NULL)"))
         .withColumn("ended_at", F.greatest("action.changed_at", emptied_at))
         .selectExpr(
@@ -152,9 +156,17 @@ def carried_on(day_rows: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
     return on_calendar_days(further, calendar, "work_date").withColumns(_day_flags())
 
 
+def _expected_days(ledger: DataFrame, run: Run) -> int:
+    """About how many daily rows a ledger gives. A cart counts as open for good if its check has no further step."""
+    last_day, in_cart = F.lit(run.last_day), F.expr("is_removed AND next_status IS NULL")
+    until = F.least(F.when(~in_cart, F.coalesce("checked_on", day_of("zero_stock_at"))), last_day)
+    days = F.greatest(F.datediff(until, F.least("due_date", "checked_on")), F.lit(0)) + 1
+    return ledger.agg(F.sum(days)).first()[0] or 0
+
+
 def build_task_days(sources: Sources, run: Run, ledger: DataFrame) -> DataFrame:
     """The daily rows of all ledger tasks that were not deleted before their grace period."""
-    lots = attach_actions(ledger, sources.checks, run).distinct()
+    lots = attach_actions(ledger, sources.checks, run, _expected_days(ledger, run)).distinct()
     counting = lots.join(early_deletions(sources.tasks, sources.rules, run), TASK, "left_anti")
     return daily_rows(counting, sources.calendar, run)
 
