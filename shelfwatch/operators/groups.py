@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike, column
 from shelfwatch.operators.sets import stacked
-from shelfwatch.operators.sizing import reusable
+from shelfwatch.operators.sizing import input_rows, reusable, spread
 from shelfwatch.operators.skew import HotKeys, hot_key_test, shuffle_width
 from shelfwatch.sources.scratch import stored
 from shelfwatch.vocabulary import selective_first
@@ -170,16 +170,17 @@ class Groups:
     unstored_steps: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> Groups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, expected_rows: int = 0) -> Groups:
         """Group rows that are cheap to read more than once, such as a log's.
 
         Unless they are small, or their ``hot`` keys are given, this runs a job to look for those.
+        If the number of ``expected_rows`` is given, there are enough tasks for it.
         """
         keys = selective_first(keys)
         is_hot = hot_key_test(rows, keys, hot)
         if is_hot is None:
-            return cls(keys, rows.repartition(*keys), None)
-        return cls(keys, rows.where(~is_hot).repartition(*keys), _numbered(rows.where(is_hot)))
+            return cls(keys, spread(rows, keys, expected_rows), None)
+        return cls(keys, spread(rows.where(~is_hot), keys, expected_rows), _numbered(rows.where(is_hot)))
 
     @classmethod
     def of_costly(
@@ -192,15 +193,16 @@ class Groups:
         """
         is_hot = hot and hot.test(keys)
         if is_hot is None:
-            return cls.of(stacked(*beside, rows if hot else reusable(rows)), keys, hot)
+            both = stacked(*beside, rows if hot else reusable(rows))
+            return cls.of(both, keys, hot, input_rows(both))
         cheap = (part.withColumn("_costly", F.lit(False)) for part in beside)
         both = stacked(*cheap, rows.withColumn("_costly", F.lit(True))).withColumn("_hot", is_hot)
         kept, keys = _numbered(both.where("_costly OR _hot")), selective_first(keys)
         ordinary = kept.where("NOT _hot").drop(_ROW)
         if beside:
             ordinary = ordinary.union(both.where("NOT _costly AND NOT _hot"))
-        marks = ("_costly", "_hot")
-        return cls(keys, ordinary.drop(*marks).repartition(*keys), kept.where("_hot").drop(*marks))
+        marks, count = ("_costly", "_hot"), sum(map(input_rows, [kept, *beside]))
+        return cls(keys, spread(ordinary.drop(*marks), keys, count), kept.where("_hot").drop(*marks))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that were added."""

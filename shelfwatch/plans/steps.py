@@ -13,6 +13,7 @@ from shelfwatch.config import Run
 from shelfwatch.functions.clocks import day_of, opening_instant
 from shelfwatch.functions.predicates import holds, is_actioned
 from shelfwatch.functions.workflow import Step, day_state, is_step, needs_repair, reaction_class
+from shelfwatch.operators.sizing import input_rows, spread
 from shelfwatch.operators.versions import first_version
 from shelfwatch.plans.actions import split_once_per_action
 from shelfwatch.plans.ledger import preferred_rule
@@ -102,7 +103,8 @@ def with_reaction(steps: DataFrame) -> DataFrame:
         F.col("tool").startswith(ACTIONED), first_cart_day
     )
     return (
-        steps.withColumn("start_date", start_date)
+        spread(steps, BY_TASK, input_rows(steps))
+        .withColumn("start_date", start_date)
         .withColumn("days_to_execution", F.when(~is_step(Step.TO_BE_CHECKED), F.datediff("work_date", "start_date")))
         .withColumn("reaction_time", reaction_class("days_to_execution", "checked_by"))
     )
