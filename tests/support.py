@@ -75,6 +75,11 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_keys(result: DataFrame) -> list[str]:
+    """For each shuffle in a result's plan, the text that names its keys."""
+    return [line for line in physical_plan(result).splitlines() if "hashpartitioning" in line]
+
+
 @contextmanager
 def plans_of(spark: SparkSession, attribute: str) -> Iterator[list[str]]:
     """Collect the plan of every DataFrame on which a method or property is used within the block."""
