@@ -12,9 +12,8 @@ from shelfwatch.sources.catalog import Sources
 from shelfwatch.vocabulary import ARTICLE_PARTS, MISSING, REMOVED, TO_BE_CHECKED
 
 _LEVELS = """inline(array(
-    named_struct('level', 'department', 'level_store', store_no, 'level_department', department_no),
-    named_struct('level', 'store', 'level_store', store_no, 'level_department', NULL),
-    named_struct('level', 'country', 'level_store', NULL, 'level_department', NULL)))"""
+    named_struct('level', 'department', 'level_department', department_no),
+    named_struct('level', 'store', 'level_department', NULL)))"""
 
 
 def weekly_usage(fact: DataFrame) -> DataFrame:
@@ -25,15 +24,22 @@ def weekly_usage(fact: DataFrame) -> DataFrame:
     """
     tool, state = F.col("tool"), F.col("current_state")
     done = state.isin("added", "checked_not_found", "actioned") | (tool == TO_BE_CHECKED) & (state == "to_be_actioned")
+    counted = {"cases": F.lit(True), "done_cases": done, "carried_over": F.col("tool_new") != tool}
     group = ["level", "country_code", "level_store", "level_department", "week_start", "tool"]
-    cases = (
+    # A week of a task or item is one row, with a bit for each day.
+    day = F.expr("shiftleft(1, coalesce(weekday(work_date), 0))")
+    weeks = (
         fact.where(tool.isin(MISSING, TO_BE_CHECKED, REMOVED))
-        .selectExpr("*", "trunc(work_date, 'week') AS week_start", _LEVELS)
-        .groupBy(*group, "store_no", "task_id", *ARTICLE_PARTS, "sub_article_no", "work_date")
-        .agg(F.bool_or(done).alias("done"), F.expr("bool_or(tool_new != tool) AS pending"))
+        .selectExpr("*", "store_no AS level_store", "trunc(work_date, 'week') AS week_start", _LEVELS)
+        .groupBy(*group, "task_id", *ARTICLE_PARTS, "sub_article_no")
+        .agg(*(F.bit_or(F.when(test, day).otherwise(0)).alias(name) for name, test in counted.items()))
     )
-    counts = cases.groupBy(*group).agg(
-        F.count("*").alias("cases"), F.count_if("done").alias("done_cases"), F.count_if("pending").alias("carried_over")
+    # A case belongs to one store, so a country's counts are the sums of its stores'.
+    counts = (
+        weeks.withColumn("level", F.expr("explode(if(level = 'store', array(level, 'country'), array(level)))"))
+        .withColumn("level_store", F.expr("if(level = 'country', NULL, level_store)"))
+        .groupBy(*group)
+        .agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
     )
     named = counts.withColumnsRenamed({"level_store": "store_no", "level_department": "department_no"})
     return named.withColumn("usage_rate", F.col("done_cases") / F.col("cases"))
