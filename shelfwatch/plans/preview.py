@@ -18,6 +18,7 @@ from shelfwatch.plans.task_days import build_task_days
 from shelfwatch.plans.tasks import with_current_rule
 from shelfwatch.session import side_by_side
 from shelfwatch.sources.catalog import Sources
+from shelfwatch.sources.files import compact_files
 from shelfwatch.sources.scratch import stored, stored_result
 from shelfwatch.vocabulary import ACTIONED, ARTICLE_PARTS, EXPIRED, TASK
 
@@ -40,7 +41,8 @@ def unpublished_fact(sources: Sources, run: Run) -> DataFrame:
 
 def dashboard_preview(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What the dashboard would show after a run, in its own 63 columns, without replacing any table."""
-    return dashboard_view(stored_result(lambda: unpublished_fact(Sources(spark, data_dir, run.countries), run)))
+    with compact_files(spark):
+        return dashboard_view(stored_result(lambda: unpublished_fact(Sources(spark, data_dir, run.countries), run)))
 
 
 def resolved_task_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
