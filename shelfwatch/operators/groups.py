@@ -33,6 +33,14 @@ _SALTS_PER_PARTITION = 8
 # Each step reads the hot rows twice, once for a few columns only. After so many, storing them is cheaper.
 _STEPS_BETWEEN_STORES = 2
 
+Sequel = Callable[[DataFrame], DataFrame]
+"""Further steps that never relate the rows of different groups."""
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The sequel without any step."""
+    return rows
+
 
 @dataclass(frozen=True)
 class Running(ABC):
@@ -204,11 +212,16 @@ class Groups:
         marks, count = ("_costly", "_hot"), sum(map(input_rows, [kept, *beside]))
         return cls(keys, spread(ordinary.drop(*marks), keys, count), kept.where("_hot").drop(*marks))
 
-    def rows(self) -> DataFrame:
-        """All rows, with the columns that were added."""
+    def rows(self, then: Sequel = unchanged) -> DataFrame:
+        """All rows, with the columns that were added.
+
+        Args:
+            then: Applied to ordinary and hot rows apart. Its windows over parts of a group then shuffle
+                only the hot rows; after both kinds are united, they would shuffle all.
+        """
         if self.hot is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.hot.drop(_ROW, _GROUP, _SLICE, _POSITION))
+            return then(self.ordinary)
+        return then(self.ordinary).unionByName(then(self.hot.drop(_ROW, _GROUP, _SLICE, _POSITION)))
 
     def with_columns(self, **columns: Column) -> Groups:
         """Add or replace columns that depend on one row only."""
@@ -223,10 +236,10 @@ class Groups:
         numbered = replace(self, ordinary=self.ordinary.withColumn(_ROW, F.monotonically_increasing_id()))
         return numbered._each(lambda rows: rows.withColumn(name, F.explode(values)))
 
-    def reunited(self, names: Sequence[str]) -> DataFrame:
+    def reunited(self, names: Sequence[str], then: Sequel = unchanged) -> DataFrame:
         """One row for each that was :meth:`repeated`, with its keys and a non-null value of each named column."""
         values = [F.first(name, ignorenulls=True).alias(name) for name in names]
-        return self._each(lambda rows: rows.groupBy(_ROW, *self.keys).agg(*values).drop(_ROW)).rows()
+        return self._each(lambda rows: rows.groupBy(_ROW, *self.keys).agg(*values).drop(_ROW)).rows(then)
 
     def ordered(self, order: Sequence[ColumnLike], within: Sequence[str] = ()) -> Groups:
         """Put each group in order, for the scans that follow. They all see tied rows in the same order.

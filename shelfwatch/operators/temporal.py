@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clocks import ColumnLike, column, second_number, seconds
-from shelfwatch.operators.groups import Groups, Latest, Previous, Total
+from shelfwatch.operators.groups import Groups, Latest, Previous, Sequel, Total, unchanged
 from shelfwatch.operators.sets import stacked
 from shelfwatch.operators.skew import HotKeys
 
@@ -37,6 +37,7 @@ def asof_join(
     forward: bool = False,
     strict: bool = False,
     hot: HotKeys | None = None,
+    then: Sequel = unchanged,
 ) -> DataFrame:
     """Give each probe row the values of the latest event of its key, at or before its time.
 
@@ -53,6 +54,7 @@ def asof_join(
         forward: Match the earliest event at or after the probe instead.
         strict: Do not match events at exactly the probe's time.
         hot: The keys that are hot on either side. If they are known, neither side is sampled.
+        then: Further steps on the result that stay within a key. Their windows shuffle only the rows of hot keys.
     """
     times = at if isinstance(at, Mapping) else {"": at}
     asked = [F.struct(F.lit(no).alias("number"), column(time).alias("at")) for no, time in enumerate(times.values())]
@@ -70,8 +72,11 @@ def asof_join(
         for name in values
     }
     answered = groups.ordered(order).scan(**latest).where(~is_event).with_columns(**matches)
-    rows = answered.reunited([_PROBE, *matches]) if len(times) > 1 else answered.rows()
-    return rows.selectExpr(*_unpacked(probes, keys), *(f"{name} AS {name[1:]}" for name in matches))
+
+    def finished(rows: DataFrame) -> DataFrame:
+        return then(rows.selectExpr(*_unpacked(probes, keys), *(f"{name} AS {name[1:]}" for name in matches)))
+
+    return answered.reunited([_PROBE, *matches], finished) if len(times) > 1 else answered.rows(finished)
 
 
 def asof_balance(

@@ -11,7 +11,7 @@ from shelfwatch.functions.labels import packed_key, user_type
 from shelfwatch.functions.predicates import holds, in_stock
 from shelfwatch.functions.workflow import NOT_YET_ACTIONED, Step
 from shelfwatch.operators.dimensions import covering_rules
-from shelfwatch.operators.groups import Greatest, Groups, Least
+from shelfwatch.operators.groups import Greatest, Groups, Least, Sequel, unchanged
 from shelfwatch.plans.episodes import all_episodes, reports_and_answers
 from shelfwatch.plans.labelling import with_labels
 from shelfwatch.plans.missing_reports import REPORT_MOMENT, with_cart_quantity
@@ -43,15 +43,16 @@ _EVENT_COLUMNS = [
 ]
 
 
-def with_event_stock(events: DataFrame, sources: Sources, run: Run) -> DataFrame:
+def with_event_stock(events: DataFrame, sources: Sources, run: Run, then: Sequel = unchanged) -> DataFrame:
     """Add the stock figures at each event, and as ``day_end_*`` those at the end of its day."""
     times = {"": "changed_at", "day_end_": end_of_day("missing_date")}
     hot = sources.profile.hot(ITEM, "stock", "reports", "tasks")
-    return (
-        with_stock(events, settled_stock(sources.stock, run), times, hot=hot)
-        .transform(with_stock_figures, recent_on="changed_at")
-        .transform(with_stock_figures, "day_end_", recent_on="missing_date")
-    )
+
+    def spelt_out(matched: DataFrame) -> DataFrame:
+        at_event = with_stock_figures(matched, recent_on="changed_at")
+        return then(with_stock_figures(at_event, "day_end_", recent_on="missing_date"))
+
+    return with_stock(events, settled_stock(sources.stock, run), times, hot=hot, then=spelt_out)
 
 
 def is_on_shelf() -> Column:
@@ -120,8 +121,7 @@ def build_missing_days(sources: Sources, run: Run) -> DataFrame:
     return (
         events.where("is_staffed")
         .select(*_EVENT_COLUMNS)
-        .transform(with_event_stock, sources, run)
-        .transform(still_relevant)
+        .transform(with_event_stock, sources, run, then=still_relevant)
         .transform(with_outcomes, sources.profile)
         .transform(with_rule_defaults, sources.rules)
         .transform(with_labels, sources)

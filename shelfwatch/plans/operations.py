@@ -118,6 +118,12 @@ def within_current_grace(steps: DataFrame) -> DataFrame:
     return steps.withColumn("grace_days", F.col("rule.grace_days")).where("days_to_expiry <= grace_days").drop("rule")
 
 
+def _reportable(stocked: DataFrame) -> DataFrame:
+    """Of the steps that their date and repaired stock allow, one per task, day and tool."""
+    allowed = with_repaired_stock(stocked).where(~is_past_date() & ~lacks_stock())
+    return first_in_group(allowed, TASK_ITEM, ["work_date", "tool"], ["branch", "status"])
+
+
 def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFrame) -> DataFrame:
     """The fact rows of the checked workflow: one per task, tool and day.
 
@@ -135,10 +141,7 @@ def checked_facts(sources: Sources, run: Run, days: DataFrame, missing: DataFram
         .transform(with_previous_state, missing, sources.profile)
         .transform(within_current_grace)
         .transform(on_open_days, sources.closures, "work_date")
-        .transform(with_known_stock, sources.stock, "probe_at", run, sources.profile)
-        .transform(with_repaired_stock)
-        .where(~is_past_date() & ~lacks_stock())
-        .transform(first_in_group, TASK_ITEM, ["work_date", "tool"], ["branch", "status"])
+        .transform(with_known_stock, sources.stock, "probe_at", run, sources.profile, then=_reportable)
         .transform(with_labels, sources, one_each=True)
     )
     waiting, actioned = is_step(Step.TO_BE_CHECKED), is_step(Step.ACTIONED)

@@ -11,6 +11,7 @@ from shelfwatch.config import DEFAULT_RUN, Run
 from shelfwatch.functions.clocks import ColumnLike, day_of, end_of_day, midnight, opening_instant, wall_clock
 from shelfwatch.functions.predicates import arrived, holds, in_stock
 from shelfwatch.functions.workflow import available_stock, needs_repair
+from shelfwatch.operators.groups import Sequel, unchanged
 from shelfwatch.operators.skew import HotKeys
 from shelfwatch.operators.temporal import asof_join
 from shelfwatch.operators.versions import BOOKING_ORDER, last_version
@@ -56,12 +57,13 @@ def with_stock(
     clock: ColumnLike = "booked_at",
     series: Sequence[str] = BOTH_SERIES,
     hot: HotKeys | None = None,
+    then: Sequel = unchanged,
 ) -> DataFrame:
     """Add the item's latest event of each series at or before ``at``, by the events' ``clock``.
 
     The columns are named after the series (``syst``, ``mado``), with a prefix for each time if
     there are several. Each is a struct of ``level`` and ``at``, or null without an event. A null
-    level stays null: an older one does not replace it.
+    level stays null: an older one does not replace it. Steps that stay within an item can follow as ``then``.
     """
     events = (
         of_series(stock, *series)
@@ -69,7 +71,9 @@ def with_stock(
         .toDF(*ITEM, "data_group", "sequence_no", "level", "at")
     )
     levels = {name.lower(): F.expr(f"if(data_group = '{name}', struct(level, at), NULL)") for name in series}
-    return asof_join(probes, events, ITEM, at=at, event_time="at", values=levels, ties=["sequence_no"], hot=hot)
+    return asof_join(
+        probes, events, ITEM, at=at, event_time="at", values=levels, ties=["sequence_no"], hot=hot, then=then
+    )
 
 
 def if_recent(match: str, day: ColumnLike) -> Column:
@@ -94,15 +98,20 @@ def with_stock_figures(matched: DataFrame, prefix: str = "", recent_on: ColumnLi
 
 
 def with_known_stock(
-    probes: DataFrame, stock: DataFrame, at: ColumnLike, run: Run, profile: SkewProfile = NO_PROFILE
+    probes: DataFrame,
+    stock: DataFrame,
+    at: ColumnLike,
+    run: Run,
+    profile: SkewProfile = NO_PROFILE,
+    then: Sequel = unchanged,
 ) -> DataFrame:
     """Add to rows of tasks the stock figures that the system had *processed* by ``at``, however old they are.
 
     Events are timed on the run's stock clock in every country, as in the published figures.
     """
     processed = wall_clock("processed_at", F.lit(run.stock_zone))
-    hot = profile.hot(ITEM, "stock", "tasks")
-    return with_stock_figures(with_stock(probes, stock.where(arrived(run.first_day)), at, processed, hot=hot))
+    events, hot = stock.where(arrived(run.first_day)), profile.hot(ITEM, "stock", "tasks")
+    return with_stock(probes, events, at, processed, hot=hot, then=lambda matched: then(with_stock_figures(matched)))
 
 
 def settled_stock(stock: DataFrame, run: Run) -> DataFrame:
