@@ -166,9 +166,11 @@ def _expected_days(ledger: DataFrame, run: Run) -> int:
 
 def build_task_days(sources: Sources, run: Run, ledger: DataFrame) -> DataFrame:
     """The daily rows of all ledger tasks that were not deleted before their grace period."""
-    lots = attach_actions(ledger, sources.checks, run, _expected_days(ledger, run)).distinct()
-    counting = lots.join(early_deletions(sources.tasks, sources.rules, run), TASK, "left_anti")
-    return daily_rows(counting, sources.calendar, run)
+    day_rows = _expected_days(ledger, run)
+    lots = attach_actions(ledger, sources.checks, run, day_rows).distinct()
+    # Dealt out like the lots, or a shuffle join would deal those out again: by their bytes, and not by their days.
+    deleted = spread(early_deletions(sources.tasks, sources.rules, run), BY_TASK, day_rows)
+    return daily_rows(lots.join(deleted, TASK, "left_anti"), sources.calendar, run)
 
 
 def task_actions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -29,6 +29,23 @@ def test_lots_are_dealt_out_by_the_days_that_they_will_have(spark, tmp_path):
     assert_same_rows(rows_of(resolved), expected)
 
 
+def test_lots_stay_dealt_out_by_their_days_when_deletions_are_too_many_to_broadcast(spark, tmp_path):
+    logs, created = Logs().rule(3), RUN.last_day - timedelta(21)
+    for number in range(20):
+        logs.task(f"waits-{number}", created, best_before=created + timedelta(2))
+    logs.task("deleted-early", created, best_before=created + timedelta(15), is_deleted=True)
+    sources = Sources(spark, logs.write(tmp_path))
+    expected = rows_of(resolve_days(unpublished_days(sources, RUN), RUN))
+    with (
+        overridden_setting(spark, TASK_ROWS_SETTING, 20),
+        overridden_setting(spark, "spark.sql.shuffle.partitions", 40),
+        overridden_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        resolved = resolve_days(unpublished_days(sources, RUN), RUN)
+        assert len(expected) >= 400 and resolved.rdd.getNumPartitions() >= 20
+        assert_same_rows(rows_of(resolved), expected)
+
+
 def test_the_windows_over_steps_get_a_task_for_so_many_rows(spark):
     steps = stored(
         spark.range(200).selectExpr(
